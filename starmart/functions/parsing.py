@@ -17,21 +17,21 @@ DATE_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def has_form(text: Column, target: T.DataType) -> Column:
-    """Whether text spells a value of this kind, however large. Null for null text."""
+    """Whether non-empty text spells a value of this kind, however large."""
     if isinstance(target, T.StringType):
-        return F.when(text.isNotNull(), True)
+        return F.lit(True)
     if isinstance(target, T.IntegralType):
         return text.rlike(INTEGER_FORM)
     if isinstance(target, T.DecimalType):
         return text.rlike(DECIMAL_FORM)
     if isinstance(target, T.DateType):
-        return F.when(text.isNotNull(), parse(text, target).isNotNull())
+        return F.isnotnull(parse(text, target))
     raise ValueError(f"no text form is defined for {target.simpleString()}")
 
 
-def parse(text: Column, target: T.DataType, width: int | None = None) -> Column:
-    """The typed value, or null if the text has the wrong form or size. Never an error."""
+def parse(text: Column, target: T.DataType, width: Column | int | None = None) -> Column:
+    """The typed value; null if the text is empty or of the wrong form or size. Never an error."""
     if isinstance(target, T.StringType):
-        return text if width is None else F.when(F.length(text) <= width, text)
+        return F.when(text != "" if width is None else F.length(text).between(1, width), text)
     spelled = text.rlike(DATE_FORM) if isinstance(target, T.DateType) else has_form(text, target)
     return F.when(spelled, text.try_cast(target))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.errors import ReconciliationError
 from starmart.functions.numbers import sum_or_zero
 from starmart.integrity import references
 from starmart.integrity.references import Tables
@@ -21,8 +22,8 @@ def audit(tables: Tables, schema: Schema) -> DataFrame:
     """
     checks = []
     for name, spec in schema.items():
-        keys = [key for key in (spec.key, *spec.unique) if key]
-        of_table = [_value_faults(tables[name], spec), *[_key_faults(tables[name], k) for k in keys]]
+        of_table = [_value_faults(tables[name], spec)]
+        of_table += [_key_faults(tables[name], key) for key in (spec.key, *spec.unique) if key]
         checks += [check.select(F.lit(name).alias("table_name"), "*") for check in of_table]
     if any(spec.foreign_keys for spec in schema.values()):
         checks.append(_reference_faults(tables, schema))
@@ -60,6 +61,18 @@ def key_profile(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFra
     )
 
 
+def reconcile(what: str, source: DataFrame, parts: Sequence[DataFrame]) -> None:
+    """Raise unless ``parts`` together have as many rows as the ``source`` they were split from."""
+    written = [part.select(F.lit(False).alias("is_source")) for part in parts]
+    read, total = (
+        union_all([source.select(F.lit(True).alias("is_source")), *written])
+        .agg(F.count_if("is_source"), F.count("*"))
+        .first()
+    )
+    if total - read != read:
+        raise ReconciliationError(f"read {read} {what} but can account for {total - read}")
+
+
 def _value_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     faults = [("required", f.name, F.isnull(f.name)) for f in spec.fields if f.required]
     faults += [("width", f.name, F.length(f.name) > f.width) for f in spec.fields if f.width]

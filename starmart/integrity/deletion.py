@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintError
 from starmart.integrity.references import Tables
-from starmart.model.spec import Schema, TableSpec
+from starmart.model.spec import ForeignKey, Schema, TableSpec
 from starmart.operators.frames import any_of, constant_rows, union_all
-from starmart.runtime import run_together
+from starmart.runtime import materialize
 from starmart.storage.store import TableStore
 
 
-@dataclass(frozen=True)
 class Deletion:
     """A request to delete, per table, the rows that meet a condition.
 
@@ -25,9 +22,9 @@ class Deletion:
     in DataFrames throughout, so a request may be as large as the tables.
     """
 
-    tables: Tables
-    schema: Schema
-    request: Mapping[str, Column]
+    def __init__(self, tables: Tables, schema: Schema, request: Mapping[str, Column]) -> None:
+        self.tables, self.schema, self.request = tables, schema, request
+        self._ids: dict[str, DataFrame] = {}
 
     def removed_keys(self) -> DataFrame:
         """Each row that would go, once: ``table_name``, ``key_id`` and any ``second_id``."""
@@ -69,10 +66,8 @@ class Deletion:
             raise ConstraintError(
                 f"row {blocker.row_id} of {blocker.table_name} still names {blocker.blocked_id}"
             )
-        writes = [
-            partial(target.stage, spec, self.surviving(name)) for name, spec in self.schema.items()
-        ]
-        target.commit(*run_together(target.spark, writes))
+        remaining = {spec: self.surviving(name) for name, spec in self.schema.items()}
+        target.commit(*target.stage_all(remaining))
 
     def removed(self, name: str) -> DataFrame:
         return self._flagged(name).where("_removed").drop("_removed")
@@ -81,20 +76,31 @@ class Deletion:
         return self._flagged(name).where(~F.col("_removed")).drop("_removed")
 
     def _reaches(self, name: str) -> bool:
-        parents = [key.parent for key in self.schema[name].foreign_keys if key.cascades]
-        return name in self.request or any(map(self._reaches, parents))
+        return name in self.request or bool(self._cascades_into(name))
+
+    def _cascades_into(self, name: str) -> list[ForeignKey]:
+        keys = self.schema[name].foreign_keys
+        return [key for key in keys if key.cascades and self._reaches(key.parent)]
 
     def _removed_ids(self, name: str, alias: str) -> DataFrame:
-        return self.removed(name).select(F.col(*self.schema[name].key).alias(alias))
+        """The keys that a parent loses.
+
+        Those that take a join to find are written down once for all children. Spark then knows
+        their size, and spares a large child its shuffle if they are few.
+        """
+        if name not in self._ids:
+            spec = self.schema[name]
+            ids = self.removed(name).select(*spec.key)
+            self._ids[name] = materialize(ids) if self._cascades_into(name) else ids
+        return self._ids[name].toDF(alias)
 
     def _flagged(self, name: str) -> DataFrame:
         """The table with a ``_removed`` flag, so that a row reached by many paths counts once."""
         rows = self.tables[name]
         reasons = [F.coalesce(self.request[name], F.lit(False))] if name in self.request else []
-        for key in self.schema[name].foreign_keys:
-            if key.cascades and self._reaches(key.parent):
-                lost = f"_lost_{key.column}"
-                parents = self._removed_ids(key.parent, lost)
-                rows = rows.join(parents, F.col(key.column) == F.col(lost), "left")
-                reasons.append(F.isnotnull(lost))
+        for key in self._cascades_into(name):
+            lost = f"_lost_{key.column}"
+            parents = self._removed_ids(key.parent, lost)
+            rows = rows.join(parents, F.col(key.column) == F.col(lost), "left")
+            reasons.append(F.isnotnull(lost))
         return rows.select(*self.tables[name].columns, any_of(reasons).alias("_removed"))

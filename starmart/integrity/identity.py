@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable_email, comparable_phone
 from starmart.operators.components import connected_components
-from starmart.operators.frames import splittable
+from starmart.operators.joins import splittable
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:

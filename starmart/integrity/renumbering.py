@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintError
-from starmart.integrity.audit import duplicate_keys
 from starmart.integrity.references import Tables
 from starmart.model.spec import Schema
 from starmart.operators.frames import union_all
-from starmart.runtime import run_together
+from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore
 
 
@@ -23,41 +21,59 @@ def move_past_highest_id(rows: DataFrame, key: str, selected: Column) -> DataFra
 
     Returns ``old_id`` and ``new_id``, which is null if it would not fit a bigint.
     """
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    span = F.lit(str(0 if lowest is None else highest - lowest + 1)).cast("decimal(20,0)")
+    span = rows.agg(F.max(key).cast("decimal(20,0)") - F.min(key) + 1).scalar()
     return rows.where(selected).select(
         F.col(key).alias("old_id"), (F.col(key) + span).try_cast("bigint").alias("new_id")
     )
 
 
-@dataclass(frozen=True)
 class Renumbering:
     """A request to change keys: per parent table, a DataFrame of ``old_id`` and ``new_id``.
 
     Each value is replaced at most once, so ids may be swapped. The input tables never change.
+    The mappings are written down first. So what is checked is what gets applied, and Spark knows
+    whether a mapping is small enough to spare the children a shuffle.
     """
 
-    tables: Tables
-    schema: Schema
-    mappings: Mapping[str, DataFrame]
+    def __init__(self, tables: Tables, schema: Schema, mappings: Mapping[str, DataFrame]) -> None:
+        self.tables, self.schema = tables, schema
+        spark = next(iter(tables.values())).sparkSession
+        written = run_together(spark, [partial(materialize, rows) for rows in mappings.values()])
+        self.mappings = dict(zip(mappings, written, strict=True))
 
     def apply(self, target: TableStore) -> None:
         """Write every affected table in one commit, or raise if the mappings are unsound."""
-        if fault := union_all(self._faults()).first():
+        if fault := self.faults().first():
             raise ConstraintError(f"cannot renumber {fault.table_name} {fault.id}: {fault.fault}")
-        writes = [
-            partial(target.stage, spec, self.renumbered(name))
-            for name, spec in self.schema.items()
-            if self._mapped_columns(name)
-        ]
-        target.commit(*run_together(target.spark, writes))
+        affected = [name for name in self.schema if self._mapped_columns(name)]
+        target.commit(*target.stage_all({self.schema[n]: self.renumbered(n) for n in affected}))
+
+    def faults(self) -> DataFrame:
+        """What is wrong with the request, if anything: ``table_name``, ``id`` and ``fault``."""
+        rows, leaving, arriving, stranded, named = (
+            F.count_if(F.col("role") == role)
+            for role in ("row", "leaving", "arriving", "stranded", "named")
+        )
+        fault = (
+            F.when(stranded > 0, "the new id is missing or too large")
+            .when(leaving > 1, "it is mapped twice")
+            .when(leaving > rows, "no such row")
+            .when((arriving > 0) & (rows - leaving + arriving > 1), "two rows would have this id")
+            .when((leaving > 0) & (named > 0), "a reference that does not cascade names it")
+        )
+        return (
+            union_all(self._ids_by_role())
+            .groupBy("table_name", "id")
+            .agg(fault.alias("fault"))
+            .where(F.isnotnull("fault"))
+        )
 
     def renumbered(self, name: str) -> DataFrame:
         """The table after the change. Null and parentless references stay as they are."""
         rows = self.tables[name]
-        for column, mapping in self._mapped_columns(name).items():
+        for column, parent in self._mapped_columns(name).items():
             rows = (
-                rows.join(mapping.withColumnRenamed("old_id", column), column, "left")
+                rows.join(self.mappings[parent].withColumnRenamed("old_id", column), column, "left")
                 .withColumn(column, F.coalesce("new_id", column))
                 .drop("new_id")
             )
@@ -65,55 +81,45 @@ class Renumbering:
 
     def changes(self) -> DataFrame:
         """Per table, column and replaced id: the new id and the number of rows that change."""
-        return union_all(
+        place = ["table_name", "column_name"]
+        values = union_all(
             self.tables[name]
-            .groupBy(F.col(column).alias("old_id"))
-            .agg(F.count("*").alias("row_count"))
-            .join(mapping, "old_id")
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                "old_id",
-                "new_id",
-                "row_count",
-            )
+            .select(F.lit(name), F.lit(column), F.lit(parent), column)
+            .toDF(*place, "parent", "old_id")
             for name in self.schema
-            for column, mapping in self._mapped_columns(name).items()
+            for column, parent in self._mapped_columns(name).items()
+        )
+        mappings = union_all(
+            mapping.withColumn("parent", F.lit(parent)) for parent, mapping in self.mappings.items()
+        )
+        return (
+            values.groupBy(*values.columns)
+            .agg(F.count("*").alias("row_count"))
+            .join(mappings, ["parent", "old_id"])
+            .select(*place, "old_id", "new_id", "row_count")
         )
 
-    def _mapped_columns(self, name: str) -> dict[str, DataFrame]:
+    def _mapped_columns(self, name: str) -> dict[str, str]:
+        """The columns of a table that change, each with the table whose mapping it follows."""
         spec = self.schema[name]
         parents = {key.column: key.parent for key in spec.foreign_keys if key.cascades}
         if name in self.mappings:
             parents[spec.key[0]] = name
-        return {
-            column: self.mappings[parent]
-            for column, parent in parents.items()
-            if parent in self.mappings
-        }
+        return {column: parent for column, parent in parents.items() if parent in self.mappings}
 
-    def _faults(self) -> Iterator[DataFrame]:
+    def _ids_by_role(self) -> Iterator[DataFrame]:
         for name, mapping in self.mappings.items():
-            ids = self.tables[name].select(F.col(*self.schema[name].key).alias("old_id"))
-            ids_after = ids.join(mapping, "old_id", "left").select(
-                F.coalesce("new_id", "old_id").alias("id")
-            )
-            faults = {
-                "no such row": mapping.join(ids, "old_id", "left_anti"),
-                "it is mapped twice": duplicate_keys(mapping, ["old_id"]),
-                "the new id is missing or too large": mapping.where(F.isnull("new_id")),
-                "two rows would have this id": duplicate_keys(ids_after, ["id"]),
-            }
-            for child, spec in self.schema.items():
-                for key in spec.foreign_keys:
-                    if key.parent == name and not key.cascades:
-                        named = self.tables[child].select(F.col(key.column).alias("old_id"))
-                        faults[f"{child}.{key.column} names it"] = mapping.join(
-                            named.distinct(), "old_id", "left_semi"
-                        )
-            for fault, rows in faults.items():
-                yield rows.select(
-                    F.lit(name).alias("table_name"),
-                    F.col("id" if "id" in rows.columns else "old_id").alias("id"),
-                    F.lit(fault).alias("fault"),
-                )
+            roles = [
+                ("row", self.tables[name], *self.schema[name].key),
+                ("leaving", mapping, "old_id"),
+                ("arriving", mapping.where(F.isnotnull("new_id")), "new_id"),
+                ("stranded", mapping.where(F.isnull("new_id")), "old_id"),
+            ]
+            roles += [
+                ("named", self.tables[child], key.column)
+                for child, spec in self.schema.items()
+                for key in spec.foreign_keys
+                if key.parent == name and not key.cascades
+            ]
+            for role, rows, column in roles:
+                yield rows.select(F.lit(name), column, F.lit(role)).toDF("table_name", "id", "role")

@@ -2,66 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from starmart.functions.parsing import has_form
+from starmart.functions.parsing import has_form, parse
 from starmart.lake import records
 from starmart.lake.records import LAKE_TABLES
-from starmart.model.spec import Field, TableSpec
-from starmart.operators.frames import union_all
+from starmart.operators.frames import constant_rows, union_all
 
 
 def missing_values(lines: DataFrame) -> DataFrame:
     """Per required column, the well-formed lines of its table and those that leave it empty."""
-
-    def conditions(spec: TableSpec, field: Field) -> dict[str, Column]:
-        return {"checked_rows": F.lit(True), "null_rows": records.is_empty(spec, field)}
-
-    return _count_per_column(lines, records.required_fields, conditions)
+    required = _declared_columns(lines.sparkSession).where("required")
+    return _count_fields(lines, required, checked_rows=F.lit(True), null_rows=F.col("text") == "")
 
 
 def value_bounds(lines: DataFrame) -> DataFrame:
     """Per column, its non-empty values, those of the wrong form and those of the wrong size."""
-
-    def conditions(spec: TableSpec, field: Field) -> dict[str, Column]:
-        text = records.text(spec, field)
-        return {
-            "checked_values": text.isNotNull(),
-            "unreadable": ~has_form(text, field.type),
-            "out_of_bounds": records.is_unfit(spec, field) & has_form(text, field.type),
-        }
-
-    return _count_per_column(lines, lambda spec: spec.fields, conditions)
-
-
-def _count_per_column(
-    lines: DataFrame,
-    fields_of: Callable[[TableSpec], Iterable[Field]],
-    conditions: Callable[[TableSpec, Field], Mapping[str, Column]],
-) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            *[
-                F.count(F.when(records.is_for(spec) & condition, True)).alias(measure)
-                for measure, condition in conditions(spec, field).items()
-            ],
-        )
-        for spec in LAKE_TABLES.values()
-        for field in fields_of(spec)
-    ]
-    well_formed = records.split_fields(lines).where("well_formed")
-    return well_formed.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    text = F.col("text")
+    is_filled = text != ""
+    is_readable = _by_type(lambda target: has_form(text, target))
+    is_lost = _by_type(lambda target: F.isnull(parse(text, target, F.col("width"))))
+    return _count_fields(
+        lines,
+        _declared_columns(lines.sparkSession),
+        checked_values=is_filled,
+        unreadable=is_filled & ~is_readable,
+        out_of_bounds=is_filled & is_lost & is_readable,
+    )
 
 
 def key_collisions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that would repeat if the lines were added to ``tables``, counted on each side."""
-    incoming = records.split_fields(lines).select(
-        "table_name", records.record_key().alias("key"), F.lit(True).alias("from_lake")
+    incoming = records.parse_lines(lines).select(
+        "table_name", "key", F.lit(True).alias("from_lake")
     )
     present = [
         tables[name].select(
@@ -71,6 +48,8 @@ def key_collisions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         )
         for name, spec in LAKE_TABLES.items()
     ]
+    # As one condition, the test for a key stays behind the aggregate and parses nothing again.
+    collides = F.when(F.col("source_rows") + F.col("lake_rows") > 1, F.isnotnull("key_id"))
     return (
         union_all([incoming, *present])
         .groupBy("table_name", F.get("key", 0).alias("key_id"), F.get("key", 1).alias("item_id"))
@@ -78,5 +57,49 @@ def key_collisions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
             F.count_if(~F.col("from_lake")).alias("source_rows"),
             F.count_if("from_lake").alias("lake_rows"),
         )
-        .where(F.isnotnull("key_id") & (F.col("source_rows") + F.col("lake_rows") > 1))
+        .where(collides)
+    )
+
+
+def _declared_columns(spark: SparkSession) -> DataFrame:
+    return constant_rows(
+        spark,
+        [
+            {
+                "table_name": spec.name,
+                "column_name": field.name,
+                "position": position,
+                "data_type": field.type.simpleString(),
+                "width": field.width,
+                "required": field in records.required_fields(spec),
+            }
+            for spec in LAKE_TABLES.values()
+            for position, field in enumerate(spec.fields)
+        ],
+        "table_name string, column_name string, position int, data_type string, width int, "
+        "required boolean",
+    )
+
+
+def _by_type(test: Callable[[DataType], Column]) -> Column:
+    types = dict.fromkeys(field.type for spec in LAKE_TABLES.values() for field in spec.fields)
+    declared = F.col("data_type")
+    return F.coalesce(*[F.when(declared == kind.simpleString(), test(kind)) for kind in types])
+
+
+def _count_fields(lines: DataFrame, columns: DataFrame, **conditions: Column) -> DataFrame:
+    """Per declared column, count the well-formed lines whose ``text`` meets each condition."""
+    column = ["table_name", "column_name"]
+    # The declarations are a few rows, whatever the number of lines.
+    fields = (
+        records.split_fields(lines)
+        .where("well_formed")
+        .join(F.broadcast(columns), "table_name")
+        .withColumn("text", F.get("fields", "position"))
+        .select(*column, *[condition.alias(name) for name, condition in conditions.items()])
+    )
+    return (
+        union_all([fields, columns.select(*column)])
+        .groupBy(*column)
+        .agg(*[F.count_if(name).alias(name) for name in conditions])
     )

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import ReconciliationError
+from starmart.integrity.audit import reconcile
 from starmart.lake import records
 from starmart.lake.records import LAKE_TABLES
 from starmart.model.operational import CUSTOMERS
 from starmart.operators.ordering import number_rows
-from starmart.runtime import materialize, run_together
+from starmart.runtime import materialize
 from starmart.storage.store import TableStore
 
 QUARANTINE = "lake_quarantine"
@@ -25,49 +23,46 @@ def ingest(lines: DataFrame, target: TableStore) -> DataFrame:
     Everything is published in one commit, and only if the loaded, superseded and quarantined lines
     add up to the input.
     """
-    judged = judge(lines)
+    screened = screen_lines(lines)
     outcome = F.col("outcome")
-    loaded = judged.where(outcome == "loaded")
-    rejected = judged.where(F.isnotnull("fault")).select(
+    loaded = {
+        spec: screened.where(records.is_for(spec) & (outcome == "loaded")).select(f"{name}.*")
+        for name, spec in LAKE_TABLES.items()
+    }
+    rejected = screened.where(F.isnotnull("fault")).select(
         "line_id", "table_name", "file_name", "line_text", F.col("fault").alias("reason")
     )
-    writes = [(spec, records.typed_records(loaded, spec)) for spec in LAKE_TABLES.values()]
-    writes += [(QUARANTINE, rejected), (OUTCOMES, judged.select("line_id", "table_name", outcome))]
-    versions = run_together(target.spark, [partial(target.stage, *write) for write in writes])
+    outcomes = screened.select("line_id", "table_name", outcome)
+    versions = target.stage_all({**loaded, QUARANTINE: rejected, OUTCOMES: outcomes})
 
     *kept, outcomes = map(target.scan, versions)
-    counted = [lines, *kept, outcomes.where(outcome == "superseded")]
-    read, *accounted = run_together(target.spark, [rows.count for rows in counted])
-    if sum(accounted) != read:
-        raise ReconciliationError(f"read {read} lines but can account for {sum(accounted)}")
+    reconcile("lines", lines, [*kept, outcomes.where(outcome == "superseded")])
     target.commit(*versions)
-    return target.read(OUTCOMES)
+    return outcomes
 
 
-def judge(lines: DataFrame) -> DataFrame:
-    """Add each line's ``fault``, if it has one, and its ``outcome``.
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its typed record or its ``fault``, and its ``outcome``.
 
     The outcome is the fault; or ``superseded`` if a later sound line has the same table and key;
-    or else ``loaded``.
+    or else ``loaded``. Only faulty lines keep their text.
     """
-    fault = F.when(~F.col("table_name").isin(*LAKE_TABLES), "unknown_table")
-    for spec in LAKE_TABLES.values():
-        fault = fault.when(records.is_for(spec), records.fault(spec))
-    checked = materialize(
-        records.split_fields(lines).select(
-            *lines.columns, fault.alias("fault"), records.record_key().alias("key")
+    text_if_faulty = F.when(F.isnotnull("fault"), F.col("line_text")).alias("line_text")
+    parsed = materialize(
+        records.parse_lines(lines).select(
+            "line_id", "table_name", "file_name", text_if_faulty, "fault", "key", *LAKE_TABLES
         )
     )
     # Only keys that were sent more than once go into the join, which usually keeps it small.
     resent = materialize(
-        checked.where(F.isnull("fault") & F.isnotnull("key"))
+        parsed.where(F.isnull("fault") & F.isnotnull("key"))
         .groupBy("table_name", "key")
         .agg(F.max("line_id").alias("last_line_id"), F.count("*").alias("times_sent"))
         .where(F.col("times_sent") > 1)
     )
     superseded = F.when(F.col("line_id") < F.col("last_line_id"), "superseded")
-    return checked.join(resent, ["table_name", "key"], "left").select(
-        *lines.columns, "fault", F.coalesce("fault", superseded, F.lit("loaded")).alias("outcome")
+    return parsed.join(resent, ["table_name", "key"], "left").select(
+        *parsed.columns, F.coalesce("fault", superseded, F.lit("loaded")).alias("outcome")
     )
 
 
@@ -76,11 +71,11 @@ def number_new_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     The ids have no gaps and are the same on every run. Returns line_id, customer_id and email.
     """
-    awaits_id = F.col("well_formed") & records.is_empty(CUSTOMERS, CUSTOMERS.field("customer_id"))
+    awaits_id = records.is_for(CUSTOMERS) & F.col("line_text").startswith("|")
     newcomers = (
-        records.split_fields(lines.where(records.is_for(CUSTOMERS)))
-        .where(awaits_id)
-        .select("line_id", records.text(CUSTOMERS, CUSTOMERS.field("email")).alias("email"))
+        records.split_fields(lines.where(awaits_id), [CUSTOMERS])
+        .where("well_formed")
+        .select("line_id", F.nullif(records.raw(CUSTOMERS, "email"), F.lit("")).alias("email"))
     )
     (highest,) = customers.agg(F.max("customer_id")).first()
     numbered = number_rows(newcomers, ["line_id"], "customer_id", after=highest or 0)

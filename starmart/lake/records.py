@@ -1,12 +1,14 @@
 """Reading till lines as records of a declared table.
 
 A line holds its table's columns in order, separated by ``|``, with no quoting and no padding. An
-empty field is null. Older layouts leave off final columns that have a default. The expressions here
-work on the output of :func:`split_fields` and never raise an error, whatever the text.
+empty field is null. Older layouts leave off final columns that have a default. Nothing here raises
+an error, whatever the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,22 +20,6 @@ from starmart.operators.frames import any_of, count_true
 LAKE_TABLES = schema_of([CUSTOMERS, STORE_ORDERS, ORDER_ITEMS])
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, and ``well_formed``: the table is known and the field count is right."""
-    size = F.array_size("fields")
-    has_layout = any_of(
-        is_for(spec) & size.between(_shortest_layout(spec), len(spec.fields))
-        for spec in LAKE_TABLES.values()
-    )
-    return lines.withColumn("fields", F.split("line_text", r"\|")).withColumn(
-        "well_formed", F.coalesce(has_layout, F.lit(False))
-    )
-
-
-def _shortest_layout(spec: TableSpec) -> int:
-    return max(n for n, field in enumerate(spec.fields, start=1) if field.default is None)
-
-
 def is_for(spec: TableSpec) -> Column:
     return F.col("table_name") == spec.name
 
@@ -44,64 +30,96 @@ def required_fields(spec: TableSpec) -> list[Field]:
     return [field for field in spec.fields if field.required and field.name not in assigned_later]
 
 
-def raw(spec: TableSpec, field: Field) -> Column:
-    """The field as written; null if the layout omits it."""
-    return F.get("fields", spec.fields.index(field))
-
-
-def text(spec: TableSpec, field: Field) -> Column:
-    """The field as written; null if it is empty or omitted."""
-    return F.when(raw(spec, field) != "", raw(spec, field))
-
+def split_fields(
+    lines: DataFrame, tables: Collection[TableSpec] = tuple(LAKE_TABLES.values())
+) -> DataFrame:
+    """Add ``fields``, and ``well_formed``: the table is known and the field count is right."""
+    has_layout = _by_table(tables, lambda spec: F.array_size("fields").isin(*_field_counts(spec)))
+    return lines.withColumn("fields", F.split("line_text", r"\|")).withColumn(
+        "well_formed", F.coalesce(has_layout, F.lit(False))
+    )
 
-def value(spec: TableSpec, field: Field) -> Column:
-    """The typed field; null if it is empty or does not fit, and the default if it is omitted."""
-    parsed = parse(text(spec, field), field.type, field.width)
-    if field.default is None:
-        return parsed
-    return F.when(raw(spec, field).isNull(), F.lit(field.default).cast(field.type)).otherwise(parsed)
 
+def raw(spec: TableSpec, name: str) -> Column:
+    """One of the split ``fields`` as written; null if the layout omits it."""
+    return F.get("fields", spec.columns.index(name))
 
-def is_unfit(spec: TableSpec, field: Field) -> Column:
-    return text(spec, field).isNotNull() & value(spec, field).isNull()
 
+def parse_lines(
+    lines: DataFrame, tables: Collection[TableSpec] = tuple(LAKE_TABLES.values())
+) -> DataFrame:
+    """Type and judge the lines of several tables in one pass that parses each field once.
 
-def is_empty(spec: TableSpec, field: Field) -> Column:
-    return raw(spec, field).eqNullSafe("")
+    Adds to :func:`split_fields`:
 
+    * per table, a struct of that name with the typed values, if the line is well-formed for it. A
+      field that is empty or does not fit is null, and an omitted one has its default;
+    * ``unfit_fields``: how many values were lost in typing;
+    * ``key``: the record's key as an array of numbers, if all of it is readable;
+    * ``fault``: why the line cannot be loaded, if it cannot.
+    """
 
-def record_key() -> Column:
-    """The key of a well-formed line as an array of numbers; null unless all of it is readable."""
+    def typed(spec: TableSpec, name: str) -> str:
+        return f"{spec.name}.{name}"
 
-    def key_of(spec: TableSpec) -> Column:
-        parts = [value(spec, spec.field(name)) for name in spec.key]
-        return F.when(is_for(spec) & ~any_of(part.isNull() for part in parts), F.array(*parts))
+    def unfit_fields(spec: TableSpec) -> Column:
+        lost = ((raw(spec, name) != "") & F.isnull(typed(spec, name)) for name in spec.columns)
+        return F.when(F.col("well_formed"), count_true(lost))
 
-    return F.when(F.col("well_formed"), F.coalesce(*map(key_of, LAKE_TABLES.values())))
+    def key(spec: TableSpec) -> Column:
+        parts = [typed(spec, name) for name in spec.key]
+        return F.when(~any_of(map(F.isnull, parts)), F.array(*parts))
 
+    def lacks_value(spec: TableSpec) -> Column:
+        return F.lit("").isin(*[raw(spec, field.name) for field in required_fields(spec)])
 
-def fault(spec: TableSpec) -> Column:
-    """Why a line meant for this table cannot be loaded; null if it can."""
+    fault = (
+        F.when(~F.col("table_name").isin(*LAKE_TABLES), "unknown_table")
+        .when(~F.col("well_formed"), "malformed")
+        .when(F.col("unfit_fields") > 0, "unfit_value")
+        .when(_by_table(tables, lacks_value), "missing_value")
+    )
     return (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(any_of(is_unfit(spec, field) for field in spec.fields), "unfit_value")
-        .when(any_of(is_empty(spec, field) for field in required_fields(spec)), "missing_value")
+        split_fields(lines, tables)
+        .withColumns({spec.name: _record(spec) for spec in tables})
+        .withColumn("unfit_fields", _by_table(tables, unfit_fields))
+        .withColumns({"key": _by_table(tables, key), "fault": fault})
     )
 
 
 def typed_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The lines meant for one table, each with that table's typed columns and a verdict.
+    """The lines meant for one table, with its typed columns and the verdict on each.
 
-    The verdict is ``well_formed``; ``unfit_fields``, how many values were lost in typing;
-    ``defaulted``, whether the layout omitted a column; and :func:`fault`. In a malformed line
-    the values and the two middle ones are null.
+    ``defaulted`` says whether the line's layout omits a column.
     """
-    details = {field.name: value(spec, field) for field in spec.fields}
-    details["unfit_fields"] = count_true(is_unfit(spec, field) for field in spec.fields)
-    details["defaulted"] = F.array_size("fields") < len(spec.fields)
-    return split_fields(lines.where(is_for(spec))).select(
+    is_short = F.when(F.col("well_formed"), F.array_size("fields") < len(spec.fields))
+    return parse_lines(lines.where(is_for(spec)), [spec]).select(
         "line_id",
+        "landed_on",
         "well_formed",
-        *[F.when(F.col("well_formed"), detail).alias(name) for name, detail in details.items()],
-        fault(spec).alias("fault"),
+        f"{spec.name}.*",
+        "unfit_fields",
+        is_short.alias("defaulted"),
+        "fault",
     )
+
+
+def _record(spec: TableSpec) -> Column:
+    def value(field: Field) -> Column:
+        text = raw(spec, field.name)
+        parsed = parse(text, field.type, field.width)
+        if field.default is None:
+            return parsed
+        return F.when(F.isnull(text), F.lit(field.default).cast(field.type)).otherwise(parsed)
+
+    values = F.struct(*[value(field).alias(field.name) for field in spec.fields])
+    return F.when(is_for(spec) & F.col("well_formed"), values)
+
+
+def _field_counts(spec: TableSpec) -> range:
+    shortest = max(n for n, field in enumerate(spec.fields, start=1) if field.default is None)
+    return range(shortest, len(spec.fields) + 1)
+
+
+def _by_table(tables: Collection[TableSpec], value: Callable[[TableSpec], Column]) -> Column:
+    return F.coalesce(*[F.when(is_for(spec), value(spec)) for spec in tables])

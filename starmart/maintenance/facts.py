@@ -11,8 +11,8 @@ from starmart.functions.money import Discount
 from starmart.maintenance.orders import apply_changes, latest_states, living
 from starmart.model.spec import TableSpec
 from starmart.model.star import FACT_ORDER, FACT_SHIPMENT
-from starmart.operators.frames import splittable
-from starmart.storage.statements import append_once
+from starmart.runtime import materialize
+from starmart.storage.statements import append_once, was_appended
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.facts import fact_order, fact_shipment, order_lines
 
@@ -34,8 +34,10 @@ def append_new_orders(
 
     Earlier rows are left as loaded. Returns False, and adds nothing, for a repeated ``batch_id``.
     """
+    if was_appended(store, FACT_ORDER, batch_id):
+        return False
     placed = living(latest_states(changes)).join(loaded_orders, "order_id", "left_anti")
-    rows = fact_order(order_lines(splittable(placed), order_items), discount)
+    rows = fact_order(order_lines(materialize(placed), order_items), discount)
     return append_once(store, FACT_ORDER, rows, batch_id)
 
 

@@ -12,6 +12,7 @@ from starmart.defaults import EXTRACT_DATE, FEED_END_DATE
 from starmart.maintenance import customers, drift, facts, orders, shipment_summary, snapshot, stock
 from starmart.model.star import DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_SNAPSHOT, FACT_STORE_STOCK
 from starmart.operators.frames import count_true
+from starmart.operators.joins import splittable
 from starmart.reports.order_summary import summarize_source
 from starmart.sources.files import read_tables
 from starmart.storage.store import TableStore
@@ -56,7 +57,8 @@ def fact_order_snapshot_refresh(
     """The open-order snapshot after the orders that have since shipped were marked."""
     store = store_with(spark, data_dir, FACT_ORDER_SNAPSHOT.name)
     (changes,) = read_tables(spark, data_dir, "order_changes")
-    snapshot.refresh_snapshot(store, orders.living(orders.latest_states(changes)), as_of)
+    changed_orders = splittable(orders.living(orders.latest_states(changes)))
+    snapshot.refresh_snapshot(store, changed_orders, as_of)
     return store.read(FACT_ORDER_SNAPSHOT.name)
 
 

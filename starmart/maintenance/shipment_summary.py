@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
-from starmart.functions.money import TOTAL, total
+from starmart.functions.money import TOTAL, line_amount, total
 from starmart.maintenance.orders import apply_changes, ledger_name, living, overlay
 from starmart.model.spec import COUNT, DATE, ID, Field, TableSpec
-from starmart.reports.order_summary import orders_with_totals
 from starmart.runtime import materialize
 from starmart.storage.store import TableStore, TableVersion
+from starmart.warehouse.facts import order_lines
 
 SHIPMENT_SUMMARY = TableSpec(
     "shipment_summary",
@@ -53,7 +53,8 @@ def adjust_shipment_summary(
         signed = before.withColumn("sign", F.lit(-1)).unionByName(
             living(states).withColumn("sign", F.lit(1))
         )
-        differences = materialize(_contributions(signed, of_changed_orders(order_items)))
+        # Once Spark knows that the changed orders are few, it does not shuffle all lines for them.
+        differences = materialize(_contributions(materialize(signed), order_items))
         adjusted = (
             store.read(name)
             .join(differences, group, "left_semi")
@@ -70,7 +71,9 @@ def adjust_shipment_summary(
 def _contributions(signed_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
-        orders_with_totals(signed_orders.where(F.isnotnull("shipped_date")), order_items)
+        order_lines(signed_orders.where(F.isnotnull("shipped_date")), order_items)
+        .groupBy("order_id", "sign", "store_id", "shipped_date")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount"))
         .groupBy("store_id", month_start("shipped_date").alias("ship_month"))
         .agg(
             F.sum(sign).alias("order_count"),

@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import splittable
-
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is highest in the ``version`` columns, nulls and all.
@@ -30,4 +28,4 @@ def updated_rows(
     is assigned like any other value.
     """
     new_values = source.select(*on, *[value.alias(name) for name, value in assignments.items()])
-    return target.drop(*assignments).join(splittable(new_values), list(on)).select(*target.columns)
+    return target.drop(*assignments).join(new_values, list(on)).select(*target.columns)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import splittable
+from starmart.operators.joins import splittable
 from starmart.runtime import materialize, materialize_and_measure
 
 

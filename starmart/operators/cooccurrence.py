@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import splittable
 from starmart.runtime import materialize, materialize_and_measure
 
 

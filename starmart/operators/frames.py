@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    first, *others = frames
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -31,13 +34,3 @@ def constant_rows(
     """A few rows of metadata as a DataFrame that, unlike a Python list, needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join with rows in which one key may dominate.
-
-    Adaptive execution splits a hot join partition only if both sides come straight out of a
-    shuffle. An aggregate is already partitioned by its key, so the join would reuse that layout and
-    send all rows of the hot key to one task. Rebalancing the small side gives the layout up.
-    """
-    return aggregate.hint("rebalance")

@@ -1,8 +1,8 @@
 """Walking parent links of any depth, loops included.
 
 Both operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of
-a loop. They double the distance covered in each pass, so a chain of a thousand links takes ten
-passes, and they write each pass to the shared folder.
+a loop. Each pass takes several hops, every one as long as all earlier passes together, so a chain
+of a thousand links needs four passes. Every pass is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.runtime import materialize_and_measure
 
+HOPS_PER_PASS = 5
+
 # How a chain of parents ends.
 TOP = "top"
 MISSING = "missing"
@@ -32,11 +34,11 @@ def closure(links: DataFrame) -> DataFrame:
     )
     reach = deepest = 1
     while deepest == reach:
-        frontier = paths.where(F.col("depth") == reach).select(
-            "node", F.col("ancestor").alias("via")
-        )
-        longer = frontier.join(paths.withColumnRenamed("node", "via"), "via").select(
-            "node", "ancestor", (F.col("depth") + reach).alias("depth")
+        farthest = paths.where(F.col("depth") == reach).select("node", "ancestor")
+        longer = (
+            _waypoints(farthest)
+            .join(paths.withColumnRenamed("node", "via"), "via")
+            .select("node", "ancestor", (F.col("hops") * reach + F.col("depth")).alias("depth"))
         )
         shortest = (
             paths.unionByName(longer.where(is_other))
@@ -44,10 +46,23 @@ def closure(links: DataFrame) -> DataFrame:
             .agg(F.min("depth").alias("depth"))
         )
         paths, deepest = materialize_and_measure(shortest, F.max("depth"))
-        reach *= 2
+        reach *= HOPS_PER_PASS + 1
     return paths
 
 
+def _waypoints(hop: DataFrame) -> DataFrame:
+    """Where each node gets ``via`` one or more ``hops``, given where a single hop leads."""
+    stops = [f"stop_{number}" for number in range(HOPS_PER_PASS)]
+    routes = hop.toDF("node", stops[0])
+    for start, end in zip(stops, stops[1:]):
+        routes = routes.join(hop.toDF(start, end), start, "left")
+    return (
+        routes.select("node", F.posexplode(F.array(*stops)).alias("position", "via"))
+        .where(F.isnotnull("via"))
+        .select("node", (F.col("position") + 1).alias("hops"), "via")
+    )
+
+
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each node's parents as far as they go, keeping one row per node throughout.
 
@@ -55,7 +70,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     (``TOP``), the unknown parent (``MISSING``) or the lowest node of the loop that the node is in
     or runs into (``IN_LOOP``, ``UNDER_LOOP``). ``steps`` is the distance to it, null for loops.
     """
-    is_top = F.col("parent").isNull()
+    is_top, is_climbing = F.isnull("parent"), F.isnull("ending")
     climbers = links.select(
         "node",
         F.coalesce("parent", "node").alias("end"),
@@ -63,41 +78,37 @@ def chain_ends(links: DataFrame) -> DataFrame:
         F.col("node").alias("lowest"),
         F.when(is_top, TOP).alias("ending"),
     )
-    # Whoever has taken more steps than there are nodes still climbing has been around a loop.
+    # A pass in which nobody arrives leaves only loops, and whoever has then taken more steps than
+    # there are climbers has been all the way around.
     reach, climbing_before = 1, None
     while True:
+        moved = _climb(climbers.where(is_climbing), climbers)
         climbers, climbing = materialize_and_measure(
-            _jump(climbers), F.count_if(F.col("ending").isNull())
+            climbers.where(~is_climbing).unionByName(moved), F.count_if(is_climbing)
         )
-        reach *= 2
+        reach *= HOPS_PER_PASS + 1
         if climbing == 0 or (climbing == climbing_before and reach >= climbing):
             break
         climbing_before = climbing
 
-    arrived = climbers.where(F.col("ending").isNotNull()).drop("lowest")
-    looping = _name_loops(climbers.where(F.col("ending").isNull()))
-    return arrived.unionByName(looping, allowMissingColumns=True)
-
-
-def _jump(climbers: DataFrame) -> DataFrame:
-    """Move everyone still climbing as far again as the node they stand on has come."""
-    ahead = climbers.select(
-        F.col("node").alias("end"), F.struct("end", "steps", "lowest", "ending").alias("ahead")
-    )
-    moved = (
-        climbers.where(F.col("ending").isNull())
-        .join(ahead, "end", "left")
-        .select(
-            "node",
-            F.coalesce("ahead.end", "end").alias("end"),
-            (F.col("steps") + F.coalesce("ahead.steps", F.lit(0))).alias("steps"),
-            F.least("lowest", "ahead.lowest").alias("lowest"),
-            F.when(F.col("ahead").isNull(), MISSING)
-            .otherwise(F.col("ahead.ending"))
-            .alias("ending"),
-        )
-    )
-    return climbers.where(F.col("ending").isNotNull()).unionByName(moved)
+    arrived = climbers.where(~is_climbing).drop("lowest")
+    return arrived.unionByName(_name_loops(climbers.where(is_climbing)), allowMissingColumns=True)
+
+
+def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
+    """In each hop, go on as far as the node underfoot has come, unless already at the end."""
+    ahead = everyone.select(F.col("node").alias("underfoot"), F.struct("*").alias("ahead"))
+    stands_on = (F.col("end") == F.col("underfoot")) & F.isnull("ending")
+    after_hop = {
+        "end": F.coalesce("ahead.end", "end"),
+        "steps": F.col("steps") + F.coalesce("ahead.steps", F.lit(0)),
+        "lowest": F.least("lowest", "ahead.lowest"),
+        "ending": F.coalesce("ending", "ahead.ending", F.when(F.isnull("underfoot"), MISSING)),
+    }
+    for _ in range(HOPS_PER_PASS):
+        climbing = climbing.join(ahead, stands_on, "left").withColumns(after_hop)
+        climbing = climbing.drop(*ahead.columns)
+    return climbing
 
 
 def _name_loops(looping: DataFrame) -> DataFrame:

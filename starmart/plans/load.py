@@ -98,7 +98,7 @@ def _stage(
 
     def write(name: str) -> TableVersion:
         if name == _STAGED_LINES:
-            return target.stage(name, view.order_lines().drop("item_id"))
+            return target.stage(name, view.order_lines.drop("item_id"))
         lines = target.scan(staged[_STAGED_LINES]) if _STAGED_LINES in staged else None
         return replace(view, lines=lines).stage(name, target)
 

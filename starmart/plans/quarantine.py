@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import ReconciliationError
 from starmart.functions.money import discounted_amount, line_amount
+from starmart.integrity.audit import reconcile
 from starmart.maintenance.orders import ledger_name
 from starmart.model.operational import ORDER_ITEMS
 from starmart.model.spec import MONEY
@@ -30,15 +30,11 @@ def load_clean_fact_order(view: StarView, target: TableStore) -> DataFrame:
     is_sound = F.col("reason").isNull()
     sound = StarView(view.source, view.settings, lines=screened.where(is_sound))
     rejected = screened.where(~is_sound).select(*ORDER_ITEMS.columns, "reason")
-    versions = run_together(
-        target.spark,
-        [partial(sound.stage, FACT_ORDER.name, target), partial(target.stage, QUARANTINE, rejected)],
-    )
+    writes = [partial(sound.stage, FACT_ORDER.name, target)]
+    writes += [partial(target.stage, QUARANTINE, rejected)]
+    versions = run_together(target.spark, writes)
 
-    counted = [view.source.read(ORDER_ITEMS.name), *map(target.scan, versions)]
-    read, *written = run_together(target.spark, [rows.count for rows in counted])
-    if sum(written) != read:
-        raise ReconciliationError(f"read {read} order lines but wrote {sum(written)}")
+    reconcile("order lines", view.source.read(ORDER_ITEMS.name), list(map(target.scan, versions)))
     target.commit(*versions, drop=[ledger_name(FACT_ORDER.name)])
     return target.read(QUARANTINE)
 
@@ -54,7 +50,8 @@ def screen_order_lines(view: StarView) -> DataFrame:
     settings = view.settings
     first_day = F.lit(settings.calendar_start)
     last_day = F.date_add(first_day, settings.calendar_days - 1)
-    dated, due = (F.col(day).between(first_day, last_day) for day in ("order_date", "required_date"))
+    dated = F.col("order_date").between(first_day, last_day)
+    due = F.col("required_date").between(first_day, last_day)
     gross, net = (
         amount.try_cast(MONEY) for amount in (line_amount(), discounted_amount(settings.discount))
     )

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from starmart.model.operational import OPERATIONAL
-from starmart.runtime import run_together
 from starmart.sources import Source
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
@@ -17,7 +14,7 @@ def rebuild_operational_schema(source: Source, target: TableStore, namespace: st
     The rows are copied before anything is dropped. So a failed copy leaves the old namespace in
     service, and the names are missing only for as long as the catalog takes to repoint them.
     """
-    copies = [partial(target.stage, spec, source.read(name)) for name, spec in OPERATIONAL.items()]
-    target.commit(*run_together(target.spark, copies))
+    copies = {spec: source.read(name) for name, spec in OPERATIONAL.items()}
+    target.commit(*target.stage_all(copies))
     catalog.drop_namespace(target.spark, namespace)
     catalog.publish(target, namespace, OPERATIONAL)

@@ -56,9 +56,14 @@ def summarize_source(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def summarize_facts(
     fact_order: DataFrame, fact_shipment: DataFrame, fact_order_snapshot: DataFrame
 ) -> DataFrame:
-    """The summary of stored facts. Spark skips a fact whose columns the report does not use."""
+    """The summary of stored facts. Spark skips a fact whose columns the report does not use.
+
+    All three are grouped by order_id alone, so joining them takes no further shuffle.
+    """
     header = ["customer_id", "staff_id", "store_id", "order_date_id", "requirement_date_id"]
-    ordered = fact_order.groupBy("order_id", *header).agg(*_line_totals("order"))
+    ordered = fact_order.groupBy("order_id").agg(
+        *[F.max(column).alias(column) for column in header], *_line_totals("order")
+    )
     shipped = fact_shipment.groupBy("order_id").agg(
         F.max("shipment_date_id").alias("shipment_date_id"), *_line_totals("shipment")
     )

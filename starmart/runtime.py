@@ -3,32 +3,47 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from uuid import uuid4
 
-from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from starmart.errors import StarmartError
+from starmart.storage.folder import Folder
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+STARTUP_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark reports only mean block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+SQL_DEFAULTS = {
+    # Split a hot join partition even when that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting once every partition of one side has proved this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+# All scratch output of this process lies in one subfolder of the shared folder.
+_OWN_SCRATCH = f"starmart-{uuid4().hex}"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session set up for skewed joins; ``settings`` override the defaults."""
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("starmart").config(conf=conf).getOrCreate()
+    """Return a session set up for skewed joins. SQL settings that the cluster makes are kept."""
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("starmart").config(map=options).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,19 +63,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/starmart/{label}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_SCRATCH}/{label}-{uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch output of this process. DataFrames that read it stop working."""
+    Folder(spark, shared_folder(spark)).remove(_OWN_SCRATCH)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, by default in their own session.
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for folders that are only read once the write has returned, so need no marker."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, fixes any values that depend on
     the partitioning, and gives the planner the true size of the result for later joins.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -70,6 +92,21 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["measure"]
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for another session to read, and remove the copy after the block."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{_OWN_SCRATCH}/copy-{uuid4().hex}"
+    try:
+        yield _written(rows, shared / name, spark)
+    finally:
+        shared.remove(name)
+
+
+def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    writer(rows).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8
 ) -> list[T]:

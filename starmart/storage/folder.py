@@ -50,6 +50,10 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(self / name)
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. This is meant only for scratch output of the caller's own making."""
+        self._fs.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._path_type(self / name)
 

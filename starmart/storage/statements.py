@@ -18,13 +18,20 @@ def append_once(store: TableStore, spec: TableSpec, rows: DataFrame, batch_id: s
     Columns bind by name and take their declared types. The id commits together with the rows, so
     a retry is harmless wherever the first attempt stopped.
     """
-    receipt = f"appended/{spec.name}/{batch_id}"
-    if store.mark(receipt):
+    if was_appended(store, spec, batch_id):
         return False
-    store.commit(store.stage_append(spec, rows), marks={receipt: True})
+    store.commit(store.stage_append(spec, rows), marks={_receipt(spec, batch_id): True})
     return True
 
 
+def was_appended(store: TableStore, spec: TableSpec, batch_id: str) -> bool:
+    return store.mark(_receipt(spec, batch_id), False)
+
+
+def _receipt(spec: TableSpec, batch_id: str) -> str:
+    return f"appended/{spec.name}/{batch_id}"
+
+
 def update_from(
     store: TableStore,
     name: str,

@@ -18,6 +18,7 @@ import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from starmart.errors import CommitConflictError
 from starmart.model.spec import TableSpec, conform
-from starmart.operators.frames import splittable
-from starmart.runtime import run_together, scratch_folder
+from starmart.operators.joins import splittable
+from starmart.runtime import run_together, scratch_folder, writer
 from starmart.storage.folder import Folder
 
 # What Spark calls the folder of a null partition value.
@@ -111,6 +112,10 @@ class TableStore:
         version = self._blank(spec)
         return replace(version, row_folders=self._write(version, conform(rows, spec)))
 
+    def stage_all(self, tables: Mapping[TableSpec | str, DataFrame]) -> list[TableVersion]:
+        """Stage several whole tables side by side."""
+        return run_together(self.spark, [partial(self.stage, *table) for table in tables.items()])
+
     def stage_append(self, table: TableSpec | str, rows: DataFrame) -> TableVersion:
         """Stage ``rows`` beside the table's present ones, which are not rewritten."""
         spec = _declared(table, rows)
@@ -121,9 +126,12 @@ class TableStore:
     def stage_partitions(
         self, spec: TableSpec, rows: DataFrame, partitions: Iterable[Sequence[int | None]]
     ) -> TableVersion:
-        """Stage ``rows`` in place of the listed partitions, and of any other that they fall in."""
+        """Stage ``rows`` in place of the listed partitions, and of any other that they fall in.
+
+        Every task writes its own file in each of them, so the rows are not shuffled.
+        """
         version = self._successor(spec)
-        added = self._write(version, conform(rows, spec))
+        added = self._write(version, conform(rows, spec), gather=False)
         replaced = {partition_of(folder) for folder in added}
         replaced.update(_partition_name(version, values) for values in partitions)
         kept = [folder for folder in version.row_folders if partition_of(folder) not in replaced]
@@ -206,7 +214,7 @@ class TableStore:
         """Rewrite a table without its patches and appends, so that reading it is a plain scan."""
         version = self.version(name)
         rows = self.scan(version)
-        self.commit(self.stage(TableSpec.of(name, rows).partitioned_by(*version.partition_by), rows))
+        self.save(TableSpec.of(name, rows).partitioned_by(*version.partition_by), rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of uncommitted writes, for a retention job to expire."""
@@ -243,14 +251,15 @@ class TableStore:
             raise ValueError(f"{spec.name} is stored as {present.columns}, not {blank.columns}")
         return replace(present, revision=blank.revision)
 
-    def _write(self, version: TableVersion, rows: DataFrame) -> list[str]:
+    def _write(self, version: TableVersion, rows: DataFrame, gather: bool = True) -> list[str]:
         folder = f"{version.name}/revision={version.revision}/write_id={uuid4().hex}"
         if not version.partition_by:
-            rows.write.parquet(self.root / folder)
+            writer(rows).parquet(self.root / folder)
             return [folder]
-        # Rebalancing gives each partition few files, while a large one is still split over tasks.
-        balanced = rows.hint("rebalance", *version.partition_by)
-        balanced.write.partitionBy(*version.partition_by).parquet(self.root / folder)
+        if gather:
+            # This gives each partition few files, while a large one is still split over tasks.
+            rows = rows.hint("rebalance", *version.partition_by)
+        writer(rows).partitionBy(*version.partition_by).parquet(self.root / folder)
         return self.root.glob("/".join([folder, *[f"{name}=*" for name in version.partition_by]]))
 
     def _read_folders(

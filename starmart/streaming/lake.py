@@ -2,57 +2,53 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.lake.records import split_fields
 from starmart.model.operational import LAKE_LINES
-from starmart.model.spec import TableSpec
-from starmart.runtime import run_together
-from starmart.storage.store import TableStore, TableVersion
-from starmart.streaming.sink import StoreSink
+from starmart.streaming.sink import trigger
 
-ACCEPTED_LINES = TableSpec("accepted_lines", LAKE_LINES.fields, partition_by=("table_name",))
-REJECTED_LINES = TableSpec("rejected_lines", LAKE_LINES.fields)
-_LEDGER_ENTRIES = "intake_ledger_entries"
+QUARANTINE = "quarantine"
 
 
-def take_in_lines(lines: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Append well-formed lines to a folder per table and the others to a quarantine.
+def take_in_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append well-formed lines to a subfolder per table, and the others to a quarantine.
 
-    Only the layout is checked here, not the values. Both appends and the batch's ledger entries
-    share a commit, so the ledger always agrees with the rows written.
+    Only the layout is checked here, not the values. Lines pass through without a shuffle, and
+    Spark's file sink logs each batch's files, so readers see every line exactly once.
     """
-    store = sink.store
+    route = F.when(F.col("well_formed"), F.col("table_name")).otherwise(QUARANTINE)
+    return (
+        split_fields(lines)
+        .select(*LAKE_LINES.columns, route.alias("route"))
+        .writeStream.format("parquet")
+        .partitionBy("route")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**trigger(interval))
+        .start(f"{folder}/lines")
+    )
 
-    def stage(batch: DataFrame) -> list[TableVersion]:
-        is_accepted = F.col("well_formed")
-        entries = batch.groupBy("file_name").agg(
-            F.count_if(is_accepted).alias("accepted_lines"),
-            F.count_if(~is_accepted).alias("rejected_lines"),
-            F.max("landed_on").alias("last_landed_on"),
-        )
-        appends = [
-            (ACCEPTED_LINES, batch.where(is_accepted)),
-            (REJECTED_LINES, batch.where(~is_accepted)),
-            (_LEDGER_ENTRIES, entries),
-        ]
-        return run_together(store.spark, [partial(store.stage_append, *pair) for pair in appends])
 
-    return sink.start("lake_intake", split_fields(lines), stage, output_mode="append")
+def routed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines taken in so far. ``route`` is their table, or ``quarantine``."""
+    return spark.read.schema(LAKE_LINES.schema.add("route", "string")).parquet(f"{folder}/lines")
+
 
+def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, the lines accepted and rejected so far and the day on which the last one landed.
 
-def intake_ledger(store: TableStore) -> DataFrame:
-    """Per file, the lines accepted and rejected so far and the day on which the last one landed."""
+    The ledger is counted from the written rows, without reading their text, so the two cannot
+    disagree.
+    """
+    is_rejected = F.col("route") == QUARANTINE
     return (
-        store.read(_LEDGER_ENTRIES)
+        routed_lines(spark, folder)
         .groupBy("file_name")
         .agg(
-            F.sum("accepted_lines").alias("accepted_lines"),
-            F.sum("rejected_lines").alias("rejected_lines"),
-            F.max("last_landed_on").alias("last_landed_on"),
+            F.count_if(~is_rejected).alias("accepted_lines"),
+            F.count_if(is_rejected).alias("rejected_lines"),
+            F.max("landed_on").alias("last_landed_on"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.defaults import FEED_END_DATE
 from starmart.maintenance.orders import ORDER_STATES
 from starmart.model.star import FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
+from starmart.runtime import scratch_folder
 from starmart.sources.files import FileSource
 from starmart.storage.store import TableStore
 from starmart.streaming import lake, orders, stock
@@ -59,13 +60,13 @@ def stream_time_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shelves whose latest count does not cover their waiting orders."""
     source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "alerts")
-    counts, lines = source.stream("stock_counts"), StarView(source).order_lines()
+    counts, lines = source.stream("stock_counts"), StarView(source).order_lines
     stock.track_stock_alerts(counts, lines, StoreSink(store)).awaitTermination()
     return store.read(stock.STOCK_ALERTS.name)
 
 
 def stream_lake_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of lines accepted and rejected per lake file."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "intake")
-    lake.take_in_lines(source.stream("lake_lines"), StoreSink(store)).awaitTermination()
-    return lake.intake_ledger(store)
+    lines, folder = FileSource(spark, data_dir).stream("lake_lines"), scratch_folder(spark, "lake")
+    lake.take_in_lines(lines, folder).awaitTermination()
+    return lake.intake_ledger(spark, folder)

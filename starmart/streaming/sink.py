@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model.spec import TableSpec
-from starmart.runtime import materialize
+from starmart.runtime import temporary_copy
 from starmart.storage.store import TableStore, TableVersion
 
-StageBatch = Callable[[DataFrame], Sequence[TableVersion]]
+StageBatch = Callable[[DataFrame], TableVersion]
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,26 +24,46 @@ _STATE_ON_DISK = {
 }
 
 
+def trigger(interval: str | None) -> dict[str, str | bool]:
+    """With an ``interval`` such as ``"1 minute"`` a stream keeps running.
+
+    Without one it processes what has arrived and stops, and the next start carries on from there.
+    """
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 @dataclass(frozen=True)
 class StoreSink:
-    """Where and how often streams write.
+    """Where streams write, and at what ``interval`` (see :func:`trigger`).
 
-    With an ``interval`` such as ``"1 minute"`` a stream keeps running. Without one it processes
-    what has arrived and stops, and the next start carries on from there. Every ``compact_every``
-    batches its tables are rewritten without their patches.
+    Every ``compact_every`` batches a stream's table is rewritten without its patches.
     """
 
     store: TableStore
     interval: str | None = None
     compact_every: int = 500
 
-    def start(
-        self, name: str, stream: DataFrame, stage: StageBatch, output_mode: str = "update"
-    ) -> StreamingQuery:
-        """Start a stream whose batches ``stage`` turns into table versions.
+    def upsert(self, spec: TableSpec, updates: DataFrame) -> StreamingQuery:
+        """Start a stream in which each row replaces the stored row with its key."""
+        return self._start(spec.name, updates, partial(self.store.stage_patch, spec, key=spec.key))
+
+    def derive(self, name: str, updates: DataFrame, stage: StageBatch) -> StreamingQuery:
+        """Start a stream whose batches ``stage`` joins with other tables or reads more than once.
+
+        Each batch is written down first. That runs the stateful step once, and moves the joins out
+        of the stream's own session, where adaptive execution and its skew handling are off.
+        """
+
+        def stage_copy(batch: DataFrame) -> TableVersion:
+            with temporary_copy(batch, self.store.spark) as rows:
+                return stage(rows)
+
+        return self._start(name, updates, stage_copy)
+
+    def _start(self, name: str, updates: DataFrame, stage: StageBatch) -> StreamingQuery:
+        """The batch number commits with the table, so a batch that Spark replays is recognised.
 
-        The batch number commits together with those versions, so a batch that Spark replays after
-        a failure is recognised. The checkpoint lies in the store, so neither outlives the other.
+        The checkpoint lies in the store, so neither outlives the other.
         """
         progress = f"stream/{name}"
 
@@ -51,40 +72,19 @@ class StoreSink:
                 # The batch must still run, or the stream's state would miss its rows.
                 batch.write.format("noop").mode("append").save()
                 return
-            versions = stage(batch)
-            self.store.commit(*versions, marks={progress: number})
+            self.store.commit(stage(batch), marks={progress: number})
             if (number + 1) % self.compact_every == 0:
-                for version in versions:
-                    self.store.compact(version.name)
+                self.store.compact(name)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_on_disk(stream.sparkSession):
+        with _state_on_disk(updates.sparkSession):
             return (
-                stream.writeStream.outputMode(output_mode)
+                updates.writeStream.outputMode("update")
                 .option("checkpointLocation", self.store.root / f"_streams/{name}")
-                .trigger(**trigger)
+                .trigger(**trigger(self.interval))
                 .foreachBatch(commit)
                 .start()
             )
 
-    def upsert(self, spec: TableSpec, updates: DataFrame) -> StreamingQuery:
-        """Start a stream in which each row replaces the stored row with its key."""
-        return self.start(
-            spec.name, updates, lambda batch: [self.store.stage_patch(spec, batch, spec.key)]
-        )
-
-    def derive(
-        self, name: str, updates: DataFrame, stage: Callable[[DataFrame], TableVersion]
-    ) -> StreamingQuery:
-        """Start a stream whose batches ``stage`` joins with other tables or reads more than once.
-
-        Each batch is written down first. That runs the stateful step once, and moves the joins out
-        of the stream's own session, where adaptive execution and its skew handling are off.
-        """
-        return self.start(
-            name, updates, lambda batch: [stage(materialize(batch, self.store.spark))]
-        )
-
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -15,13 +15,17 @@ from starmart.functions.dates import as_of_date, date_key, days_between, key_of
 from starmart.functions.money import Discount, discounted_amount, line_amount
 from starmart.functions.numbers import checked_cast
 from starmart.model.spec import MONEY
+from starmart.operators.joins import join_headers
 
 PARTIES = ["customer_id", "staff_id", "store_id", "product_id"]
 
 
 def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Each line with its order's header. Empty orders and lines without an order give nothing."""
-    return order_items.join(orders, "order_id")
+    """Each line with its order's header. Empty orders and lines without an order give nothing.
+
+    An order of very many lines is spread over as many tasks as it needs.
+    """
+    return join_headers(order_items, orders, key="order_id", line_number="item_id")
 
 
 def fact_order(lines: DataFrame, discount: Discount = Discount.PER_UNIT) -> DataFrame:

@@ -64,7 +64,7 @@ def fact_order_snapshot(
 
 def fact_order_rate_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the order fact with the discount read as a rate, not as money per unit."""
-    return facts.fact_order(StarView.of_extract(spark, data_dir).order_lines(), Discount.RATE)
+    return facts.fact_order(StarView.of_extract(spark, data_dir).order_lines, Discount.RATE)
 
 
 def store_with(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +63,7 @@ class StarView:
     def spark(self) -> SparkSession:
         return self.source.spark
 
+    @cached_property
     def order_lines(self) -> DataFrame:
         if self.lines is not None:
             return self.lines
@@ -80,10 +82,10 @@ class StarView:
                 self.spark, settings.calendar_start, settings.calendar_days
             ),
             "staff_hierarchy": lambda: dimensions.staff_hierarchy(read("staffs")),
-            "fact_order": lambda: facts.fact_order(self.order_lines(), settings.discount),
-            "fact_shipment": lambda: facts.fact_shipment(self.order_lines(), settings.discount),
+            "fact_order": lambda: facts.fact_order(self.order_lines, settings.discount),
+            "fact_shipment": lambda: facts.fact_shipment(self.order_lines, settings.discount),
             "fact_order_snapshot": lambda: facts.fact_order_snapshot(
-                self.order_lines(), settings.as_of
+                self.order_lines, settings.as_of
             ),
             "fact_store_stock": lambda: facts.fact_store_stock(read("stocks"), self._stock_date),
         }

@@ -50,13 +50,18 @@ def rows(frame: DataFrame) -> list[tuple]:
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Require the same names, types and bag of rows. Doubles may differ in their last digits."""
-    expected = database(data_dir).sql(statement)
+    connection = database(data_dir)
+    connection.sql(statement).create("expected")
+    expected = connection.table("expected")
     types = [SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert frame.dtypes == list(zip(expected.columns, types))
-    got, wanted = rows(frame), ordered(expected.fetchall())
-    assert len(got) == len(wanted)
-    for one, other in zip(got, wanted):
-        assert one == other or all(map(_close, one, other)), f"{one} != {other}"
+
+    connection.register("actual", frame.toArrow())
+    surplus = ordered(connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall())
+    lacking = ordered(connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall())
+    assert len(surplus) == len(lacking), f"surplus {surplus[:3]}, lacking {lacking[:3]}"
+    for one, other in zip(surplus, lacking):
+        assert all(map(_close, one, other)), f"{one} != {other}"
 
 
 def _close(one: object, other: object) -> bool:
