@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL
+from starmart.functions.numbers import sum_or_zero
+from starmart.runtime import materialize_and_measure
 
 # HyperLogLog with 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -75,13 +79,13 @@ def heavy_keys(lines: DataFrame, percent: int = 1) -> DataFrame:
     These are the keys that skew a join. All four kinds are counted in one pass, and counts are
     combined within each task, which costs so little beside the scan that they come out exact.
     """
-    counts = (
+    counts, all_keys = materialize_and_measure(
         lines.select(F.posexplode(F.array(*KEY_COLUMNS)).alias("kind", "key_value"))
         .groupBy("kind", "key_value")
-        .agg(F.count("*").alias("approx_lines"))
+        .agg(F.count("*").alias("approx_lines")),
+        sum_or_zero("approx_lines"),
     )
-    all_lines = counts.agg(F.sum("approx_lines") / len(KEY_COLUMNS)).scalar()
-    is_heavy = F.col("approx_lines") * 100 >= all_lines * percent
-    return counts.where(F.when(F.isnotnull("key_value"), is_heavy)).select(
+    fewest_lines = math.ceil(Fraction(all_keys * percent, len(KEY_COLUMNS) * 100))
+    return counts.where(F.isnotnull("key_value") & (F.col("approx_lines") >= fewest_lines)).select(
         F.lit(KEY_COLUMNS)[F.col("kind")].alias("key_name"), "key_value", "approx_lines"
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import as_of_date
+from starmart.functions.dates import as_of_date, key_to_date, month_start
+from starmart.functions.money import total
 from starmart.functions.numbers import ratio, sum_or_zero
 from starmart.maintenance.stock import COUNT_ORDER, SHELF
 from starmart.model.operational import PENDING, PROCESSING
@@ -64,6 +65,44 @@ def stock_allocation(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def stock_valuation(fact_store_stock: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Average and closing stock per store, category and month, from the daily snapshots.
+
+    Stock does not add up over time. So units are averaged over the month's snapshot days, and are
+    valued at list price on the last of them. ``unknown_shelves`` had no quantity on that day. A
+    product that the dimension lacks has no category and no value.
+    """
+    day, month = F.col("date_id"), month_start(key_to_date(F.col("date_id")))
+    in_month = Window.partitionBy("month_start")
+    days = (
+        fact_store_stock.select(day)
+        .distinct()
+        .withColumn("month_start", month)
+        .withColumn("days", F.count("*").over(in_month))
+        .withColumn("closes", day == F.max(day).over(in_month))
+    )
+    # There is one row per snapshot day, however many shelves there are.
+    per_shelf = (
+        fact_store_stock.join(F.broadcast(days), "date_id")
+        .groupBy(*SHELF, "month_start", "days")
+        .agg(
+            sum_or_zero("quantity").alias("unit_days"),
+            sum_or_zero(F.when(F.col("closes"), F.col("quantity"))).alias("closing"),
+            F.count_if(F.col("closes") & F.isnull("quantity")).alias("unknown"),
+        )
+    )
+    return (
+        per_shelf.join(dim_product, "product_id", "left")
+        .groupBy("store_id", "category_name", "month_start")
+        .agg(
+            (F.sum("unit_days") / F.max("days")).alias("average_units"),
+            F.sum("closing").alias("closing_units"),
+            total(F.col("closing") * F.col("list_price")).alias("closing_value"),
+            F.sum("unknown").alias("unknown_shelves"),
+        )
+    )
+
+
 def stockout_spells(counts: DataFrame) -> DataFrame:
     """The runs of consecutive counts that found a shelf empty, and the count that ended each."""
     known = counts.where(F.isnotnull("quantity")).select(*SHELF, *COUNT_ORDER, "quantity")

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, customers, estimates, fulfilment, inventory, sales
-from starmart.defaults import CALENDAR_START, EXTRACT_DATE
+from starmart.defaults import CALENDAR_START, EXTRACT_DATE, FEED_END_DATE
+from starmart.maintenance.stock import daily_stock
 from starmart.reports.order_summary import orders_with_totals
 from starmart.sources.files import read_tables
 from starmart.storage.store import TableStore
@@ -97,6 +98,18 @@ def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_allocation(_lines(spark, data_dir), stocks)
 
 
+def stock_valuation(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = EXTRACT_DATE,
+    last_day: date = FEED_END_DATE,
+) -> DataFrame:
+    """Average and closing stock, and its value, per store, category and month."""
+    stocks, counts = read_tables(spark, data_dir, "stocks", "stock_counts")
+    products = StarView.of_extract(spark, data_dir).read("dim_product")
+    return inventory.stock_valuation(daily_stock(stocks, counts, first_day, last_day), products)
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a store had none of a product."""
     return inventory.stockout_spells(*read_tables(spark, data_dir, "stock_counts"))

@@ -5,6 +5,10 @@ class StarmartError(Exception):
     """Base class of the errors that the library raises itself."""
 
 
+class UnknownTableError(StarmartError):
+    """A store holds no table of that name."""
+
+
 class MissingColumnError(StarmartError):
     """The input lacks a column that its table requires."""
 

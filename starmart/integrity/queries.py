@@ -7,17 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.defaults import EXTRACT_DATE
 from starmart.errors import ConstraintError
-from starmart.integrity import audit, identity, references, staff
+from starmart.integrity import audit, identity, inferred, references, staff
 from starmart.integrity.deletion import Deletion
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.model.operational import OPERATIONAL
 from starmart.model.star import DIMENSIONS, FACTS
 from starmart.operators.frames import union_all
+from starmart.plans.load import load_tables
 from starmart.sources import read_all
 from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
-from starmart.warehouse.star_view import StarView
+from starmart.warehouse.star_view import StarSettings, StarView
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,13 @@ def check_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inferred_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, and add a placeholder for each key that a dimension lacks."""
+    warehouse, tables = TableStore.scratch(spark, "warehouse"), [*inferred.INFERABLE, *FACTS]
+    load_tables(FileSource(spark, data_dir), warehouse, tables, StarSettings(EXTRACT_DATE))
+    return inferred.add_inferred_members(warehouse)
+
+
 def cascade_delete(
     spark: SparkSession,
     data_dir: str,
@@ -101,7 +110,7 @@ def cascade_update(
         "store_orders": F.year("order_date") == order_year,
     }
     mappings = {
-        name: move_past_highest_id(tables[name], *OPERATIONAL[name].key, selected)
+        name: move_past_highest_id(tables[name], OPERATIONAL[name], selected)
         for name, selected in request.items()
     }
     renumbering = Renumbering(tables, OPERATIONAL, mappings)

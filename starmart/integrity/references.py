@@ -24,10 +24,10 @@ _REFERENCE = ["child_table", "child_column"]
 
 
 def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
-    """Per ``child_table`` and ``child_column``, each ``missing_key`` and its ``row_count``.
+    """Per ``child_table`` and ``child_column``, the ``row_count`` of each ``missing_key``.
 
     Every reference also has a row with a null ``missing_key``, which counts the rows that found
-    their parent. Null values are not checked.
+    their row in ``parent_table``. Null values are not checked.
     """
     references = [(name, key) for name, spec in schema.items() for key in spec.foreign_keys]
     spark = tables[references[0][0]].sparkSession
@@ -46,7 +46,7 @@ def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
         .count()
         .withColumn("parent", parent_of)
         .join(found, ["parent", "value"], "left")
-        .select("reference", F.when(F.isnull("found"), F.col("value")).alias("missing_key"), "count")
+        .withColumn("missing_key", F.when(F.isnull("found"), F.col("value")))
     )
     every_reference = spark.range(len(references), numPartitions=1).select(
         F.col("id").cast("int").alias("reference")
@@ -58,6 +58,7 @@ def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
         .select(
             F.lit([name for name, _ in references])[F.col("reference")].alias("child_table"),
             F.lit([key.column for _, key in references])[F.col("reference")].alias("child_column"),
+            F.lit([key.parent for _, key in references])[F.col("reference")].alias("parent_table"),
             "missing_key",
             "row_count",
         )

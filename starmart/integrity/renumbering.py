@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintError
 from starmart.integrity.references import Tables
-from starmart.model.spec import Schema
+from starmart.model.spec import Schema, TableSpec
 from starmart.operators.frames import union_all
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore
 
 
-def move_past_highest_id(rows: DataFrame, key: str, selected: Column) -> DataFrame:
+def move_past_highest_id(rows: DataFrame, spec: TableSpec, selected: Column) -> DataFrame:
     """Map the selected rows to unused ids: each goes up by the span of the table's ids.
 
     Returns ``old_id`` and ``new_id``, which is null if it would not fit a bigint.
     """
+    if len(spec.key) != 1:
+        raise ConstraintError(f"{spec.name} has no id of its own to renumber")
+    (key,) = spec.key
     span = rows.agg(F.max(key).cast("decimal(20,0)") - F.min(key) + 1).scalar()
     return rows.where(selected).select(
         F.col(key).alias("old_id"), (F.col(key) + span).try_cast("bigint").alias("new_id")

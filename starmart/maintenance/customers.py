@@ -1,25 +1,56 @@
-"""Corrections to the customer dimension from till lines. No history is kept."""
+"""Corrections to the customer dimension from till lines. A correction is the whole row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.lake.records import typed_records
 from starmart.model.operational import CUSTOMERS
 from starmart.model.star import DIM_CUSTOMER
 from starmart.operators.changes import latest
-from starmart.storage.store import TableStore
+from starmart.operators.frames import union_all
+from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.dimensions import dim_customer
 
 
 def customer_corrections(lines: DataFrame) -> DataFrame:
-    """Per customer, the last sound line that names their id, as a row of the customers table."""
-    sound = typed_records(lines, CUSTOMERS).where(F.isnull("fault") & F.isnotnull("customer_id"))
-    return latest(sound.select("line_id", *CUSTOMERS.columns), CUSTOMERS.key, ["line_id"])
+    """The sound lines that name a customer's id, typed, with their line_id and landed_on."""
+    return (
+        typed_records(lines, CUSTOMERS)
+        .where(F.isnull("fault") & F.isnotnull("customer_id"))
+        .select("line_id", "landed_on", *CUSTOMERS.columns)
+    )
 
 
-def upsert_customers(store: TableStore, lines: DataFrame) -> None:
-    """Overwrite or add the corrected customers in one commit. A correction is the whole row."""
-    rows = dim_customer(customer_corrections(lines))
-    store.commit(store.stage_patch(DIM_CUSTOMER, rows, DIM_CUSTOMER.key))
+def stage_customer_corrections(store: TableStore, lines: DataFrame) -> TableVersion:
+    """Stage the dimension with each corrected customer overwritten or added by their last line."""
+    newest = latest(customer_corrections(lines), CUSTOMERS.key, ["line_id"])
+    return store.stage_patch(DIM_CUSTOMER, dim_customer(newest), DIM_CUSTOMER.key)
+
+
+def customer_history(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every version that each customer's dimension row has had, for reports on how things were.
+
+    A version holds from ``valid_from``, the day its line landed, until the day before ``valid_to``.
+    These are null for the loaded and the current version. A line that changes nothing, or that
+    lands after a later one, starts no version. Lines are first reduced to one per customer and
+    day, so the calendar bounds the windows.
+    """
+    timing = ["landed_on", "line_id"]
+    daily = latest(customer_corrections(lines), ["customer_id", "landed_on"], ["line_id"])
+    in_time = Window.partitionBy("customer_id").orderBy("landed_on")
+    details = F.struct(*DIM_CUSTOMER.columns)
+    return (
+        dim_customer(union_all([customers, daily]), *timing)
+        .withColumn("is_newest", F.max("line_id").over(in_time).eqNullSafe(F.col("line_id")))
+        .where("is_newest")
+        .withColumn("differs", ~F.lag(details).over(in_time).eqNullSafe(details))
+        .where("differs")
+        .select(
+            *DIM_CUSTOMER.columns,
+            F.row_number().over(in_time).alias("version"),
+            F.col("landed_on").alias("valid_from"),
+            F.lead("landed_on").over(in_time).alias("valid_to"),
+        )
+    )

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.functions.money import Discount
-from starmart.maintenance.orders import apply_changes, latest_states, living
+from starmart.maintenance.orders import latest_states, living, stage_changes
 from starmart.model.spec import TableSpec
 from starmart.model.star import FACT_ORDER, FACT_SHIPMENT
 from starmart.runtime import materialize
@@ -41,16 +41,16 @@ def append_new_orders(
     return append_once(store, FACT_ORDER, rows, batch_id)
 
 
-def update_fact(
+def stage_fact_update(
     store: TableStore,
     fact: TableSpec,
     order_items: DataFrame,
     changes: DataFrame,
     discount: Discount = Discount.PER_UNIT,
-) -> None:
-    """Make the order or shipment fact equal a full load, deriving only the changed orders."""
+) -> list[TableVersion]:
+    """Stage the order or shipment fact as a full load would, deriving only the changed orders."""
     stage = partial(stage_changed_orders, store, fact, order_items, discount=discount)
-    apply_changes(store, fact.name, changes, stage)
+    return stage_changes(store, fact.name, changes, stage)
 
 
 def stage_changed_orders(

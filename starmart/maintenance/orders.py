@@ -83,17 +83,17 @@ def ledger_name(table: str) -> str:
     return f"{table}_applied_changes"
 
 
-def apply_changes(
+def stage_changes(
     store: TableStore, table: str, changes: DataFrame, stage: Callable[[DataFrame], TableVersion]
-) -> None:
-    """Bring a table that is derived from orders up to date.
+) -> list[TableVersion]:
+    """Stage the next version of a table that is derived from orders, and that of its ledger.
 
-    ``stage`` gets the order states that the table has not seen yet and stages their effect. That
-    version commits together with the table's ledger, so repeating a batch finds nothing new.
+    ``stage`` gets the order states that the table has not seen yet and stages their effect. Once
+    both versions are committed, together, repeating the batch finds nothing new.
     """
     ledger = ledger_name(table)
     states = materialize(
         newer_states(changes, store.read(ledger)) if ledger in store else latest_states(changes)
     )
     steps = [partial(stage, states), partial(store.stage_patch, ledger, states, ["order_id"])]
-    store.commit(*run_together(store.spark, steps))
+    return run_together(store.spark, steps)

@@ -47,7 +47,7 @@ def fact_order_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after the rows of changed orders were derived anew."""
     store = store_with(spark, data_dir, FACT_ORDER.name)
     order_items, changes = read_tables(spark, data_dir, "order_items", "order_changes")
-    facts.update_fact(store, FACT_ORDER, order_items, changes)
+    store.commit(*facts.stage_fact_update(store, FACT_ORDER, order_items, changes))
     return store.read(FACT_ORDER.name)
 
 
@@ -67,7 +67,8 @@ def order_snapshot_merge(
 ) -> DataFrame:
     """The open-order snapshot after new, deleted, shipped and ageing orders were merged in."""
     store = store_with(spark, data_dir, FACT_ORDER_SNAPSHOT.name)
-    snapshot.merge_snapshot(store, *read_tables(spark, data_dir, *_ORDER_TABLES), as_of)
+    tables = read_tables(spark, data_dir, *_ORDER_TABLES)
+    store.commit(*snapshot.stage_snapshot_merge(store, *tables, as_of))
     return store.read(FACT_ORDER_SNAPSHOT.name)
 
 
@@ -90,10 +91,16 @@ def warehouse_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the corrections in the lake were applied."""
     store = store_with(spark, data_dir, DIM_CUSTOMER.name)
-    customers.upsert_customers(store, *read_tables(spark, data_dir, "lake_lines"))
+    (lines,) = read_tables(spark, data_dir, "lake_lines")
+    store.commit(customers.stage_customer_corrections(store, lines))
     return store.read(DIM_CUSTOMER.name)
 
 
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's row, with the days between which it held."""
+    return customers.customer_history(*read_tables(spark, data_dir, "customers", "lake_lines"))
+
+
 def sink_update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock list after each quantity was set to its latest shelf count."""
     stocks, counts = read_tables(spark, data_dir, "stocks", "stock_counts")
@@ -112,5 +119,5 @@ def stock_snapshot_backfill(
     """The stock fact with a snapshot for every day, each quantity holding until its next count."""
     stocks, counts = read_tables(spark, data_dir, "stocks", "stock_counts")
     store = TableStore.scratch(spark, FACT_STORE_STOCK.name)
-    stock.backfill_stock(store, stocks, counts, first_day, last_day)
+    store.commit(stock.stage_daily_stock(store, stocks, counts, first_day, last_day))
     return store.read(FACT_STORE_STOCK.name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.money import TOTAL, line_amount, total
-from starmart.maintenance.orders import apply_changes, ledger_name, living, overlay
+from starmart.maintenance.orders import ledger_name, living, overlay, stage_changes
 from starmart.model.spec import COUNT, DATE, ID, Field, TableSpec
 from starmart.runtime import materialize
 from starmart.storage.store import TableStore, TableVersion
@@ -65,7 +65,7 @@ def adjust_shipment_summary(
         )
         return store.stage_patch(SHIPMENT_SUMMARY, adjusted, group, replaced=differences)
 
-    apply_changes(store, name, changes, stage)
+    store.commit(*stage_changes(store, name, changes, stage))
 
 
 def _contributions(signed_orders: DataFrame, order_items: DataFrame) -> DataFrame:

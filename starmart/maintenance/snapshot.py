@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_of_date, date_key, days_between, key_to_date
-from starmart.maintenance.orders import apply_changes, living
+from starmart.maintenance.orders import living, stage_changes
 from starmart.model.star import FACT_ORDER_SNAPSHOT
 from starmart.storage.statements import update_from
 from starmart.storage.store import TableStore, TableVersion
@@ -16,7 +16,7 @@ from starmart.warehouse.facts import order_lines, snapshot_rows
 
 
 def shipment_milestone(as_of: date | None = None) -> dict[str, Column]:
-    """What a shipped order sets on its snapshot rows. Its age runs to ``as_of``, not to shipment."""
+    """What a shipped order sets on its rows. Its age runs to ``as_of``, not to the shipment."""
     return {
         "shipment_date_id": date_key(F.col("shipped_date")),
         "order_status": F.col("order_status"),
@@ -35,18 +35,18 @@ def refresh_snapshot(store: TableStore, orders: DataFrame, as_of: date | None =
     )
 
 
-def merge_snapshot(
+def stage_snapshot_merge(
     store: TableStore,
     loaded_orders: DataFrame,
     order_items: DataFrame,
     changes: DataFrame,
     as_of: date | None = None,
-) -> None:
+) -> list[TableVersion]:
     """Add new and reopened orders, drop deleted ones, age open ones and stop the clock of the rest.
 
-    ``loaded_orders`` is the source as it was when the snapshot was loaded. An order that had shipped
-    by then, and still has, was never open as far as the snapshot knows and stays out of it. Ageing
-    touches every open row, so the snapshot, a small part of all lines, is written anew.
+    ``loaded_orders`` is the source as it was when the snapshot was loaded. An order that had
+    shipped by then, and still has, was never open as far as the snapshot knows and stays out of it.
+    Ageing touches every open row, so the snapshot, a small part of all lines, is written anew.
     """
 
     def stage(states: DataFrame) -> TableVersion:
@@ -63,4 +63,4 @@ def merge_snapshot(
         rows = aged.unionByName(snapshot_rows(order_lines(tracked, order_items), as_of))
         return store.stage(FACT_ORDER_SNAPSHOT, rows)
 
-    apply_changes(store, FACT_ORDER_SNAPSHOT.name, changes, stage)
+    return stage_changes(store, FACT_ORDER_SNAPSHOT.name, changes, stage)

@@ -57,10 +57,10 @@ def daily_stock(stocks: DataFrame, counts: DataFrame, first_day: date, last_day:
     )
 
 
-def backfill_stock(
+def stage_daily_stock(
     store: TableStore, stocks: DataFrame, counts: DataFrame, first_day: date, last_day: date
-) -> None:
-    """Replace these days of the stock fact with :func:`daily_stock`, and keep all others."""
+) -> TableVersion:
+    """Stage the stock fact with these days replaced by :func:`daily_stock` and all others kept."""
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     rows = daily_stock(stocks, counts, first_day, last_day)
-    store.commit(store.stage_partitions(FACT_STORE_STOCK, rows, [[key_of(day)] for day in days]))
+    return store.stage_partitions(FACT_STORE_STOCK, rows, [[key_of(day)] for day in days])

@@ -1,9 +1,10 @@
 """Item-to-item recommendations from what the same customers bought at about the same time.
 
-The model is a short list of companions per product. A customer's offers are the companions of what
-they own, and best sellers make up any shortfall. Every step is linear in the purchases: no customer
-is scored against the whole catalogue. Weights are integers, so their sums, and with them the
-ranking, do not depend on the order in which tasks finish.
+The model is a set of association rules, "buyers of this product also buy that companion". Every
+product that a customer lacks is ranked: first by the rules that point to it, and the rest by their
+recent sales. The top of that ranking is found exactly without scoring the whole catalogue, so every
+step is linear in the purchases. Weights are integers, so their sums, and with them the ranking, do
+not depend on the order in which tasks finish.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import days_between
 from starmart.functions.numbers import quotient
 from starmart.operators.frames import union_all
+from starmart.operators.joins import splittable
 from starmart.operators.ordering import number_rows
 from starmart.runtime import materialize
 
 # How many of a customer's following purchases count as made at about the same time.
 CONTEXT = 4
-COMPANIONS_PER_PRODUCT = 15
+
+# The share of a product's evidence that makes a companion a rule rather than chance.
+MIN_CONFIDENCE = 0.01
 
 # Evidence counts half as much for each year of its age, because model years come and go.
 HALF_LIFE_DAYS = 365
@@ -64,7 +68,7 @@ def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> Data
 
 
 def companions(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """The model: per product, the products most often bought around it, each with a ``weight``."""
+    """The model: per product, its companions, with the confidence in millionths as ``weight``."""
     # A very long history is dealt into several sequences, so that no window grows with a customer.
     sequence = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owns") / _PURCHASES_PER_WINDOW))
     in_time = Window.partitionBy("customer_id", sequence).orderBy(
@@ -74,23 +78,21 @@ def companions(owned: DataFrame, customers: DataFrame) -> DataFrame:
     following = F.array(*[F.lead(purchase, step + 1).over(in_time) for step in range(CONTEXT)])
     both_ways = F.array(F.array("one", "other"), F.array("other", "one"))
     product, companion = F.col("pair")[0], F.col("pair")[1]
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("evidence"), "companion")
-    kept_evidence = F.sum("evidence").over(Window.partitionBy("product_id"))
-    return (
+    pairs = materialize(
         owned.join(customers, "customer_id")
         .select(purchase.alias("one"), following.alias("following"))
         .select("one", F.explode("following").alias("other"))
         .where(F.isnotnull("other"))
         .select(F.explode(both_ways).alias("pair"))
-        .groupBy(product["product_id"].alias("product_id"), companion["product_id"].alias("companion"))
-        .agg(F.sum(companion["freshness"]).alias("evidence"))
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= COMPANIONS_PER_PRODUCT)
-        .select(
-            "product_id",
-            "companion",
-            F.ceil(F.col("evidence") / (kept_evidence / _ONE + SHRINKAGE)).alias("weight"),
-        )
+        .groupBy(product.product_id.alias("product_id"), companion.product_id.alias("companion"))
+        .agg(F.sum(companion.freshness).alias("evidence"))
+    )
+    totals = pairs.groupBy("product_id").agg((F.sum("evidence") / _ONE + SHRINKAGE).alias("total"))
+    return materialize(
+        pairs.join(splittable(totals), "product_id")
+        .withColumn("weight", F.ceil(F.col("evidence") / F.col("total")))
+        .where(F.col("weight") >= MIN_CONFIDENCE * _ONE)
+        .select("product_id", "companion", "weight")
     )
 
 

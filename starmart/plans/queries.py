@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.defaults import EXTRACT_DATE
-from starmart.model.star import STAR
+from starmart.defaults import EXTRACT_DATE, FEED_END_DATE
+from starmart.model.star import DIM_CUSTOMER, FACTS, STAR
 from starmart.plans import controls
-from starmart.plans.load import load_dimensions, load_facts, load_warehouse
+from starmart.plans.load import load_dimensions, load_facts, load_tables, load_warehouse
 from starmart.plans.mart import export_sales_mart
 from starmart.plans.quarantine import load_clean_fact_order
+from starmart.plans.update import update_warehouse
 from starmart.sources.files import FileSource
 from starmart.sources.namespace import NamespaceSource
 from starmart.storage.catalog import unused_namespace
@@ -42,6 +43,16 @@ def fact_load(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) ->
     return controls.fact_totals(target)
 
 
+def warehouse_incremental_load(
+    spark: SparkSession, data_dir: str, as_of: date = FEED_END_DATE
+) -> DataFrame:
+    """Load the extract, apply all three feeds in one commit, and give the facts' control totals."""
+    source, target = FileSource(spark, data_dir), TableStore.scratch(spark, "warehouse")
+    load_tables(source, target, [DIM_CUSTOMER.name, *FACTS], StarSettings(EXTRACT_DATE))
+    update_warehouse(source, target, StarSettings(as_of))
+    return controls.fact_totals(target)
+
+
 def fact_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only sound lines into the order fact, and list the others with their reason."""
     view, target = StarView.of_extract(spark, data_dir), TableStore.scratch(spark, "clean_orders")
@@ -50,4 +61,5 @@ def fact_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the denormalised order lines by year and quarter, and read the export back."""
-    return export_sales_mart(StarView.of_extract(spark, data_dir), TableStore.scratch(spark, "mart"))
+    view, lake = StarView.of_extract(spark, data_dir), TableStore.scratch(spark, "mart")
+    return export_sales_mart(view, lake)

@@ -5,25 +5,37 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "warehouse",
+    "plans",
+    "reports",
+    "lake",
+    "integrity",
+    "maintenance",
+    "streaming",
+    "analytics",
+    "ml",
+    "recipes",
+)
+
 
 def named_queries() -> dict[str, Query]:
     """All named queries, package by package."""
     found = {}
-    for path in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = import_module(f"{__package__}.{path.parent.name}.queries")
-        for name, member in vars(module).items():
-            if inspect.isfunction(member) and inspect.getmodule(member) is module:
-                if not name.startswith("_") and _required(member) == ["spark", "data_dir"]:
-                    found[name] = member
+    for package in PACKAGES:
+        module = import_module(f"starmart.{package}.queries")
+        found |= {name: member for name, member in vars(module).items() if _is_query(name, member)}
     return found
 
 
-def _required(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+def _is_query(name: str, member: object) -> bool:
+    if name.startswith("_") or not inspect.isfunction(member):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"]

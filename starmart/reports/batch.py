@@ -1,11 +1,10 @@
-"""Running the standard reports on the stored warehouse and delivering them as files."""
+"""Running the reports on the stored warehouse and delivering them as files."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +13,13 @@ from starmart.functions.money import total
 from starmart.operators.frames import union_all
 from starmart.reports import standard
 from starmart.reports.order_summary import summarize_facts
-from starmart.runtime import materialize, run_together
+from starmart.runtime import materialize
 from starmart.sources import Source
 from starmart.storage.store import TableStore
 
-# Each report, and the column whose sum lets the receiver check a delivery.
-CONTROL_COLUMNS = {
-    "report_revenue_totals": "total_order_revenue",
-    "report_order_counts": "total_pending_orders",
-    "report_staff_performance": "total_orders_handled",
-    "report_on_time_shipments": "total_on_time_shipments",
-    "report_orders_by_year": "total_orders",
-    "report_orders_by_quarter": "total_orders",
-    "report_delayed_by_zip": "delayedShipmentsCount",
-    "report_team_sales": "sales_amount",
-}
-REPORTS = tuple(CONTROL_COLUMNS)
-
 ORDER_FACTS = ("fact_order", "fact_shipment", "fact_order_snapshot")
 TABLES_READ = ("dim_customer", "dim_staff", "dim_date", "staff_hierarchy", *ORDER_FACTS)
+SUMMARY = "order_summary"
 
 
 @dataclass(frozen=True)
@@ -43,10 +30,56 @@ class ReportSettings:
     team: standard.TeamPeriod = field(default_factory=standard.TeamPeriod)
 
 
+@dataclass(frozen=True)
+class Report:
+    """A function of some ``tables`` and ``settings``.
+
+    The sum of its ``control`` column lets the receiver check a delivery.
+    """
+
+    build: Callable[..., DataFrame]
+    control: str
+    tables: Sequence[str] = (SUMMARY,)
+    settings: Sequence[str] = ()
+
+
+STANDARD_REPORTS = {
+    "report_revenue_totals": Report(standard.revenue_totals, "total_order_revenue"),
+    "report_order_counts": Report(standard.order_counts, "total_pending_orders"),
+    "report_staff_performance": Report(standard.staff_performance, "total_orders_handled"),
+    "report_on_time_shipments": Report(standard.on_time_shipments, "total_on_time_shipments"),
+    "report_orders_by_year": Report(standard.orders_by_year, "total_orders", (SUMMARY, "dim_date")),
+    "report_orders_by_quarter": Report(
+        standard.orders_by_quarter, "total_orders", (SUMMARY, "dim_date")
+    ),
+    "report_delayed_by_zip": Report(
+        standard.delayed_by_zip,
+        "delayedShipmentsCount",
+        (SUMMARY, "dim_customer", "dim_date"),
+        ("as_of",),
+    ),
+    "report_team_sales": Report(
+        standard.team_sales,
+        "sales_amount",
+        ("fact_order", "staff_hierarchy", "dim_staff", "dim_date"),
+        ("team",),
+    ),
+}
+
+REPORTS = STANDARD_REPORTS | {
+    f"{name}_corrected": Report(build, STANDARD_REPORTS[name].control)
+    for name, build in [
+        ("report_revenue_totals", standard.revenue_totals_corrected),
+        ("report_staff_performance", standard.staff_performance_corrected),
+        ("report_on_time_shipments", standard.on_time_shipments_corrected),
+    ]
+}
+
+
 def run_reports(
     warehouse: Source,
     output: TableStore,
-    names: Sequence[str] = REPORTS,
+    names: Sequence[str] = tuple(STANDARD_REPORTS),
     settings: ReportSettings | None = None,
 ) -> DataFrame:
     """Write the named reports, each to its own folder in place of its earlier output.
@@ -54,40 +87,24 @@ def run_reports(
     The facts are reduced to orders once for all reports, and the reports are published together.
     Returns each report's row count and control total, measured on the written files.
     """
-    summary = summarize_facts(*map(warehouse.read, ORDER_FACTS))
-    if len(names) > 1:
-        summary = materialize(summary)
-    reports = _reports(warehouse, summary, settings or ReportSettings())
-
-    def write(name: str):
-        return output.stage(name, reports[name]())
-
-    output.commit(*run_together(output.spark, [partial(write, name) for name in names]))
+    settings = settings or ReportSettings()
+    reports = {name: REPORTS[name] for name in names}
+    needed = [table for report in reports.values() for table in report.tables]
+    tables = {table: warehouse.read(table) for table in set(needed) - {SUMMARY}}
+    if SUMMARY in needed:
+        summary = summarize_facts(*map(warehouse.read, ORDER_FACTS))
+        tables[SUMMARY] = materialize(summary) if needed.count(SUMMARY) > 1 else summary
+
+    def build(report: Report) -> DataFrame:
+        parameters = {name: getattr(settings, name) for name in report.settings}
+        return report.build(*[tables[name] for name in report.tables], **parameters)
+
+    output.commit(*output.stage_all({name: build(report) for name, report in reports.items()}))
     return union_all(
         output.read(name).agg(
             F.lit(name).alias("report_name"),
             F.count("*").alias("row_count"),
-            total(CONTROL_COLUMNS[name]).alias("control_total"),
+            total(report.control).alias("control_total"),
         )
-        for name in names
+        for name, report in reports.items()
     )
-
-
-def _reports(
-    warehouse: Source, summary: DataFrame, settings: ReportSettings
-) -> dict[str, Callable[[], DataFrame]]:
-    read = warehouse.read
-    return {
-        "report_revenue_totals": lambda: standard.revenue_totals(summary),
-        "report_order_counts": lambda: standard.order_counts(summary),
-        "report_staff_performance": lambda: standard.staff_performance(summary),
-        "report_on_time_shipments": lambda: standard.on_time_shipments(summary),
-        "report_orders_by_year": lambda: standard.orders_by_year(summary, read("dim_date")),
-        "report_orders_by_quarter": lambda: standard.orders_by_quarter(summary, read("dim_date")),
-        "report_delayed_by_zip": lambda: standard.delayed_by_zip(
-            summary, read("dim_customer"), read("dim_date"), settings.as_of
-        ),
-        "report_team_sales": lambda: standard.team_sales(
-            summary, read("staff_hierarchy"), read("dim_staff"), read("dim_date"), settings.team
-        ),
-    }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.defaults import EXTRACT_DATE
 from starmart.plans.load import load_tables
@@ -73,9 +74,11 @@ def report_team_sales(
     spark: SparkSession, data_dir: str, team: standard.TeamPeriod | None = None
 ) -> DataFrame:
     """One quarter's sales of each member of a named manager's team."""
-    star = StarView.of_extract(spark, data_dir)
+    team, star = team or standard.TeamPeriod(), StarView.of_extract(spark, data_dir)
+    orders, order_items = read_tables(spark, data_dir, "store_orders", "order_items")
+    in_year = F.col("order_date").between(date(team.year, 1, 1), date(team.year, 12, 31))
     tables = map(star.read, ["staff_hierarchy", "dim_staff", "dim_date"])
-    return standard.team_sales(_summary(spark, data_dir), *tables, team or standard.TeamPeriod())
+    return standard.team_sales(summarize_source(orders.where(in_year), order_items), *tables, team)
 
 
 def report_batch(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:

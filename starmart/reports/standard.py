@@ -119,7 +119,7 @@ def _orders_by(summary: DataFrame, dim_date: DataFrame, period: list[str]) -> Da
 def calendar_role(dim_date: DataFrame, key: str, *attributes: Column | str) -> DataFrame:
     """The calendar, ready to be joined on a fact's ``key`` column.
 
-    It has a row per day however large the facts grow, which makes it safe to broadcast.
+    Its length is limited when it is built, however large the facts grow, so it is broadcast.
     """
     return F.broadcast(dim_date.select(F.col("date_id").alias(key), *attributes))
 
@@ -151,7 +151,7 @@ def delayed_by_zip(
 
 
 def team_sales(
-    summary: DataFrame,
+    sales: DataFrame,
     staff_hierarchy: DataFrame,
     dim_staff: DataFrame,
     dim_date: DataFrame,
@@ -159,11 +159,12 @@ def team_sales(
 ) -> DataFrame:
     """One quarter's sales of everyone in a manager's team, at any depth.
 
-    Someone who is under two managers of that name counts twice.
+    ``sales`` is the order summary or the order fact, of whose daily folders only that quarter's are
+    then read. Someone who is under two managers of that name counts twice.
     """
     days = dim_date.where((F.col("year") == team.year) & (F.col("quarter") == team.quarter))
-    sales = (
-        summary.join(calendar_role(days, "order_date_id"), "order_date_id")
+    per_seller = (
+        sales.join(calendar_role(days, "order_date_id"), "order_date_id")
         .groupBy("staff_id")
         .agg(F.sum("order_amount").alias("amount"))
     )
@@ -174,7 +175,7 @@ def team_sales(
         .agg(F.count("*").alias("teams"))
     )
     return (
-        sales.join(memberships, "staff_id")
+        per_seller.join(memberships, "staff_id")
         .join(dim_staff, "staff_id", "left")
         .select(
             full_name().alias("name"),

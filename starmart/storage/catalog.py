@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from starmart.sources import Source
 from starmart.storage.store import NULL_PARTITION, TableStore, TableVersion, partition_of
 
 
@@ -20,15 +21,14 @@ def publish(store: TableStore, namespace: str, names: Iterable[str] | None = Non
     home = _literal(store.root / f"_namespaces/{namespace}")
     store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {home}")
     for name in store.names() if names is None else names:
-        if not _is_compact(store.version(name)):
-            store.compact(name)
-        _point_at(store, f"{_quoted(namespace)}.{_quoted(name)}", store.version(name))
+        store.compact(name)
+        _point_at(store, namespace, store.version(name))
 
 
-def create_views(store: TableStore) -> None:
-    """Make every table a temporary view of this session, patches included and nothing rewritten."""
-    for name in store.names():
-        store.read(name).createOrReplaceTempView(name)
+def create_views(source: Source, names: Iterable[str]) -> None:
+    """Make tables of any source temporary views of its session. Nothing is copied or rewritten."""
+    for name in names:
+        source.read(name).createOrReplaceTempView(name)
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
@@ -46,28 +46,28 @@ def unused_namespace(label: str) -> str:
     return f"{label}_{uuid4().hex[:12]}"
 
 
-def _is_compact(version: TableVersion) -> bool:
-    partitions = {partition_of(folder) for folder in version.row_folders}
-    return not version.key_folders and len(partitions) == len(version.row_folders)
-
-
-def _point_at(store: TableStore, table: str, version: TableVersion) -> None:
+def _point_at(store: TableStore, namespace: str, version: TableVersion) -> None:
+    """Define the table aside and then rename it, so that nobody sees it with partitions missing."""
+    table, draft = (
+        f"{_quoted(namespace)}.{_quoted(name)}" for name in (version.name, f"draft_{uuid4().hex}")
+    )
     columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in version.columns.items())
     if version.partition_by:
         layout = f"PARTITIONED BY ({', '.join(map(_quoted, version.partition_by))})"
         location = store.root / version.name
     else:
         layout, location = "", store.root / version.row_folders[0]
-    store.spark.sql(f"DROP TABLE IF EXISTS {table}")
-    store.spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {_literal(location)}"
-    )
+
+    run = store.spark.sql
+    run(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
     if version.partition_by and version.row_folders:
         partitions = " ".join(
             f"PARTITION ({_partition_values(folder)}) LOCATION {_literal(store.root / folder)}"
             for folder in version.row_folders
         )
-        store.spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        run(f"ALTER TABLE {draft} ADD {partitions}")
+    run(f"DROP TABLE IF EXISTS {table}")
+    run(f"ALTER TABLE {draft} RENAME TO {table}")
 
 
 def _partition_values(folder: str) -> str:

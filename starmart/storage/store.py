@@ -15,6 +15,7 @@ Nothing is ever deleted here. A store expects one writing job at a time and any
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -25,12 +26,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.errors import CommitConflictError
+from starmart.errors import CommitConflictError, UnknownTableError
 from starmart.model.spec import TableSpec, conform
 from starmart.operators.joins import splittable
 from starmart.runtime import run_together, scratch_folder, writer
 from starmart.storage.folder import Folder
 
+log = logging.getLogger(__name__)
+
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -51,6 +54,12 @@ class TableVersion:
     patch_key: list[str] = field(default_factory=list)
     key_folders: list[str] = field(default_factory=list)
 
+    @property
+    def is_compact(self) -> bool:
+        """Whether the table is plain Parquet, with one folder per partition and no patches."""
+        partitions = set(map(partition_of, self.row_folders))
+        return not self.key_folders and len(partitions) == len(self.row_folders)
+
 
 def partition_of(row_folder: str) -> str:
     """The ``column=value/...`` part of a row folder; empty for an unpartitioned table."""
@@ -85,7 +94,7 @@ class TableStore:
     def version(self, name: str) -> TableVersion:
         tables = self._current()["tables"]
         if name not in tables:
-            raise KeyError(f"{self.root.location} holds no table named {name}")
+            raise UnknownTableError(f"{self.root.location} holds no table named {name}")
         return TableVersion(**tables[name])
 
     def read(self, name: str) -> DataFrame:
@@ -203,6 +212,9 @@ class TableStore:
             except FileExistsError as error:
                 raise CommitConflictError("another job is writing to this store") from error
             self._state = json.loads(text)
+        if versions:
+            names = ", ".join(version.name for version in versions)
+            log.info("Published %s in %s", names, self.root.location)
 
     def save(self, table: TableSpec | str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it as read back."""
@@ -213,8 +225,13 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table without its patches and appends, so that reading it is a plain scan."""
         version = self.version(name)
-        rows = self.scan(version)
-        self.save(TableSpec.of(name, rows).partitioned_by(*version.partition_by), rows)
+        if not version.is_compact:
+            rows = self.scan(version)
+            self.save(TableSpec.of(name, rows).partitioned_by(*version.partition_by), rows)
+
+    def locations(self, name: str) -> list[str]:
+        """Where other tools find the files of a compact table."""
+        return [self.root / folder for folder in self.version(name).row_folders]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of uncommitted writes, for a retention job to expire."""

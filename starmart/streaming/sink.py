@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def trigger(interval: str | None) -> dict[str, str | bool]:
@@ -89,11 +91,12 @@ class StoreSink:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they can be put back at once."""
-    added = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        added = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
         for key in added:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

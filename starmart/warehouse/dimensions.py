@@ -12,6 +12,9 @@ from starmart.functions import dates
 from starmart.functions.text import or_unknown
 from starmart.operators.hierarchy import closure
 
+# Nearly three centuries. Reports broadcast the calendar, and this keeps it to a few megabytes.
+LONGEST_CALENDAR = 100_000
+
 
 def dim_product(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with their brand and category names. A product that lacks either is left out."""
@@ -30,11 +33,11 @@ def dim_product(products: DataFrame, brands: DataFrame, categories: DataFrame) -
     )
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    """Customers, with every missing contact or address detail labelled."""
+def dim_customer(customers: DataFrame, *carried: str) -> DataFrame:
+    """Customers, with every missing detail labelled. ``carried`` names further columns to keep."""
     details = map(or_unknown, ["phone", "email", "street", "zip_code", "state"])
     return customers.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "first_name", "last_name", *details
+        "customer_id", "first_name", "last_name", *details, *carried
     )
 
 
@@ -72,6 +75,8 @@ def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS
 ) -> DataFrame:
     """One row per day. The week is the ISO week, so early January can be in week 52 or 53."""
+    if not 0 < days <= LONGEST_CALENDAR:
+        raise ValueError(f"a calendar has 1 to {LONGEST_CALENDAR} days, not {days}")
     day = F.col("date")
     return (
         spark.range(days, numPartitions=1)
