@@ -106,6 +106,7 @@ def _load(parser: argparse.ArgumentParser) -> None:
         action=argparse.BooleanOptionalAction,
         help="partition the transaction facts by date; by default only when they are large",
     )
+    parser.add_argument("--afresh", action="store_true", help="give up a load that was stopped")
     scope = parser.add_mutually_exclusive_group()
     scope.add_argument("--only", choices=["dimensions", "facts"], help="load a part, unaudited")
     scope.add_argument("--strict", action="store_true", help="publish only if the audit is clean")

@@ -67,12 +67,13 @@ STREAMS = {
 def load(spark: SparkSession, args: Namespace) -> None:
     """Build the star schema, audit it and publish it. Resumes a load that was stopped."""
     job = (_source(spark, args), TableStore(spark, args.target), _settings(args))
+    options = {"namespace": args.namespace, "resume": not args.afresh}
     if args.only == "dimensions":
-        load_dimensions(*job, namespace=args.namespace)
+        load_dimensions(*job, **options)
     elif args.only == "facts":
-        load_facts(*job, namespace=args.namespace)
+        load_facts(*job, **options)
     else:
-        _show(load_warehouse(*job, strict=args.strict, namespace=args.namespace))
+        _show(load_warehouse(*job, strict=args.strict, **options))
 
 
 def update(spark: SparkSession, args: Namespace) -> None:

@@ -13,25 +13,28 @@ from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.star_view import StarSettings
 
 _MARK = "load"
+_DATES = ("as_of", "stock_date", "calendar_start")
 
 
 class LoadJournal:
     """Notes each table of a load as it is completed, until the load is closed.
 
-    If the target holds an unfinished load of the same tables, that load is resumed. Its settings
+    With ``resume``, an unfinished load of the same tables in the target is carried on. Its settings
     then win over the given ones, so that all tables describe the same day.
     """
 
-    def __init__(self, store: TableStore, tables: Sequence[str], settings: StarSettings) -> None:
+    def __init__(
+        self, store: TableStore, tables: Sequence[str], settings: StarSettings | None, resume: bool
+    ) -> None:
         self._store = store
         self._lock = threading.Lock()
         earlier = store.mark(_MARK)
-        if earlier and not earlier["closed"] and earlier["tables"] == sorted(tables):
+        if resume and earlier and not earlier["closed"] and earlier["tables"] == sorted(tables):
             self._entry = {**earlier, "run": earlier["run"] + 1}
         else:
             self._entry = {
                 "tables": sorted(tables),
-                "settings": _to_json(settings),
+                "settings": _to_json(settings or StarSettings()),
                 "run": 1,
                 "completed": {},
                 "closed": False,
@@ -74,5 +77,5 @@ def _to_json(settings: StarSettings) -> dict[str, Any]:
 
 
 def _from_json(saved: dict[str, Any]) -> StarSettings:
-    days = {key: date.fromisoformat(saved[key]) for key in ("as_of", "stock_date", "calendar_start")}
+    days = {key: date.fromisoformat(saved[key]) for key in _DATES}
     return StarSettings(**saved | days | {"discount": Discount(saved["discount"])})

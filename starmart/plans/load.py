@@ -31,14 +31,18 @@ def load_warehouse(
     *,
     strict: bool = False,
     namespace: str | None = None,
+    resume: bool = True,
 ) -> DataFrame:
     """Build all ten tables in place of their earlier versions, and return the audit's findings.
 
     The findings are stored as ``audit_findings`` and remove no rows. A ``strict`` load that has any
-    publishes nothing else and raises :class:`ConstraintError`. A load that was stopped is resumed
-    by calling this again. With a ``namespace``, SQL can read the tables as ``namespace.table``.
+    publishes nothing else and raises :class:`ConstraintError`. With a ``namespace``, SQL can read
+    the tables as ``namespace.table``.
+
+    A load that was stopped is resumed by calling this again, from the orders as it first read them.
+    Pass ``resume=False`` to start afresh instead, as after mending the source.
     """
-    journal = LoadJournal(target, list(STAR), settings or StarSettings())
+    journal = LoadJournal(target, list(STAR), settings, resume)
     staged = _stage(source, target, list(STAR), journal)
     tables = {name: target.scan(version) for name, version in staged.items()}
     findings = target.stage(FINDINGS, audit(tables, STAR))
@@ -56,9 +60,10 @@ def load_dimensions(
     settings: StarSettings | None = None,
     *,
     namespace: str | None = None,
+    resume: bool = True,
 ) -> None:
     """Replace the five dimensions and leave the facts as they are."""
-    load_tables(source, target, list(DIMENSIONS), settings)
+    load_tables(source, target, list(DIMENSIONS), settings, resume)
     _name(target, namespace, DIMENSIONS)
 
 
@@ -68,18 +73,23 @@ def load_facts(
     settings: StarSettings | None = None,
     *,
     namespace: str | None = None,
+    resume: bool = True,
 ) -> None:
     """Replace the four facts, then mark the orders that shipped while the load was running."""
-    settings = load_tables(source, target, list(FACTS), settings)
+    settings = load_tables(source, target, list(FACTS), settings, resume)
     refresh_snapshot(target, source.read("store_orders"), settings.as_of)
     _name(target, namespace, FACTS)
 
 
 def load_tables(
-    source: Source, target: TableStore, names: Sequence[str], settings: StarSettings | None = None
+    source: Source,
+    target: TableStore,
+    names: Sequence[str],
+    settings: StarSettings | None = None,
+    resume: bool = True,
 ) -> StarSettings:
     """Replace any of the warehouse tables together, unaudited. Returns the settings applied."""
-    journal = LoadJournal(target, names, settings or StarSettings())
+    journal = LoadJournal(target, names, settings, resume)
     _publish(journal, _stage(source, target, names, journal))
     return journal.settings
 

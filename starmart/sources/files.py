@@ -22,28 +22,38 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's default for text formats stops at milliseconds.
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 # A CSV file with line breaks inside values cannot be split between tasks, so files are kept short.
-_CSV_ROWS_PER_FILE = 1_000_000
+_WRITE_OPTIONS = {
+    "csv": {**_CSV_DIALECT, **_MICROSECONDS, "maxRecordsPerFile": "1000000"},
+    "json": _MICROSECONDS,
+}
 
 
 def _read_options(file_format: str) -> dict[str, str]:
     if file_format == "csv":
         # By default Spark reads "" as null too. A marker that no file contains keeps them apart.
-        return {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"}
+        nulls = {"nullValue": uuid4().hex}
+        strict = {"enforceSchema": "false", "mode": "FAILFAST"}
+        return {**_CSV_DIALECT, **nulls, **strict, "multiLine": "true"}
     return {"mode": "FAILFAST"} if file_format == "json" else {}
 
 
 def read_lake(
     spark: SparkSession, path: str, spec: TableSpec, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a file or folder. Nothing is inferred, and a record that does not parse is an error."""
+    """Read a file or folder, inferring nothing.
+
+    A record that does not parse is an error, and so is a CSV header other than the declared one.
+    """
     return spark.read.load(path, file_format, spec.schema, **_read_options(file_format))
 
 
 def write_lake(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a new folder from which :func:`read_lake` returns exactly the same values."""
-    options = {**_CSV_DIALECT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
-    rows.write.save(path, file_format, **(options if file_format == "csv" else {}))
+    rows.write.save(path, file_format, **_WRITE_OPTIONS.get(file_format, {}))
 
 
 @dataclass(frozen=True)

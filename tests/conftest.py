@@ -1,28 +1,32 @@
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.plans.load import load_warehouse
 from starmart.runtime import build_session
 from starmart.sources.files import FileSource
 from starmart.storage.store import TableStore
+from starmart.warehouse.star_view import StarSettings
 from tests import samples
 from tests.support import write_extract
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(
+    return build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.log.level": "OFF",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
 
 
 @pytest.fixture
@@ -40,11 +44,40 @@ def shop(spark, shop_dir) -> FileSource:
     return FileSource(spark, shop_dir)
 
 
+@pytest.fixture
+def shop_with(spark, tmp_path_factory):
+    """Makes a source that is the small shop with some of its tables replaced."""
+
+    def make(**tables) -> FileSource:
+        folder = tmp_path_factory.mktemp("changed_shop")
+        return FileSource(spark, write_extract(folder, samples.SHOP | tables))
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def loaded_shop_dir(spark, shop, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    load_warehouse(shop, TableStore(spark, folder), StarSettings(samples.SHOP_DATE), strict=True)
+    return folder
+
+
+@pytest.fixture
+def warehouse(spark, loaded_shop_dir, tmp_path) -> TableStore:
+    """The test's own copy of the small shop's warehouse."""
+    return TableStore(spark, str(shutil.copytree(loaded_shop_dir, tmp_path / "warehouse")))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), samples.awkward(seed=1))
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> FileSource:
+    return FileSource(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {})

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
+from starmart.model.operational import STORE_ORDERS
+
 # A shop small enough to check by hand, as of 2017-04-10. It breaks no constraint.
 SHOP_DATE = date(2017, 4, 10)
 SHOP = {
@@ -52,6 +54,23 @@ SHOP = {
     ],
 }
 
+
+def with_order(order_id: int, **values: object) -> list[tuple]:
+    """The shop's orders, with some columns of one of them set to other values."""
+    return [
+        tuple((dict(zip(STORE_ORDERS.columns, order)) | values).values())
+        if order[0] == order_id
+        else order
+        for order in SHOP["store_orders"]
+    ]
+
+
+def change(change_id: int, order_id: int, is_deleted: bool = False, **values: object) -> tuple:
+    """A row of the change feed that sets some columns of one of the shop's orders."""
+    (order,) = [order for order in with_order(order_id, **values) if order[0] == order_id]
+    return change_id, "2017-04-11 09:00:00", "2017-04-11 09:00:01", is_deleted, *order
+
+
 TEXTS = ["", " ", "Unknown", "unknown", " Åsa ", 'a,"b"', "c:\\d\\", "x\r\ny\n", "\t😀", "NULL"]
 
 # Made-up field texts on both sides of every limit of form and size.
@@ -93,7 +112,11 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
 
     def moment() -> datetime:
         start = pick([datetime(2021, 3, 14), datetime(2021, 7, 12), datetime(2021, 7, 31)])
-        return start + timedelta(hours=pick([0, 0, 1, 2, 2.5, 24, -72]), microseconds=pick([0, 0, 1]))
+        hours = pick([0, 0, 1, 2, 2.5, 24, -72])
+        return start + timedelta(hours=hours, microseconds=pick([0, 0, 1]))
+
+    def email() -> str:
+        return pick(["", " ", "É@x", "é@x", f" A{rng.randint(0, 15)}@x", f"a{rng.randint(0, 15)}@X"])
 
     def order(order_id: int) -> tuple:
         placed = day()
@@ -138,7 +161,7 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
                 pick(TEXTS),
                 pick(TEXTS),
                 maybe(pick(["", "n/a", f"({rng.randint(0, 30)})", f"{rng.randint(0, 30)} "])),
-                pick(["", " ", "É@x", "é@x", f" A{rng.randint(0, 15)}@x", f"a{rng.randint(0, 15)}@X"]),
+                email(),
                 maybe(pick(TEXTS)),
                 maybe(pick(TEXTS)),
                 pick(states),

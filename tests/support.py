@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,3 +113,50 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan after running it, with adaptive execution's final choices."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    jvm = frame.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+class Outage(Exception):
+    """Stands for whatever kills a job."""
+
+
+def failing(
+    target: object, method: str, when: Callable[..., bool] | None = None, after: bool = False
+) -> AbstractContextManager:
+    """Make calls of a method raise :class:`Outage`, before or ``after`` they do their work."""
+    original = getattr(target, method)
+
+    def replacement(*arguments, **options):
+        if when and not when(*arguments, **options):
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Outage
+
+    return patch.object(target, method, replacement)
+
+
+def run_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, check: Callable[..., None]
+) -> Iterator[Callable[..., None]]:
+    """The body of a fixture that runs ``check`` side by side for all selected tests that use it.
+
+    Jobs on small tables mostly wait, so this is several times faster than one at a time. Yields a
+    function that takes a test's parameters, waits for its check and raises whatever that raised.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {
+        frozenset(item.callspec.params.items()): pool.submit(
+            inheritable_thread_target(spark)(check), **item.callspec.params
+        )
+        for item in selected
+        if item.module is request.module
+    }
+    yield lambda **parameters: futures[frozenset(parameters.items())].result()
+    pool.shutdown(cancel_futures=True)
