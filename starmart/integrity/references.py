@@ -7,104 +7,110 @@ each key. Only those counts are compared with the parents.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sum_or_zero
-from starmart.model.spec import ForeignKey, Schema, TableSpec
-from starmart.operators.frames import union_all
+from starmart.model.spec import Schema, TableSpec
+from starmart.operators.frames import any_of, union_all
 from starmart.storage.store import TableStore
 
 Tables = Mapping[str, DataFrame]
 
-ORPHAN_ROWS = "orphan_rows"
-_REFERENCE = ["child_table", "child_column"]
+
+class Reference(NamedTuple):
+    """A column that holds keys of ``parent_table``."""
+
+    child_table: str
+    child_column: str
+    parent_table: str
+
+
+def key_usage(tables: Tables, references: Sequence[Reference]) -> DataFrame:
+    """Per reference, the ``row_count`` of each non-null ``value``, from one scan of each table."""
+    # Rows are counted under the reference's position, which is much cheaper to hash than its name.
+    values: dict[str, list[Column]] = {}
+    for position, (table, column, _) in enumerate(references):
+        value = F.col(column).cast("bigint").alias("value")
+        values.setdefault(table, []).append(F.struct(F.lit(position).alias("position"), value))
+    return (
+        union_all(tables[name].select(F.inline(F.array(*pairs))) for name, pairs in values.items())
+        .where(F.isnotnull("value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("row_count"))
+        .select(*_names(references, F.col("position")), "value", "row_count")
+    )
 
 
 def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
-    """Per ``child_table`` and ``child_column``, the ``row_count`` of each ``missing_key``.
+    """Per declared :class:`Reference`, the ``row_count`` of each ``missing_key``.
 
     Every reference also has a row with a null ``missing_key``, which counts the rows that found
-    their row in ``parent_table``. Null values are not checked.
+    their parent. Null values are not checked.
     """
-    references = [(name, key) for name, spec in schema.items() for key in spec.foreign_keys]
-    spark = tables[references[0][0]].sparkSession
-    parents = list(dict.fromkeys(key.parent for _, key in references))
+    references = [
+        Reference(name, key.column, key.parent)
+        for name, spec in schema.items()
+        for key in spec.foreign_keys
+    ]
     parent_keys = union_all(
-        tables[name].select(
-            F.lit(number).alias("parent"), F.col(*schema[name].key).cast("bigint").alias("value")
-        )
-        for number, name in enumerate(parents)
+        tables[name].select(F.lit(name), *schema[name].key).toDF("parent_table", "value")
+        for name in dict.fromkeys(reference.parent_table for reference in references)
     )
     found = parent_keys.distinct().withColumn("found", F.lit(True))
-    parent_of = F.lit([parents.index(key.parent) for _, key in references])[F.col("reference")]
     counts = (
-        _values(tables, references)
-        .groupBy("reference", "value")
-        .count()
-        .withColumn("parent", parent_of)
-        .join(found, ["parent", "value"], "left")
+        key_usage(tables, references)
+        .join(found, ["parent_table", "value"], "left")
         .withColumn("missing_key", F.when(F.isnull("found"), F.col("value")))
     )
-    every_reference = spark.range(len(references), numPartitions=1).select(
-        F.col("id").cast("int").alias("reference")
-    )
+    positions = counts.sparkSession.range(len(references), numPartitions=1)
     return (
-        union_all([counts, every_reference])
-        .groupBy("reference", "missing_key")
-        .agg(sum_or_zero("count").alias("row_count"))
-        .select(
-            F.lit([name for name, _ in references])[F.col("reference")].alias("child_table"),
-            F.lit([key.column for _, key in references])[F.col("reference")].alias("child_column"),
-            F.lit([key.parent for _, key in references])[F.col("reference")].alias("parent_table"),
-            "missing_key",
-            "row_count",
-        )
+        union_all([counts, positions.select(*_names(references, F.col("id")))])
+        .groupBy(*Reference._fields, "missing_key")
+        .agg(sum_or_zero("row_count").alias("row_count"))
     )
 
 
-def _values(tables: Tables, references: list[tuple[str, ForeignKey]]) -> DataFrame:
-    """The non-null values of all references, each under its position in the list."""
-    per_table: dict[str, list] = {}
-    for number, (name, key) in enumerate(references):
-        value = F.col(key.column).cast("bigint").alias("value")
-        per_table.setdefault(name, []).append(F.struct(F.lit(number).alias("reference"), value))
-    stacked = (tables[name].select(F.inline(F.array(*pairs))) for name, pairs in per_table.items())
-    return union_all(stacked).where(F.col("value").isNotNull())
-
-
 def summarize(missing: DataFrame) -> DataFrame:
     """Reduce :func:`missing_keys` to one row per reference."""
-    return missing.groupBy(*_REFERENCE).agg(
+    return missing.groupBy("child_table", "child_column").agg(
         F.sum("row_count").alias("checked_rows"),
         sum_or_zero(F.when(F.isnotnull("missing_key"), F.col("row_count"))).alias("orphan_rows"),
         F.count("missing_key").alias("missing_keys"),
     )
 
 
-def orphan_rows(tables: Tables, schema: Schema, missing: DataFrame) -> DataFrame:
-    """The child rows behind :func:`missing_keys`, as JSON, once per reference that they break."""
-
-    def orphans(spec: TableSpec) -> DataFrame:
-        columns = [key.column for key in spec.foreign_keys]
-        lacking = missing.where(F.col("child_table") == spec.name).drop("row_count")
-        return (
-            tables[spec.name]
-            .select(F.struct("*").alias("child_row"), *columns)
-            .unpivot("child_row", columns, "child_column", "missing_key")
-            .join(lacking, ["child_column", "missing_key"])
-            .select(*_REFERENCE, "missing_key", F.to_json("child_row").alias("child_row"))
+def orphan_rows(rows: DataFrame, spec: TableSpec, missing: DataFrame) -> DataFrame:
+    """One table's rows behind :func:`missing_keys`, once per ``broken_reference``."""
+    broken = {key.column: f"_lacks_{key.column}" for key in spec.foreign_keys}
+    for column, flag in broken.items():
+        lacking = missing.where(
+            (F.col("child_table") == spec.name) & (F.col("child_column") == column)
         )
-
-    return union_all(orphans(spec) for spec in schema.values() if spec.foreign_keys)
+        named = lacking.select("missing_key", "child_column").toDF(column, flag)
+        rows = rows.join(named, column, "left")
+    columns = F.explode(F.array_compact(F.array(*broken.values()))).alias("broken_reference")
+    return rows.where(any_of(map(F.isnotnull, broken.values()))).select(columns, *spec.columns)
 
 
 def record_orphans(tables: Tables, schema: Schema, output: TableStore) -> DataFrame:
-    """Store the orphan rows in a folder per reference, and return the summary of the audit."""
-    missing = output.stage("missing_keys", missing_keys(tables, schema))
-    rows = orphan_rows(tables, schema, output.scan(missing))
-    orphans = output.stage(TableSpec.of(ORPHAN_ROWS, rows).partitioned_by(*_REFERENCE), rows)
-    output.commit(missing, orphans)
-    return summarize(output.scan(missing))
+    """Store each child's orphan rows as ``<table>_orphans``, and return the audit's summary."""
+    staged = output.stage("missing_keys", missing_keys(tables, schema))
+    missing = output.scan(staged)
+    orphans = {
+        f"{name}_orphans": orphan_rows(tables[name], spec, missing)
+        for name, spec in schema.items()
+        if spec.foreign_keys
+    }
+    output.commit(staged, *output.stage_all(orphans))
+    return summarize(missing)
+
+
+def _names(references: Sequence[Reference], position: Column) -> list[Column]:
+    return [
+        F.lit(list(names))[position].alias(field)
+        for field, names in zip(Reference._fields, zip(*references))
+    ]

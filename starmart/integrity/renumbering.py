@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ConstraintError
-from starmart.integrity.references import Tables
+from starmart.integrity.references import Reference, Tables, key_usage
 from starmart.model.spec import Schema, TableSpec
 from starmart.operators.frames import union_all
 from starmart.runtime import materialize, run_together
@@ -84,22 +84,20 @@ class Renumbering:
 
     def changes(self) -> DataFrame:
         """Per table, column and replaced id: the new id and the number of rows that change."""
-        place = ["table_name", "column_name"]
-        values = union_all(
-            self.tables[name]
-            .select(F.lit(name), F.lit(column), F.lit(parent), column)
-            .toDF(*place, "parent", "old_id")
+        references = [
+            Reference(name, column, parent)
             for name in self.schema
             for column, parent in self._mapped_columns(name).items()
-        )
+        ]
         mappings = union_all(
-            mapping.withColumn("parent", F.lit(parent)) for parent, mapping in self.mappings.items()
+            rows.withColumn("parent_table", F.lit(name)) for name, rows in self.mappings.items()
         )
+        names = {"child_table": "table_name", "child_column": "column_name", "value": "old_id"}
         return (
-            values.groupBy(*values.columns)
-            .agg(F.count("*").alias("row_count"))
-            .join(mappings, ["parent", "old_id"])
-            .select(*place, "old_id", "new_id", "row_count")
+            key_usage(self.tables, references)
+            .withColumnsRenamed(names)
+            .join(mappings, ["parent_table", "old_id"])
+            .select(*names.values(), "new_id", "row_count")
         )
 
     def _mapped_columns(self, name: str) -> dict[str, str]:

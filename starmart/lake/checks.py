@@ -92,10 +92,8 @@ def _count_fields(lines: DataFrame, columns: DataFrame, **conditions: Column) ->
     column = ["table_name", "column_name"]
     # The declarations are a few rows, whatever the number of lines.
     fields = (
-        records.split_fields(lines)
-        .where("well_formed")
-        .join(F.broadcast(columns), "table_name")
-        .withColumn("text", F.get("fields", "position"))
+        records.each_field(lines)
+        .join(F.broadcast(columns), ["table_name", "position"])
         .select(*column, *[condition.alias(name) for name, condition in conditions.items()])
     )
     return (

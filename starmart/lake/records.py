@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse
 from starmart.model.operational import CUSTOMERS, ORDER_ITEMS, STORE_ORDERS
 from starmart.model.spec import Field, TableSpec, schema_of
-from starmart.operators.frames import any_of, count_true
+from starmart.operators.frames import any_of, with_costly_columns
 
 LAKE_TABLES = schema_of([CUSTOMERS, STORE_ORDERS, ORDER_ITEMS])
 
@@ -35,9 +35,8 @@ def split_fields(
 ) -> DataFrame:
     """Add ``fields``, and ``well_formed``: the table is known and the field count is right."""
     has_layout = _by_table(tables, lambda spec: F.array_size("fields").isin(*_field_counts(spec)))
-    return lines.withColumn("fields", F.split("line_text", r"\|")).withColumn(
-        "well_formed", F.coalesce(has_layout, F.lit(False))
-    )
+    split = lines.withColumn("fields", F.split("line_text", r"\|"))
+    return split.withColumn("well_formed", F.coalesce(has_layout, F.lit(False)))
 
 
 def raw(spec: TableSpec, name: str) -> Column:
@@ -45,6 +44,18 @@ def raw(spec: TableSpec, name: str) -> Column:
     return F.get("fields", spec.columns.index(name))
 
 
+def each_field(lines: DataFrame) -> DataFrame:
+    """A row per field of each well-formed line: ``table_name``, ``position`` from 0 and ``text``.
+
+    Lines are padded with nulls, so that a column which a layout omits has its row too.
+    """
+    omitted = max(len(_field_counts(spec)) - 1 for spec in LAKE_TABLES.values())
+    padded = F.concat("fields", F.array_repeat(F.lit(None).cast("string"), omitted))
+    return split_fields(lines).select(
+        "table_name", F.posexplode(F.when(F.col("well_formed"), padded)).alias("position", "text")
+    )
+
+
 def parse_lines(
     lines: DataFrame, tables: Collection[TableSpec] = tuple(LAKE_TABLES.values())
 ) -> DataFrame:
@@ -59,30 +70,30 @@ def parse_lines(
     * ``fault``: why the line cannot be loaded, if it cannot.
     """
 
-    def typed(spec: TableSpec, name: str) -> str:
-        return f"{spec.name}.{name}"
-
-    def unfit_fields(spec: TableSpec) -> Column:
-        lost = ((raw(spec, name) != "") & F.isnull(typed(spec, name)) for name in spec.columns)
-        return F.when(F.col("well_formed"), count_true(lost))
+    def are_null(spec: TableSpec) -> Column:
+        return F.array(*[F.isnull(f"{spec.name}.{name}") for name in spec.columns])
 
     def key(spec: TableSpec) -> Column:
-        parts = [typed(spec, name) for name in spec.key]
+        parts = [f"{spec.name}.{name}" for name in spec.key]
         return F.when(~any_of(map(F.isnull, parts)), F.array(*parts))
 
-    def lacks_value(spec: TableSpec) -> Column:
-        return F.lit("").isin(*[raw(spec, field.name) for field in required_fields(spec)])
+    def required_positions(spec: TableSpec) -> Column:
+        return F.lit(list(map(spec.fields.index, required_fields(spec))))
 
+    nulls, required = _by_table(tables, are_null), _by_table(tables, required_positions)
+    are_lost = F.zip_with("fields", nulls, lambda text, is_null: (text != "") & is_null)
+    unfit_fields = F.when(F.col("well_formed"), F.array_size(F.filter(are_lost, lambda lost: lost)))
+    lacks_value = F.exists(required, lambda position: F.get("fields", position) == "")
     fault = (
         F.when(~F.col("table_name").isin(*LAKE_TABLES), "unknown_table")
         .when(~F.col("well_formed"), "malformed")
         .when(F.col("unfit_fields") > 0, "unfit_value")
-        .when(_by_table(tables, lacks_value), "missing_value")
+        .when(lacks_value, "missing_value")
     )
+    typed = {spec.name: _record(spec) for spec in tables}
     return (
-        split_fields(lines, tables)
-        .withColumns({spec.name: _record(spec) for spec in tables})
-        .withColumn("unfit_fields", _by_table(tables, unfit_fields))
+        with_costly_columns(split_fields(lines, tables), typed)
+        .withColumn("unfit_fields", unfit_fields)
         .withColumns({"key": _by_table(tables, key), "fault": fault})
     )
 

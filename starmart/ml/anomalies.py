@@ -35,9 +35,11 @@ def order_anomaly_scores(
     worst_per_feature = [
         F.max(F.when(feature == number, surprise).otherwise(0.0)) for number in range(len(FEATURES))
     ]
-    # The model has a row per feature and bin, however many orders there are.
+    # The model has a row per feature and bin, however many orders there are. Most line values are
+    # the usual ones, which add nothing to a score.
     scores = (
         observed.join(F.broadcast(_surprise_per_bin(observed)), ["feature", "bin"])
+        .where((surprise > 0) | F.isnull("item_id"))
         .groupBy("order_id")
         .agg(
             sum(worst_per_feature).alias("anomaly_score"),

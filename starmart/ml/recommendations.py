@@ -76,20 +76,23 @@ def companions(owned: DataFrame, customers: DataFrame) -> DataFrame:
     )
     purchase = F.struct("product_id", "freshness")
     following = F.array(*[F.lead(purchase, step + 1).over(in_time) for step in range(CONTEXT)])
-    both_ways = F.array(F.array("one", "other"), F.array("other", "one"))
-    product, companion = F.col("pair")[0], F.col("pair")[1]
+    low, high = F.least("one", "other"), F.greatest("one", "other")
     pairs = materialize(
         owned.join(customers, "customer_id")
         .select(purchase.alias("one"), following.alias("following"))
         .select("one", F.explode("following").alias("other"))
         .where(F.isnotnull("other"))
-        .select(F.explode(both_ways).alias("pair"))
-        .groupBy(product.product_id.alias("product_id"), companion.product_id.alias("companion"))
-        .agg(F.sum(companion.freshness).alias("evidence"))
+        .groupBy(low.product_id.alias("low"), high.product_id.alias("high"))
+        .agg(F.sum(low.freshness).alias("for_low"), F.sum(high.freshness).alias("for_high"))
     )
-    totals = pairs.groupBy("product_id").agg((F.sum("evidence") / _ONE + SHRINKAGE).alias("total"))
+    rules = (
+        pairs.select("low", "high", "for_high")
+        .union(pairs.select("high", "low", "for_low"))
+        .toDF("product_id", "companion", "evidence")
+    )
+    totals = rules.groupBy("product_id").agg((F.sum("evidence") / _ONE + SHRINKAGE).alias("total"))
     return materialize(
-        pairs.join(splittable(totals), "product_id")
+        rules.join(splittable(totals), "product_id")
         .withColumn("weight", F.ceil(F.col("evidence") / F.col("total")))
         .where(F.col("weight") >= MIN_CONFIDENCE * _ONE)
         .select("product_id", "companion", "weight")

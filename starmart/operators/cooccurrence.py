@@ -91,8 +91,9 @@ def _count_pairs(blocks: DataFrame) -> DataFrame:
         blocks.select("same_block", "right", F.explode("left").alias("one"))
         .select("same_block", "one", F.explode("right").alias("other"))
         .where(~F.col("same_block") | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.count("*").alias("together"))
+        .groupBy(F.least("one", "other"), F.greatest("one", "other"))
+        .count()
+        .toDF("item_a", "item_b", "together")
     )
 
 

@@ -34,3 +34,13 @@ def constant_rows(
     """A few rows of metadata as a DataFrame that, unlike a Python list, needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, however they are used afterwards.
+
+    With ``withColumns``, Spark would copy the whole expression into every condition of a later
+    filter that mentions it. It does not look through a generator, even one of a single row.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))

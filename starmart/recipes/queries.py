@@ -12,6 +12,7 @@ from starmart.functions import dates, money, numbers, text
 from starmart.model.operational import COMPLETED, PENDING, PROCESSING, REJECTED, STOCKS
 from starmart.model.spec import BOOLEAN, INT, MONEY, TEXT
 from starmart.operators.ordering import number_rows
+from starmart.reports.batch import ORDER_FACTS
 from starmart.reports.order_summary import summarize_facts
 from starmart.reports.standard import calendar_role
 from starmart.sources.files import FileSource, read_tables
@@ -137,7 +138,7 @@ def join_self(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_fact_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What joining order lines to shipment lines gives per order, without forming the pairs."""
     star = StarView.of_extract(spark, data_dir)
-    summary = summarize_facts(*map(star.read, ["fact_order", "fact_shipment", "fact_order_snapshot"]))
+    summary = summarize_facts(*map(star.read, ORDER_FACTS))
     partners = F.col("shipment_lines")
     return summary.where(partners.isNotNull()).select(
         "order_id",
@@ -207,7 +208,9 @@ def agg_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return _orders(spark, data_dir).groupBy("store_id").agg(F.avg(days).alias("mean_days"))
 
 
-def agg_conditional_sum(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+def agg_conditional_sum(
+    spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE
+) -> DataFrame:
     """A SUM over CASE of ones and zeros is a conditional count: delayed orders per store."""
     is_delayed = F.col("required_date") < F.coalesce("shipped_date", F.lit(as_of))
     return _orders(spark, data_dir).groupBy("store_id").agg(F.count_if(is_delayed).alias("delayed"))
@@ -272,7 +275,7 @@ def fn_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fn_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Casts that fail on a misfit. Outside ANSI mode a plain cast would wrap around or give null."""
+    """Casts that fail on a misfit. Outside ANSI mode a plain cast wraps around or gives null."""
     casts = {
         "product_code": ("product_id", TEXT),
         "has_units": ("quantity", BOOLEAN),
@@ -319,7 +322,8 @@ def fn_key_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_date_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between dates. Spark's ``datediff`` takes the end first, and minus gives an interval."""
-    return _per_order(spark, data_dir, days_to_ship=dates.days_between("order_date", "shipped_date"))
+    days = dates.days_between("order_date", "shipped_date")
+    return _per_order(spark, data_dir, days_to_ship=days)
 
 
 def fn_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +340,8 @@ def fn_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def fn_date_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full day and month names. Spark's ``dayname`` and ``monthname`` abbreviate."""
     day = F.col("order_date")
-    return _per_order(spark, data_dir, day_name=dates.day_name(day), month_name=dates.month_name(day))
+    names = {"day_name": dates.day_name(day), "month_name": dates.month_name(day)}
+    return _per_order(spark, data_dir, **names)
 
 
 def fn_week_of_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,8 @@ class FileSource:
             self.file_format,
             SOURCE_TABLES[name].schema,
             maxFilesPerTrigger=self.files_per_batch,
+            # By default a file is skipped if it was last modified a week before the newest one.
+            maxFileAge="36500d",
             **_read_options(self.file_format),
         )
 

@@ -116,12 +116,13 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
         return start + timedelta(hours=hours, microseconds=pick([0, 0, 1]))
 
     def email() -> str:
-        return pick(["", " ", "É@x", "é@x", f" A{rng.randint(0, 15)}@x", f"a{rng.randint(0, 15)}@X"])
+        numbered = [f" A{rng.randint(0, 15)}@x", f"a{rng.randint(0, 15)}@X"]
+        return pick(["", " ", "É@x", "é@x", *numbered])
 
     def order(order_id: int) -> tuple:
         placed = day()
         due = placed + timedelta(days=pick([-1, 0, 1, 3, 30000]))
-        shipped = pick([None, None, placed - timedelta(days=2), due, due + timedelta(days=1), day()])
+        shipped = pick([None, None, placed - timedelta(2), due, due + timedelta(1), day()])
         status = pick([1, 1, 2, 3, 4, 4, 9])
         return order_id, maybe(hot(-2, 45)), status, placed, due, shipped, hot(1, 6), hot(1, 43)
 

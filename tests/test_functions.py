@@ -58,7 +58,8 @@ def test_the_as_of_date_defaults_to_today(spark):
 
 
 def test_clock_hours_ignore_daylight_saving_time(spark):
-    shape, night = "start timestamp_ntz, end timestamp_ntz", ("2021-03-14 02:30", "2021-03-14 04:00")
+    shape = "start timestamp_ntz, end timestamp_ntz"
+    night = ("2021-03-14 02:30", "2021-03-14 04:00")
     start, end = F.col("start"), F.col("end")
     both = F.struct(dates.hour_start(start), dates.hours_between(start, end))
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):

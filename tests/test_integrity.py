@@ -57,11 +57,8 @@ def test_the_audit_finds_each_kind_of_fault_and_nothing_else(shop_with):
 def test_orphan_rows_are_stored_once_per_broken_reference(shop_with, store):
     source = shop_with(stocks=[*SHOP["stocks"], (3, 12, 1)])
     references.record_orphans(read_all(source, OPERATIONAL), OPERATIONAL, store)
-    row = '{"store_id":3,"product_id":12,"quantity":1}'
-    assert rows(store.read(references.ORPHAN_ROWS)) == [
-        ("stocks", "product_id", 12, row),
-        ("stocks", "store_id", 3, row),
-    ]
+    assert rows(store.read("stocks_orphans")) == [("product_id", 3, 12, 1), ("store_id", 3, 12, 1)]
+    assert store.read("order_items_orphans").isEmpty()
 
 
 def test_reconciling_notices_a_lost_row(tables):

@@ -58,7 +58,8 @@ def test_lateness_ignores_the_outcome_of_scored_orders(spark, awkward_dir, tmp_p
     later = table(awkward_dir, "FROM store_orders WHERE order_date >= '2020-07-01'")
     assert set(scores) == set(later.order_id)
     assert all(0 <= probability <= 1 for probability in scores.values())
-    assert dict(rows(queries.late_shipment_model(spark, blinded))) == pytest.approx(scores, abs=1e-9)
+    blind_scores = dict(rows(queries.late_shipment_model(spark, blinded)))
+    assert blind_scores == pytest.approx(scores, abs=1e-9)
 
 
 def test_lateness_without_history_is_even_odds(spark, shop_dir):
@@ -78,8 +79,8 @@ def test_forecast_beats_last_years_mean(spark, scale, allowed):
                SELECT category_id, sum(units) / 52 AS mean FROM weekly
                WHERE week_start BETWEEN '2020-01-06' AND '2021-01-03' GROUP BY ALL)
            SELECT actual_units, forecast_units, ifnull(units, 0) AS units, mean
-           FROM forecast LEFT JOIN weekly USING (category_id, week_start) JOIN naive USING (category_id)
-        """,
+           FROM forecast LEFT JOIN weekly USING (category_id, week_start)
+           JOIN naive USING (category_id)""",
         forecast=queries.demand_forecast(spark, extract(scale)).toPandas(),
     )
     assert len(compared) == 12 * 24
@@ -125,7 +126,8 @@ def test_segments_carry_exact_measures(spark, awkward_dir):
                FROM ${order_lines} WHERE customer_id IS NOT NULL GROUP BY 1 ORDER BY 1"""
         )
     )
-    assert rows(queries.customer_segments(spark, awkward_dir).drop("segment")) == expected.fetchall()
+    measures = queries.customer_segments(spark, awkward_dir).drop("segment")
+    assert rows(measures) == expected.fetchall()
 
 
 def test_equal_customers_share_a_segment(spark, tmp_path):
@@ -152,13 +154,15 @@ def test_recommendations_beat_the_best_sellers(spark, scale):
         extract(scale),
         PURCHASES
         + """, ranked AS (
-                 SELECT *, row_number() OVER (ORDER BY buyers DESC, product_id) AS place FROM popular),
+                 SELECT *, row_number() OVER (ORDER BY buyers DESC, product_id) AS place
+                 FROM popular),
              baseline AS (
                  FROM owners JOIN ranked ON place <= owns + 10
                  ANTI JOIN past USING (customer_id, product_id)
                  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY place) <= 10)
              SELECT (SELECT count(DISTINCT customer_id) FROM offers NATURAL JOIN later) AS model,
-                    (SELECT count(DISTINCT customer_id) FROM baseline NATURAL JOIN later) AS naive""",
+                    (SELECT count(DISTINCT customer_id) FROM baseline NATURAL JOIN later) AS naive
+          """,
         offers=queries.product_recommendations(spark, extract(scale)).toPandas(),
     )
     assert hits.model[0] >= 1.1 * hits.naive[0]
@@ -193,7 +197,9 @@ def test_recommendations_ignore_later_purchases(spark, awkward_dir, tmp_path):
 
 
 def test_planted_oddities_are_reviewed_first(spark, tmp_path):
-    orders = [[n, 1, 4, "2021-01-01", f"2021-01-0{2 + n % 4}", "2021-01-03", 1, 1] for n in range(300)]
+    orders = [
+        [n, 1, 4, "2021-01-01", f"2021-01-0{2 + n % 4}", "2021-01-03", 1, 1] for n in range(300)
+    ]
     items = [[n, 1, 10, 1 + n % 3, "100.00", f"0.{n % 2}0"] for n in range(299)]
     orders[10][4] = "2099-12-31"
     orders[20][5] = "2020-12-01"

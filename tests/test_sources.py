@@ -21,7 +21,8 @@ from tests.support import frame_of, physical_plan, rows, settings
 
 HARD_TEXTS = [
     *TEXTS,
-    *[None, '"', '""', '"a', 'a"', '\\"', '",', "\\", "\\N", "null", "#", "\r", "\n", "\r\n", "\n\n"],
+    *[None, '"', '""', '"a', 'a"', '\\"', '",', "\\", "\\N", "null", "#"],
+    *["\r", "\n", "\r\n", "\n\n"],
     *[f"{mark}a{mark}" for mark in map(chr, [*range(33), 0x7F, 0x85, 0x2028, 0xFEFF, 0xFFFF])],
     *["\0", "é", "x" * 100_000],
 ]
@@ -39,7 +40,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, file_format):
 @pytest.mark.parametrize("name", ["order_changes", "order_items"])
 def test_every_type_survives_a_round_trip(spark, awkward, tmp_path, name, file_format):
     write_lake(awkward.read(name), f"{tmp_path}/{name}.{file_format}", file_format)
-    assert rows(FileSource(spark, str(tmp_path), file_format).read(name)) == rows(awkward.read(name))
+    lake = FileSource(spark, str(tmp_path), file_format)
+    assert rows(lake.read(name)) == rows(awkward.read(name))
 
 
 def test_a_damaged_file_is_an_error_rather_than_a_null(spark, tmp_path):
@@ -55,10 +57,10 @@ class Database:
     TYPES = {TEXT: "VARCHAR(255)", TIMESTAMP: "TIMESTAMP"}
 
     def __init__(self, shop: FileSource, *names: str) -> None:
-        self.source = JdbcSource(shop.spark, f"jdbc:derby:memory:shop{uuid4().hex}")
-        jvm = shop.spark.sparkContext._jvm
+        url, jvm = f"jdbc:derby:memory:shop{uuid4().hex}", shop.spark.sparkContext._jvm
+        self.source = JdbcSource(shop.spark, url)
         jvm.System.setProperty("derby.stream.error.file", os.devnull)
-        self._connection = jvm.java.sql.DriverManager.getConnection(f"{self.source.url};create=true")
+        self._connection = jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
         for name in names:
             columns = [
                 f"{field.name} {self.TYPES.get(field.type, field.type.simpleString())}"

@@ -121,7 +121,7 @@ def test_publishing_repoints_the_name_and_dropping_it_keeps_the_files(spark, sto
 
 
 def test_a_root_may_contain_spaces_and_quotes(spark, notes, tmp_path):
-    store, namespace = TableStore(spark, f"{tmp_path}/Åsa's shop"), catalog.unused_namespace("test")
+    store, namespace = TableStore(spark, f"{tmp_path}/Åsa's shop"), catalog.unused_namespace("dwh")
     assert rows(store.save(BY_DAY, notes(*FIRST))) == FIRST
     catalog.publish(store, namespace)
     assert spark.table(f"{namespace}.notes").count() == len(FIRST)

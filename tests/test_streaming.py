@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -56,10 +58,13 @@ STREAMS = {
 
 
 def land(folder: Path, feed: str, part: int) -> None:
-    """Deliver a part of the shuffled feed as one file."""
+    """Deliver a part of the shuffled feed as one file, dated a month before the previous one."""
     table = arrow_table(SOURCE_TABLES[feed].schema, samples.awkward(seed=1)[feed][part::PARTS])
-    (folder / f"{feed}.parquet").mkdir(exist_ok=True)
-    pq.write_table(table, folder / f"{feed}.parquet" / f"{part}.parquet")
+    file = folder / f"{feed}.parquet" / f"{part}.parquet"
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(table, file)
+    modified = (datetime.now() - timedelta(days=30 * part)).timestamp()
+    os.utime(file, (modified, modified))
 
 
 @pytest.mark.parametrize("name", STREAMS)
