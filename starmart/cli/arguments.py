@@ -14,6 +14,7 @@ from starmart.registry import named_queries
 from starmart.reports.batch import REPORTS
 from starmart.reports.standard import TeamPeriod
 from starmart.sources.files import FORMATS
+from starmart.streaming.jobs import STREAMS
 
 Options = Callable[[argparse.ArgumentParser], None]
 
@@ -30,13 +31,14 @@ def build_parser() -> argparse.ArgumentParser:
             add_to(subparser)
 
     command(commands.load, _source, _target, _as_of, _star, _namespace, _load)
-    command(commands.update, _source, _target, _as_of, _star)
+    command(commands.update, _source, _target, _as_of, _star, _namespace)
     command(commands.refresh, _source, _target, _as_of)
     command(commands.backfill, _source, _target, _days)
     command(commands.infer, _target)
     command(commands.report, _warehouse, _target, _as_of, _report)
     command(commands.export, _source, _target, _quarter)
     command(commands.audit, _source)
+    command(commands.drift, _warehouse, _source, _output)
     command(commands.ingest, _source, _target)
     command(commands.stage, _source, _target)
     command(commands.rebuild, _source, _target, _required_namespace)
@@ -145,7 +147,7 @@ def _conditions(parser: argparse.ArgumentParser) -> None:
 
 
 def _stream(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("name", choices=commands.STREAMS)
+    parser.add_argument("name", choices=STREAMS)
     parser.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
 
 

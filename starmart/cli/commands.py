@@ -17,52 +17,31 @@ from starmart.integrity.deletion import Deletion
 from starmart.integrity.inferred import add_inferred_members
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.lake import ingest as lake
+from starmart.maintenance.drift import order_drift
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.maintenance.stock import stage_daily_stock
 from starmart.model.operational import OPERATIONAL
+from starmart.model.star import STAR
 from starmart.plans.load import load_dimensions, load_facts, load_warehouse
 from starmart.plans.mart import export_sales_mart
 from starmart.plans.rebuild import rebuild_operational_schema
 from starmart.plans.staging import stage_live_orders
 from starmart.plans.update import update_warehouse
 from starmart.registry import named_queries
-from starmart.reports.batch import STANDARD_REPORTS, ReportSettings, run_reports
+from starmart.reports.batch import ORDER_FACTS, STANDARD_REPORTS, ReportSettings, run_reports
+from starmart.reports.order_summary import summarize_facts, summarize_source
 from starmart.reports.standard import TeamPeriod
 from starmart.sources import Source, read_all
 from starmart.sources.files import FileSource, write_lake
 from starmart.sources.jdbc import JdbcSource
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
-from starmart.streaming import orders, stock
-from starmart.streaming.lake import take_in_lines
+from starmart.streaming.jobs import start_stream
 from starmart.streaming.sink import StoreSink
 from starmart.warehouse.star_view import StarSettings, StarView
 
 ROWS_SHOWN = 50
 
-# Each stream's feed, and how to start it given that feed, the source and a sink.
-STREAMS = {
-    "orders": ("order_changes", lambda feed, _, sink: orders.track_order_states(feed, sink)),
-    "activity": ("order_changes", lambda feed, _, sink: orders.track_order_activity(feed, sink)),
-    "time-to-ship": ("order_changes", lambda feed, _, sink: orders.track_time_to_ship(feed, sink)),
-    "snapshot": (
-        "order_changes",
-        lambda feed, _, sink: orders.track_snapshot_shipments(feed, sink),
-    ),
-    "shipments": (
-        "order_changes",
-        lambda feed, src, sink: orders.track_shipment_fact(feed, src.read("order_items"), sink),
-    ),
-    "stock-alerts": (
-        "stock_counts",
-        lambda feed, src, sink: stock.track_stock_alerts(feed, StarView(src).order_lines, sink),
-    ),
-    "lake": (
-        "lake_lines",
-        lambda feed, _, sink: take_in_lines(feed, sink.store.root / "intake", sink.interval),
-    ),
-}
-
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Build the star schema, audit it and publish it. Resumes a load that was stopped."""
@@ -78,7 +57,10 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply the order, stock and customer feeds to a loaded warehouse."""
-    update_warehouse(_source(spark, args), TableStore(spark, args.target), _settings(args))
+    target = TableStore(spark, args.target)
+    update_warehouse(_source(spark, args), target, _settings(args))
+    if args.namespace:
+        catalog.publish(target, args.namespace, STAR)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +106,14 @@ def audit(spark: SparkSession, args: Namespace) -> None:
         raise ConstraintError(f"{len(findings)} constraints are broken")
 
 
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """List the orders in which a loaded warehouse differs from the source as it is now."""
+    warehouse, source = TableStore(spark, args.warehouse), _source(spark, args)
+    loaded = summarize_facts(*map(warehouse.read, ORDER_FACTS))
+    current = summarize_source(source.read("store_orders"), source.read("order_items"))
+    _deliver(order_drift(loaded, current), args)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load till lines into typed tables and quarantine the bad ones."""
     outcomes = lake.ingest(_source(spark, args).read("lake_lines"), TableStore(spark, args.target))
@@ -163,12 +153,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files of a feed as they land."""
     source = FileSource(spark, args.source, args.source_format)
     sink = StoreSink(TableStore(spark, args.target), args.interval)
-    feed, start = STREAMS[args.name]
-    start(source.stream(feed), source, sink).awaitTermination()
+    start_stream(args.name, source, sink).awaitTermination()
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite patched tables as plain ones, and list the folders that are no longer in use."""
+    """Fold all patches into their tables, and list the folders that are no longer in use."""
     store = TableStore(spark, args.target)
     for name in store.names():
         store.compact(name)

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.functions.money import Discount
-from starmart.maintenance.orders import latest_states, living, stage_changes
+from starmart.maintenance.orders import changed_lines, latest_states, living, stage_changes
 from starmart.model.spec import TableSpec
 from starmart.model.star import FACT_ORDER, FACT_SHIPMENT
 from starmart.runtime import materialize
 from starmart.storage.statements import append_once, was_appended
 from starmart.storage.store import TableStore, TableVersion
-from starmart.warehouse.facts import fact_order, fact_shipment, order_lines
+from starmart.warehouse.facts import fact_order, fact_shipment
 
 _BUILDERS: dict[TableSpec, Callable[[DataFrame, Discount], DataFrame]] = {
     FACT_ORDER: fact_order,
@@ -36,8 +36,8 @@ def append_new_orders(
     """
     if was_appended(store, FACT_ORDER, batch_id):
         return False
-    placed = living(latest_states(changes)).join(loaded_orders, "order_id", "left_anti")
-    rows = fact_order(order_lines(materialize(placed), order_items), discount)
+    placed = materialize(latest_states(changes).join(loaded_orders, "order_id", "left_anti"))
+    rows = fact_order(changed_lines(living(placed), placed, order_items), discount)
     return append_once(store, FACT_ORDER, rows, batch_id)
 
 
@@ -61,5 +61,5 @@ def stage_changed_orders(
     discount: Discount = Discount.PER_UNIT,
 ) -> TableVersion:
     """Stage the fact with all rows of these orders replaced by what their new states give."""
-    rows = _BUILDERS[fact](order_lines(living(states), order_items), discount)
+    rows = _BUILDERS[fact](changed_lines(living(states), states, order_items), discount)
     return store.stage_patch(fact, rows, ["order_id"], replaced=states)

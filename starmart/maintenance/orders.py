@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from starmart.model.operational import STORE_ORDERS
 from starmart.model.spec import BOOLEAN, ID, Field, TableSpec
 from starmart.operators.changes import latest
+from starmart.operators.joins import in_range_of
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore, TableVersion
+from starmart.warehouse.facts import order_lines
 
 # An order that has never changed has a null change_id.
 ORDER_STATES = TableSpec(
@@ -63,6 +65,11 @@ def newer_states(changes: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def changed_lines(orders: DataFrame, states: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The lines of ``orders``, which are all among a batch's ``states``, with their headers."""
+    return order_lines(orders, in_range_of(order_items, states, "order_id"))
+
+
 def start_order_copy(store: TableStore, orders: DataFrame) -> None:
     """Store the orders as the starting point for :func:`merge_into_order_copy`."""
     store.commit(store.stage(ORDER_STATES, orders))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.money import TOTAL, line_amount, total
-from starmart.maintenance.orders import ledger_name, living, overlay, stage_changes
+from starmart.maintenance.orders import changed_lines, ledger_name, living, overlay, stage_changes
 from starmart.model.spec import COUNT, DATE, ID, Field, TableSpec
 from starmart.runtime import materialize
+from starmart.storage.statements import stage_increments
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.facts import order_lines
 
@@ -24,12 +25,11 @@ SHIPMENT_SUMMARY = TableSpec(
     ),
     key=("store_id", "ship_month"),
 )
-_MEASURES = ("order_count", "units", "amount")
 
 
 def load_shipment_summary(store: TableStore, orders: DataFrame, order_items: DataFrame) -> None:
     """Build the summary from all orders, in place of any earlier one."""
-    rows = _contributions(orders.withColumn("sign", F.lit(1)), order_items)
+    rows = _contributions(order_lines(orders, order_items).withColumn("sign", F.lit(1)))
     store.commit(store.stage(SHIPMENT_SUMMARY, rows), drop=[ledger_name(SHIPMENT_SUMMARY.name)])
 
 
@@ -41,7 +41,7 @@ def adjust_shipment_summary(
     ``loaded_orders`` is the source as it was when the summary was built. A month that is left
     without orders loses its row.
     """
-    name, group = SHIPMENT_SUMMARY.name, list(SHIPMENT_SUMMARY.key)
+    name = SHIPMENT_SUMMARY.name
 
     def stage(states: DataFrame) -> TableVersion:
         def of_changed_orders(rows: DataFrame) -> DataFrame:
@@ -54,24 +54,17 @@ def adjust_shipment_summary(
             living(states).withColumn("sign", F.lit(1))
         )
         # Once Spark knows that the changed orders are few, it does not shuffle all lines for them.
-        differences = materialize(_contributions(materialize(signed), order_items))
-        adjusted = (
-            store.read(name)
-            .join(differences, group, "left_semi")
-            .unionByName(differences)
-            .groupBy(*group)
-            .agg(*[F.sum(measure).alias(measure) for measure in _MEASURES])
-            .where(F.col("order_count") > 0)
-        )
-        return store.stage_patch(SHIPMENT_SUMMARY, adjusted, group, replaced=differences)
+        lines = changed_lines(materialize(signed), states, order_items)
+        differences = materialize(_contributions(lines))
+        return stage_increments(store, SHIPMENT_SUMMARY, differences, keep=F.col("order_count") > 0)
 
     store.commit(*stage_changes(store, name, changes, stage))
 
 
-def _contributions(signed_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def _contributions(signed_lines: DataFrame) -> DataFrame:
     sign = F.col("sign")
     return (
-        order_lines(signed_orders.where(F.isnotnull("shipped_date")), order_items)
+        signed_lines.where(F.isnotnull("shipped_date"))
         .groupBy("order_id", "sign", "store_id", "shipped_date")
         .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount"))
         .groupBy("store_id", month_start("shipped_date").alias("ship_month"))

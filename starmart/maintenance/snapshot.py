@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_of_date, date_key, days_between, key_to_date
-from starmart.maintenance.orders import living, stage_changes
+from starmart.maintenance.orders import changed_lines, living, stage_changes
 from starmart.model.star import FACT_ORDER_SNAPSHOT
 from starmart.storage.statements import update_from
 from starmart.storage.store import TableStore, TableVersion
-from starmart.warehouse.facts import order_lines, snapshot_rows
+from starmart.warehouse.facts import snapshot_rows
 
 
 def shipment_milestone(as_of: date | None = None) -> dict[str, Column]:
@@ -60,7 +60,7 @@ def stage_snapshot_merge(
         aged = unchanged.withColumn(
             "days_pending", days_between(key_to_date(F.col("order_date_id")), pending_until)
         )
-        rows = aged.unionByName(snapshot_rows(order_lines(tracked, order_items), as_of))
+        rows = aged.unionByName(snapshot_rows(changed_lines(tracked, states, order_items), as_of))
         return store.stage(FACT_ORDER_SNAPSHOT, rows)
 
     return stage_changes(store, FACT_ORDER_SNAPSHOT.name, changes, stage)

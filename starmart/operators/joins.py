@@ -31,6 +31,16 @@ def join_headers(
     return lines.withColumn("_block", block).join(repeated, [key, "_block"]).drop("_block")
 
 
+def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` lies between the batch's lowest and highest.
+
+    Ids grow with time and a batch mostly concerns recent ones. Put before a join with the batch,
+    this lets a scan skip old files, or a database use its index.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(lowest, highest))
+
+
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare a per-key aggregate for a join with rows in which one key may dominate.
 

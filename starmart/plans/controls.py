@@ -21,8 +21,8 @@ def table_totals(tables: Source, names: Iterable[str]) -> DataFrame:
 
     def measure(name: str) -> DataFrame:
         rows = tables.read(name)
-        nulls = count_true(F.isnull(column) for column in rows.columns)
-        return _totals(name, rows, sum_or_zero(nulls).alias("null_cells"))
+        nulls = F.count("*") * len(rows.columns) - sum(map(F.count, rows.columns))
+        return _totals(name, rows, nulls.alias("null_cells"))
 
     return union_all(map(measure, names))
 

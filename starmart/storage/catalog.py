@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from urllib.parse import unquote
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from starmart.runtime import run_together
 from starmart.sources import Source
 from starmart.storage.store import NULL_PARTITION, TableStore, TableVersion, partition_of
 
@@ -20,10 +21,14 @@ def publish(store: TableStore, namespace: str, names: Iterable[str] | None = Non
     """
     home = _literal(store.root / f"_namespaces/{namespace}")
     store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {home}")
-    for name in store.names() if names is None else names:
+
+    def publish_one(name: str) -> None:
         store.compact(name)
         _point_at(store, namespace, store.version(name))
 
+    names = store.names() if names is None else names
+    run_together(store.spark, [partial(publish_one, name) for name in names])
+
 
 def create_views(source: Source, names: Iterable[str]) -> None:
     """Make tables of any source temporary views of its session. Nothing is copied or rewritten."""
@@ -73,7 +78,7 @@ def _point_at(store: TableStore, namespace: str, version: TableVersion) -> None:
 def _partition_values(folder: str) -> str:
     pairs = (part.split("=", 1) for part in partition_of(folder).split("/"))
     return ", ".join(
-        f"{_quoted(column)} = {'null' if value == NULL_PARTITION else _literal(unquote(value))}"
+        f"{_quoted(column)} = {'null' if value == NULL_PARTITION else value}"
         for column, value in pairs
     )
 

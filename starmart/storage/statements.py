@@ -1,4 +1,4 @@
-"""The effects of INSERT ... SELECT and UPDATE ... FROM on a stored table."""
+"""The effects of INSERT ... SELECT, UPDATE ... FROM and an adding MERGE on a stored table."""
 
 from __future__ import annotations
 
@@ -53,3 +53,25 @@ def update_from(
     if matched := written.get["rows"]:
         store.commit(version)
     return matched
+
+
+def stage_increments(
+    store: TableStore, spec: TableSpec, increments: DataFrame, keep: Column | None = None
+) -> TableVersion:
+    """Stage a table of sums with ``increments``, one row per key, added to it.
+
+    Only the rows of those keys are written. If given, ``keep`` says which of them remain.
+    """
+    key = list(spec.key)
+    totals = increments
+    if spec.name in store:
+        totals = (
+            store.read(spec.name)
+            .join(increments, key, "left_semi")
+            .unionByName(increments)
+            .groupBy(*key)
+            .agg(*[F.sum(name).alias(name) for name in spec.columns if name not in key])
+        )
+    if keep is None:
+        return store.stage_patch(spec, totals, key)
+    return store.stage_patch(spec, totals.where(keep), key, replaced=increments)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import threading
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -103,17 +104,7 @@ class TableStore:
 
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, committed or only staged."""
-        rows = self._read_folders(version, version.row_folders, version.columns)
-        if version.key_folders:
-            replaced = (
-                self._read_folders(version, version.key_folders, version.patch_key)
-                .groupBy(*version.patch_key)
-                .agg(F.max("revision").alias("replaced_in"))
-            )
-            rows = rows.join(splittable(replaced), version.patch_key, "left").where(
-                F.col("revision") >= F.coalesce("replaced_in", F.lit(0))
-            )
-        return rows.select(*version.columns)
+        return self._flagged(version).where("NOT _replaced").select(*version.columns)
 
     def stage(self, table: TableSpec | str, rows: DataFrame) -> TableVersion:
         """Stage ``rows`` in place of whatever the table holds."""
@@ -223,11 +214,16 @@ class TableStore:
         return self.read(version.name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table without its patches and appends, so that reading it is a plain scan."""
+        """Fold in a table's patches and appends, rewriting only the partitions that they touch."""
         version = self.version(name)
-        if not version.is_compact:
-            rows = self.scan(version)
-            self.save(TableSpec.of(name, rows).partitioned_by(*version.partition_by), rows)
+        if version.is_compact:
+            return
+        touched = self._touched_partitions(version)
+        stale = [folder for folder in version.row_folders if partition_of(folder) in touched]
+        kept = [folder for folder in version.row_folders if partition_of(folder) not in touched]
+        plain = replace(version, revision=version.revision + 1, patch_key=[], key_folders=[])
+        added = self._write(plain, self.scan(replace(version, row_folders=stale)))
+        self.commit(replace(plain, row_folders=kept + added))
 
     def locations(self, name: str) -> list[str]:
         """Where other tools find the files of a compact table."""
@@ -254,6 +250,8 @@ class TableStore:
 
     def _blank(self, spec: TableSpec) -> TableVersion:
         columns = {column.name: column.type.simpleString() for column in spec.fields}
+        if any(columns[name] != "int" for name in spec.partition_by):
+            raise ValueError(f"{spec.name} can only be partitioned by int columns")
         return TableVersion(
             spec.name, self._revision(spec.name) + 1, columns, list(spec.partition_by)
         )
@@ -268,6 +266,29 @@ class TableStore:
             raise ValueError(f"{spec.name} is stored as {present.columns}, not {blank.columns}")
         return replace(present, revision=blank.revision)
 
+    def _flagged(self, version: TableVersion) -> DataFrame:
+        """All stored rows, with whether a later patch has ``_replaced`` them."""
+        rows = self._read_folders(version, version.row_folders, version.columns)
+        if not version.key_folders:
+            return rows.withColumn("_replaced", F.lit(False))
+        patches = (
+            self._read_folders(version, version.key_folders, version.patch_key)
+            .groupBy(*version.patch_key)
+            .agg(F.max("revision").alias("_patched_in"))
+        )
+        return rows.join(splittable(patches), version.patch_key, "left").withColumn(
+            "_replaced", F.col("revision") < F.coalesce("_patched_in", F.lit(0))
+        )
+
+    def _touched_partitions(self, version: TableVersion) -> set[str]:
+        folders = Counter(map(partition_of, version.row_folders))
+        if not version.partition_by:
+            return set(folders)
+        # This collects at most one row per folder.
+        patched = self._flagged(version).where("_replaced").select(*version.partition_by).distinct()
+        touched = {_partition_name(version, values) for values in patched.collect()}
+        return touched | {partition for partition, count in folders.items() if count > 1}
+
     def _write(self, version: TableVersion, rows: DataFrame, gather: bool = True) -> list[str]:
         folder = f"{version.name}/revision={version.revision}/write_id={uuid4().hex}"
         if not version.partition_by:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as the feeds arrive.
 
 The feeds deliver rows days late and more than once, and none may be dropped, so the jobs set no
-watermark. Their state is one small row per key, kept on disk in RocksDB rather than on the heap.
+watermark. Where they hold state, it is one small row per order or shelf, on disk in RocksDB.
 """

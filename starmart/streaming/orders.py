@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions.dates import hour_start, hours_between
+from starmart.functions.dates import hours_between
 from starmart.maintenance.facts import stage_changed_orders
 from starmart.maintenance.orders import ORDER_STATES, latest_states
 from starmart.maintenance.snapshot import shipment_milestone
-from starmart.model.operational import COMPLETED, PENDING
-from starmart.model.spec import COUNT, DOUBLE, ID, TIMESTAMP, Field, TableSpec
+from starmart.model.operational import PENDING
+from starmart.model.spec import DOUBLE, ID, TIMESTAMP, Field, TableSpec
 from starmart.model.star import FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
 from starmart.operators.changes import updated_rows
 from starmart.storage.store import TableVersion
 from starmart.streaming.sink import StoreSink
 
-ORDER_ACTIVITY = TableSpec(
-    "order_activity",
-    (
-        Field("store_id", ID, required=True),
-        Field("hour_start", TIMESTAMP, required=True),
-        Field("change_count", COUNT, required=True),
-        Field("deleted_count", COUNT, required=True),
-        Field("completed_count", COUNT, required=True),
-        Field("late_count", COUNT, required=True),
-    ),
-    key=("store_id", "hour_start"),
-)
-
 TIME_TO_SHIP = TableSpec(
     "time_to_ship",
     (
@@ -75,24 +62,6 @@ def track_shipment_fact(
     return sink.derive(FACT_SHIPMENT.name, latest_states(changes), stage)
 
 
-def track_order_activity(
-    changes: DataFrame, sink: StoreSink, late_after: timedelta = timedelta(hours=1)
-) -> StreamingQuery:
-    """Count changes per store and hour, each once however often or late it is delivered."""
-    is_deleted = F.col("is_deleted")
-    counts = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy("store_id", hour_start(F.col("changed_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(is_deleted).alias("deleted_count"),
-            F.count_if(~is_deleted & (F.col("order_status") == COMPLETED)).alias("completed_count"),
-            F.count_if(F.col("received_at") - F.col("changed_at") > late_after).alias("late_count"),
-        )
-    )
-    return sink.upsert(ORDER_ACTIVITY, counts)
-
-
 def track_time_to_ship(changes: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Match each order's first placement with its first shipment, whichever arrives first.
 

@@ -7,62 +7,48 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.defaults import FEED_END_DATE
-from starmart.maintenance.orders import ORDER_STATES
-from starmart.model.star import FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
 from starmart.runtime import scratch_folder
 from starmart.sources.files import FileSource
 from starmart.storage.store import TableStore
-from starmart.streaming import lake, orders, stock
+from starmart.streaming import lake
+from starmart.streaming.jobs import start_stream
 from starmart.streaming.sink import StoreSink
 from starmart.warehouse.queries import store_with
-from starmart.warehouse.star_view import StarView
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every changed order."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "order_states")
-    orders.track_order_states(source.stream("order_changes"), StoreSink(store)).awaitTermination()
-    return store.read(ORDER_STATES.name)
+    return _caught_up(spark, data_dir, "order_states")
 
 
 def stream_snapshot_refresh(
     spark: SparkSession, data_dir: str, as_of: date = FEED_END_DATE
 ) -> DataFrame:
     """The open-order snapshot with streamed shipments marked."""
-    changes = FileSource(spark, data_dir).stream("order_changes")
-    store = store_with(spark, data_dir, FACT_ORDER_SNAPSHOT.name)
-    orders.track_snapshot_shipments(changes, StoreSink(store), as_of).awaitTermination()
-    return store.read(FACT_ORDER_SNAPSHOT.name)
+    table = "fact_order_snapshot"
+    store = store_with(spark, data_dir, table)
+    start_stream(table, FileSource(spark, data_dir), StoreSink(store), as_of).awaitTermination()
+    return store.read(table)
 
 
 def stream_fact_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shipment fact fed by the change stream alone."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "shipments")
-    changes, order_items = source.stream("order_changes"), source.read("order_items")
-    orders.track_shipment_fact(changes, order_items, StoreSink(store)).awaitTermination()
-    return store.read(FACT_SHIPMENT.name)
+    return _caught_up(spark, data_dir, "fact_shipment")
 
 
 def stream_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes counted per store and hour."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "activity")
-    orders.track_order_activity(source.stream("order_changes"), StoreSink(store)).awaitTermination()
-    return store.read(orders.ORDER_ACTIVITY.name)
+    return _caught_up(spark, data_dir, "order_activity")
 
 
 def stream_time_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours from each order's placement to its shipment."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "time_to_ship")
-    orders.track_time_to_ship(source.stream("order_changes"), StoreSink(store)).awaitTermination()
-    return store.read(orders.TIME_TO_SHIP.name)
+    return _caught_up(spark, data_dir, "time_to_ship")
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shelves whose latest count does not cover their waiting orders."""
-    source, store = FileSource(spark, data_dir), TableStore.scratch(spark, "alerts")
-    counts, lines = source.stream("stock_counts"), StarView(source).order_lines
-    stock.track_stock_alerts(counts, lines, StoreSink(store)).awaitTermination()
-    return store.read(stock.STOCK_ALERTS.name)
+    return _caught_up(spark, data_dir, "stock_alerts")
 
 
 def stream_lake_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +56,9 @@ def stream_lake_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, folder = FileSource(spark, data_dir).stream("lake_lines"), scratch_folder(spark, "lake")
     lake.take_in_lines(lines, folder).awaitTermination()
     return lake.intake_ledger(spark, folder)
+
+
+def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = TableStore.scratch(spark, table)
+    start_stream(table, FileSource(spark, data_dir), StoreSink(store)).awaitTermination()
+    return store.read(table)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +14,6 @@ from starmart.model.spec import TableSpec
 from starmart.runtime import temporary_copy
 from starmart.storage.store import TableStore, TableVersion
 
-StageBatch = Callable[[DataFrame], TableVersion]
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,34 +35,20 @@ def trigger(interval: str | None) -> dict[str, str | bool]:
 class StoreSink:
     """Where streams write, and at what ``interval`` (see :func:`trigger`).
 
-    Every ``compact_every`` batches a stream's table is rewritten without its patches.
+    Every ``compact_every`` batches, a stream folds the patches into its tables.
     """
 
     store: TableStore
     interval: str | None = None
     compact_every: int = 500
 
-    def upsert(self, spec: TableSpec, updates: DataFrame) -> StreamingQuery:
-        """Start a stream in which each row replaces the stored row with its key."""
-        return self._start(spec.name, updates, partial(self.store.stage_patch, spec, key=spec.key))
-
-    def derive(self, name: str, updates: DataFrame, stage: StageBatch) -> StreamingQuery:
-        """Start a stream whose batches ``stage`` joins with other tables or reads more than once.
-
-        Each batch is written down first. That runs the stateful step once, and moves the joins out
-        of the stream's own session, where adaptive execution and its skew handling are off.
-        """
-
-        def stage_copy(batch: DataFrame) -> TableVersion:
-            with temporary_copy(batch, self.store.spark) as rows:
-                return stage(rows)
-
-        return self._start(name, updates, stage_copy)
-
-    def _start(self, name: str, updates: DataFrame, stage: StageBatch) -> StreamingQuery:
-        """The batch number commits with the table, so a batch that Spark replays is recognised.
+    def start(
+        self, name: str, stream: DataFrame, stage: Callable[[DataFrame], Sequence[TableVersion]]
+    ) -> StreamingQuery:
+        """Start a stream whose batches ``stage`` turns into table versions.
 
-        The checkpoint lies in the store, so neither outlives the other.
+        The batch number commits together with those versions, so a batch that Spark replays after
+        a failure is recognised. The checkpoint lies in the store, so neither outlives the other.
         """
         progress = f"stream/{name}"
 
@@ -74,19 +57,42 @@ class StoreSink:
                 # The batch must still run, or the stream's state would miss its rows.
                 batch.write.format("noop").mode("append").save()
                 return
-            self.store.commit(stage(batch), marks={progress: number})
+            versions = stage(batch)
+            self.store.commit(*versions, marks={progress: number})
             if (number + 1) % self.compact_every == 0:
-                self.store.compact(name)
+                for version in versions:
+                    self.store.compact(version.name)
 
-        with _state_on_disk(updates.sparkSession):
+        with _state_on_disk(stream.sparkSession):
             return (
-                updates.writeStream.outputMode("update")
+                stream.writeStream.outputMode("update")
                 .option("checkpointLocation", self.store.root / f"_streams/{name}")
                 .trigger(**trigger(self.interval))
                 .foreachBatch(commit)
                 .start()
             )
 
+    def upsert(self, spec: TableSpec, updates: DataFrame) -> StreamingQuery:
+        """Start a stream in which each row replaces the stored row with its key."""
+        return self.start(
+            spec.name, updates, lambda batch: [self.store.stage_patch(spec, batch, spec.key)]
+        )
+
+    def derive(
+        self, name: str, updates: DataFrame, stage: Callable[[DataFrame], TableVersion]
+    ) -> StreamingQuery:
+        """Start a stream whose batches ``stage`` joins with other tables or reads more than once.
+
+        Each batch is written down first. That runs the stateful step once, and moves the joins out
+        of the stream's own session, where adaptive execution and its skew handling are off.
+        """
+
+        def stage_copy(batch: DataFrame) -> list[TableVersion]:
+            with temporary_copy(batch, self.store.spark) as rows:
+                return [stage(rows)]
+
+        return self.start(name, updates, stage_copy)
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

@@ -52,6 +52,8 @@ def test_load_only_dimensions_with_another_calendar(run, store):
 
 def test_upkeep_commands(spark, run, shop_with, warehouse, capsys):
     later = shop_with(store_orders=with_order(103, shipped_date="2017-04-11")).folder
+    assert run(f"drift --warehouse {warehouse.root.location}", source=later) == 0
+    assert "|103     |changed|shipped_date " in capsys.readouterr().out
     assert run("refresh --as-of 2017-04-11", warehouse, later) == 0
     assert "2 lines marked" in capsys.readouterr().out
 
@@ -86,11 +88,11 @@ def test_the_output_of_one_command_is_a_source_for_the_next(spark, run, store, t
 def test_export_ingest_rebuild_and_stream(spark, run, store, awkward_dir):
     namespace = catalog.unused_namespace("source")
     lines = ["export --quarter 2017Q1", "ingest", f"rebuild --namespace {namespace}"]
-    for line in [*lines, "stream activity", "stream lake"]:
+    for line in [*lines, "stream order_activity", "stream lake_intake"]:
         assert run(line, store, awkward_dir) == 0
     assert {"sales_mart", "lake_quarantine", "order_activity"} <= set(store.names())
     assert len(catalog.table_names(spark, namespace)) == 9
-    assert store.root.exists("intake/lines/route=quarantine")
+    assert store.root.exists("lake_intake/lines/route=quarantine")
 
 
 def test_a_named_query_is_written_whole(spark, run, tmp_path):

@@ -13,9 +13,9 @@ from starmart.operators import hierarchy
 from starmart.operators.changes import latest
 from starmart.operators.components import connected_components
 from starmart.operators.cooccurrence import frequent_pairs
-from starmart.operators.joins import join_headers, splittable
+from starmart.operators.joins import in_range_of, join_headers, splittable
 from starmart.operators.ordering import number_rows, running_totals, runs
-from tests.support import executed_plan, frame_of, ordered, rows, settings
+from tests.support import executed_plan, frame_of, ordered, physical_plan, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -181,6 +181,13 @@ def test_a_header_with_most_of_the_lines_is_spread_over_tasks(spark, many_tasks)
         assert largest_share(joined) < 0.25
 
 
+def test_the_range_of_a_batch_reaches_the_scan(spark, shop):
+    batch = frame_of(spark, "order_id bigint", [(104,), (106,)])
+    plan = physical_plan(in_range_of(shop.read("order_items"), batch, "order_id"))
+    assert "GreaterThanOrEqual(order_id,104), LessThanOrEqual(order_id,106)" in plan
+    assert in_range_of(shop.read("order_items"), batch.where("false"), "order_id").isEmpty()
+
+
 def test_a_join_with_an_aggregate_can_be_split(spark):
     small_data = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

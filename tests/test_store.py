@@ -76,6 +76,20 @@ def test_patches_replace_add_delete_and_restore(store, notes, spec):
     assert rows(store.read("notes")) == expected
 
 
+def test_compacting_rewrites_only_the_partitions_that_changed(store, notes):
+    store.save(BY_DAY, notes(*FIRST, (5, 5, "e"), (6, 6, "f")))
+    (untouched,) = [folder for folder in store.locations("notes") if folder.endswith("day=1")]
+    store.commit(store.stage_patch(NOTES, notes((3, 7, "moved")), ["id"]))
+    store.commit(store.stage_patch(NOTES, notes(), ["id"], replaced=notes((5, 0, ""))))
+    store.commit(store.stage_append(NOTES, notes((8, 6, "h"))))
+    before = rows(store.read("notes"))
+
+    store.compact("notes")
+    assert rows(store.read("notes")) == before
+    assert untouched in store.locations("notes")
+    assert sorted(folder[-5:] for folder in store.locations("notes")) == ["day=1", "day=6", "day=7"]
+
+
 def test_replacing_partitions_keeps_the_others(store, notes):
     store.save(BY_DAY, notes(*FIRST, (5, 2, "e")))
     store.commit(store.stage_partitions(BY_DAY, notes((6, 1, "f")), [[1], [None]]))

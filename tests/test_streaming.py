@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +15,8 @@ from starmart.defaults import EXTRACT_DATE, FEED_END_DATE
 from starmart.definitions import definition
 from starmart.model.operational import SOURCE_TABLES
 from starmart.sources.files import FileSource
-from starmart.streaming import lake, orders, stock
+from starmart.streaming import lake, orders
+from starmart.streaming.jobs import start_stream
 from starmart.streaming.sink import StoreSink
 from starmart.warehouse.star_view import StarSettings, StarView
 from tests import samples
@@ -22,38 +24,14 @@ from tests.support import arrow_table, assert_matches_sql, failing, rows
 
 PARTS = 3
 
-# Per definition: the feed, the table that the stream keeps, and how to start it.
+# Per definition: the feed, and the stream that keeps the table of that name.
 STREAMS = {
-    "stream_current_orders": (
-        "order_changes",
-        "order_states",
-        lambda feed, _, sink: orders.track_order_states(feed, sink),
-    ),
-    "stream_order_activity": (
-        "order_changes",
-        "order_activity",
-        lambda feed, _, sink: orders.track_order_activity(feed, sink),
-    ),
-    "stream_time_to_ship": (
-        "order_changes",
-        "time_to_ship",
-        lambda feed, _, sink: orders.track_time_to_ship(feed, sink),
-    ),
-    "stream_snapshot_refresh": (
-        "order_changes",
-        "fact_order_snapshot",
-        lambda feed, _, sink: orders.track_snapshot_shipments(feed, sink, FEED_END_DATE),
-    ),
-    "stream_fact_shipment": (
-        "order_changes",
-        "fact_shipment",
-        lambda feed, fixed, sink: orders.track_shipment_fact(feed, fixed.read("order_items"), sink),
-    ),
-    "stream_stock_alerts": (
-        "stock_counts",
-        "stock_alerts",
-        lambda feed, fixed, sink: stock.track_stock_alerts(feed, StarView(fixed).order_lines, sink),
-    ),
+    "stream_current_orders": ("order_changes", "order_states"),
+    "stream_order_activity": ("order_changes", "order_activity"),
+    "stream_time_to_ship": ("order_changes", "time_to_ship"),
+    "stream_snapshot_refresh": ("order_changes", "fact_order_snapshot"),
+    "stream_fact_shipment": ("order_changes", "fact_shipment"),
+    "stream_stock_alerts": ("stock_counts", "stock_alerts"),
 }
 
 
@@ -69,13 +47,15 @@ def land(folder: Path, feed: str, part: int) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_crashes_on_either_side_of_its_commit(awkward, store, tmp_path, name):
-    feed, table, start = STREAMS[name]
+    feed, table = STREAMS[name]
     landing = FileSource(awkward.spark, str(tmp_path), files_per_batch=1)
+    for fixed in ("store_orders", "order_items"):
+        shutil.copy(f"{awkward.folder}/{fixed}.parquet", tmp_path)
     if table == "fact_order_snapshot":
         store.commit(StarView(awkward, StarSettings(EXTRACT_DATE)).stage(table, store))
 
     def catch_up() -> None:
-        start(landing.stream(feed), awkward, StoreSink(store)).awaitTermination()
+        start_stream(table, landing, StoreSink(store), FEED_END_DATE).awaitTermination()
 
     land(tmp_path, feed, 0)
     with failing(store, "commit", after=True), pytest.raises(StreamingQueryException):
