@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 
 from starmart.cli.arguments import build_parser
 from starmart.errors import StarmartError
-from starmart.runtime import build_session, discard_scratch
+from starmart.runtime import build_session, discard_scratch, shared_folder
 
 log = logging.getLogger("starmart")
 
@@ -22,13 +23,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    session = spark or build_session()
     try:
-        arguments.run(session, arguments)
+        with _own_session() if spark is None else nullcontext(spark) as session:
+            arguments.run(session, arguments)
     except StarmartError as refusal:
         log.error("%s", refusal)
         return 1
-    finally:
-        if spark is None:
-            discard_scratch(session)
     return 0
+
+
+@contextmanager
+def _own_session() -> Iterator[SparkSession]:
+    with build_session() as spark:
+        log.info("Intermediate results go to %s", shared_folder(spark))
+        try:
+            yield spark
+        finally:
+            discard_scratch(spark)

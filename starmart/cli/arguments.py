@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _source(parser: argparse.ArgumentParser, required: bool = True) -> None:
-    parser.add_argument("--source", required=required, help="a folder of tables, or a JDBC URL")
+    parser.add_argument("--source", required=required, help="a folder, jdbc:URL or namespace:NAME")
     parser.add_argument("--source-format", choices=FORMATS, default="parquet")
     parser.add_argument(
         "--jdbc-config",

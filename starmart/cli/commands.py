@@ -34,6 +34,7 @@ from starmart.reports.standard import TeamPeriod
 from starmart.sources import Source, read_all
 from starmart.sources.files import FileSource, write_lake
 from starmart.sources.jdbc import JdbcSource
+from starmart.sources.namespace import NamespaceSource
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
 from starmart.streaming.jobs import start_stream
@@ -186,6 +187,8 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.source.startswith("jdbc:"):
         config = json.loads(Path(args.jdbc_config).read_text()) if args.jdbc_config else {}
         return JdbcSource(spark, args.source, **config)
+    if args.source.startswith("namespace:"):
+        return NamespaceSource(spark, args.source.removeprefix("namespace:"))
     store = TableStore(spark, args.source)
     return store if store.names() else FileSource(spark, args.source, args.source_format)
 

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import quotient
 
+# English names. Spark's date_format would give them too, but by way of the session's time zone.
+DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
+MONTH_NAMES = (
+    "January February March April May June July August September October November December".split()
+)
+
 
 def date_key(day: Column) -> Column:
     """The date as the integer yyyymmdd, which sorts as the date does."""
@@ -55,12 +61,12 @@ def week_of_month(day: Column) -> Column:
 
 def day_name(day: Column) -> Column:
     """The weekday's full English name."""
-    return F.date_format(day, "EEEE")
+    return F.lit(DAY_NAMES)[day_of_week(day)]
 
 
 def month_name(day: Column) -> Column:
     """The month's full English name."""
-    return F.date_format(day, "MMMM")
+    return F.lit(MONTH_NAMES)[F.month(day) - 1]
 
 
 def hour_start(moment: Column) -> Column:

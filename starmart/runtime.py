@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from starmart.errors import StarmartError
-from starmart.storage.folder import Folder
+from starmart.storage.folder import OwnScratch
 
 T = TypeVar("T")
 
@@ -32,9 +32,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# All scratch output of this process lies in one subfolder of the shared folder.
-_OWN_SCRATCH = f"starmart-{uuid4().hex}"
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for skewed joins. SQL settings that the cluster makes are kept."""
@@ -63,12 +60,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_OWN_SCRATCH}/{label}-{uuid4().hex}"
+    return OwnScratch(spark, shared_folder(spark)) / f"{label}-{uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch output of this process. DataFrames that read it stop working."""
-    Folder(spark, shared_folder(spark)).remove(_OWN_SCRATCH)
+    OwnScratch(spark, shared_folder(spark)).remove()
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -95,11 +92,11 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
 @contextmanager
 def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Materialize ``rows`` for another session to read, and remove the copy after the block."""
-    shared, name = Folder(spark, shared_folder(spark)), f"{_OWN_SCRATCH}/copy-{uuid4().hex}"
+    scratch, name = OwnScratch(spark, shared_folder(spark)), f"copy-{uuid4().hex}"
     try:
-        yield _written(rows, shared / name, spark)
+        yield _written(rows, scratch / name, spark)
     finally:
-        shared.remove(name)
+        scratch.remove(name)
 
 
 def _written(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:

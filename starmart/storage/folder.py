@@ -50,10 +50,6 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(self / name)
 
-    def remove(self, name: str) -> None:
-        """Remove a subfolder. This is meant only for scratch output of the caller's own making."""
-        self._fs.delete(self._path(name), True)
-
     def _path(self, name: str):
         return self._path_type(self / name)
 
@@ -62,3 +58,15 @@ class Folder:
 
     def _name(self, status) -> str:
         return status.getPath().toString().removeprefix(f"{self.location}/")
+
+
+class OwnScratch(Folder):
+    """This process's own subfolder of a shared one: the only place where anything is removed."""
+
+    _NAME = f"starmart-{uuid4().hex}"
+
+    def __init__(self, spark: SparkSession, shared: str) -> None:
+        super().__init__(spark, f"{shared}/{self._NAME}")
+
+    def remove(self, name: str = "") -> None:
+        self._fs.delete(self._path(name), True)

@@ -42,6 +42,11 @@ def test_the_calendar_agrees_with_python(spark):
         ]
 
 
+def test_a_day_that_the_time_zone_skipped_keeps_its_name(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert dim_date(spark, date(2011, 12, 30), days=1).first().day_name == "Friday"
+
+
 def test_a_calendar_too_long_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="1 to 100000 days"):
         dim_date(spark, days=1_000_000)

@@ -20,11 +20,12 @@ from starmart.plans.mart import SALES_MART, export_sales_mart
 from starmart.plans.quarantine import load_clean_fact_order
 from starmart.plans.rebuild import rebuild_operational_schema
 from starmart.reports.standard import TeamPeriod, team_sales
+from starmart.sources.namespace import NamespaceSource
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
 from starmart.warehouse.star_view import StarSettings, StarView
 from tests.samples import SHOP, SHOP_DATE, with_order
-from tests.support import Outage, failing, physical_plan, rows
+from tests.support import Outage, failing, physical_plan, rows, settings
 
 SETTINGS = StarSettings(SHOP_DATE)
 
@@ -142,6 +143,16 @@ def test_daily_folders_let_the_calendar_prune_the_fact(shop, warehouse):
     )
 
 
+def test_a_source_bucketed_by_order_is_joined_without_a_shuffle(spark, shop):
+    source = NamespaceSource(spark, catalog.unused_namespace("bucketed"))
+    spark.sql(f"CREATE NAMESPACE {source.namespace}")
+    for name in ("store_orders", "order_items"):
+        shop.read(name).write.bucketBy(4, "order_id").saveAsTable(f"{source.namespace}.{name}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(StarView(shop).read("fact_order")).count("hashpartitioning") == 2
+        assert "Exchange" not in physical_plan(StarView(source).read("fact_order"))
+
+
 def test_quarantine_sets_overflowing_and_orphaned_lines_aside(shop_with, warehouse, store):
     extra = [
         (100, 3, 10, 2, "50000000.00", "0.00"),
