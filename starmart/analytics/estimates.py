@@ -54,7 +54,7 @@ def order_value_quantiles(
     """Per year and percentile, the value of an order of very nearly that rank.
 
     ``orders`` carry their line totals. Each task condenses its orders into a summary of bounded
-    size, so a year's orders are never brought together.
+    size, so a year's orders are never brought together. A value keeps its first 15 digits.
     """
     fractions = [percentile / 100 for percentile in percentiles]
     return (

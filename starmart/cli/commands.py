@@ -53,7 +53,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     elif args.only == "facts":
         load_facts(*job, **options)
     else:
-        _show(load_warehouse(*job, strict=args.strict, **options))
+        _show(load_warehouse(*job, strict=args.strict, **options).sort("table_name", "column_name"))
 
 
 def update(spark: SparkSession, args: Namespace) -> None:

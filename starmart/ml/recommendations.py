@@ -1,10 +1,12 @@
-"""Item-to-item recommendations from what the same customers bought at about the same time.
+"""Recommending what sells among customers of the same taste.
 
-The model is a set of association rules, "buyers of this product also buy that companion". Every
-product that a customer lacks is ranked: first by the rules that point to it, and the rest by their
-recent sales. The top of that ranking is found exactly without scoring the whole catalogue, so every
-step is linear in the purchases. Weights are integers, so their sums, and with them the ranking, do
-not depend on the order in which tasks finish.
+Tastes are found by label propagation between customers and products. Each best seller founds one.
+Then, in turns, a product takes the taste that is most over-represented among its buyers, and a
+customer takes the taste that their products vote for. Every step is a join and a sum over the
+purchases, so neither products nor customers are ever paired with one another.
+
+Weights are integers, so their sums, and with them the offers, do not depend on the order in which
+tasks finish.
 """
 
 from __future__ import annotations
@@ -16,27 +18,23 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
 from starmart.functions.numbers import quotient
-from starmart.operators.frames import union_all
 from starmart.operators.joins import splittable
-from starmart.operators.ordering import number_rows
+from starmart.operators.ordering import running_totals
 from starmart.runtime import materialize
 
-# How many of a customer's following purchases count as made at about the same time.
-CONTEXT = 4
+# Tastes that are alike merge as they spread, so this need only exceed the number of real ones.
+FOUNDING_TASTES = 32
+PASSES = 2
 
-# The share of a product's evidence that makes a companion a rule rather than chance.
-MIN_CONFIDENCE = 0.01
+# Added to a product's buyers, so that a rare product, whose taste is mostly chance, has little say.
+SHRINKAGE = 10
 
-# Evidence counts half as much for each year of its age, because model years come and go.
+# A sale counts half as much for each year of its age, because model years come and go.
 HALF_LIFE_DAYS = 365
 
-# Added to a product's evidence, in units of one fresh purchase, so that a rare product whose
-# companions are a matter of chance has little say.
-SHRINKAGE = 25
-
+NO_TASTE = 0
 _ONE = 1_000_000
-_PURCHASES_PER_WINDOW = 1000
-_BEST_SELLERS_PER_PAGE = 8
+_RANKS_PER_PAGE = 8
 
 
 def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> DataFrame:
@@ -51,63 +49,82 @@ def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> Data
         .groupBy("customer_id", "product_id")
         .agg(F.ceil(F.pow(0.5, age / HALF_LIFE_DAYS) * _ONE).alias("freshness"))
     )
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owns")))
+    customers = customer_tastes(owned)
 
-    suggested = owned.join(companions(owned, customers), "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), "weight"
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    # Even someone who owns all the leading products finds their offers within this many ranks.
+    needed, rank = F.col("owns") + offers, F.col("rank")
+    pages = F.sequence(F.lit(0).cast("bigint"), quotient(needed, _RANKS_PER_PAGE))
+    rankings = _rankings(owned, customers).withColumn("page", quotient(rank, _RANKS_PER_PAGE))
+    best_first = Window.partitionBy("customer_id").orderBy(rank)
     return (
-        union_all([suggested, _best_sellers(owned, customers, offers)])
-        .groupBy("customer_id", "product_id")
-        .agg(F.coalesce(F.sum("weight"), -F.min("sales_rank")).alias("score"))
+        customers.withColumn("page", F.explode(pages))
+        .join(rankings, ["taste", "page"])
+        .where(rank <= needed)
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product_id")
         .where(F.col("offer_rank") <= offers)
     )
 
 
-def companions(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """The model: per product, its companions, with the confidence in millionths as ``weight``."""
-    # A very long history is dealt into several sequences, so that no window grows with a customer.
-    sequence = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owns") / _PURCHASES_PER_WINDOW))
-    in_time = Window.partitionBy("customer_id", sequence).orderBy(
-        "freshness", F.xxhash64("customer_id", "product_id")
+def customer_tastes(owned: DataFrame) -> DataFrame:
+    """Each customer's ``taste`` and the number of products that the customer ``owns``."""
+    by_buyers = owned.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
+    founders = F.lit([row.product_id for row in by_buyers.take(FOUNDING_TASTES)])
+    # Of several founders, the one with the fewest buyers says most about a customer.
+    rarest = F.max(F.array_position(founders.cast("array<bigint>"), F.col("product_id")))
+    customers = materialize(
+        owned.groupBy("customer_id").agg(rarest.alias("taste"), F.count("*").alias("owns"))
     )
-    purchase = F.struct("product_id", "freshness")
-    following = F.array(*[F.lead(purchase, step + 1).over(in_time) for step in range(CONTEXT)])
-    low, high = F.least("one", "other"), F.greatest("one", "other")
-    pairs = materialize(
+    for _ in range(PASSES):
+        products = _product_tastes(owned, customers.where(F.col("taste") != NO_TASTE))
+        customers = materialize(_vote(owned, products))
+    return customers
+
+
+def _product_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per product, the taste with the most buyers beyond its due, and how telling that is."""
+    purchases = _purchases_per_taste(customers)
+    everyone = sum(purchases.values()) or 1
+    shares = F.lit([purchases.get(taste, 0) / everyone for taste in range(FOUNDING_TASTES + 1)])
+    surplus = F.col("count") - F.col("buyers") * shares[F.col("taste")]
+    weight = F.floor(surplus / (F.col("buyers") + SHRINKAGE) * _ONE).alias("weight")
+    return (
         owned.join(customers, "customer_id")
-        .select(purchase.alias("one"), following.alias("following"))
-        .select("one", F.explode("following").alias("other"))
-        .where(F.isnotnull("other"))
-        .groupBy(low.product_id.alias("low"), high.product_id.alias("high"))
-        .agg(F.sum(low.freshness).alias("for_low"), F.sum(high.freshness).alias("for_high"))
-    )
-    rules = (
-        pairs.select("low", "high", "for_high")
-        .union(pairs.select("high", "low", "for_low"))
-        .toDF("product_id", "companion", "evidence")
-    )
-    totals = rules.groupBy("product_id").agg((F.sum("evidence") / _ONE + SHRINKAGE).alias("total"))
-    return materialize(
-        rules.join(splittable(totals), "product_id")
-        .withColumn("weight", F.ceil(F.col("evidence") / F.col("total")))
-        .where(F.col("weight") >= MIN_CONFIDENCE * _ONE)
-        .select("product_id", "companion", "weight")
+        .groupBy("product_id", "taste")
+        .count()
+        .withColumn("buyers", F.sum("count").over(Window.partitionBy("product_id")))
+        .groupBy("product_id")
+        .agg(F.max(F.struct(weight, "taste")).alias("best"))
+        .select("product_id", "best.*")
     )
 
 
-def _best_sellers(owned: DataFrame, customers: DataFrame, offers: int) -> DataFrame:
-    """Per customer, enough best sellers to leave ``offers`` even if they own the leading ones."""
-    popularity = owned.groupBy("product_id").agg(F.sum("freshness").alias("popularity"))
-    ranked = number_rows(popularity, [F.desc("popularity"), "product_id"], "sales_rank")
-    needed, rank = F.col("owns") + offers, F.col("sales_rank")
-    pages = F.sequence(F.lit(0).cast("bigint"), quotient(needed, _BEST_SELLERS_PER_PAGE))
+def _vote(owned: DataFrame, products: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("votes", "taste")).taste
     return (
-        customers.withColumn("page", F.explode(pages))
-        .join(ranked.withColumn("page", quotient(rank, _BEST_SELLERS_PER_PAGE)), "page")
-        .where(rank <= needed)
-        .select("customer_id", "product_id", rank)
+        owned.join(splittable(products), "product_id", "left")
+        .groupBy("customer_id", F.coalesce("taste", F.lit(NO_TASTE)).alias("taste"))
+        .agg(F.sum("weight").alias("votes"), F.count("*").alias("owns"))
+        .groupBy("customer_id")
+        .agg(winner.alias("taste"), F.sum("owns").alias("owns"))
+    )
+
+
+def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per taste, the ``rank`` of every product: by recent sales within the taste, then overall."""
+    sales = F.sum("freshness")
+    tastes = F.lit(sorted(_purchases_per_taste(customers))).cast("array<bigint>")
+    within = owned.join(customers, "customer_id").groupBy("product_id", "taste")
+    scored = (
+        owned.groupBy("product_id")
+        .agg(sales.alias("overall"))
+        .withColumn("taste", F.explode(tastes))
+        .join(within.agg(sales.alias("within")), ["product_id", "taste"], "left")
     )
+    best_first = [F.desc("within"), F.desc("overall"), "product_id"]
+    return running_totals(scored, ["taste"], best_first, {"rank": F.lit(1)})
+
+
+def _purchases_per_taste(customers: DataFrame) -> dict[int, int]:
+    """This collects one row per taste, however many customers there are."""
+    return dict(customers.groupBy("taste").sum("owns").collect())

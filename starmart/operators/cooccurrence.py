@@ -1,12 +1,13 @@
 """Exact counts of the item pairs that share enough baskets, without listing a huge basket's pairs.
 
-Three things keep the work down, and none of them loses a pair:
+A basket of bounded size is paired up where it is. For the larger ones, three things keep the work
+down, and none of them loses a pair:
 
 * An item in fewer than ``min_baskets`` baskets is in no frequent pair and is dropped first.
-* Each item *sits out* its ``min_baskets - 1`` largest baskets, if they are large. A frequent pair
-  still meets in some basket that neither item sits out, by the prefix-filter principle (Chaudhuri,
-  Ganti and Kaushik, ICDE 2006). The baskets sat out are then credited to the pairs found elsewhere
-  by looking them up, so a wholesale order of the entire catalogue costs a lookup per pair found.
+* Each item *sits out* its ``min_baskets - 1`` largest baskets. A frequent pair still meets in some
+  basket that neither item sits out, by the prefix-filter principle (Chaudhuri, Ganti and Kaushik,
+  ICDE 2006). The baskets sat out are then credited to the pairs found elsewhere by looking them up,
+  so a wholesale order of the entire catalogue costs a lookup per pair found.
 * What remains of a basket is cut into blocks, and each pair of blocks is a separate unit of work.
 """
 
@@ -15,59 +16,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import splittable
 from starmart.runtime import materialize, materialize_and_measure
 
 
-def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = 128) -> DataFrame:
+def frequent_pairs(rows: DataFrame, min_baskets: int, block_size: int = 1000) -> DataFrame:
     """Find the pairs of ``item`` that occur together in at least ``min_baskets`` of ``basket``.
 
     Returns ``item_a`` < ``item_b``; ``together``; ``baskets_a`` and ``baskets_b``, the baskets with
     each item; and ``baskets``, the number of all baskets. A basket with more than ``block_size``
-    items counts as large.
+    rows counts as large.
     """
-    members = materialize(rows.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sizes, basket_count = materialize_and_measure(sizes, F.count("*"))
+    count = F.count("*")
+    sizes = rows.groupBy("basket").agg(count.alias("size"))
+    large, large_count = materialize_and_measure(sizes.where(F.col("size") > block_size), count)
+    members = rows.select("basket", "item").join(large, "basket", "left")
+    if large_count:
+        # Only a join whose layout the next step does not rely on can split a hot basket.
+        members = materialize(members)
+    in_large = members.where(F.isnotnull("size")).distinct()
+    small = members.where(F.isnull("size")).groupBy("basket").agg(F.collect_set("item"))
+    small, small_count = materialize_and_measure(small.drop("basket").toDF("items"), count)
     support = materialize(
-        members.groupBy("item")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= min_baskets)
+        in_large.select("item")
+        .union(small.select(F.explode("items")))
+        .groupBy("item")
+        .count()
+        .where(F.col("count") >= min_baskets)
     )
 
-    frequent = members.join(support, "item", "left_semi")
-    large_sizes = sizes.where(F.col("size") > block_size)
-    in_small = frequent.join(large_sizes, "basket", "left_anti")
-    in_large = materialize(frequent.join(large_sizes, "basket"))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    sat_out = in_large.withColumn("rank", F.row_number().over(largest_first)).where(
-        F.col("rank") < min_baskets
-    )
+    blocks = small.select("items", "items", F.lit(True)).toDF("left", "right", "same_block")
+    if large_count:
+        in_large = materialize(in_large.join(support, "item", "left_semi"))
+        sat_out = _largest_baskets(in_large, min_baskets - 1)
+        playing = in_large.join(sat_out, ["basket", "item"], "left_anti")
+        found = _count_pairs(blocks.unionByName(_block_pairs(playing, block_size)))
+        pairs = _credit_sat_out(found, sat_out, in_large)
+    else:
+        pairs = _count_pairs(blocks)
 
-    blocks = _whole_baskets(in_small).unionByName(
-        _block_pairs(in_large.join(sat_out, ["basket", "item"], "left_anti"), block_size)
+    return (
+        pairs.where(F.col("together") >= min_baskets)
+        .join(support.toDF("item_a", "baskets_a"), "item_a")
+        .join(support.toDF("item_b", "baskets_b"), "item_b")
+        .withColumn("baskets", F.lit(small_count + large_count).cast("bigint"))
     )
-    pairs = _credit_sat_out(_count_pairs(blocks), sat_out, in_large)
-    for side in "ab":
-        of_side = support.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = pairs.where(F.col("together") >= min_baskets).join(of_side, f"item_{side}")
-    return pairs.withColumn("baskets", F.lit(basket_count).cast("bigint"))
 
 
-def _whole_baskets(members: DataFrame) -> DataFrame:
-    """A small basket is a single block, paired with itself."""
-    return (
-        members.groupBy("basket")
-        .agg(F.collect_list("item").alias("left"))
-        .select("left", F.col("left").alias("right"), F.lit(True).alias("same_block"))
-    )
+def _largest_baskets(in_large: DataFrame, per_item: int) -> DataFrame:
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
+    return ranked.where(F.col("rank") <= per_item)
 
 
 def _block_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """Hash a large basket into blocks of about ``block_size`` items, and pair up its blocks."""
-    block_count = F.ceil(F.col("size") / block_size).alias("blocks")
-    blocks = members.groupBy(
-        "basket", block_count, F.pmod(F.xxhash64("item"), block_count).alias("block")
-    ).agg(F.collect_list("item").alias("items"))
+    """Hash a basket into blocks of about ``block_size`` items, and pair up its blocks."""
+    block_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        materialize(members.join(splittable(block_counts), "basket"))
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+    )
     block = F.col("block")
     left = blocks.select(
         "basket",
