@@ -30,12 +30,12 @@ def build_parser() -> argparse.ArgumentParser:
         for add_to in options:
             add_to(subparser)
 
-    command(commands.load, _source, _target, _as_of, _star, _namespace, _load)
-    command(commands.update, _source, _target, _as_of, _star, _namespace)
+    command(commands.load, _source, _target, _as_of, _stock_date, _discount, _namespace, _load)
+    command(commands.update, _source, _target, _as_of, _stock_date, _discount, _namespace)
     command(commands.refresh, _source, _target, _as_of)
     command(commands.backfill, _source, _target, _days)
     command(commands.infer, _target)
-    command(commands.report, _warehouse, _target, _as_of, _report)
+    command(commands.report, _warehouse, _target, _as_of, _report, _live, _discount)
     command(commands.export, _source, _target, _quarter)
     command(commands.audit, _source)
     command(commands.drift, _warehouse, _source, _output)
@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.rebuild, _source, _target, _required_namespace)
     command(commands.delete, _source, _target, _conditions)
     command(commands.renumber, _source, _target, _conditions)
+    command(commands.offboard, _source, _target)
     command(commands.stream, _source, _target, _stream)
     command(commands.compact, _target, _namespace)
     command(commands.sql, _statement, _output)
@@ -90,8 +91,11 @@ def _days(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--last-day", required=True)
 
 
-def _star(parser: argparse.ArgumentParser) -> None:
+def _stock_date(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--stock-date", help="the day of the stock snapshot; default the as-of date")
+
+
+def _discount(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--discount",
         choices=[reading.value for reading in Discount],
@@ -126,6 +130,11 @@ def _report(parser: argparse.ArgumentParser) -> None:
     _quarter(parser, default=(TeamPeriod.year, TeamPeriod.quarter))
 
 
+def _live(parser: argparse.ArgumentParser) -> None:
+    _source(parser, required=False)
+    _day(parser, "--since", help="read orders placed or shipped since this day from the source")
+
+
 def _quarter(parser: argparse.ArgumentParser, default: tuple[int, int] | None = None) -> None:
     def quarter(text: str) -> tuple[int, int]:
         if not (match := re.fullmatch(r"(\d{4})Q([1-4])", text)):

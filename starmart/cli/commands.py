@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintError, StarmartError
 from starmart.functions.money import Discount
 from starmart.integrity import audit as constraints
+from starmart.integrity import staff
 from starmart.integrity.deletion import Deletion
 from starmart.integrity.inferred import add_inferred_members
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
@@ -21,14 +22,15 @@ from starmart.maintenance.drift import order_drift
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.maintenance.stock import stage_daily_stock
 from starmart.model.operational import OPERATIONAL
-from starmart.model.star import STAR
+from starmart.model.star import ORDER_FACTS, STAR
 from starmart.plans.load import load_dimensions, load_facts, load_warehouse
-from starmart.plans.mart import export_sales_mart
+from starmart.plans.mart import SALES_MART, export_sales_mart
 from starmart.plans.rebuild import rebuild_operational_schema
 from starmart.plans.staging import stage_live_orders
 from starmart.plans.update import update_warehouse
 from starmart.registry import named_queries
-from starmart.reports.batch import ORDER_FACTS, STANDARD_REPORTS, ReportSettings, run_reports
+from starmart.reports.batch import STANDARD_REPORTS, ReportSettings, run_reports
+from starmart.reports.live import LiveWarehouse
 from starmart.reports.order_summary import summarize_facts, summarize_source
 from starmart.reports.standard import TeamPeriod
 from starmart.sources import Source, read_all
@@ -86,14 +88,21 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run one, some or all reports on a loaded warehouse and deliver them as files."""
     names, output = args.name or list(STANDARD_REPORTS), TableStore(spark, args.target)
     settings = ReportSettings(args.as_of, TeamPeriod(args.manager, *args.quarter))
-    _show(run_reports(TableStore(spark, args.warehouse), output, names, settings))
+    warehouse: Source = TableStore(spark, args.warehouse).snapshot()
+    if bool(args.source) != bool(args.since):
+        raise StarmartError("--source and --since go together")
+    if args.source:
+        warehouse = LiveWarehouse(warehouse, _source(spark, args), args.since, _settings(args))
+    _show(run_reports(warehouse, output, names, settings))
     for name in names:
         print(name, *output.locations(name))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export order lines with all their descriptions, for every quarter or just one."""
-    export_sales_mart(StarView(_source(spark, args)), TableStore(spark, args.target), args.quarter)
+    target = TableStore(spark, args.target)
+    export_sales_mart(StarView(_source(spark, args)), target, args.quarter)
+    print(*target.locations(SALES_MART), sep="\n")
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +118,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def drift(spark: SparkSession, args: Namespace) -> None:
     """List the orders in which a loaded warehouse differs from the source as it is now."""
-    warehouse, source = TableStore(spark, args.warehouse), _source(spark, args)
+    warehouse, source = TableStore(spark, args.warehouse).snapshot(), _source(spark, args)
     loaded = summarize_facts(*map(warehouse.read, ORDER_FACTS))
     current = summarize_source(source.read("store_orders"), source.read("order_items"))
     _deliver(order_drift(loaded, current), args)
@@ -150,6 +159,12 @@ def renumber(spark: SparkSession, args: Namespace) -> None:
     Renumbering(tables, OPERATIONAL, mappings).apply(TableStore(spark, args.target))
 
 
+def offboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the staff without those who left, and the orders with their successors."""
+    tables = map(_source(spark, args).read, ["staffs", "store_orders"])
+    staff.offboard(*tables, TableStore(spark, args.target))
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files of a feed as they land."""
     source = FileSource(spark, args.source, args.source_format)
@@ -173,8 +188,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     if args.source:
         catalog.create_views(_source(spark, args), OPERATIONAL)
     if args.warehouse:
-        warehouse = TableStore(spark, args.warehouse)
-        catalog.create_views(warehouse, warehouse.names())
+        warehouse = TableStore(spark, args.warehouse).snapshot()
+        catalog.create_views(warehouse, warehouse.tables)
     _deliver(spark.sql(args.statement), args)
 
 

@@ -6,7 +6,7 @@ class StarmartError(Exception):
 
 
 class UnknownTableError(StarmartError):
-    """A store holds no table of that name."""
+    """A store or source holds no table of that name."""
 
 
 class MissingColumnError(StarmartError):

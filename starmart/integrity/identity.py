@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import comparable_email, comparable_phone
 from starmart.operators.components import connected_components
+from starmart.operators.frames import count_true
 from starmart.operators.joins import splittable
 
+ADDRESS = ["street", "city", "state", "zip_code"]
+
 
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Group the customers that share an email or a phone, directly or through others.
@@ -37,3 +40,31 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .join(splittable(sizes), "group_id", "left")
         .select("customer_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+
+
+def master_records(customers: DataFrame) -> DataFrame:
+    """One row per identity group, with the best of its members' details.
+
+    A higher id counts as newer. The name is the newest member's, and the phone and the email are
+    each the newest that is not blank. The address is taken whole, from the newest of the members
+    whose address is most complete.
+    """
+
+    def is_filled(column: str) -> Column:
+        return F.trim(column) != ""
+
+    def newest_filled(column: str) -> Column:
+        return F.max_by(column, F.when(is_filled(column), F.col("customer_id"))).alias(column)
+
+    completeness = F.struct(count_true(map(is_filled, ADDRESS)), "customer_id")
+    return (
+        customers.join(identity_groups(customers), "customer_id")
+        .groupBy("group_id", "group_size")
+        .agg(
+            F.max_by(F.struct("first_name", "last_name"), "customer_id").alias("name"),
+            newest_filled("phone"),
+            newest_filled("email"),
+            F.max_by(F.struct(*ADDRESS), completeness).alias("address"),
+        )
+        .select("group_id", "group_size", "name.*", "phone", "email", "address.*")
+    )

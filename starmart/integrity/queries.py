@@ -128,10 +128,25 @@ def staff_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.handover(*read_tables(spark, data_dir, "staffs", "store_orders"))
 
 
+def staff_offboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the leavers' work over and remove them, and list who remains with their orders."""
+    target = TableStore.scratch(spark, "offboarded")
+    staff.offboard(*read_tables(spark, data_dir, "staffs", "store_orders"), target)
+    workload = target.read("store_orders").groupBy("staff_id").count()
+    order_count = F.coalesce("count", F.lit(0)).alias("order_count")
+    remaining = target.read("staffs").join(workload, "staff_id", "left")
+    return remaining.select("staff_id", "active", "manager_id", order_count)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer rows that belong together through shared emails or phones."""
     return identity.identity_groups(*read_tables(spark, data_dir, "customers"))
 
 
+def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per party, with the best details of the customer rows that belong to it."""
+    return identity.master_records(*read_tables(spark, data_dir, "customers"))
+
+
 def _operational(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_all(FileSource(spark, data_dir), OPERATIONAL)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintError
 from starmart.integrity.references import Reference, Tables, key_usage
 from starmart.model.spec import Schema, TableSpec
+from starmart.operators.changes import replace_ids
 from starmart.operators.frames import union_all
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore
@@ -75,12 +76,8 @@ class Renumbering:
         """The table after the change. Null and parentless references stay as they are."""
         rows = self.tables[name]
         for column, parent in self._mapped_columns(name).items():
-            rows = (
-                rows.join(self.mappings[parent].withColumnRenamed("old_id", column), column, "left")
-                .withColumn(column, F.coalesce("new_id", column))
-                .drop("new_id")
-            )
-        return rows.select(*self.tables[name].columns)
+            rows = replace_ids(rows, column, self.mappings[parent])
+        return rows
 
     def changes(self) -> DataFrame:
         """Per table, column and replaced id: the new id and the number of rows that change."""

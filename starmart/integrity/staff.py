@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.model.operational import STAFFS, STORE_ORDERS
 from starmart.operators import hierarchy
+from starmart.operators.changes import replace_ids
+from starmart.runtime import materialize
+from starmart.storage.store import TableStore
 from starmart.warehouse.dimensions import reporting_lines
 
 
@@ -29,29 +33,46 @@ def broken_chains(staffs: DataFrame) -> DataFrame:
     )
 
 
-def handover(staffs: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each person who left, their nearest active superior and what there is to take over.
+def successors(staffs: DataFrame) -> DataFrame:
+    """For each person who left, their nearest active superior and the ``steps_up`` to them.
 
-    ``successor_id`` and ``steps_up`` are null if the chain ends, breaks or loops before it meets
-    anyone active.
+    Both are null if the chain ends, breaks or loops before it meets anyone active.
     """
     has_left = F.col("active") == 0
-    active = staffs.where(~has_left)
-
     # Among the leavers alone, a chain breaks off exactly where it meets anyone else.
     exits = hierarchy.chain_ends(reporting_lines(staffs.where(has_left)))
-    candidates = active.select(F.col("staff_id").alias("successor_id"))
-    successors = exits.join(candidates, F.col("end") == F.col("successor_id"), "left").select(
+    candidates = staffs.where(~has_left).select(F.col("staff_id").alias("successor_id"))
+    return exits.join(candidates, F.col("end") == F.col("successor_id"), "left").select(
         F.col("node").alias("staff_id"),
         "successor_id",
         F.when(F.isnotnull("successor_id"), F.col("steps")).cast("int").alias("steps_up"),
     )
+
+
+def handover(staffs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each leaver's :func:`successors` row, with the orders and active reports to take over."""
     order_counts = orders.groupBy("staff_id").agg(F.count("*").alias("order_count"))
-    report_counts = active.groupBy(F.col("manager_id").alias("staff_id")).agg(
-        F.count("*").alias("active_reports")
+    report_counts = staffs.groupBy(F.col("manager_id").alias("staff_id")).agg(
+        F.count_if(F.col("active") != 0).alias("active_reports")
     )
     return (
-        successors.join(order_counts, "staff_id", "left")
+        successors(staffs)
+        .join(order_counts, "staff_id", "left")
         .join(report_counts, "staff_id", "left")
         .fillna(0, ["order_count", "active_reports"])
     )
+
+
+def offboard(staffs: DataFrame, orders: DataFrame, target: TableStore) -> None:
+    """Write both tables without the leavers, whose orders and reports pass to their successors.
+
+    A leaver without a successor stays, so no reference is broken.
+    """
+    replaced = materialize(successors(staffs).select("staff_id", "successor_id").dropna())
+    mapping = replaced.toDF("old_id", "new_id")
+    remaining = staffs.join(replaced, "staff_id", "left_anti")
+    tables = {
+        STAFFS: replace_ids(remaining, "manager_id", mapping),
+        STORE_ORDERS: replace_ids(orders, "staff_id", mapping),
+    }
+    target.commit(*target.stage_all(tables))

@@ -59,7 +59,7 @@ def each_field(lines: DataFrame) -> DataFrame:
 def parse_lines(
     lines: DataFrame, tables: Collection[TableSpec] = tuple(LAKE_TABLES.values())
 ) -> DataFrame:
-    """Type and judge the lines of several tables in one pass that parses each field once.
+    """Type and check the lines of several tables in one pass that parses each field once.
 
     Adds to :func:`split_fields`:
 

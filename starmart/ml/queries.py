@@ -14,7 +14,7 @@ from starmart.sources.files import read_tables
 from starmart.storage.store import TableStore
 from starmart.warehouse.facts import order_lines
 
-# Models learn from orders before this day, which leaves about a year to judge them by.
+# Models learn from orders before this day, which leaves about a year to test them on.
 TRAINING_CUT_OFF = date(2020, 7, 1)
 
 

@@ -154,4 +154,5 @@ FACT_ORDER_SNAPSHOT = TableSpec(
 
 DIMENSIONS = schema_of([DIM_PRODUCT, DIM_CUSTOMER, DIM_STORE, DIM_STAFF, DIM_DATE])
 FACTS = schema_of([FACT_ORDER, FACT_SHIPMENT, FACT_STORE_STOCK, FACT_ORDER_SNAPSHOT])
+ORDER_FACTS = schema_of([FACT_ORDER, FACT_SHIPMENT, FACT_ORDER_SNAPSHOT])
 STAR = {**DIMENSIONS, STAFF_HIERARCHY.name: STAFF_HIERARCHY, **FACTS}

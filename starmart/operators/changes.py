@@ -29,3 +29,12 @@ def updated_rows(
     """
     new_values = source.select(*on, *[value.alias(name) for name, value in assignments.items()])
     return target.drop(*assignments).join(new_values, list(on)).select(*target.columns)
+
+
+def replace_ids(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace, once, each value of ``column`` that is an ``old_id`` by its ``new_id``."""
+    return (
+        rows.join(mapping.withColumnRenamed("old_id", column), column, "left")
+        .withColumn(column, F.coalesce("new_id", column))
+        .select(*rows.columns)
+    )

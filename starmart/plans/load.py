@@ -12,7 +12,7 @@ from starmart.errors import ConstraintError
 from starmart.integrity.audit import audit
 from starmart.maintenance.orders import ledger_name
 from starmart.maintenance.snapshot import refresh_snapshot
-from starmart.model.star import DIMENSIONS, FACT_ORDER, FACT_STORE_STOCK, FACTS, STAR
+from starmart.model.star import DIMENSIONS, FACT_ORDER, FACTS, ORDER_FACTS, STAR
 from starmart.plans.journal import LoadJournal
 from starmart.runtime import run_together
 from starmart.sources import Source
@@ -122,7 +122,7 @@ def _waves(names: Sequence[str]) -> list[list[str]]:
     """Group the tables that are written side by side. The order fact fills a cluster by itself."""
     facts = [name for name in names if name in FACTS]
     lookups = [name for name in names if name not in FACTS]
-    if set(facts) - {FACT_STORE_STOCK.name}:
+    if ORDER_FACTS.keys() & facts:
         lookups.append(_STAGED_LINES)
     return [
         lookups,

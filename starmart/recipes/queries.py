@@ -11,8 +11,8 @@ from starmart.defaults import EXTRACT_DATE
 from starmart.functions import dates, money, numbers, text
 from starmart.model.operational import COMPLETED, PENDING, PROCESSING, REJECTED, STOCKS
 from starmart.model.spec import BOOLEAN, INT, MONEY, TEXT
+from starmart.model.star import ORDER_FACTS
 from starmart.operators.ordering import number_rows
-from starmart.reports.batch import ORDER_FACTS
 from starmart.reports.order_summary import summarize_facts
 from starmart.reports.standard import calendar_role
 from starmart.sources.files import FileSource, read_tables

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
+from starmart.model.star import ORDER_FACTS
 from starmart.operators.frames import union_all
 from starmart.reports import standard
 from starmart.reports.order_summary import summarize_facts
@@ -17,7 +18,6 @@ from starmart.runtime import materialize
 from starmart.sources import Source
 from starmart.storage.store import TableStore
 
-ORDER_FACTS = ("fact_order", "fact_shipment", "fact_order_snapshot")
 TABLES_READ = ("dim_customer", "dim_staff", "dim_date", "staff_hierarchy", *ORDER_FACTS)
 SUMMARY = "order_summary"
 

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.defaults import EXTRACT_DATE
+from starmart.maintenance.orders import current_orders
+from starmart.model.star import ORDER_FACTS
+from starmart.plans.controls import fact_totals
 from starmart.plans.load import load_tables
 from starmart.reports import batch, standard
+from starmart.reports.live import LiveWarehouse
 from starmart.reports.order_summary import summarize_source
+from starmart.sources import FrameSource
 from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
 from starmart.warehouse.dimensions import dim_date
@@ -89,5 +94,16 @@ def report_batch(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE)
     return batch.run_reports(warehouse, output, settings=batch.ReportSettings(as_of))
 
 
+def live_fact_totals(spark: SparkSession, data_dir: str, since: date = EXTRACT_DATE) -> DataFrame:
+    """Control totals of the loaded order facts, overlaid with the recent orders as they are now."""
+    warehouse = TableStore.scratch(spark, "warehouse")
+    load_tables(FileSource(spark, data_dir), warehouse, [*ORDER_FACTS], StarSettings(EXTRACT_DATE))
+    loaded, items, changes = read_tables(
+        spark, data_dir, "store_orders", "order_items", "order_changes"
+    )
+    now = {"store_orders": current_orders(loaded, changes), "order_items": items}
+    return fact_totals(LiveWarehouse(warehouse, FrameSource(spark, now), since), ORDER_FACTS)
+
+
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_source(*read_tables(spark, data_dir, "store_orders", "order_items"))

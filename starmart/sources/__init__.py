@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import UnknownTableError
+
 
 class Source(Protocol):
     """Anything that serves tables by name. Jobs work the same on every kind."""
@@ -17,5 +20,18 @@ class Source(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class FrameSource:
+    """DataFrames that the caller has made in any way, under the names of the tables they are."""
+
+    spark: SparkSession
+    tables: Mapping[str, DataFrame]
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise UnknownTableError(f"there is no table named {name}")
+        return self.tables[name]
+
+
 def read_all(source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: source.read(name) for name in names}

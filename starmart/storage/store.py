@@ -31,6 +31,7 @@ from starmart.errors import CommitConflictError, UnknownTableError
 from starmart.model.spec import TableSpec, conform
 from starmart.operators.joins import splittable
 from starmart.runtime import run_together, scratch_folder, writer
+from starmart.sources import FrameSource
 from starmart.storage.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -102,6 +103,11 @@ class TableStore:
         """The table as committed now. Later commits do not affect the returned DataFrame."""
         return self.scan(self.version(name))
 
+    def snapshot(self) -> FrameSource:
+        """All tables as of one commit, for a reader that needs them to agree with one another."""
+        versions = [TableVersion(**table) for table in self._current()["tables"].values()]
+        return FrameSource(self.spark, {version.name: self.scan(version) for version in versions})
+
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, committed or only staged."""
         return self._flagged(version).where("NOT _replaced").select(*version.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shlex
+import subprocess
+import sys
 from datetime import date
 
 import pytest
@@ -87,7 +90,7 @@ def test_the_output_of_one_command_is_a_source_for_the_next(spark, run, store, t
 
 def test_export_ingest_rebuild_and_stream(spark, run, store, awkward_dir):
     namespace = catalog.unused_namespace("source")
-    lines = ["export --quarter 2017Q1", "ingest", f"rebuild --namespace {namespace}"]
+    lines = ["export --quarter 2017Q1", "ingest", "offboard", f"rebuild --namespace {namespace}"]
     for line in [*lines, "stream order_activity", "stream lake_intake"]:
         assert run(line, store, awkward_dir) == 0
     assert {"sales_mart", "lake_quarantine", "order_activity"} <= set(store.names())
@@ -100,6 +103,28 @@ def test_a_named_query_is_written_whole(spark, run, tmp_path):
     assert rows(spark.read.csv(f"{tmp_path}/out", header=True)) == [("2016", "1"), ("2017", "6")]
 
 
+def test_a_process_removes_its_own_scratch_output_and_no_other(shop_dir, tmp_path):
+    foreign = tmp_path / "shared" / "starmart-of-another-job" / "step"
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    finished = subprocess.run(
+        [sys.executable, "-m", "starmart", "query", "dim_store", "--source", shop_dir],
+        env=os.environ
+        | {
+            "PYTHONPATH": os.pathsep.join(map(os.path.abspath, sys.path)),
+            "PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell",
+        },
+        cwd=tmp_path,
+        capture_output=True,
+        text=True,
+        check=True,
+        timeout=300,
+    )
+    assert "North" in finished.stdout
+    assert f"dim_store in file:{tmp_path}/shared/" in finished.stderr
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [foreign]
+
+
 @pytest.mark.parametrize(
     "line", ["query nothing", "load --only facts --strict", "export --quarter 2017Q5"]
 )

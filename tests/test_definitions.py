@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, extract, physical_plan, run_ahead
 
 QUERIES = named_queries()
 
-# Estimates and learned results, which test_estimates and test_models judge instead.
+# Estimates and learned results, which test_estimates and test_models cover instead.
 WITHOUT_DEFINITION = {
     "approx_customers_by_period",
     "approx_order_value_quantiles",

@@ -9,9 +9,11 @@ from starmart.errors import ConstraintError, ReconciliationError
 from starmart.integrity import references
 from starmart.integrity.audit import audit, reconcile
 from starmart.integrity.deletion import Deletion
+from starmart.integrity.identity import master_records
 from starmart.integrity.inferred import add_inferred_members
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
-from starmart.model.operational import BRANDS, OPERATIONAL
+from starmart.integrity.staff import offboard
+from starmart.model.operational import BRANDS, CUSTOMERS, OPERATIONAL
 from starmart.plans.controls import table_totals
 from starmart.plans.load import load_tables
 from starmart.sources import read_all
@@ -131,6 +133,27 @@ def test_an_id_that_would_overflow_gets_no_new_one(spark):
     assert rows(mapping) == [(-1, 2**62 + 1), (2**62, None)]
 
 
+def test_offboarding_passes_work_up_and_keeps_a_leaver_nobody_can_replace(shop_with, store):
+    staffs = [(*person[:5], int(person[0] in (2, 4)), *person[6:]) for person in SHOP["staffs"]]
+    tables = read_all(shop_with(staffs=staffs), OPERATIONAL)
+    offboard(tables["staffs"], tables["store_orders"], store)
+    managers = store.read("staffs").select("staff_id", "manager_id")
+    assert rows(managers) == [(1, None), (2, 1), (4, 2), (5, 1)]
+    assert rows(store.read("store_orders").groupBy("staff_id").count()) == [(2, 5), (4, 1), (5, 2)]
+
+
+def test_a_master_record_never_mixes_two_addresses(spark):
+    # Made-up rows of one person, linked first by email and then by phone.
+    namesakes = [
+        (1, "Eve", "Ito", None, "eve@mail.example", "2 Elm St", "Aton", None, "01001"),
+        (2, "E.", "Ito", "555-0101", " EVE@mail.example", None, None, None, None),
+        (3, "Eve", "Orr", "(555) 0101", " ", "9 Oak St", "", "QB", None),
+    ]
+    assert rows(master_records(frame_of(spark, CUSTOMERS, namesakes))) == [
+        (1, 3, "Eve", "Orr", "(555) 0101", " EVE@mail.example", "2 Elm St", "Aton", None, "01001")
+    ]
+
+
 def test_placeholders_are_added_once(shop_with, warehouse):
     load_tables(shop_with(brands=SHOP["brands"][:1]), warehouse, ["dim_product"])
     assert rows(add_inferred_members(warehouse)) == [("dim_product", 11, 11)]

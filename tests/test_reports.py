@@ -11,11 +11,12 @@ from starmart.definitions import definition
 from starmart.plans.load import load_tables
 from starmart.reports import standard
 from starmart.reports.batch import REPORTS, TABLES_READ, ReportSettings, run_reports
+from starmart.reports.live import LiveWarehouse
 from starmart.reports.order_summary import summarize_facts, summarize_source
 from starmart.storage.store import TableStore
 from starmart.warehouse.dimensions import staff_hierarchy
 from starmart.warehouse.star_view import StarSettings
-from tests.samples import SHOP_DATE
+from tests.samples import SHOP, SHOP_DATE, with_order
 from tests.support import assert_matches_sql, physical_plan, rows
 
 
@@ -77,6 +78,18 @@ def test_team_sales_take_manager_and_quarter_as_parameters(warehouse, store):
     assert rows(store.read("report_team_sales")) == [("Di Shah", Decimal("49.99"))]
 
 
+def test_live_reports_add_new_orders_and_shipments_to_the_history(shop_with, warehouse, store):
+    placed = (108, 1, 1, "2017-04-11", "2017-04-13", None, 1, 2)
+    source = shop_with(
+        store_orders=[*with_order(103, shipped_date="2017-04-11")[3:], placed],
+        order_items=[*SHOP["order_items"], (108, 1, 10, 1, "100.00", "0.00")],
+    )
+    live = LiveWarehouse(warehouse, source, since=SHOP_DATE)
+    run_reports(live, store, ["report_order_counts", "report_orders_by_year"])
+    assert rows(store.read("report_order_counts")) == [(8, 5, 3)]
+    assert rows(store.read("report_orders_by_year")) == [(2016, 1), (2017, 7)]
+
+
 def test_a_bridge_without_self_rows_leaves_the_manager_out(shop, warehouse):
     bridge = staff_hierarchy(shop.read("staffs"), include_self=False)
     fact, staff, calendar = map(warehouse.read, ["fact_order", "dim_staff", "dim_date"])

@@ -45,6 +45,13 @@ def test_a_running_reader_keeps_its_version(store, notes):
     assert store.unused_folders() == old_folders
 
 
+def test_a_snapshot_does_not_see_later_commits(store, notes):
+    store.save(NOTES, notes(*FIRST))
+    snapshot = store.snapshot()
+    store.save(NOTES, notes())
+    assert rows(snapshot.read("notes")) == FIRST
+
+
 def test_a_failed_write_leaves_the_earlier_version(store, notes):
     store.save(NOTES, notes(*FIRST))
     with pytest.raises(Exception, match="notes.day cannot hold the value x"):
