@@ -12,7 +12,7 @@ from starmart.functions.numbers import sum_or_zero
 from starmart.integrity import references
 from starmart.integrity.references import Tables
 from starmart.model.spec import Schema, TableSpec
-from starmart.operators.frames import any_of, union_all
+from starmart.operators.frames import any_of, duplicate_keys, union_all
 
 
 def audit(tables: Tables, schema: Schema) -> DataFrame:
@@ -30,11 +30,6 @@ def audit(tables: Tables, schema: Schema) -> DataFrame:
     return union_all(checks).where(F.col("offending_rows") > 0)
 
 
-def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The values of ``key`` on more than one row, with their ``count``. Nulls never collide."""
-    return rows.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > 1)
-
-
 def key_profile(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
     """One row that says how far ``key`` is from identifying rows, and how many are incomplete.
 

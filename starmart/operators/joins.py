@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import quotient
+from starmart.runtime import materialize
 
 BLOCK_SIZE = 10_000
 
@@ -27,7 +28,7 @@ def join_headers(
     first_block = F.lit(0)
     block = F.coalesce(quotient(F.col(line_number), block_size), first_block)
     blocks = beyond.select(key, F.explode(F.array(first_block, block)).alias("_block")).distinct()
-    repeated = headers.join(blocks, key, "left").fillna(0, ["_block"])
+    repeated = headers.join(materialize(blocks), key, "left").fillna(0, ["_block"])
     return lines.withColumn("_block", block).join(repeated, [key, "_block"]).drop("_block")
 
 

@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmart.errors import ConstraintError
 from starmart.model.spec import TableSpec
 from starmart.operators.changes import updated_rows
+from starmart.operators.frames import duplicate_keys
 from starmart.storage.store import TableStore, TableVersion
 
 
@@ -41,7 +43,7 @@ def update_from(
 ) -> int:
     """Set columns of the stored rows that match a source row, and return how many did.
 
-    ``source`` has one row per ``on`` key, and ``assignments`` are expressions over it. Nothing is
+    ``assignments`` are expressions over ``source``, which must not repeat an ``on`` key. Nothing is
     inserted or removed, and only the matching rows are written.
     """
     target = store.read(name)
@@ -51,6 +53,8 @@ def update_from(
     )
     version = store.stage_patch(TableSpec.of(name, target), rows, on)
     if matched := written.get["rows"]:
+        if repeated := duplicate_keys(source, on).select(*on).first():
+            raise ConstraintError(f"several rows would update {name} at {repeated.asDict()}")
         store.commit(version)
     return matched
 

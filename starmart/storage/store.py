@@ -110,7 +110,10 @@ class TableStore:
 
     def scan(self, version: TableVersion) -> DataFrame:
         """The rows of a version, committed or only staged."""
-        return self._flagged(version).where("NOT _replaced").select(*version.columns)
+        rows = self._read_folders(version, version.row_folders, version.columns)
+        if version.key_folders:
+            rows = self._flag_replaced(version, rows).where("NOT _replaced")
+        return rows.select(*version.columns)
 
     def stage(self, table: TableSpec | str, rows: DataFrame) -> TableVersion:
         """Stage ``rows`` in place of whatever the table holds."""
@@ -272,11 +275,7 @@ class TableStore:
             raise ValueError(f"{spec.name} is stored as {present.columns}, not {blank.columns}")
         return replace(present, revision=blank.revision)
 
-    def _flagged(self, version: TableVersion) -> DataFrame:
-        """All stored rows, with whether a later patch has ``_replaced`` them."""
-        rows = self._read_folders(version, version.row_folders, version.columns)
-        if not version.key_folders:
-            return rows.withColumn("_replaced", F.lit(False))
+    def _flag_replaced(self, version: TableVersion, rows: DataFrame) -> DataFrame:
         patches = (
             self._read_folders(version, version.key_folders, version.patch_key)
             .groupBy(*version.patch_key)
@@ -288,12 +287,14 @@ class TableStore:
 
     def _touched_partitions(self, version: TableVersion) -> set[str]:
         folders = Counter(map(partition_of, version.row_folders))
-        if not version.partition_by:
-            return set(folders)
-        # This collects at most one row per folder.
-        patched = self._flagged(version).where("_replaced").select(*version.partition_by).distinct()
-        touched = {_partition_name(version, values) for values in patched.collect()}
-        return touched | {partition for partition, count in folders.items() if count > 1}
+        touched = {partition for partition, count in folders.items() if count > 1}
+        if version.partition_by and version.key_folders:
+            rows = self._read_folders(version, version.row_folders, version.columns)
+            replaced = self._flag_replaced(version, rows).where("_replaced")
+            # This collects at most one row per folder.
+            for values in replaced.select(*version.partition_by).distinct().collect():
+                touched.add(_partition_name(version, values))
+        return touched
 
     def _write(self, version: TableVersion, rows: DataFrame, gather: bool = True) -> list[str]:
         folder = f"{version.name}/revision={version.revision}/write_id={uuid4().hex}"

@@ -94,7 +94,8 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
     """Random tables that keep their keys and required columns and are otherwise as odd as can be.
 
     They have dangling references, management loops, ties, dates at and beyond the edges of the
-    calendar, negative ids and amounts, repeated deliveries, and one key with a third of the rows.
+    calendar, negative ids and amounts, sparse line numbers, repeated deliveries, and one key with a
+    third of the rows.
     """
     rng = random.Random(seed)
     pick = rng.choice
@@ -193,7 +194,7 @@ def awkward(seed: int) -> dict[str, list[tuple]]:
         "order_items": [
             (
                 pick([100, rng.randint(-3, 175), rng.randint(-3, 175)]),
-                item_id,
+                item_id * 100,
                 hot(1, 20),
                 pick([-1, 0, 1, 1, 2, 7]),
                 pick(["0.00", "49.99", "49.99", "100.00", "-5.01"]),

@@ -8,7 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.errors import CommitConflictError, MissingColumnError, UnknownTableError
+from starmart.errors import (
+    CommitConflictError,
+    ConstraintError,
+    MissingColumnError,
+    UnknownTableError,
+)
 from starmart.model.spec import ID, INT, TEXT, Field, TableSpec
 from starmart.runtime import materialize, temporary_copy
 from starmart.storage import catalog
@@ -126,6 +131,13 @@ def test_an_update_assigns_nulls_keeps_copies_and_inserts_nothing(store, notes):
         assert rows(store.read("notes")) == [(1, 1, None), (1, 1, None), *FIRST[2:]]
 
 
+def test_an_update_from_an_ambiguous_source_is_refused(store, notes):
+    store.save(NOTES, notes(*FIRST))
+    with pytest.raises(ConstraintError, match="'id': 2"):
+        update_from(store, "notes", notes((2, 1, "x"), (2, 1, "y")), ["id"], {"day": F.col("day")})
+    assert rows(store.read("notes")) == FIRST
+
+
 @pytest.mark.parametrize("spec", [NOTES, BY_DAY], ids=["plain", "partitioned"])
 def test_publishing_repoints_the_name_and_dropping_it_keeps_the_files(spark, store, notes, spec):
     namespace = catalog.unused_namespace("test")
