@@ -6,7 +6,6 @@ correction that brings the real row replaces the placeholder.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import UNKNOWN
 from starmart.integrity.references import Tables, missing_keys
-from starmart.model.spec import TEXT, TableSpec, schema_of
-from starmart.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_STAFF, DIM_STORE, FACTS
+from starmart.model.spec import TEXT, TableSpec, part_of, schema_of
+from starmart.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_STAFF, DIM_STORE, FACTS, STAR
 from starmart.runtime import materialize, run_together
 from starmart.sources import read_all
 from starmart.storage.store import TableStore
@@ -39,13 +38,9 @@ def add_inferred_members(warehouse: TableStore) -> DataFrame:
 
 
 def lacking_members(tables: Tables) -> DataFrame:
-    """The keys that some fact uses and its dimension does not have."""
-    schema = dict(INFERABLE)
-    for name, fact in FACTS.items():
-        keys = tuple(key for key in fact.foreign_keys if key.parent in INFERABLE)
-        schema[name] = replace(fact, foreign_keys=keys)
+    """The keys that the facts among ``tables`` use and the dimensions among them do not have."""
     return (
-        missing_keys(tables, schema)
+        missing_keys(tables, part_of(STAR, tables))
         .where(F.isnotnull("missing_key"))
         .groupBy(F.col("parent_table").alias("dimension"), F.col("missing_key").alias("key_id"))
         .agg(F.sum("row_count").alias("fact_rows"))

@@ -13,6 +13,7 @@ from starmart.integrity import audit, identity, inferred, references, staff
 from starmart.integrity.deletion import Deletion
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.model.operational import OPERATIONAL
+from starmart.model.spec import Schema, part_of
 from starmart.model.star import DIMENSIONS, FACTS
 from starmart.operators.frames import union_all
 from starmart.plans.load import load_tables
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the references between the operational tables, and store the orphan rows."""
     output = TableStore.scratch(spark, "orphans")
-    return references.record_orphans(_operational(spark, data_dir), OPERATIONAL, output)
+    return references.record_orphans(_read(spark, data_dir, OPERATIONAL), OPERATIONAL, output)
 
 
 def check_warehouse_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def cascade_delete(
         "customers": F.col("state") == customer_state,
         "stores": F.col("state") == store_state,
     }
-    deletion = Deletion(_operational(spark, data_dir), OPERATIONAL, request)
+    deletion = Deletion(_read(spark, data_dir, OPERATIONAL), OPERATIONAL, request)
     try:
         deletion.apply(TableStore.scratch(spark, "after_deletion"))
     except ConstraintError as blocked:
@@ -89,7 +90,8 @@ def cascade_delete(
 def check_no_action(spark: SparkSession, data_dir: str, store_state: str = "QB") -> DataFrame:
     """The orders and subordinates that block removing former staff and one state's stores."""
     request = {"staffs": F.col("active") == 0, "stores": F.col("state") == store_state}
-    blockers = Deletion(_operational(spark, data_dir), OPERATIONAL, request).blockers()
+    schema = part_of(OPERATIONAL, ["stores", "staffs", "store_orders"])
+    blockers = Deletion(_read(spark, data_dir, schema), schema, request).blockers()
     return blockers.withColumnRenamed("blocked_id", "blocked_staff_id")
 
 
@@ -102,7 +104,8 @@ def cascade_update(
     order_year: int = 2016,
 ) -> DataFrame:
     """Move some stores, customers, products and orders to new ids, and list what changed."""
-    tables = _operational(spark, data_dir)
+    schema = part_of(OPERATIONAL, OPERATIONAL.keys() - {"brands", "categories"})
+    tables = _read(spark, data_dir, schema)
     request = {
         "stores": F.col("state") == store_state,
         "customers": F.col("state") == customer_state,
@@ -110,10 +113,10 @@ def cascade_update(
         "store_orders": F.year("order_date") == order_year,
     }
     mappings = {
-        name: move_past_highest_id(tables[name], OPERATIONAL[name], selected)
+        name: move_past_highest_id(tables[name], schema[name], selected)
         for name, selected in request.items()
     }
-    renumbering = Renumbering(tables, OPERATIONAL, mappings)
+    renumbering = Renumbering(tables, schema, mappings)
     renumbering.apply(TableStore.scratch(spark, "renumbered"))
     return renumbering.changes()
 
@@ -148,5 +151,5 @@ def customer_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.master_records(*read_tables(spark, data_dir, "customers"))
 
 
-def _operational(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return read_all(FileSource(spark, data_dir), OPERATIONAL)
+def _read(spark: SparkSession, data_dir: str, schema: Schema) -> dict[str, DataFrame]:
+    return read_all(FileSource(spark, data_dir), schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,15 @@ def schema_of(specs: Sequence[TableSpec]) -> Schema:
     return {spec.name: spec for spec in specs}
 
 
+def part_of(schema: Schema, names: Collection[str]) -> Schema:
+    """Some of a schema's tables, with only the references among them."""
+    return {
+        name: replace(spec, foreign_keys=tuple(k for k in spec.foreign_keys if k.parent in names))
+        for name, spec in schema.items()
+        if name in names
+    }
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Give ``rows`` the declared columns, order and types, binding by name in any case.
 
