@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,7 +12,7 @@ from starmart.errors import ConstraintError
 from starmart.integrity.audit import audit
 from starmart.maintenance.orders import ledger_name
 from starmart.maintenance.snapshot import refresh_snapshot
-from starmart.model.star import DIMENSIONS, FACT_ORDER, FACTS, ORDER_FACTS, STAR
+from starmart.model.star import DIMENSIONS, FACTS, ORDER_FACTS, STAR
 from starmart.plans.journal import LoadJournal
 from starmart.runtime import run_together
 from starmart.sources import Source
@@ -104,31 +104,22 @@ def _stage(
     restart, cannot be missed by both the shipment fact and the snapshot.
     """
     view = StarView(source, journal.settings)
-    staged: dict[str, TableVersion] = {}
-
-    def write(name: str) -> TableVersion:
-        if name == _STAGED_LINES:
-            return target.stage(name, view.order_lines.drop("item_id"))
-        lines = target.scan(staged[_STAGED_LINES]) if _STAGED_LINES in staged else None
-        return replace(view, lines=lines).stage(name, target)
-
-    for wave in _waves(names):
-        steps = [partial(journal.once, name, partial(write, name)) for name in wave]
-        staged.update(zip(wave, run_together(target.spark, steps), strict=True))
-    return {name: staged[name] for name in names}
-
-
-def _waves(names: Sequence[str]) -> list[list[str]]:
-    """Group the tables that are written side by side. The order fact fills a cluster by itself."""
-    facts = [name for name in names if name in FACTS]
-    lookups = [name for name in names if name not in FACTS]
-    if ORDER_FACTS.keys() & facts:
-        lookups.append(_STAGED_LINES)
-    return [
-        lookups,
-        [name for name in facts if name == FACT_ORDER.name],
-        [name for name in facts if name != FACT_ORDER.name],
-    ]
+
+    def complete(steps: Mapping[str, Callable[[], TableVersion]]) -> dict[str, TableVersion]:
+        noted = [partial(journal.once, name, step) for name, step in steps.items()]
+        return dict(zip(steps, run_together(target.spark, noted), strict=True))
+
+    def stage_lines() -> TableVersion:
+        return target.stage(_STAGED_LINES, view.order_lines.drop("item_id"))
+
+    lookups = {name: partial(view.stage, name, target) for name in names if name not in FACTS}
+    if ORDER_FACTS.keys().isdisjoint(names):
+        staged = complete(lookups)
+    else:
+        staged = complete(lookups | {_STAGED_LINES: stage_lines})
+        view = replace(view, lines=target.scan(staged.pop(_STAGED_LINES)))
+    facts = {name: partial(view.stage, name, target) for name in names if name in FACTS}
+    return staged | complete(facts)
 
 
 def _publish(journal: LoadJournal, staged: Mapping[str, TableVersion]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from starmart.definitions import definition, has_definition
@@ -51,3 +53,5 @@ def test_only_estimates_and_models_lack_a_definition():
 
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []

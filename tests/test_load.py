@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintError
 from starmart.functions.money import Discount
 from starmart.model.operational import OPERATIONAL
-from starmart.model.star import DIMENSIONS, FACTS, STAR
+from starmart.model.star import DIMENSIONS, FACTS, ORDER_FACTS, STAR
 from starmart.plans.controls import table_totals
 from starmart.plans.journal import completed_in_run
 from starmart.plans.load import FINDINGS, load_dimensions, load_facts, load_tables, load_warehouse
@@ -85,19 +85,19 @@ def test_a_strict_load_with_findings_publishes_only_those(shop_with, warehouse):
 
 
 def test_a_stopped_load_resumes_with_its_own_date_and_orders(spark, shop, shop_with, store):
-    with failing(store, "stage", lambda table, _: table is STAR["fact_order"], after=True):
+    with failing(store, "stage", lambda table, _: table in ORDER_FACTS.values(), after=True):
         with pytest.raises(Outage):
             load_warehouse(shop, store, SETTINGS)
     assert store.names() == []
-    first_run = set(store.unused_folders())
+    first_run = tuple(store.unused_folders())
 
     target = TableStore(spark, store.root.location)
     load_warehouse(shop_with(store_orders=with_order(103, shipped_date="2017-04-12")), target)
-    assert completed_in_run(target) == {name: 2 if name in FACTS else 1 for name in STAR}
+    assert completed_in_run(target) == {name: 2 if name in ORDER_FACTS else 1 for name in STAR}
     assert row_counts(target) == ROW_COUNTS
     assert target.read("fact_order_snapshot").agg(F.max("days_pending")).first()[0] == 40
-    reused = {name for name in STAR if first_run.intersection(target.locations(name))}
-    assert reused == set(STAR) - set(FACTS)
+    rewritten = [name for name in STAR if not target.locations(name)[0].startswith(first_run)]
+    assert rewritten == list(ORDER_FACTS)
 
 
 def test_an_amount_too_large_fails_the_load_until_the_source_is_mended(shop, shop_with, store):
