@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -19,7 +20,7 @@ from starmart.runtime import materialize, temporary_copy
 from starmart.storage import catalog
 from starmart.storage.statements import append_once, update_from
 from starmart.storage.store import TableStore
-from tests.support import frame_of, rows, settings
+from tests.support import frame_of, ordered, rows, settings
 
 NOTES = TableSpec("notes", (Field("id", ID, required=True), Field("day", INT), Field("text", TEXT)))
 BY_DAY = NOTES.partitioned_by("day")
@@ -102,6 +103,30 @@ def test_compacting_rewrites_only_the_partitions_that_changed(store, notes):
     assert sorted(folder[-5:] for folder in store.locations("notes")) == ["day=1", "day=6", "day=7"]
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_sequence_of_changes_agrees_with_a_plain_list(store, notes, seed):
+    rng, expected = random.Random(seed), []
+    for step, kind in enumerate(rng.choices(["append", "patch", "delete", "day", "compact"], k=25)):
+        day = rng.choice([1, 2, -3, None])
+        new = [(rng.randrange(6), day, f"step {step}") for _ in range(rng.randrange(4))]
+        ids = {row[0] for row in new}
+        if kind == "append":
+            store.commit(store.stage_append(BY_DAY, notes(*new)))
+            expected += new
+        elif kind == "patch":
+            store.commit(store.stage_patch(BY_DAY, notes(*new), ["id"]))
+            expected = [row for row in expected if row[0] not in ids] + new
+        elif kind == "delete":
+            store.commit(store.stage_patch(BY_DAY, notes(), ["id"], replaced=notes(*new)))
+            expected = [row for row in expected if row[0] not in ids]
+        elif kind == "day" or "notes" not in store:
+            store.commit(store.stage_partitions(BY_DAY, notes(*new), [[day]]))
+            expected = [row for row in expected if row[1] != day] + new
+        else:
+            store.compact("notes")
+        assert rows(store.read("notes")) == ordered(expected), f"after {kind} in step {step}"
+
+
 def test_replacing_partitions_keeps_the_others(store, notes):
     store.save(BY_DAY, notes(*FIRST, (5, 2, "e")))
     store.commit(store.stage_partitions(BY_DAY, notes((6, 1, "f")), [[1], [None]]))
