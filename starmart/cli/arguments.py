@@ -30,12 +30,12 @@ def build_parser() -> argparse.ArgumentParser:
         for add_to in options:
             add_to(subparser)
 
-    command(commands.load, _source, _target, _as_of, _stock_date, _discount, _namespace, _load)
-    command(commands.update, _source, _target, _as_of, _stock_date, _discount, _namespace)
+    command(commands.load, _source, _target, _as_of, _namespace, _load)
+    command(commands.update, _source, _target, _as_of, _namespace)
     command(commands.refresh, _source, _target, _as_of)
     command(commands.backfill, _source, _target, _days)
     command(commands.infer, _target)
-    command(commands.report, _warehouse, _target, _as_of, _report, _live, _discount)
+    command(commands.report, _warehouse, _target, _as_of, _report, _live)
     command(commands.export, _source, _target, _quarter)
     command(commands.audit, _source)
     command(commands.drift, _warehouse, _source, _output)
@@ -91,20 +91,14 @@ def _days(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--last-day", required=True)
 
 
-def _stock_date(parser: argparse.ArgumentParser) -> None:
+def _load(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--stock-date", help="the day of the stock snapshot; default the as-of date")
-
-
-def _discount(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--discount",
         choices=[reading.value for reading in Discount],
         default=Discount.PER_UNIT.value,
-        help="how to read the discount column",
+        help="how to read the discount column; later updates follow suit",
     )
-
-
-def _load(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--calendar-start", default=CALENDAR_START)
     parser.add_argument("--calendar-days", type=int, default=CALENDAR_DAYS)
     parser.add_argument(

@@ -19,6 +19,7 @@ from starmart.integrity.inferred import add_inferred_members
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.lake import ingest as lake
 from starmart.maintenance.drift import order_drift
+from starmart.maintenance.facts import loaded_discount
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.maintenance.stock import stage_daily_stock
 from starmart.model.operational import OPERATIONAL
@@ -61,7 +62,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply the order, stock and customer feeds to a loaded warehouse."""
     target = TableStore(spark, args.target)
-    update_warehouse(_source(spark, args), target, _settings(args))
+    update_warehouse(_source(spark, args), target, args.as_of)
     if args.namespace:
         catalog.publish(target, args.namespace, STAR)
 
@@ -88,12 +89,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run one, some or all reports on a loaded warehouse and deliver them as files."""
     names, output = args.name or list(STANDARD_REPORTS), TableStore(spark, args.target)
     settings = ReportSettings(args.as_of, TeamPeriod(args.manager, *args.quarter))
-    warehouse: Source = TableStore(spark, args.warehouse).snapshot()
-    if bool(args.source) != bool(args.since):
-        raise StarmartError("--source and --since go together")
-    if args.source:
-        warehouse = LiveWarehouse(warehouse, _source(spark, args), args.since, _settings(args))
-    _show(run_reports(warehouse, output, names, settings))
+    _show(run_reports(_reported_tables(spark, args), output, names, settings))
     for name in names:
         print(name, *output.locations(name))
 
@@ -186,7 +182,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the warehouse tables, the live operational tables, or both."""
     if args.source:
-        catalog.create_views(_source(spark, args), OPERATIONAL)
+        source = _source(spark, args)
+        names = source.names() if isinstance(source, TableStore) else OPERATIONAL
+        catalog.create_views(source, names)
     if args.warehouse:
         warehouse = TableStore(spark, args.warehouse).snapshot()
         catalog.create_views(warehouse, warehouse.tables)
@@ -208,9 +206,19 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return store if store.names() else FileSource(spark, args.source, args.source_format)
 
 
+def _reported_tables(spark: SparkSession, args: Namespace) -> Source:
+    if bool(args.source) != bool(args.since):
+        raise StarmartError("--source and --since go together")
+    store = TableStore(spark, args.warehouse)
+    if not args.source:
+        return store.snapshot()
+    settings = StarSettings(args.as_of, discount=loaded_discount(store))
+    return LiveWarehouse(store.snapshot(), _source(spark, args), args.since, settings)
+
+
 def _settings(args: Namespace) -> StarSettings:
     given = vars(args) | {"discount": Discount(args.discount)}
-    return StarSettings(**{f.name: given[f.name] for f in fields(StarSettings) if f.name in given})
+    return StarSettings(**{field.name: given[field.name] for field in fields(StarSettings)})
 
 
 def _conditions(args: Namespace) -> dict[str, Column]:

@@ -31,13 +31,15 @@ class Reference(NamedTuple):
 
 def key_usage(tables: Tables, references: Sequence[Reference]) -> DataFrame:
     """Per reference, the ``row_count`` of each non-null ``value``, from one scan of each table."""
-    # Rows are counted under the reference's position, which is much cheaper to hash than its name.
-    values: dict[str, list[Column]] = {}
-    for position, (table, column, _) in enumerate(references):
-        value = F.col(column).cast("bigint").alias("value")
-        values.setdefault(table, []).append(F.struct(F.lit(position).alias("position"), value))
+
+    def values(table: str) -> DataFrame:
+        own = {n: column for n, (child, column, _) in enumerate(references) if child == table}
+        stacked = tables[table].select(F.posexplode(F.array(*own.values())).alias("pos", "value"))
+        return stacked.select(F.lit(list(own))[F.col("pos")].alias("position"), "value")
+
+    # Rows are counted under the reference's position, which is cheaper to hash than its name.
     return (
-        union_all(tables[name].select(F.inline(F.array(*pairs))) for name, pairs in values.items())
+        union_all(map(values, dict.fromkeys(reference.child_table for reference in references)))
         .where(F.isnotnull("value"))
         .groupBy("position", "value")
         .agg(F.count("*").alias("row_count"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,13 +22,21 @@ _BUILDERS: dict[TableSpec, Callable[[DataFrame, Discount], DataFrame]] = {
 }
 
 
+def discount_marks(tables: Collection[str], discount: Discount) -> dict[str, str]:
+    """What a load commits with ``tables``, so that later rows read the discount as it did."""
+    return {f"discount/{fact.name}": discount.value for fact in _BUILDERS if fact.name in tables}
+
+
+def loaded_discount(store: TableStore, fact: TableSpec = FACT_ORDER) -> Discount:
+    return Discount(store.mark(f"discount/{fact.name}", Discount.PER_UNIT.value))
+
+
 def append_new_orders(
     store: TableStore,
     loaded_orders: DataFrame,
     order_items: DataFrame,
     changes: DataFrame,
     batch_id: str,
-    discount: Discount = Discount.PER_UNIT,
 ) -> bool:
     """Append the lines of orders that are in ``changes`` but not among ``loaded_orders``.
 
@@ -37,29 +45,25 @@ def append_new_orders(
     if was_appended(store, FACT_ORDER, batch_id):
         return False
     placed = materialize(latest_states(changes).join(loaded_orders, "order_id", "left_anti"))
-    rows = fact_order(changed_lines(living(placed), placed, order_items), discount)
-    return append_once(store, FACT_ORDER, rows, batch_id)
+    return append_once(store, FACT_ORDER, _derive(store, FACT_ORDER, order_items, placed), batch_id)
 
 
 def stage_fact_update(
-    store: TableStore,
-    fact: TableSpec,
-    order_items: DataFrame,
-    changes: DataFrame,
-    discount: Discount = Discount.PER_UNIT,
+    store: TableStore, fact: TableSpec, order_items: DataFrame, changes: DataFrame
 ) -> list[TableVersion]:
     """Stage the order or shipment fact as a full load would, deriving only the changed orders."""
-    stage = partial(stage_changed_orders, store, fact, order_items, discount=discount)
+    stage = partial(stage_changed_orders, store, fact, order_items)
     return stage_changes(store, fact.name, changes, stage)
 
 
 def stage_changed_orders(
-    store: TableStore,
-    fact: TableSpec,
-    order_items: DataFrame,
-    states: DataFrame,
-    discount: Discount = Discount.PER_UNIT,
+    store: TableStore, fact: TableSpec, order_items: DataFrame, states: DataFrame
 ) -> TableVersion:
     """Stage the fact with all rows of these orders replaced by what their new states give."""
-    rows = _BUILDERS[fact](changed_lines(living(states), states, order_items), discount)
+    rows = _derive(store, fact, order_items, states)
     return store.stage_patch(fact, rows, ["order_id"], replaced=states)
+
+
+def _derive(store: TableStore, fact: TableSpec, items: DataFrame, states: DataFrame) -> DataFrame:
+    lines = changed_lines(living(states), states, items)
+    return _BUILDERS[fact](lines, loaded_discount(store, fact))

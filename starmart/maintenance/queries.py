@@ -67,8 +67,9 @@ def order_snapshot_merge(
 ) -> DataFrame:
     """The open-order snapshot after new, deleted, shipped and ageing orders were merged in."""
     store = store_with(spark, data_dir, FACT_ORDER_SNAPSHOT.name)
-    tables = read_tables(spark, data_dir, *_ORDER_TABLES)
-    store.commit(*snapshot.stage_snapshot_merge(store, *tables, as_of))
+    loaded, order_items, changes = read_tables(spark, data_dir, *_ORDER_TABLES)
+    shipped = loaded.where(F.isnotnull("shipped_date"))
+    store.commit(*snapshot.stage_snapshot_merge(store, shipped, order_items, changes, as_of))
     return store.read(FACT_ORDER_SNAPSHOT.name)
 
 

@@ -37,20 +37,19 @@ def refresh_snapshot(store: TableStore, orders: DataFrame, as_of: date | None =
 
 def stage_snapshot_merge(
     store: TableStore,
-    loaded_orders: DataFrame,
+    shipped_before: DataFrame,
     order_items: DataFrame,
     changes: DataFrame,
     as_of: date | None = None,
 ) -> list[TableVersion]:
     """Add new and reopened orders, drop deleted ones, age open ones and stop the clock of the rest.
 
-    ``loaded_orders`` is the source as it was when the snapshot was loaded. An order that had
-    shipped by then, and still has, was never open as far as the snapshot knows and stays out of it.
-    Ageing touches every open row, so the snapshot, a small part of all lines, is written anew.
+    ``shipped_before`` are the orders that had already shipped when the snapshot was loaded. One
+    that still has was never open as far as the snapshot knows, and stays out of it. Ageing touches
+    every open row, so the snapshot, a small part of all lines, is written anew.
     """
 
     def stage(states: DataFrame) -> TableVersion:
-        shipped_before = loaded_orders.where(F.isnotnull("shipped_date")).select("order_id")
         changed = living(states)
         tracked = changed.where(F.isnull("shipped_date")).unionByName(
             changed.where(F.isnotnull("shipped_date")).join(shipped_before, "order_id", "left_anti")

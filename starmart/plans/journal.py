@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import Any
@@ -12,6 +13,8 @@ from starmart.functions.money import Discount
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.star_view import StarSettings
 
+log = logging.getLogger(__name__)
+
 _MARK = "load"
 _DATES = ("as_of", "stock_date", "calendar_start")
 
@@ -31,6 +34,7 @@ class LoadJournal:
         earlier = store.mark(_MARK)
         if resume and earlier and not earlier["closed"] and earlier["tables"] == sorted(tables):
             self._entry = {**earlier, "run": earlier["run"] + 1}
+            log.warning("Resuming the stopped load as of %s", earlier["settings"]["as_of"])
         else:
             self._entry = {
                 "tables": sorted(tables),
@@ -55,9 +59,9 @@ class LoadJournal:
             self._store.commit(marks={_MARK: self._entry})
         return version
 
-    def close(self, publish: Iterable[TableVersion], drop: Iterable[str] = ()) -> None:
-        """End the load and publish the given versions in the same commit."""
-        self._store.commit(*publish, marks={_MARK: {**self._entry, "closed": True}}, drop=drop)
+    def closing_marks(self) -> dict[str, Any]:
+        """The marks that end the load, to be committed with whatever it publishes."""
+        return {_MARK: {**self._entry, "closed": True}}
 
 
 def completed_in_run(store: TableStore) -> dict[str, int]:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import ConstraintError
 from starmart.integrity.audit import audit
+from starmart.maintenance.facts import discount_marks
 from starmart.maintenance.orders import ledger_name
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.model.star import DIMENSIONS, FACTS, ORDER_FACTS, STAR
@@ -47,9 +48,9 @@ def load_warehouse(
     tables = {name: target.scan(version) for name, version in staged.items()}
     findings = target.stage(FINDINGS, audit(tables, STAR))
     if strict and not target.scan(findings).isEmpty():
-        journal.close([findings])
+        target.commit(findings, marks=journal.closing_marks())
         raise ConstraintError(f"the load breaks declared constraints; see the table {FINDINGS}")
-    _publish(journal, {**staged, FINDINGS: findings})
+    _publish(target, journal, {**staged, FINDINGS: findings})
     _name(target, namespace, [*STAR, FINDINGS])
     return target.read(FINDINGS)
 
@@ -90,7 +91,7 @@ def load_tables(
 ) -> StarSettings:
     """Replace any of the warehouse tables together, unaudited. Returns the settings applied."""
     journal = LoadJournal(target, names, settings, resume)
-    _publish(journal, _stage(source, target, names, journal))
+    _publish(target, journal, _stage(source, target, names, journal))
     return journal.settings
 
 
@@ -122,9 +123,10 @@ def _stage(
     return staged | complete(facts)
 
 
-def _publish(journal: LoadJournal, staged: Mapping[str, TableVersion]) -> None:
+def _publish(target: TableStore, journal: LoadJournal, staged: Mapping[str, TableVersion]) -> None:
     """A reloaded table starts afresh, so its record of applied changes goes in the same commit."""
-    journal.close(staged.values(), drop=map(ledger_name, staged))
+    marks = journal.closing_marks() | discount_marks(staged, journal.settings.discount)
+    target.commit(*staged.values(), marks=marks, drop=map(ledger_name, staged))
 
 
 def _name(target: TableStore, namespace: str | None, tables: Iterable[str]) -> None:

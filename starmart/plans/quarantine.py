@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import discounted_amount, line_amount
 from starmart.integrity.audit import reconcile
+from starmart.maintenance.facts import discount_marks
 from starmart.maintenance.orders import ledger_name
 from starmart.model.operational import ORDER_ITEMS
 from starmart.model.spec import MONEY
@@ -35,7 +36,8 @@ def load_clean_fact_order(view: StarView, target: TableStore) -> DataFrame:
     versions = run_together(target.spark, writes)
 
     reconcile("order lines", view.source.read(ORDER_ITEMS.name), list(map(target.scan, versions)))
-    target.commit(*versions, drop=[ledger_name(FACT_ORDER.name)])
+    marks = discount_marks([FACT_ORDER.name], view.settings.discount)
+    target.commit(*versions, marks=marks, drop=[ledger_name(FACT_ORDER.name)])
     return target.read(QUARANTINE)
 
 

@@ -49,7 +49,7 @@ def warehouse_incremental_load(
     """Load the extract, apply all three feeds in one commit, and give the facts' control totals."""
     source, target = FileSource(spark, data_dir), TableStore.scratch(spark, "warehouse")
     load_tables(source, target, [DIM_CUSTOMER.name, *FACTS], StarSettings(EXTRACT_DATE))
-    update_warehouse(source, target, StarSettings(as_of))
+    update_warehouse(source, target, as_of)
     return controls.fact_totals(target)
 
 

@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from starmart.maintenance.customers import stage_customer_corrections
 from starmart.maintenance.facts import stage_fact_update
+from starmart.maintenance.orders import latest_states
 from starmart.maintenance.snapshot import stage_snapshot_merge
 from starmart.maintenance.stock import stage_daily_stock
-from starmart.model.star import FACT_ORDER, FACT_SHIPMENT
-from starmart.runtime import run_together
+from starmart.model.star import FACT_ORDER, FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
+from starmart.runtime import materialize, run_together
 from starmart.sources import Source
 from starmart.storage.store import TableStore
-from starmart.warehouse.star_view import StarSettings
 
 
-def update_warehouse(
-    source: Source, target: TableStore, settings: StarSettings | None = None
-) -> None:
-    """Bring the order facts and the customers up to date, and add the day's stock snapshot.
+def update_warehouse(source: Source, target: TableStore, as_of: date | None = None) -> None:
+    """Bring the order facts and the customers up to date, and add the stock snapshot of ``as_of``.
 
-    ``source`` serves the orders and stocks that were loaded, all order lines, and the three feeds
-    since then. Order changes that a table has already seen are skipped, so the job may be repeated.
-    Everything is published in one commit, so no report finds an order shipped in one fact and open
-    in another.
+    ``source`` serves the order lines, the stocks and the three feeds since the load. Order changes
+    that a table has already seen are skipped, so the job may be repeated. All facts follow one
+    reading of the changes and are published in one commit, so no report finds an order shipped in
+    one of them and open in another.
     """
-    settings = settings or StarSettings()
-    orders, items, changes = map(source.read, ["store_orders", "order_items", "order_changes"])
-    stocks, counts, lake_lines = map(source.read, ["stocks", "stock_counts", "lake_lines"])
-    stock_date = settings.stock_date or settings.as_of
+    as_of = as_of or date.today()
+    changes = materialize(latest_states(source.read("order_changes")))
+    items, stocks, counts = map(source.read, ["order_items", "stocks", "stock_counts"])
     steps = [
-        partial(stage_fact_update, target, FACT_ORDER, items, changes, settings.discount),
-        partial(stage_fact_update, target, FACT_SHIPMENT, items, changes, settings.discount),
-        partial(stage_snapshot_merge, target, orders, items, changes, settings.as_of),
-        lambda: [stage_daily_stock(target, stocks, counts, stock_date, stock_date)],
-        lambda: [stage_customer_corrections(target, lake_lines)],
+        partial(stage_fact_update, target, FACT_ORDER, items, changes),
+        partial(stage_fact_update, target, FACT_SHIPMENT, items, changes),
+        partial(stage_snapshot_merge, target, _never_open(target, changes), items, changes, as_of),
+        lambda: [stage_daily_stock(target, stocks, counts, as_of, as_of)],
+        lambda: [stage_customer_corrections(target, source.read("lake_lines"))],
     ]
     target.commit(*[version for staged in run_together(target.spark, steps) for version in staged])
+
+
+def _never_open(warehouse: TableStore, changes: DataFrame) -> DataFrame:
+    """The changed orders that have shipped without passing through the snapshot."""
+    shipped, tracked = (
+        warehouse.read(fact.name).select("order_id").distinct().join(changes, "order_id", "semi")
+        for fact in (FACT_SHIPMENT, FACT_ORDER_SNAPSHOT)
+    )
+    return shipped.join(tracked, "order_id", "left_anti")

@@ -42,6 +42,10 @@ def test_load_report_and_sql(spark, run, store, tmp_path, capsys):
     assert [name for name, _ in rows(reports.read("report_team_sales"))] == ["Bo Park", "Cy Diaz"]
     assert reports.locations("report_team_sales")[0] in capsys.readouterr().out
 
+    assert run(f"report --name report_order_counts {options}", reports) == 1
+    assert run(f"report --name report_order_counts {options} --since 2017-03-01", reports) == 0
+    assert rows(reports.read("report_order_counts")) == [(7, 4, 3)]
+
     statement = "SELECT order_id FROM store_orders EXCEPT SELECT order_id FROM fact_order"
     assert run(f"sql '{statement}' --warehouse {store.root.location}") == 0
     assert "|107 " in capsys.readouterr().out

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from starmart.defaults import FEED_END_DATE
 from starmart.definitions import definition
+from starmart.functions.money import Discount
 from starmart.maintenance import customers, facts, orders, shipment_summary, snapshot, stock
 from starmart.model.operational import LAKE_LINES, ORDER_CHANGES, STOCK_COUNTS
 from starmart.model.star import FACT_ORDER, FACTS, STAR
@@ -49,7 +50,8 @@ def test_the_order_fact_is_updated_in_any_batches(spark, awkward, batches):
 
 def test_the_snapshot_is_merged_in_any_batches(spark, awkward, batches):
     store = store_with(spark, awkward.folder, "fact_order_snapshot")
-    tables = [awkward.read("store_orders"), awkward.read("order_items")]
+    shipped = awkward.read("store_orders").where("shipped_date IS NOT NULL")
+    tables = [shipped, awkward.read("order_items")]
     for batch, day in zip(batches, [date(2021, 7, 1), date(2021, 7, 9), FEED_END_DATE]):
         store.commit(*snapshot.stage_snapshot_merge(store, *tables, batch, day))
     expected = definition("order_snapshot_merge")
@@ -77,6 +79,13 @@ def test_a_full_load_forgets_which_changes_were_applied(spark, shop, warehouse):
     assert warehouse.read("fact_order").count() == 8
 
 
+def test_an_update_reads_the_discount_as_the_load_did(shop, shop_with, warehouse):
+    load_tables(shop, warehouse, ["fact_order"], StarSettings(discount=Discount.RATE))
+    loaded = {name: rows(warehouse.read(name)) for name in ("fact_order", "fact_shipment")}
+    update_warehouse(shop_with(order_changes=[change(1, 106)]), warehouse)
+    assert {name: rows(warehouse.read(name)) for name in loaded} == loaded
+
+
 def test_a_refresh_marks_shipped_orders_and_ages_no_others(shop, shop_with, warehouse):
     assert snapshot.refresh_snapshot(warehouse, shop.read("store_orders")) == 0
 
@@ -94,7 +103,8 @@ def test_a_refresh_marks_shipped_orders_and_ages_no_others(shop, shop_with, ware
 
 def test_the_nightly_update_changes_all_tables_or_none(shop_with, warehouse):
     feed = [change(2, 103, shipped_date="2017-04-11"), change(1, 101, is_deleted=True)]
-    source, tonight = shop_with(order_changes=feed), StarSettings(date(2017, 4, 11))
+    moved_on = with_order(103, shipped_date="2017-04-11")
+    source, tonight = shop_with(order_changes=feed, store_orders=moved_on), date(2017, 4, 11)
     before = list(map(warehouse.version, STAR))
     with failing(warehouse, "stage_partitions"), pytest.raises(Outage):
         update_warehouse(source, warehouse, tonight)
