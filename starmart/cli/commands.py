@@ -127,11 +127,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
-    """Copy one agreed state of the orders and their lines from a live database."""
+    """Copy the operational tables from a live database, with one agreed state of the orders."""
     database = _source(spark, args)
     if not isinstance(database, JdbcSource):
         raise StarmartError("staging needs a JDBC URL as its source")
-    stage_live_orders(database, TableStore(spark, args.target))
+    others = [name for name in OPERATIONAL if name not in ("store_orders", "order_items")]
+    stage_live_orders(database, TableStore(spark, args.target), also=others)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,8 @@ from uuid import uuid4
 
 import pytest
 
-from starmart.model.operational import BRANDS, CUSTOMERS, ORDER_CHANGES, SOURCE_TABLES
+from starmart.cli import main
+from starmart.model.operational import BRANDS, CUSTOMERS, OPERATIONAL, ORDER_CHANGES, SOURCE_TABLES
 from starmart.model.spec import TEXT, TIMESTAMP
 from starmart.plans.load import load_tables
 from starmart.plans.staging import stage_live_orders, staged_position
@@ -54,7 +55,7 @@ def test_a_damaged_file_is_an_error_rather_than_a_null(spark, tmp_path):
 class Database:
     """The small shop in the engine that ships with Spark, in memory and without a server."""
 
-    TYPES = {TEXT: "VARCHAR(255)", TIMESTAMP: "TIMESTAMP"}
+    TYPES = {TEXT: "CLOB", TIMESTAMP: "TIMESTAMP"}
 
     def __init__(self, shop: FileSource, *names: str) -> None:
         url, jvm = f"jdbc:derby:memory:shop{uuid4().hex}", shop.spark.sparkContext._jvm
@@ -113,6 +114,19 @@ def test_one_statement_joins_an_attached_database_with_the_warehouse(spark, shop
     assert "PushedAggregates: [COUNT(*)]" in physical_plan(per_store)
 
 
+def test_the_command_line_stages_a_whole_database(spark, shop, store, tmp_path):
+    database = Database(shop, *OPERATIONAL, "order_changes")
+    database.execute("RENAME TABLE store_orders TO orders")
+    config = tmp_path / "shop.json"
+    config.write_text('{"tables": {"store_orders": "orders"}, "connections": 2}')
+
+    source = ["--source", database.source.url, "--jdbc-config", str(config)]
+    assert main(["stage", *source, "--target", store.root.location], spark) == 0
+    assert staged_position(store) is None
+    for name in OPERATIONAL:
+        assert rows(store.read(name)) == rows(shop.read(name))
+
+
 def test_facts_load_from_one_state_of_a_database_that_changes(
     spark, shop, store, warehouse, monkeypatch
 ):
