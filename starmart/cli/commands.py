@@ -56,7 +56,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     elif args.only == "facts":
         load_facts(*job, **options)
     else:
-        _show(load_warehouse(*job, strict=args.strict, **options).sort("table_name", "column_name"))
+        _show(load_warehouse(*job, strict=args.strict, **options))
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
@@ -104,8 +104,7 @@ def export(spark: SparkSession, args: Namespace) -> None:
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check the operational tables against their declared constraints."""
     tables = read_all(_source(spark, args), OPERATIONAL)
-    # There is at most one finding per declared constraint.
-    findings = constraints.audit(tables, OPERATIONAL).collect()
+    findings = constraints.audit(spark, tables, OPERATIONAL)
     for table, rule, column, rows in findings:
         print(f"{table}.{column}: {rows} rows break the {rule} rule")
     if findings:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import ReconciliationError
@@ -12,22 +15,35 @@ from starmart.functions.numbers import sum_or_zero
 from starmart.integrity import references
 from starmart.integrity.references import Tables
 from starmart.model.spec import Schema, TableSpec
-from starmart.operators.frames import any_of, duplicate_keys, union_all
+from starmart.operators.frames import any_of, constant_rows, duplicate_keys, union_all
+from starmart.runtime import run_together
 
 
-def audit(tables: Tables, schema: Schema) -> DataFrame:
-    """List the broken constraints: ``table_name``, ``rule``, ``column_name``, ``offending_rows``.
+class Finding(NamedTuple):
+    """A broken constraint. The rule is ``required``, ``width``, ``unique`` or ``reference``."""
 
-    The rules are ``required``, ``width``, ``unique`` and ``reference``. No rows means all is well.
-    """
+    table_name: str
+    rule: str
+    column_name: str
+    offending_rows: int
+
+
+def audit(spark: SparkSession, tables: Tables, schema: Schema) -> list[Finding]:
+    """Run all checks side by side. There is at most one finding per declared constraint."""
     checks = []
-    for name, spec in schema.items():
-        of_table = [_value_faults(tables[name], spec)]
-        of_table += [_key_faults(tables[name], key) for key in (spec.key, *spec.unique) if key]
-        checks += [check.select(F.lit(name).alias("table_name"), "*") for check in of_table]
     if any(spec.foreign_keys for spec in schema.values()):
-        checks.append(_reference_faults(tables, schema))
-    return union_all(checks).where(F.col("offending_rows") > 0)
+        checks.append(partial(_check_references, tables, schema))
+    for name, spec in schema.items():
+        keys = filter(None, [spec.key, *spec.unique])
+        checks.append(partial(_check_values, tables[name], spec))
+        checks += [partial(_check_key, tables[name], spec, key) for key in keys]
+    measured = chain.from_iterable(run_together(spark, checks))
+    return sorted(finding for finding in measured if finding.offending_rows)
+
+
+def findings_table(spark: SparkSession, findings: Sequence[Finding]) -> DataFrame:
+    columns = "table_name string, rule string, column_name string, offending_rows bigint"
+    return constant_rows(spark, [finding._asdict() for finding in findings], columns)
 
 
 def key_profile(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
@@ -68,32 +84,21 @@ def reconcile(what: str, source: DataFrame, parts: Sequence[DataFrame]) -> None:
         raise ReconciliationError(f"read {read} {what} but can account for {total - read}")
 
 
-def _value_faults(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    faults = [("required", f.name, F.isnull(f.name)) for f in spec.fields if f.required]
-    faults += [("width", f.name, F.length(f.name) > f.width) for f in spec.fields if f.width]
-    counts = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            F.count_if(is_fault).alias("offending_rows"),
-        )
-        for rule, column, is_fault in faults
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+def _check_values(rows: DataFrame, spec: TableSpec) -> list[Finding]:
+    faults = {("required", f.name): F.isnull(f.name) for f in spec.fields if f.required}
+    faults |= {("width", f.name): F.length(f.name) > f.width for f in spec.fields if f.width}
+    counts = rows.agg(*map(F.count_if, faults.values())).first() if faults else []
+    return [Finding(spec.name, *fault, count) for fault, count in zip(faults, counts, strict=True)]
 
 
-def _key_faults(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return duplicate_keys(rows, key).agg(
-        F.lit("unique").alias("rule"),
-        F.lit(",".join(key)).alias("column_name"),
-        F.sum("count").alias("offending_rows"),
-    )
+def _check_key(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> list[Finding]:
+    (count,) = duplicate_keys(rows, key).agg(sum_or_zero("count")).first()
+    return [Finding(spec.name, "unique", ",".join(key), count)]
 
 
-def _reference_faults(tables: Tables, schema: Schema) -> DataFrame:
-    return references.summarize(references.missing_keys(tables, schema)).select(
-        F.col("child_table").alias("table_name"),
-        F.lit("reference").alias("rule"),
-        F.col("child_column").alias("column_name"),
-        F.col("orphan_rows").alias("offending_rows"),
-    )
+def _check_references(tables: Tables, schema: Schema) -> list[Finding]:
+    summary = references.summarize(references.missing_keys(tables, schema))
+    return [
+        Finding(row.child_table, "reference", row.child_column, row.orphan_rows)
+        for row in summary.collect()
+    ]

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.errors import ConstraintError
-from starmart.integrity.audit import audit
+from starmart.integrity.audit import audit, findings_table
 from starmart.maintenance.facts import discount_marks
 from starmart.maintenance.orders import ledger_name
 from starmart.maintenance.snapshot import refresh_snapshot
@@ -46,12 +46,13 @@ def load_warehouse(
     journal = LoadJournal(target, list(STAR), settings, resume)
     staged = _stage(source, target, list(STAR), journal)
     tables = {name: target.scan(version) for name, version in staged.items()}
-    findings = target.stage(FINDINGS, audit(tables, STAR))
-    if strict and not target.scan(findings).isEmpty():
-        target.commit(findings, marks=journal.closing_marks())
+    findings = audit(target.spark, tables, STAR)
+    staged[FINDINGS] = target.stage(FINDINGS, findings_table(target.spark, findings))
+    if strict and findings:
+        target.commit(staged[FINDINGS], marks=journal.closing_marks())
         raise ConstraintError(f"the load breaks declared constraints; see the table {FINDINGS}")
-    _publish(target, journal, {**staged, FINDINGS: findings})
-    _name(target, namespace, [*STAR, FINDINGS])
+    _publish(target, journal, staged)
+    _name(target, namespace, staged)
     return target.read(FINDINGS)
 
 

@@ -47,7 +47,7 @@ def test_the_audit_finds_each_kind_of_fault_and_nothing_else(shop_with):
         stocks=[*SHOP["stocks"], (1, 10, 6), (3, 10, 1), (3, 11, 1)],
         store_orders=with_order(101, customer_id=None),
     )
-    assert rows(audit(read_all(source, OPERATIONAL), OPERATIONAL)) == [
+    assert audit(source.spark, read_all(source, OPERATIONAL), OPERATIONAL) == [
         ("customers", "width", "zip_code", 1),
         ("staffs", "required", "last_name", 1),
         ("staffs", "unique", "email", 2),
