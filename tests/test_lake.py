@@ -6,8 +6,9 @@ from datetime import date
 from decimal import Decimal
 
 from starmart.lake import ingest
+from starmart.lake.records import typed_records
 from starmart.model.operational import CUSTOMERS, LAKE_LINES
-from tests.support import frame_of, rows
+from tests.support import frame_of, physical_plan, rows
 
 LINES = [
     ("order_items", "7|1|10|2|9.5|0.25", "superseded"),
@@ -56,3 +57,9 @@ def test_new_ids_start_at_one_or_after_the_highest(spark, shop):
 
     assert ids(frame_of(spark, CUSTOMERS, [])) == [(7, 1), (8, 2), (10, 3)]
     assert ids(shop.read("customers")) == [(7, 4), (8, 5), (10, 6)]
+
+
+def test_filtering_on_the_verdict_does_not_parse_a_line_again(awkward):
+    sound = typed_records(awkward.read("lake_lines"), CUSTOMERS).where("fault IS NULL")
+    plan = physical_plan(sound)
+    assert (plan.count("split("), plan.count("RLIKE(")) == (1, 1)

@@ -52,6 +52,12 @@ def test_a_damaged_file_is_an_error_rather_than_a_null(spark, tmp_path):
         read_lake(spark, str(tmp_path / "brands.csv"), BRANDS, "csv").collect()
 
 
+def test_columns_in_another_order_are_an_error_rather_than_swapped(spark, tmp_path):
+    (tmp_path / "brands.csv").write_text("brand_name,brand_id\n501,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_lake(spark, str(tmp_path / "brands.csv"), BRANDS, "csv").collect()
+
+
 class Database:
     """The small shop in the engine that ships with Spark, in memory and without a server."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -13,10 +14,11 @@ from starmart.errors import (
     CommitConflictError,
     ConstraintError,
     MissingColumnError,
+    StarmartError,
     UnknownTableError,
 )
 from starmart.model.spec import ID, INT, TEXT, Field, TableSpec
-from starmart.runtime import materialize, temporary_copy
+from starmart.runtime import materialize, shared_folder, temporary_copy
 from starmart.storage import catalog
 from starmart.storage.statements import append_once, update_from
 from starmart.storage.store import TableStore
@@ -193,3 +195,12 @@ def test_intermediate_results_go_to_the_clusters_shared_folder(spark, notes, tmp
             assert rows(copy) == FIRST
     files = {Path(urlparse(file).path) for file in kept.inputFiles()}
     assert files and files == set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = None
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(StarmartError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
