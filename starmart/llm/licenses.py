@@ -71,9 +71,9 @@ def scan_licenses(
     the ``differences`` (``-missing`` and ``+added`` words) and a ``verdict``: ``exact``, ``variant``,
     or ``altered`` if a decisive word or version differs. Altered findings confirm nothing.
 
-    A passage goes to the template with most words in it, of equals to the one that saves more, and
-    then to the first. Null and empty texts have no findings. Every row is returned, whatever its id.
-    Other columns are ignored, and no rows give no rows.
+    A passage goes to the template with most words in it; of equals, to the one with fewest
+    differences, then greatest saving, then to the first. Null and empty texts have no findings.
+    Every row is returned, whatever its id. Other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -128,12 +128,13 @@ class _Scanner:
             words = tuple(_plain(place[0]) for place in places)
             # Long ranges are examined in blocks that overlap by more than any template.
             matches = [
-                (-agreeing, -finding.saved_bytes, first + finding.start, first + finding.end, finding)
+                ((-agreeing, len(finding.differences), -finding.saved_bytes), first, finding)
                 for first in range(0, max(1, len(words) - self._step), self._step)
                 for agreeing, finding in self._findings(words[first : first + 2 * self._step])
             ]
             claimed = bytearray(len(words))
-            for *_, low, high, finding in sorted(matches, key=lambda match: match[:2]):
+            for _, first, finding in sorted(matches, key=lambda match: match[0]):
+                low, high = first + finding.start, first + finding.end
                 if not any(claimed[low:high]):
                     claimed[low:high] = b"\1" * (high - low)
                     span = {"start": places[low].start(), "end": places[high - 1].end()}
