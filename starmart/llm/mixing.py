@@ -8,6 +8,7 @@ numbers per domain reach the program that submits the jobs. Tokens are words bet
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -70,17 +71,15 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """
     places = range(len(model.domains))
     evidence = [F.coalesce(F.sum(F.col("likelihoods")[place]), F.lit(0.0)) for place in places]
-    damping = F.sqrt(F.greatest(F.count("bucket"), F.lit(1)))
+    copies = F.count_if("opens_text")
+    tokens = F.call_function("div", F.count("bucket"), copies)
+    damping = copies * F.sqrt(F.greatest(tokens, F.lit(1)))
     scores = [prior + total / damping for prior, total in zip(model.log_priors, evidence)]
     return (
         _word_buckets(docs.select(document_key().alias("key"), "text").select("key.*", "text"))
         .join(F.broadcast(model.likelihoods), "bucket", "left")
         .groupBy("anonymous", "id", "text_hash")
-        .agg(
-            F.count_if("opens_text").alias("n_rows"),
-            F.count("bucket").alias("n_tokens"),
-            F.array(*scores).alias("scores"),
-        )
+        .agg(copies.alias("n_rows"), tokens.alias("n_tokens"), F.array(*scores).alias("scores"))
         .withColumn("odds", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))))
         .select(
             F.struct("anonymous", "id", "text_hash").alias("key"),
@@ -106,8 +105,8 @@ def fit_rates(
     of reach, the rates come as close as they can in least squares.
 
     The errors are weighted by the inverse Gram matrix of the posteriors. That makes 1 a safe step
-    length, and one step suffices unless rates hit a bound. A step is one aggregation, and a rate is
-    recomputed from the list of steps, so nothing is rewritten between them.
+    length, and one step suffices unless rates hit a bound; then momentum speeds up the rest. A step
+    is one aggregation, and a rate is recomputed from the list of steps, so nothing is rewritten.
     """
     if min(weights) < 0 or epochs < 0:
         raise ValueError("Weights and epochs cannot be negative.")
@@ -125,12 +124,13 @@ def fit_rates(
     natural, start, steps = gram.sum(axis=0), float(min(epochs, max_rate)), []
     targets = epochs * natural.sum() * np.divide(weights, sum(weights) or 1)
     close_enough = tolerance * natural.sum()
-    totals, moved = start * natural, np.inf
+    totals = totals_ahead = start * natural
+    moved = np.inf
     while len(steps) < max_steps and min(moved, np.abs(targets - totals).max()) > close_enough:
-        steps.append((np.linalg.pinv(gram, 1e-9) @ (targets - totals)).tolist())
-        (reached,) = expected_tokens(F.array(_rate(start, steps, max_rate)))
+        steps.append((np.linalg.pinv(gram, 1e-9) @ (targets - totals_ahead)).tolist())
+        reached, totals_ahead = expected_tokens(_rates(start, steps, max_rate))
         totals, moved = reached, np.abs(reached - totals).max()
-    return members.withColumn("rate", _rate(start, steps, max_rate))
+    return members.withColumn("rate", _rates(start, steps, max_rate)[0])
 
 
 def plan_mixture(
@@ -176,12 +176,18 @@ def _word_buckets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rate(start: float, steps: list[list[float]], max_rate: float) -> Column:
-    def take_step(rate: Column, step: Column) -> Column:
-        moved = rate + _total(F.zip_with("posteriors", step, lambda share, push: share * push))
-        return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
+def _rates(start: float, steps: list[list[float]], max_rate: float) -> Column:
+    """A document's rate after the steps, and the point ahead from which the next one starts."""
+
+    def take_step(rates: Column, step: Column) -> Column:
+        pushes = F.zip_with("posteriors", step["pushes"], lambda share, push: share * push)
+        rate = F.least(F.greatest(rates[1] + _total(pushes), F.lit(0.0)), F.lit(float(max_rate)))
+        return F.array(rate, rate + step["momentum"] * (rate - rates[0]))
 
-    return F.aggregate(F.lit(steps), F.lit(start), take_step) if steps else F.lit(start)
+    listed = [{"pushes": pushes, "momentum": n / (n + 3)} for n, pushes in enumerate(steps)]
+    shape = "array<struct<pushes: array<double>, momentum: double>>"
+    first = F.lit([start, start]).cast("array<double>")
+    return F.aggregate(F.from_json(F.lit(json.dumps(listed)), shape), first, take_step)
 
 
 def _total(values: Column) -> Column:
