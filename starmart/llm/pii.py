@@ -81,7 +81,7 @@ class Span(NamedTuple):
 _SPANS = pa.list_(pa.struct(zip(Span._fields, [pa.int32(), pa.int32(), pa.string(), pa.bool_()])))
 
 
-def train_pii_tagger(docs: DataFrame, max_training_rows: int = 2000, steps: int = 300) -> Tagger:
+def train_pii_tagger(docs: DataFrame, max_training_rows: int = 2000, steps: int = 500) -> Tagger:
     """Train a tagger for a corpus that has no annotations.
 
     The labelled spans are those that the rules find in an excerpt of each of at most
@@ -158,6 +158,8 @@ def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span
         strings, found = chunk.to_pylist(), _base_spans(chunk)
         taken = [{at for span in spans for at in range(span.start, span.end)} for spans in found]
         for row, start, end, kind in tagger.spans(strings):
+            value = strings[row][start:end]
+            start, end = end - len(value.lstrip()), start + len(value.rstrip())
             if taken[row].isdisjoint(range(start, end)) and _stands(strings[row], start, end, kind):
                 found[row].append(Span(start, end, kind, False))
         for text, spans in zip(strings, found):

@@ -17,6 +17,7 @@ SYMBOLS = 128
 WINDOW_CORE = 384
 WINDOW_MARGIN = 24
 WINDOWS_AT_ONCE = 512
+PIECE = 32
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -104,7 +105,6 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     for a stretch that gains by it. An upper bound on each position's gain rules out nearly all text,
     and Viterbi's algorithm decodes the remaining stretches side by side, with the same result.
     """
-    core = len(scores)
     moves = transitions - transitions[0, 0]
     allowance = moves.max(axis=0) + np.maximum(moves[:, 0], 0)
     gain = np.stack([(place[1:] + allowance[1:, None]).max(axis=0) for place in scores])
@@ -112,23 +112,58 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     best_end = np.maximum.accumulate(gained[::-1])[::-1]
     starts, ends = true_runs(best_end[1:] > np.minimum.accumulate(gained)[:-1])
 
-    longest_first = np.argsort(starts - ends)
-    first, lengths = starts[longest_first], (ends - starts)[longest_first]
-    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
-    best = np.full((len(first), len(moves)), -np.inf)
-    best[:, 0] = 0
-    came_from = []
-    for step, count in enumerate(active):
-        window, place = np.divmod(first[:count] + step, core)
-        options = best[:count, :, None] + moves
-        came_from.append(options.argmax(axis=1).astype(np.int8))
-        best[:count] = options.max(axis=1) + scores[place, :, window]
-
-    tags = np.zeros(len(gained), np.int8)
-    tag = (best + moves[:, 0]).argmax(axis=1)
-    for step, count in reversed(list(enumerate(active))):
-        tags[first[:count] + step] = tag[:count]
-        tag[:count] = came_from[step][np.arange(count), tag[:count]]
-    positions = ranges(starts, ends - starts)
-    positions = positions[tags[positions] > 0]
-    return positions, tags[positions]
+    counts = -(-(ends - starts) // PIECE)
+    piece = ranges(np.zeros_like(counts), counts)
+    first = np.repeat(starts, counts) + piece * PIECE
+    pieces = _Pieces(scores, moves, first, np.minimum(PIECE, np.repeat(ends, counts) - first))
+    last_tags = pieces.last_tags(opens_stretch=piece == 0)
+    tags = pieces.decode(np.where(piece == 0, 0, np.roll(last_tags, 1)), last_tags)
+    return ranges(starts, ends - starts)[tags > 0], tags[tags > 0]
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """Stretches cut into pieces of bounded length, which all take their steps side by side."""
+
+    scores: np.ndarray
+    moves: np.ndarray
+    first: np.ndarray
+    lengths: np.ndarray
+
+    def _steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for step in range(self.lengths.max(initial=0)):
+            active = np.flatnonzero(self.lengths > step)
+            window, place = np.divmod(self.first[active] + step, len(self.scores))
+            yield active, self.scores[place, :, window]
+
+    def last_tags(self, opens_stretch: np.ndarray) -> np.ndarray:
+        """The best path's tag at the end of each piece, from its scores between any two tags."""
+        stay = np.where(np.eye(len(self.moves)), 0, -np.inf)
+        across = np.tile(stay, (len(self.first), 1, 1))
+        for active, emitted in self._steps():
+            across[active] = (across[active, :, :, None] + self.moves).max(axis=2) + emitted[:, None]
+
+        reached = np.zeros(across.shape[:2])
+        for piece, opens in enumerate(opens_stretch):
+            across[piece] += (stay[0] if opens else reached[piece - 1])[:, None]
+            reached[piece] = across[piece].max(axis=0)
+        last = (reached + self.moves[:, 0]).argmax(axis=1)
+        for piece in np.flatnonzero(~opens_stretch)[::-1]:
+            last[piece - 1] = across[piece, :, last[piece]].argmax()
+        return last
+
+    def decode(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """All tags of the pieces, end to end, given the tag ``before`` each and its ``last``."""
+        best = np.where(np.eye(len(self.moves))[before], 0, -np.inf)
+        choices = []
+        for active, emitted in self._steps():
+            options = best[active, :, None] + self.moves
+            choices.append((active, options.argmax(axis=1).astype(np.int8)))
+            best[active] = options.max(axis=1) + emitted
+
+        places, tag = offsets(self.lengths), last.copy()
+        tags = np.zeros(places[-1], np.int8)
+        for step, (active, came_from) in reversed(list(enumerate(choices))):
+            tags[places[active] + step] = tag[active]
+            tag[active] = came_from[np.arange(len(active)), tag[active]]
+        return tags

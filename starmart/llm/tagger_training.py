@@ -14,6 +14,7 @@ HIDDEN_SIZE = 12
 BATCH_WINDOWS = 48
 WINDOW_CHARS = 64
 LEARNING_RATE = 0.03
+DIGIT_EMPHASIS = 30
 
 
 class Example(NamedTuple):
@@ -24,19 +25,25 @@ class Example(NamedTuple):
 
 
 def train_tagger(
-    examples: Iterable[Example], kinds: Sequence[str], steps: int = 300, seed: int = 0
+    examples: Iterable[Example], kinds: Sequence[str], steps: int = 500, seed: int = 0
 ) -> Tagger:
-    """Fit a tagger to random windows of the examples, three in four of them around a span."""
+    """Fit a tagger to random windows of the examples.
+
+    Spans are rare, so half the windows are laid around one. The others favour digits and rare symbols
+    outside any span, which is where the look-alikes are.
+    """
     random = np.random.default_rng(seed)
     symbols, tags = _tagged_symbols(examples, kinds)
     tagger = untrained_tagger(kinds, random)
-    inside = np.flatnonzero(tags) if tags.any() else np.arange(len(tags))
+    rarity = 1 / np.maximum(np.bincount(symbols[tags == 0], minlength=SYMBOLS), 1) ** 0.5
+    rarity[ord("0")] *= DIGIT_EMPHASIS
+    chances = np.where(tags == 0, rarity[symbols], 0)
+    chances[tags > 0] = chances.sum() / max(1, np.count_nonzero(tags))
+    batches = random.choice(len(tags), (steps, BATCH_WINDOWS), p=chances / chances.sum())
     # A batch starts in the state in which the last one ended, as if deep inside a long text.
     state = np.zeros((2, 2, HIDDEN_SIZE, BATCH_WINDOWS), np.float32)
     means, squares = {}, {}
-    for step in range(1, steps + 1):
-        centres = random.choice(inside, BATCH_WINDOWS)
-        centres[::4] = random.integers(len(tags), size=len(centres[::4]))
+    for step, centres in enumerate(batches, 1):
         places = (centres + np.arange(WINDOW_CHARS)[:, None] - WINDOW_CHARS // 2) % len(tags)
         rate = LEARNING_RATE * min(1.0, 3 * (1 - step / (steps + 1)))
         _, slopes = loss_and_gradients(tagger, symbols[places], tags[places], state)
