@@ -119,7 +119,7 @@ def lattice(observed: str) -> list[list[tuple[str, float]]]:
     for place, character in enumerate(observed):
         readings = [(character, 0.0)]
         readings += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
-        if place and lowered[place] == lowered[place - 1]:
+        if place and character.isalnum() and lowered[place] == lowered[place - 1]:
             stretched = place > 1 and lowered[place] == lowered[place - 2]
             readings.append(("", STRETCHING_COST if stretched else DOUBLING_COST))
         elif Alphabet.symbol(character) == GAP and character not in LOOK_ALIKES:

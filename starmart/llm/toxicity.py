@@ -26,7 +26,7 @@ THRESHOLD = 0.7
 STEM_LENGTHS = range(4, 8)
 CHUNK_BYTES = 1 << 19
 LEAST_LIFT = 3.0
-SPARSITY = 0.5
+SPARSITY = 0.1
 RIDGE = 0.01
 FITTING_STEPS = 1000
 
