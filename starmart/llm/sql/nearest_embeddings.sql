@@ -2,7 +2,7 @@ WITH components AS (
   SELECT vec_id, generate_subscripts(embedding, 1) AS position,
     CAST(floor(1024 * CAST(unnest(embedding) AS DOUBLE)) AS BIGINT) AS weight
   FROM embeddings
-  WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+  WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scores AS (
   SELECT q.vec_id AS query_id, c.vec_id, CAST(sum(q.weight * c.weight) AS BIGINT) AS score
   FROM components q JOIN components c ON q.position = c.position AND q.vec_id <> c.vec_id
