@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import spread_join
+
 
 def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is highest in the ``version`` columns, nulls and all.
@@ -19,6 +21,21 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
+def newer_than(
+    rows: DataFrame, applied: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The rows that are higher in ``version`` than the ``applied`` row of their key, if it has one.
+
+    Both sides have one row per key.
+    """
+    seen = applied.dropna(subset=list(version)).select(*key, F.struct(*version).alias("_applied"))
+    return (
+        rows.join(seen, list(key), "left")
+        .where(F.isnull("_applied") | (F.struct(*version) > F.col("_applied")))
+        .select(*rows.columns)
+    )
+
+
 def updated_rows(
     target: DataFrame, source: DataFrame, on: Sequence[str], assignments: Mapping[str, Column]
 ) -> DataFrame:
@@ -28,13 +45,15 @@ def updated_rows(
     is assigned like any other value.
     """
     new_values = source.select(*on, *[value.alias(name) for name, value in assignments.items()])
-    return target.drop(*assignments).join(new_values, list(on)).select(*target.columns)
+    kept = target.drop(*assignments)
+    return spread_join(kept, new_values, on, by=kept.columns).select(*target.columns)
 
 
 def replace_ids(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace, once, each value of ``column`` that is an ``old_id`` by its ``new_id``."""
+    moves = mapping.withColumnRenamed("old_id", column)
     return (
-        rows.join(mapping.withColumnRenamed("old_id", column), column, "left")
+        spread_join(rows, moves, [column], "left", by=rows.columns)
         .withColumn(column, F.coalesce("new_id", column))
         .select(*rows.columns)
     )

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +20,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return first
 
 
+def stack_structs(side_by_side: DataFrame, name: str) -> DataFrame:
+    """A row for each struct that is not null, with its column's ``name`` and the fields of all."""
+    columns = side_by_side.schema
+    types = {field.name: field.dataType for column in columns for field in column.dataType}
+
+    def widened(column: StructField) -> Column:
+        own, fields = F.col(column.name), column.dataType.names
+        values = [
+            (own[field] if field in fields else F.lit(None).cast(kind)).alias(field)
+            for field, kind in types.items()
+        ]
+        return F.struct(F.when(own.isNotNull(), column.name).alias(name), *values)
+
+    return side_by_side.select(F.inline(F.array(*map(widened, columns)))).dropna(subset=name)
+
+
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` on more than one row, with their ``count``. Nulls never collide."""
     return rows.dropna(subset=list(key)).groupBy(*key).count().where(F.col("count") > 1)

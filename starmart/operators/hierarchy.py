@@ -1,8 +1,9 @@
 """Walking parent links of any depth, loops included.
 
-Both operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of
-a loop. Each pass takes several hops, every one as long as all earlier passes together, so a chain
-of a thousand links needs four passes. Every pass is written to the shared folder.
+The operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of a
+loop. Each pass takes several hops. On the way up, every hop is as long as all earlier passes
+together, so a chain of a thousand links needs four passes. A route that has ended takes no part in
+later hops, and every pass is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import union_all
+from starmart.operators.joins import spread_join
 from starmart.runtime import materialize_and_measure
 
 HOPS_PER_PASS = 5
@@ -35,13 +38,16 @@ def closure(links: DataFrame) -> DataFrame:
     reach = deepest = 1
     while deepest == reach:
         farthest = paths.where(F.col("depth") == reach).select("node", "ancestor")
-        longer = (
-            _waypoints(farthest)
+        # Many nodes share their farthest ancestor, so the way on from it is walked only once.
+        onward = (
+            _waypoints(farthest.select("ancestor").distinct(), farthest, HOPS_PER_PASS - 1)
             .join(paths.withColumnRenamed("node", "via"), "via")
-            .select("node", "ancestor", (F.col("hops") * reach + F.col("depth")).alias("depth"))
+            .withColumn("depth", (F.col("hops") + 1) * reach + F.col("depth"))
+            .drop("via", "hops")
         )
+        longer = spread_join(farthest.toDF("node", "start"), onward, ["start"], by=["node"])
         shortest = (
-            paths.unionByName(longer.where(is_other))
+            paths.unionByName(longer.drop("start").where(is_other))
             .groupBy("node", "ancestor")
             .agg(F.min("depth").alias("depth"))
         )
@@ -50,17 +56,38 @@ def closure(links: DataFrame) -> DataFrame:
     return paths
 
 
-def _waypoints(hop: DataFrame) -> DataFrame:
-    """Where each node gets ``via`` one or more ``hops``, given where a single hop leads."""
-    stops = [f"stop_{number}" for number in range(HOPS_PER_PASS)]
-    routes = hop.toDF("node", stops[0])
-    for start, end in zip(stops, stops[1:]):
-        routes = routes.join(hop.toDF(start, end), start, "left")
-    return (
-        routes.select("node", F.posexplode(F.array(*stops)).alias("position", "via"))
-        .where(F.isnotnull("via"))
-        .select("node", (F.col("position") + 1).alias("hops"), "via")
-    )
+def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Return each ``root`` of a one-column table with every ``node`` under it, itself included.
+
+    Only those subtrees are walked, so for a few roots this is far less work than the closure.
+    """
+    children = links.dropna(subset="parent").select("parent", "node")
+    frontier = roots.toDF("root").withColumn("node", F.col("root"))
+    found, unfinished = [frontier], True
+    while unfinished:
+        levels = []
+        for hops in range(1, HOPS_PER_PASS + 1):
+            # A node has one parent, so the only way round a loop leads back to the root.
+            frontier = (
+                frontier.toDF("root", "parent")
+                .join(children, "parent")
+                .where(F.col("node") != F.col("root"))
+                .select("root", "node")
+            )
+            levels.append(frontier.withColumn("is_last", F.lit(hops == HOPS_PER_PASS)))
+        reached, unfinished = materialize_and_measure(union_all(levels), F.count_if("is_last"))
+        found.append(reached.drop("is_last"))
+        frontier = reached.where("is_last").drop("is_last")
+    return union_all(found)
+
+
+def _waypoints(starts: DataFrame, hop: DataFrame, most_hops: int) -> DataFrame:
+    """Where each ``start`` gets ``via`` none or more ``hops``, given where a single hop leads."""
+    legs = [starts.toDF("start").withColumn("via", F.col("start"))]
+    for _ in range(most_hops):
+        onward = legs[-1].join(hop.toDF("via", "next"), "via")
+        legs.append(onward.select("start", F.col("next").alias("via")))
+    return union_all(leg.withColumn("hops", F.lit(hops)) for hops, leg in enumerate(legs))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -98,17 +125,19 @@ def chain_ends(links: DataFrame) -> DataFrame:
 def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
     """In each hop, go on as far as the node underfoot has come, unless already at the end."""
     ahead = everyone.select(F.col("node").alias("underfoot"), F.struct("*").alias("ahead"))
-    stands_on = (F.col("end") == F.col("underfoot")) & F.isnull("ending")
+    stands_on = F.col("end") == F.col("underfoot")
     after_hop = {
         "end": F.coalesce("ahead.end", "end"),
         "steps": F.col("steps") + F.coalesce("ahead.steps", F.lit(0)),
         "lowest": F.least("lowest", "ahead.lowest"),
-        "ending": F.coalesce("ending", "ahead.ending", F.when(F.isnull("underfoot"), MISSING)),
+        "ending": F.coalesce("ahead.ending", F.when(F.isnull("underfoot"), MISSING)),
     }
+    arrived = []
     for _ in range(HOPS_PER_PASS):
-        climbing = climbing.join(ahead, stands_on, "left").withColumns(after_hop)
-        climbing = climbing.drop(*ahead.columns)
-    return climbing
+        moved = climbing.join(ahead, stands_on, "left").withColumns(after_hop).drop(*ahead.columns)
+        arrived.append(moved.where(F.isnotnull("ending")))
+        climbing = moved.where(F.isnull("ending"))
+    return union_all([*arrived, climbing])
 
 
 def _name_loops(looping: DataFrame) -> DataFrame:

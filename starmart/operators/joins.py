@@ -2,44 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import quotient
-from starmart.runtime import materialize
+from starmart.runtime import shuffle_partitions
 
 BLOCK_SIZE = 10_000
+LANES_PER_PARTITION = 4
 
 
 def join_headers(
-    lines: DataFrame, headers: DataFrame, key: str, line_number: str, block_size: int = BLOCK_SIZE
+    lines: DataFrame,
+    headers: DataFrame,
+    key: str,
+    line_number: str,
+    how: str = "inner",
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Give each line its header, with a fixed bound on the lines that share a join key.
 
-    Line numbers do not repeat under one header, so they serve as a salt: lines are joined in blocks
-    of consecutive numbers, and a header is repeated once for each block that it has. If no number
-    lies beyond the first block, which Parquet statistics show without a scan, no header can be
-    large and the join is a plain one, whose partitioning later steps by ``key`` can reuse.
+    Line numbers do not repeat under one header, so they serve as a salt. Lines with small numbers
+    are joined on ``key`` alone. The others are joined in blocks of consecutive numbers, for each of
+    which their header is repeated. Where there are none, Parquet statistics or an index show that
+    without a scan, and Spark drops that branch. ``how`` may be any join that adds no headers.
     """
-    beyond = lines.where(~F.col(line_number).between(1 - block_size, block_size - 1))
-    if beyond.isEmpty():
-        return lines.join(headers, key)
-
-    first_block = F.lit(0)
-    block = F.coalesce(quotient(F.col(line_number), block_size), first_block)
-    blocks = beyond.select(key, F.explode(F.array(first_block, block)).alias("_block")).distinct()
-    repeated = headers.join(materialize(blocks), key, "left").fillna(0, ["_block"])
-    return lines.withColumn("_block", block).join(repeated, [key, "_block"]).drop("_block")
+    number = F.col(line_number)
+    is_beyond = ~number.between(1 - block_size, block_size - 1)
+    beyond = lines.where(is_beyond).withColumn("_block", quotient(number, block_size))
+    repeated = beyond.select(key, "_block").distinct().join(headers, key)
+    return (
+        lines.where(~is_beyond | number.isNull())
+        .join(headers, key, how)
+        .unionByName(beyond.join(repeated, [key, "_block"], how).drop("_block"))
+    )
 
 
-def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose ``key`` lies between the batch's lowest and highest.
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    by: Sequence[str],
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` with ``lookup`` so that no key gives a task more than an even share of them.
 
-    Ids grow with time and a batch mostly concerns recent ones. Put before a join with the batch,
-    this lets a scan skip old files, or a database use its index.
+    A key with more than one partition's share is dealt into lanes, ``by`` columns that tell its
+    rows apart, and its lookup rows are repeated for each lane. The keys are counted in ``rows``, or
+    in ``usage`` if that has much the same keys and is cheaper to read. ``how`` may be any join that
+    adds no lookup rows.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(lowest, highest))
+    counts = (rows if usage is None else usage).groupBy(*on).count()
+    shares = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
+    # There are fewer such keys than shuffle partitions. As a struct, a null key matches itself.
+    hot = F.broadcast(
+        counts.where(shares > 1).select(
+            F.struct(*on).alias("_hot"), F.ceil(shares * LANES_PER_PARTITION).alias("_lanes")
+        )
+    )
+    is_hot, lanes = F.struct(*on) == F.col("_hot"), F.coalesce("_lanes", F.lit(1))
+    dealt = rows.join(hot, is_hot, "left").withColumn("_lane", F.pmod(F.xxhash64(*by), lanes))
+    repeated = lookup.join(hot, is_hot, "left").select(
+        *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
+    )
+    return dealt.drop("_hot", "_lanes").join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

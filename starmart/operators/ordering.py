@@ -144,15 +144,24 @@ def _join_pieces(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def carry_forward(rows: DataFrame, group: Sequence[str], day: str, last_day: Column) -> DataFrame:
-    """Repeat each row for every day until the group's next row, or until ``last_day``.
+def holding_until(rows: DataFrame, group: Sequence[str], day: str, last_day: Column) -> DataFrame:
+    """Add ``until``: the day before the group's next row, or else ``last_day``.
 
     A group may have one row per day, none after ``last_day``, so the calendar bounds its window.
     """
     next_day = F.lead(day).over(Window.partitionBy(*group).orderBy(day))
+    return rows.withColumn("until", F.coalesce(F.date_sub(next_day, 1), last_day))
+
+
+def carry_forward(rows: DataFrame, group: Sequence[str], day: str, last_day: Column) -> DataFrame:
+    """Repeat each row for every day on which it holds; see :func:`holding_until`."""
+    return repeat_daily(holding_until(rows, group, day, last_day), day)
+
+
+def repeat_daily(rows: DataFrame, day: str) -> DataFrame:
+    """A row for each day from ``day`` to ``until``."""
     return (
-        rows.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), last_day))
-        .withColumn(day, F.explode(F.sequence(F.unix_date(day), F.unix_date("_until"))))
+        rows.withColumn(day, F.explode(F.sequence(F.unix_date(day), F.unix_date("until"))))
         .withColumn(day, F.date_from_unix_date(day))
-        .drop("_until")
+        .drop("until")
     )

@@ -13,8 +13,9 @@ from starmart.operators import hierarchy
 from starmart.operators.changes import latest
 from starmart.operators.components import connected_components
 from starmart.operators.cooccurrence import frequent_pairs
-from starmart.operators.joins import in_range_of, join_headers, splittable
+from starmart.operators.joins import join_headers, splittable, spread_join
 from starmart.operators.ordering import number_rows, running_totals, runs
+from starmart.operators.pruning import key_ranges, near_keys
 from tests.support import executed_plan, frame_of, ordered, physical_plan, rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -181,11 +182,47 @@ def test_a_header_with_most_of_the_lines_is_spread_over_tasks(spark, many_tasks)
         assert largest_share(joined) < 0.25
 
 
-def test_the_range_of_a_batch_reaches_the_scan(spark, shop):
-    batch = frame_of(spark, "order_id bigint", [(104,), (106,)])
-    plan = physical_plan(in_range_of(shop.read("order_items"), batch, "order_id"))
-    assert "GreaterThanOrEqual(order_id,104), LessThanOrEqual(order_id,106)" in plan
-    assert in_range_of(shop.read("order_items"), batch.where("false"), "order_id").isEmpty()
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_lines_meet_their_headers_as_in_a_plain_join(spark, how):
+    lines = frame_of(
+        spark, "key int, n int", [(k, n) for k in range(3) for n in (None, 1, -50, 99)]
+    )
+    headers = frame_of(spark, "key int, header string", [(1, "a"), (5, "b")])
+    joined = join_headers(lines, headers, "key", "n", how, block_size=20)
+    assert rows(joined) == rows(lines.join(headers, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_and_null_keys_are_spread_and_join_as_usual(spark, many_tasks, how):
+    facts = spark.range(3000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id"
+    )
+    lookup = spark.range(1500).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NO_BROADCAST):
+        joined = spread_join(facts, lookup, ["key"], how, by=["id"])
+        assert rows(joined) == rows(facts.join(lookup, "key", how))
+        assert largest_share(joined) < 0.3
+
+
+def test_the_ranges_of_a_batch_reach_the_scan(spark, shop):
+    batch = frame_of(spark, "order_id bigint", [(100,), (104,), (106,)])
+    plan = physical_plan(near_keys(shop.read("order_items"), batch, "order_id", ranges=2))
+    assert "And(GreaterThanOrEqual(order_id,104),LessThanOrEqual(order_id,106))" in plan
+    assert near_keys(shop.read("order_items"), batch.where("false"), "order_id").isEmpty()
+
+
+def test_a_few_ranges_cover_any_keys(spark):
+    keys = [-(2**63), 2**63 - 1, *random.Random(1).sample(range(-(2**61), 2**61), 500)]
+    ranges = key_ranges(frame_of(spark, "id bigint", [(key,) for key in [*keys, None]]), "id", 5)
+    assert len(ranges) == 5
+    assert all(sum(low <= key <= high for low, high in ranges) == 1 for key in keys)
+
+
+def test_descendants_are_the_closure_of_their_roots(spark):
+    links = [(n, n - 1) for n in range(1, 14)] + [(0, 13), (20, 3), (21, 21), (22, None), (23, 22)]
+    frame, roots = frame_of(spark, "node int, parent int", links), [(3,), (21,), (23,)]
+    found = hierarchy.descendants(frame, frame_of(spark, "root int", roots))
+    assert rows(found) == [*[(3, node) for node in (*range(14), 20)], (21, 21), (23, 23)]
 
 
 def test_a_join_with_an_aggregate_can_be_split(spark):
