@@ -12,3 +12,6 @@ FEED_END_DATE = date(2021, 7, 31)
 
 # What the dimensions show in place of a missing contact detail.
 UNKNOWN = "Unknown"
+
+# The optional member for orders without a customer. A customer of this id shows up in the audit.
+UNKNOWN_CUSTOMER_ID = -1

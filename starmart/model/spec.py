@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,14 @@ class ForeignKey:
     cascades: bool = False
 
 
+class Period(NamedTuple):
+    """Folders called ``name`` that a date key falls in once its last digits are divided off."""
+
+    name: str
+    date_key: str
+    divisor: int
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, constraints and folder layout."""
@@ -59,6 +68,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
+    periods: tuple[Period, ...] = ()
 
     @classmethod
     def of(cls, name: str, rows: DataFrame) -> TableSpec:

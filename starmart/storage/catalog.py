@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from starmart.runtime import run_together
-from starmart.sources import Source
 from starmart.storage.store import NULL_PARTITION, TableStore, TableVersion, partition_of
 
+# Marks the catalog tables that only serve a view of the name before it.
+_BEHIND = "__files_"
+
 
 def publish(store: TableStore, namespace: str, names: Iterable[str] | None = None) -> None:
     """Point ``namespace.name`` at the current version of each table, creating the namespace.
 
     The catalog tables are external, so dropping them leaves the files alone. A catalog can name
     just one folder per partition; a table with appends or patches is therefore compacted first.
+
+    All tables are prepared before the first is repointed, and one statement repoints each. So a
+    name is never absent, unless a plain table changes its columns or becomes partitioned.
     """
-    home = _literal(store.root / f"_namespaces/{namespace}")
-    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {home}")
+    spark, home = store.spark, _literal(store.root / f"_namespaces/{namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {home}")
+    names, present = list(store.names() if names is None else names), _listed(spark, namespace)
 
-    def publish_one(name: str) -> None:
+    def prepare(name: str) -> list[str]:
         store.compact(name)
-        _point_at(store, namespace, store.version(name))
+        return _prepare(store, namespace, store.version(name), exists=name in present)
+
+    def run(statements: list[str]) -> None:
+        for statement in statements:
+            spark.sql(statement)
 
-    names = store.names() if names is None else names
-    run_together(store.spark, [partial(publish_one, name) for name in names])
+    prepared = run_together(spark, [partial(prepare, name) for name in names])
+    run_together(spark, [partial(run, statements) for statements in prepared])
+    for table in present:
+        if table.rpartition(_BEHIND)[0] in names:
+            spark.sql(f"DROP TABLE {_qualified(namespace, table)}")
 
 
-def create_views(source: Source, names: Iterable[str]) -> None:
-    """Make tables of any source temporary views of its session. Nothing is copied or rewritten."""
-    for name in names:
-        source.read(name).createOrReplaceTempView(name)
+def withdraw(spark: SparkSession, namespace: str, names: Collection[str]) -> None:
+    """Remove these names from a namespace, where it has them. No file is touched."""
+    for name in _listed(spark, namespace):
+        if name.partition(_BEHIND)[0] in names:
+            table = _qualified(namespace, name)
+            spark.sql(f"DROP {'VIEW' if _is_view(spark, table) else 'TABLE'} {table}")
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
@@ -42,8 +57,7 @@ def drop_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def table_names(spark: SparkSession, namespace: str) -> list[str]:
-    listed = spark.sql(f"SHOW TABLES IN {_quoted(namespace)}").where("NOT isTemporary")
-    return [table.tableName for table in listed.collect()]
+    return [name for name in _listed(spark, namespace) if _BEHIND not in name]
 
 
 def unused_namespace(label: str) -> str:
@@ -51,28 +65,47 @@ def unused_namespace(label: str) -> str:
     return f"{label}_{uuid4().hex[:12]}"
 
 
-def _point_at(store: TableStore, namespace: str, version: TableVersion) -> None:
-    """Define the table aside and then rename it, so that nobody sees it with partitions missing."""
-    table, draft = (
-        f"{_quoted(namespace)}.{_quoted(name)}" for name in (version.name, f"draft_{uuid4().hex}")
+def _listed(spark: SparkSession, namespace: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {_quoted(namespace)}").collect()
+    return [table.tableName for table in listed if not table.isTemporary]
+
+
+def _is_view(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.getTable(table).tableType == "VIEW"
+
+
+def _prepare(store: TableStore, namespace: str, version: TableVersion, exists: bool) -> list[str]:
+    """Return the statements that make the name show this version.
+
+    Partitions cannot be repointed together, so they are defined aside and shown through a view.
+    """
+    spark, table = store.spark, _qualified(namespace, version.name)
+    is_view = exists and _is_view(spark, table)
+    making_way = [f"DROP TABLE {table}"] if exists and not is_view else []
+    if version.partition_by or is_view:
+        behind = _qualified(namespace, f"{version.name}{_BEHIND}{uuid4().hex}")
+        for statement in _definition(store, behind, version):
+            spark.sql(statement)
+        query = f"SELECT {', '.join(map(_quoted, version.columns))} FROM {behind}"
+        return [*making_way, f"{'ALTER' if is_view else 'CREATE'} VIEW {table} AS {query}"]
+    if exists and spark.table(table).dtypes == list(version.columns.items()):
+        return [f"ALTER TABLE {table} SET LOCATION {_literal(store.root / version.row_folders[0])}"]
+    return [*making_way, *_definition(store, table, version)]
+
+
+def _definition(store: TableStore, table: str, version: TableVersion) -> list[str]:
+    types = version.columns | dict.fromkeys(version.partition_by, "int")
+    columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in types.items())
+    create = f"CREATE TABLE {table} ({columns}) USING parquet"
+    if not version.partition_by:
+        return [f"{create} LOCATION {_literal(store.root / version.row_folders[0])}"]
+    layout = f"PARTITIONED BY ({', '.join(map(_quoted, version.partition_by))})"
+    partitions = " ".join(
+        f"PARTITION ({_partition_values(folder)}) LOCATION {_literal(store.root / folder)}"
+        for folder in version.row_folders
     )
-    columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in version.columns.items())
-    if version.partition_by:
-        layout = f"PARTITIONED BY ({', '.join(map(_quoted, version.partition_by))})"
-        location = store.root / version.name
-    else:
-        layout, location = "", store.root / version.row_folders[0]
-
-    run = store.spark.sql
-    run(f"CREATE TABLE {draft} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
-    if version.partition_by and version.row_folders:
-        partitions = " ".join(
-            f"PARTITION ({_partition_values(folder)}) LOCATION {_literal(store.root / folder)}"
-            for folder in version.row_folders
-        )
-        run(f"ALTER TABLE {draft} ADD {partitions}")
-    run(f"DROP TABLE IF EXISTS {table}")
-    run(f"ALTER TABLE {draft} RENAME TO {table}")
+    additions = [f"ALTER TABLE {table} ADD {partitions}"] if partitions else []
+    return [f"{create} {layout} LOCATION {_literal(store.root / version.name)}", *additions]
 
 
 def _partition_values(folder: str) -> str:
@@ -83,6 +116,10 @@ def _partition_values(folder: str) -> str:
     )
 
 
+def _qualified(namespace: str, name: str) -> str:
+    return f"{_quoted(namespace)}.{_quoted(name)}"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

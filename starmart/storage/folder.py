@@ -60,8 +60,28 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.location}/")
 
 
+class OwnFolders:
+    """Subfolders under names that were made up here, and that may therefore be removed again."""
+
+    def __init__(self, parent: Folder) -> None:
+        self._parent = parent
+        self._names: set[str] = set()
+
+    def reserve(self, prefix: str) -> str:
+        self._names.add(name := prefix + uuid4().hex)
+        return name
+
+    def names(self) -> set[str]:
+        return self._names.copy()
+
+    def remove(self, name: str) -> None:
+        """Raises KeyError for any name that was not reserved here."""
+        self._names.remove(name)
+        self._parent._fs.delete(self._parent._path(name), True)
+
+
 class OwnScratch(Folder):
-    """This process's own subfolder of a shared one: the only place where anything is removed."""
+    """This process's own subfolder of a shared one."""
 
     _NAME = f"starmart-{uuid4().hex}"
 

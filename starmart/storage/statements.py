@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConstraintError
 from starmart.model.spec import TableSpec
 from starmart.operators.changes import updated_rows
-from starmart.operators.frames import duplicate_keys
+from starmart.operators.frames import constant_rows, duplicate_keys
 from starmart.storage.store import TableStore, TableVersion
 
 
@@ -22,16 +22,18 @@ def append_once(store: TableStore, spec: TableSpec, rows: DataFrame, batch_id: s
     """
     if was_appended(store, spec, batch_id):
         return False
-    store.commit(store.stage_append(spec, rows), marks={_receipt(spec, batch_id): True})
+    receipt = constant_rows(store.spark, [{"batch_id": batch_id}], "batch_id string")
+    store.commit(store.stage_append(spec, rows), store.stage_append(_receipts(spec), receipt))
     return True
 
 
 def was_appended(store: TableStore, spec: TableSpec, batch_id: str) -> bool:
-    return store.mark(_receipt(spec, batch_id), False)
+    name = _receipts(spec)
+    return name in store and not store.read(name).where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def _receipt(spec: TableSpec, batch_id: str) -> str:
-    return f"appended/{spec.name}/{batch_id}"
+def _receipts(spec: TableSpec) -> str:
+    return f"{spec.name}_appended_batches"
 
 
 def update_from(
@@ -60,13 +62,19 @@ def update_from(
 
 
 def stage_increments(
-    store: TableStore, spec: TableSpec, increments: DataFrame, keep: Column | None = None
+    store: TableStore,
+    spec: TableSpec,
+    increments: DataFrame,
+    keep: Column | None = None,
+    maxima: Sequence[str] = (),
 ) -> TableVersion:
     """Stage a table of sums with ``increments``, one row per key, added to it.
 
-    Only the rows of those keys are written. If given, ``keep`` says which of them remain.
+    Only the rows of those keys are written. If given, ``keep`` says which of them remain. The
+    columns named in ``maxima`` take the greater value instead of the sum.
     """
     key = list(spec.key)
+    values = [name for name in spec.columns if name not in key]
     totals = increments
     if spec.name in store:
         totals = (
@@ -74,7 +82,7 @@ def stage_increments(
             .join(increments, key, "left_semi")
             .unionByName(increments)
             .groupBy(*key)
-            .agg(*[F.sum(name).alias(name) for name in spec.columns if name not in key])
+            .agg(*[(F.max if name in maxima else F.sum)(name).alias(name) for name in values])
         )
     if keep is None:
         return store.stage_patch(spec, totals, key)

@@ -9,7 +9,8 @@ versions by creating one small file. A job that dies in between has changed noth
     root/fact_order/revision=1/write_id=9f3c…/        a full load
     root/fact_order/revision=2/write_id=41be…/        an append or a patch
 
-Nothing is ever deleted here. A store expects one writing job at a time and any number of readers.
+A store frees only folders that it has written itself. Those of earlier jobs, which others may still
+be reading, are only listed. It expects one writing job at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -18,21 +19,21 @@ import json
 import logging
 import threading
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.errors import CommitConflictError, UnknownTableError
+from starmart.functions.numbers import quotient
 from starmart.model.spec import TableSpec, conform
 from starmart.operators.joins import splittable
 from starmart.runtime import run_together, scratch_folder, writer
 from starmart.sources import FrameSource
-from starmart.storage.folder import Folder
+from starmart.storage.folder import Folder, OwnFolders
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,8 @@ class TableVersion:
     """The folders that make up one state of a table.
 
     ``key_folders`` hold the ``patch_key`` values that patches have replaced. A row counts unless
-    its key appears there under a later revision than its own.
+    its key appears there under a later revision than its own. ``periods`` is as in the table's
+    declaration.
     """
 
     name: str
@@ -55,6 +57,12 @@ class TableVersion:
     row_folders: list[str] = field(default_factory=list)
     patch_key: list[str] = field(default_factory=list)
     key_folders: list[str] = field(default_factory=list)
+    periods: list[list] = field(default_factory=list)
+
+    @property
+    def writes(self) -> set[str]:
+        """The ``table/revision/write_id`` folders that it uses all or a part of."""
+        return {"/".join(folder.split("/")[:3]) for folder in self.row_folders + self.key_folders}
 
     @property
     def is_compact(self) -> bool:
@@ -75,6 +83,7 @@ class TableStore:
         self.spark = spark
         self.root = Folder(spark, root)
         self._lock = threading.RLock()
+        self._own = OwnFolders(self.root)
         self._state: dict[str, Any] = {"commit": 0, "tables": {}, "marks": {}}
         if newest := self.root.last("_commits/*.json"):
             self._state = json.loads(self.root.read_text(newest))
@@ -240,14 +249,21 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of uncommitted writes, for a retention job to expire."""
-        in_use = {
-            "/".join(folder.split("/")[:3])
-            for version in map(self.version, self.names())
-            for folder in version.row_folders + version.key_folders
-        }
-        written = self.root.glob("*/revision=*/write_id=*")
+        in_use, written = self._writes_in_use(), self.root.glob("*/revision=*/write_id=*")
         return [self.root / folder for folder in written if folder not in in_use]
 
+    def free_unused(self, names: Collection[str] | None = None) -> None:
+        """Remove the unused folders that this store wrote, of all tables or of those named.
+
+        Versions that are staged but not committed go too, and readers of replaced ones then fail.
+        """
+        for folder in self._own.names() - self._writes_in_use():
+            if names is None or folder.split("/")[0] in names:
+                self._own.remove(folder)
+
+    def _writes_in_use(self) -> set[str]:
+        return {folder for name in self.names() for folder in self.version(name).writes}
+
     def _current(self) -> dict[str, Any]:
         with self._lock:
             while self.root.exists(following := _commit_file(self._state["commit"] + 1)):
@@ -262,7 +278,11 @@ class TableStore:
         if any(columns[name] != "int" for name in spec.partition_by):
             raise ValueError(f"{spec.name} can only be partitioned by int columns")
         return TableVersion(
-            spec.name, self._revision(spec.name) + 1, columns, list(spec.partition_by)
+            spec.name,
+            self._revision(spec.name) + 1,
+            columns,
+            [*spec.partition_by, *(period.name for period in spec.periods)],
+            periods=list(map(list, spec.periods)),
         )
 
     def _successor(self, spec: TableSpec) -> TableVersion:
@@ -297,10 +317,11 @@ class TableStore:
         return touched
 
     def _write(self, version: TableVersion, rows: DataFrame, gather: bool = True) -> list[str]:
-        folder = f"{version.name}/revision={version.revision}/write_id={uuid4().hex}"
+        folder = self._own.reserve(f"{version.name}/revision={version.revision}/write_id=")
         if not version.partition_by:
             writer(rows).parquet(self.root / folder)
             return [folder]
+        rows = rows.withColumns({name: quotient(F.col(of), by) for name, of, by in version.periods})
         if gather:
             # This gives each partition few files, while a large one is still split over tasks.
             rows = rows.hint("rebalance", *version.partition_by)
@@ -312,6 +333,7 @@ class TableStore:
     ) -> DataFrame:
         types = {name: version.columns[name] for name in columns}
         types |= {"revision": "int", "write_id": "string"}
+        types |= {name: "int" for name, _, _ in version.periods}
         reader = self.spark.read.schema(", ".join(f"`{name}` {types[name]}" for name in types))
         if folders:
             reader = reader.option("basePath", self.root / version.name)

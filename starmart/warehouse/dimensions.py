@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.defaults import CALENDAR_DAYS, CALENDAR_START
+from starmart.defaults import CALENDAR_DAYS, CALENDAR_START, UNKNOWN, UNKNOWN_CUSTOMER_ID
 from starmart.functions import dates
 from starmart.functions.text import or_unknown
-from starmart.operators.hierarchy import closure
+from starmart.operators.hierarchy import closure, descendants
 
 # Nearly three centuries. Reports broadcast the calendar, and this keeps it to a few megabytes.
 LONGEST_CALENDAR = 100_000
@@ -41,6 +41,13 @@ def dim_customer(customers: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def with_unknown_member(customers: DataFrame) -> DataFrame:
+    """The customer dimension and the member that stands for no customer."""
+    labels = [F.lit(UNKNOWN) for _ in customers.columns[1:]]
+    member = customers.sparkSession.range(1, numPartitions=1)
+    return customers.union(member.select(F.lit(UNKNOWN_CUSTOMER_ID), *labels))
+
+
 def dim_store(stores: DataFrame) -> DataFrame:
     """Stores, with a missing phone or email labelled. A missing address stays null."""
     contacts = map(or_unknown, ["phone", "email"])
@@ -74,9 +81,14 @@ def dim_staff(staffs: DataFrame) -> DataFrame:
 def dim_date(
     spark: SparkSession, start: date = CALENDAR_START, days: int = CALENDAR_DAYS
 ) -> DataFrame:
-    """One row per day. The week is the ISO week, so early January can be in week 52 or 53."""
+    """A calendar that is short enough to broadcast."""
     if not 0 < days <= LONGEST_CALENDAR:
         raise ValueError(f"a calendar has 1 to {LONGEST_CALENDAR} days, not {days}")
+    return calendar_days(spark, start, days)
+
+
+def calendar_days(spark: SparkSession, start: date, days: int) -> DataFrame:
+    """One row per day. The week is the ISO week, so early January can be in week 52 or 53."""
     day = F.col("date")
     return (
         spark.range(days, numPartitions=1)
@@ -114,3 +126,9 @@ def staff_hierarchy(staffs: DataFrame, include_self: bool = True) -> DataFrame:
     if not include_self:
         return bridge
     return bridge.union(staffs.select("staff_id", "staff_id", F.lit(0)))
+
+
+def teams_of(staffs: DataFrame, managers: DataFrame) -> DataFrame:
+    """The ``staff_id`` and ``subordinate_id`` of the bridge's rows for these managers alone."""
+    teams = descendants(reporting_lines(staffs), managers.select("staff_id"))
+    return teams.toDF("staff_id", "subordinate_id")

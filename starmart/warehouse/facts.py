@@ -11,47 +11,46 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.defaults import UNKNOWN_CUSTOMER_ID
 from starmart.functions.dates import as_of_date, date_key, days_between, key_of
 from starmart.functions.money import Discount, discounted_amount, line_amount
 from starmart.functions.numbers import checked_cast
 from starmart.model.spec import MONEY
-from starmart.operators.joins import join_headers
+from starmart.operators.joins import join_headers, spread_join
 
 PARTIES = ["customer_id", "staff_id", "store_id", "product_id"]
 
 
-def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Each line with its order's header. Empty orders and lines without an order give nothing.
+def order_lines(orders: DataFrame, order_items: DataFrame, how: str = "inner") -> DataFrame:
+    """Each line with its order's header. Empty orders and, by default, stray lines give nothing.
 
     An order of very many lines is spread over as many tasks as it needs.
     """
-    return join_headers(order_items, orders, key="order_id", line_number="item_id")
+    return join_headers(order_items, orders, "order_id", "item_id", how)
+
+
+def with_products(order_items: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
+    """Each line with the columns of its product. A best seller's lines are spread over tasks."""
+    return spread_join(order_items, products, ["product_id"], how, by=["order_id", "item_id"])
+
+
+def with_unknown_customer(lines: DataFrame) -> DataFrame:
+    return lines.fillna(UNKNOWN_CUSTOMER_ID, ["customer_id"])
 
 
 def fact_order(lines: DataFrame, discount: Discount = Discount.PER_UNIT) -> DataFrame:
     """One row per order line, whatever its status. An amount too large to store fails the job."""
-    return lines.select(
-        date_key(F.col("order_date")).alias("order_date_id"),
-        date_key(F.col("required_date")).alias("requirement_date_id"),
-        *PARTIES,
-        "order_id",
-        *_measures("order_amount", discount),
-    )
+    return lines.select(_order_columns(discount))
 
 
 def fact_shipment(lines: DataFrame, discount: Discount = Discount.PER_UNIT) -> DataFrame:
     """One row per line of an order that has a ship date, keyed by that date."""
-    return lines.where(F.col("shipped_date").isNotNull()).select(
-        date_key(F.col("shipped_date")).alias("shipment_date_id"),
-        *PARTIES,
-        "order_id",
-        *_measures("shipment_amount", discount),
-    )
+    return lines.where(F.isnotnull("shipped_date")).select(_shipment_columns(discount))
 
 
 def fact_order_snapshot(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per line of an unshipped order, with its age on ``as_of``, today by default."""
-    return snapshot_rows(lines.where(F.col("shipped_date").isNull()), as_of)
+    return snapshot_rows(lines.where(F.isnull("shipped_date")), as_of)
 
 
 def snapshot_rows(lines: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -59,19 +58,25 @@ def snapshot_rows(lines: DataFrame, as_of: date | None = None) -> DataFrame:
 
     No source records deliveries yet, so that milestone is always null.
     """
-    pending_until = F.coalesce("shipped_date", as_of_date(as_of))
+    return lines.select(_snapshot_columns(as_of))
+
+
+def facts_side_by_side(lines: DataFrame) -> DataFrame:
+    """Each line's row in each of the three order facts, as a struct; null where it has none."""
+    is_shipped, discount = F.isnotnull("shipped_date"), Discount.PER_UNIT
     return lines.select(
-        "order_id",
-        date_key(F.col("order_date")).alias("order_date_id"),
-        date_key(F.col("required_date")).alias("requirement_date_id"),
-        date_key(F.col("shipped_date")).alias("shipment_date_id"),
-        F.lit(None).cast("int").alias("delivery_date_id"),
-        "order_status",
-        *PARTIES,
-        days_between("order_date", pending_until).alias("days_pending"),
+        F.struct(_order_columns(discount)).alias("fact_order"),
+        F.when(is_shipped, F.struct(_shipment_columns(discount))).alias("fact_shipment"),
+        F.when(~is_shipped, F.struct(_snapshot_columns(None))).alias("fact_order_snapshot"),
     )
 
 
+def amounts_fit(discount: Discount = Discount.PER_UNIT) -> Column:
+    """Whether the facts can store both amounts of a line."""
+    gross, net = (amount.try_cast(MONEY) for amount in (line_amount(), discounted_amount(discount)))
+    return gross.isNotNull() & net.isNotNull()
+
+
 def fact_store_stock(stocks: DataFrame, snapshot_date: date) -> DataFrame:
     """The present stock, stamped with the day of the snapshot."""
     return stocks.select(
@@ -79,6 +84,38 @@ def fact_store_stock(stocks: DataFrame, snapshot_date: date) -> DataFrame:
     )
 
 
+def _order_columns(discount: Discount) -> list[Column | str]:
+    return [*_order_dates(), *PARTIES, "order_id", *_measures("order_amount", discount)]
+
+
+def _shipment_columns(discount: Discount) -> list[Column | str]:
+    return [_shipment_date(), *PARTIES, "order_id", *_measures("shipment_amount", discount)]
+
+
+def _snapshot_columns(as_of: date | None) -> list[Column | str]:
+    pending_until = F.coalesce("shipped_date", as_of_date(as_of))
+    return [
+        "order_id",
+        *_order_dates(),
+        _shipment_date(),
+        F.lit(None).cast("int").alias("delivery_date_id"),
+        "order_status",
+        *PARTIES,
+        days_between("order_date", pending_until).alias("days_pending"),
+    ]
+
+
+def _order_dates() -> list[Column]:
+    return [
+        date_key(F.col("order_date")).alias("order_date_id"),
+        date_key(F.col("required_date")).alias("requirement_date_id"),
+    ]
+
+
+def _shipment_date() -> Column:
+    return date_key(F.col("shipped_date")).alias("shipment_date_id")
+
+
 def _measures(amount: str, discount: Discount) -> list[Column]:
     amounts = {amount: line_amount(), f"discounted_{amount}": discounted_amount(discount)}
     return [

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from datetime import date
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.defaults import CALENDAR_DAYS, CALENDAR_START, EXTRACT_DATE
 from starmart.functions.dates import key_of
 from starmart.functions.money import Discount
+from starmart.model.spec import Period, TableSpec
 from starmart.model.star import FACT_STORE_STOCK, STAR
 from starmart.sources import Source
 from starmart.sources.files import FileSource
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse import dimensions, facts
 
-# The date by which each transaction fact is divided when it is stored in daily folders.
+# The date by which each transaction fact is divided into folders.
 FOLDER_DATES = {"fact_order": "order_date_id", "fact_shipment": "shipment_date_id"}
 
-# From about this many order lines on, the days of several years each fill a file of useful size.
-DAILY_FOLDERS_FROM_LINES = 500_000_000
+# What a date key is divided by to name the folder of each period.
+FOLDER_PERIODS = {"day": 1, "month": 100, "year": 10_000}
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,10 @@ class StarSettings:
     """The choices that shape a warehouse.
 
     ``as_of`` is the day on which open orders are aged, and ``stock_date`` the day that the stock
-    snapshot is filed under, by default the same. ``daily_folders`` partitions the transaction facts
-    by date, so that a join with the calendar reads only the days it selects; left at None, it is
-    decided by the number of order lines.
+    snapshot is filed under, by default the same. With ``extend_calendar``, the calendar grows to
+    cover both. The transaction facts get a folder per ``folder_period``, which is the unit that
+    compaction rewrites. With ``unknown_customer``, orders without a customer get a member of their
+    own in the dimension, so that inner joins keep them.
     """
 
     as_of: date = field(default_factory=date.today)
@@ -40,7 +42,18 @@ class StarSettings:
     discount: Discount = Discount.PER_UNIT
     calendar_start: date = CALENDAR_START
     calendar_days: int = CALENDAR_DAYS
-    daily_folders: bool | None = None
+    extend_calendar: bool = False
+    folder_period: str = "month"
+    unknown_customer: bool = False
+
+    @property
+    def calendar(self) -> tuple[date, int]:
+        """The calendar's first day and its number of days."""
+        ends = [self.calendar_start, self.calendar_start + timedelta(self.calendar_days - 1)]
+        if not self.extend_calendar:
+            return self.calendar_start, self.calendar_days
+        needed = [*ends, self.as_of, self.stock_date or self.as_of]
+        return min(needed), (max(needed) - min(needed)).days + 1
 
 
 @dataclass(frozen=True)
@@ -65,9 +78,10 @@ class StarView:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        if self.lines is not None:
-            return self.lines
-        return facts.order_lines(self.source.read("store_orders"), self.source.read("order_items"))
+        lines = self.lines
+        if lines is None:
+            lines = facts.order_lines(*map(self.source.read, ["store_orders", "order_items"]))
+        return facts.with_unknown_customer(lines) if self.settings.unknown_customer else lines
 
     def read(self, name: str) -> DataFrame:
         read, settings = self.source.read, self.settings
@@ -75,12 +89,10 @@ class StarView:
             "dim_product": lambda: dimensions.dim_product(
                 read("products"), read("brands"), read("categories")
             ),
-            "dim_customer": lambda: dimensions.dim_customer(read("customers")),
+            "dim_customer": self._dim_customer,
             "dim_store": lambda: dimensions.dim_store(read("stores")),
             "dim_staff": lambda: dimensions.dim_staff(read("staffs")),
-            "dim_date": lambda: dimensions.dim_date(
-                self.spark, settings.calendar_start, settings.calendar_days
-            ),
+            "dim_date": lambda: dimensions.dim_date(self.spark, *settings.calendar),
             "staff_hierarchy": lambda: dimensions.staff_hierarchy(read("staffs")),
             "fact_order": lambda: facts.fact_order(self.order_lines, settings.discount),
             "fact_shipment": lambda: facts.fact_shipment(self.order_lines, settings.discount),
@@ -96,16 +108,19 @@ class StarView:
         spec, rows = STAR[name], self.read(name)
         if spec is FACT_STORE_STOCK:
             return store.stage_partitions(spec, rows, [[key_of(self._stock_date)]])
-        if name in FOLDER_DATES and self._wants_daily_folders():
-            spec = spec.partitioned_by(FOLDER_DATES[name])
-        return store.stage(spec, rows)
+        return store.stage(self._in_folders(spec) if name in FOLDER_DATES else spec, rows)
 
     @property
     def _stock_date(self) -> date:
         return self.settings.stock_date or self.settings.as_of
 
-    def _wants_daily_folders(self) -> bool:
-        if self.settings.daily_folders is not None:
-            return self.settings.daily_folders
-        lines = self.source.read("order_items") if self.lines is None else self.lines
-        return lines.count() >= DAILY_FOLDERS_FROM_LINES
+    def _dim_customer(self) -> DataFrame:
+        known = dimensions.dim_customer(self.source.read("customers"))
+        return dimensions.with_unknown_member(known) if self.settings.unknown_customer else known
+
+    def _in_folders(self, fact: TableSpec) -> TableSpec:
+        """Daily folders are named by the date key, so a join with the calendar prunes them."""
+        key, period = FOLDER_DATES[fact.name], self.settings.folder_period
+        if period == "day":
+            return fact.partitioned_by(key)
+        return replace(fact, periods=(Period(period, key, FOLDER_PERIODS[period]),))

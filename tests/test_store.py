@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -204,3 +204,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(StarmartError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("spec", [NOTES, BY_DAY])
+def test_a_name_shows_a_whole_version_at_every_step_of_publishing(spark, store, notes, spec):
+    namespace, second, seen = catalog.unused_namespace("notes"), [(8, 1, "x"), (9, 2, "y")], []
+    store.save(spec, notes(*FIRST))
+    catalog.publish(store, namespace)
+    store.save(spec, notes(*second))
+
+    def run_and_look(statement: str, run=spark.sql):
+        result = run(statement)
+        seen.append(rows(spark.table(f"{namespace}.notes")))
+        return result
+
+    with patch.object(spark, "sql", run_and_look):
+        catalog.publish(store, namespace)
+    assert all(version in (FIRST, second) for version in seen) and seen[-1] == second
+    assert catalog.table_names(spark, namespace) == ["notes"]
+
+
+def test_a_reader_keeps_its_rows_when_the_table_is_rebuilt_with_other_columns(store, notes):
+    reader = store.save(NOTES, notes(*FIRST))
+    rebuilt = store.save(NOTES.name, reader.select("text").distinct())
+    assert rows(rebuilt) == [("a",), ("b",), ("c",)]
+    assert rows(reader) == FIRST
