@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.money import TOTAL
 from starmart.lake.records import typed_records
+from starmart.maintenance.ledger import Ledger, ledger_name
 from starmart.model.operational import CUSTOMERS
 from starmart.model.star import DIM_CUSTOMER
 from starmart.operators.changes import latest
 from starmart.operators.frames import union_all
+from starmart.operators.joins import spread_join
+from starmart.runtime import materialize
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.dimensions import dim_customer
 
@@ -23,10 +27,17 @@ def customer_corrections(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_customer_corrections(store: TableStore, lines: DataFrame) -> TableVersion:
-    """Stage the dimension with each corrected customer overwritten or added by their last line."""
-    newest = latest(customer_corrections(lines), CUSTOMERS.key, ["line_id"])
-    return store.stage_patch(DIM_CUSTOMER, dim_customer(newest), DIM_CUSTOMER.key)
+def stage_customer_corrections(store: TableStore, lines: DataFrame) -> list[TableVersion]:
+    """Stage the dimension with each corrected customer overwritten or added by their last line.
+
+    A line that is no later than one already applied to its customer changes nothing.
+    """
+    ledger = Ledger(store, ledger_name(DIM_CUSTOMER.name), CUSTOMERS.key, ["line_id"])
+    newest = materialize(ledger.unseen(customer_corrections(lines)))
+    return [
+        store.stage_patch(DIM_CUSTOMER, dim_customer(newest), DIM_CUSTOMER.key),
+        ledger.stage(newest.select(*ledger.key, *ledger.version)),
+    ]
 
 
 def customer_history(customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -54,3 +65,26 @@ def customer_history(customers: DataFrame, lines: DataFrame) -> DataFrame:
             F.lead("landed_on").over(in_time).alias("valid_to"),
         )
     )
+
+
+def with_customer_versions(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with its customer's address as it was on the order date, and as it is now.
+
+    ``orders`` carry their line totals. A customer has at most one version per day, so the versions
+    travel as one short list and no order is repeated for them.
+    """
+    version = F.struct("version", "valid_from", "valid_to", "zip_code", "state")
+    versions = history.groupBy("customer_id").agg(F.collect_list(version).alias("versions"))
+    day = F.col("order_date")
+
+    def holds(candidate: Column) -> Column:
+        start, end = candidate["valid_from"], candidate["valid_to"]
+        return (start.isNull() | (start <= day)) & (end.isNull() | (end > day))
+
+    then, now = F.get(F.filter("versions", holds), 0), F.array_max("versions")
+    orders = materialize(orders.select("order_id", "customer_id", day, F.col("amount").cast(TOTAL)))
+    return spread_join(orders, versions, ["customer_id"], "left", by=["order_id"]).select(
+        *orders.columns,
+        *[then[name].alias(name) for name in ("version", "zip_code", "state")],
+        *[now[name].alias(f"current_{name}") for name in ("zip_code", "state")],
+    )

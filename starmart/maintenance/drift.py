@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.model.star import ORDER_FACTS
+from starmart.reports.order_summary import summarize_facts, summarize_source
+from starmart.sources import Source
+
 # The source columns that the facts reflect, and where the order summary holds them.
 _COMPARED = {
     "customer_id": "customer_id",
@@ -16,6 +20,12 @@ _COMPARED = {
 }
 
 
+def warehouse_drift(warehouse: Source, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The orders in which the stored facts differ from the operational tables."""
+    stored = summarize_facts(*map(warehouse.read, ORDER_FACTS))
+    return order_drift(stored, summarize_source(orders, order_items))
+
+
 def order_drift(loaded: DataFrame, current: DataFrame) -> DataFrame:
     """The orders that differ between two order summaries.
 

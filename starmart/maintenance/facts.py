@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from starmart.functions.money import Discount
 from starmart.maintenance.orders import changed_lines, latest_states, living, stage_changes
 from starmart.model.spec import TableSpec
-from starmart.model.star import FACT_ORDER, FACT_SHIPMENT
+from starmart.model.star import FACT_ORDER, FACT_SHIPMENT, ORDER_FACTS
+from starmart.operators.pruning import near_keys
 from starmart.runtime import materialize
 from starmart.storage.statements import append_once, was_appended
 from starmart.storage.store import TableStore, TableVersion
-from starmart.warehouse.facts import fact_order, fact_shipment
+from starmart.warehouse.facts import fact_order, fact_shipment, with_unknown_customer
+from starmart.warehouse.star_view import StarSettings
 
 _BUILDERS: dict[TableSpec, Callable[[DataFrame, Discount], DataFrame]] = {
     FACT_ORDER: fact_order,
@@ -22,15 +24,29 @@ _BUILDERS: dict[TableSpec, Callable[[DataFrame, Discount], DataFrame]] = {
 }
 
 
-def discount_marks(tables: Collection[str], discount: Discount) -> dict[str, str]:
-    """What a load commits with ``tables``, so that later rows read the discount as it did."""
-    return {f"discount/{fact.name}": discount.value for fact in _BUILDERS if fact.name in tables}
+def derivation_marks(tables: Collection[str], settings: StarSettings) -> dict[str, str | bool]:
+    """What a load commits with ``tables``, so that later rows are derived as its own were."""
+    marks = {}
+    for name in ORDER_FACTS.keys() & tables:
+        marks[f"discount/{name}"] = settings.discount.value
+        marks[f"unknown_customer/{name}"] = settings.unknown_customer
+    return marks
 
 
 def loaded_discount(store: TableStore, fact: TableSpec = FACT_ORDER) -> Discount:
     return Discount(store.mark(f"discount/{fact.name}", Discount.PER_UNIT.value))
 
 
+def has_unknown_customer(store: TableStore, fact: TableSpec = FACT_ORDER) -> bool:
+    return store.mark(f"unknown_customer/{fact.name}", False)
+
+
+def as_loaded(store: TableStore, fact: TableSpec, lines: DataFrame) -> DataFrame:
+    """The order or shipment fact's rows for ``lines``, derived as its last load derived them."""
+    lines = with_unknown_customer(lines) if has_unknown_customer(store, fact) else lines
+    return _BUILDERS[fact](lines, loaded_discount(store, fact))
+
+
 def append_new_orders(
     store: TableStore,
     loaded_orders: DataFrame,
@@ -40,12 +56,15 @@ def append_new_orders(
 ) -> bool:
     """Append the lines of orders that are in ``changes`` but not among ``loaded_orders``.
 
-    Earlier rows are left as loaded. Returns False, and adds nothing, for a repeated ``batch_id``.
+    An order that the fact already holds is left as it is, whichever batch brought it. Returns
+    False, and adds nothing, for a repeated ``batch_id``.
     """
     if was_appended(store, FACT_ORDER, batch_id):
         return False
     placed = materialize(latest_states(changes).join(loaded_orders, "order_id", "left_anti"))
-    return append_once(store, FACT_ORDER, _derive(store, FACT_ORDER, order_items, placed), batch_id)
+    held = near_keys(store.read(FACT_ORDER.name), placed, "order_id").select("order_id").distinct()
+    new = materialize(placed.join(held, "order_id", "left_anti"))
+    return append_once(store, FACT_ORDER, _derive(store, FACT_ORDER, order_items, new), batch_id)
 
 
 def stage_fact_update(
@@ -65,5 +84,4 @@ def stage_changed_orders(
 
 
 def _derive(store: TableStore, fact: TableSpec, items: DataFrame, states: DataFrame) -> DataFrame:
-    lines = changed_lines(living(states), states, items)
-    return _BUILDERS[fact](lines, loaded_discount(store, fact))
+    return as_loaded(store, fact, changed_lines(living(states), states, items))

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.maintenance.ledger import Ledger, ledger_name
 from starmart.model.operational import STORE_ORDERS
 from starmart.model.spec import BOOLEAN, ID, Field, TableSpec
-from starmart.operators.changes import latest
-from starmart.operators.joins import in_range_of
+from starmart.operators.changes import latest, newer_than
+from starmart.operators.pruning import near_keys
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore, TableVersion
 from starmart.warehouse.facts import order_lines
@@ -52,22 +53,15 @@ def overlay(orders: DataFrame, states: DataFrame) -> DataFrame:
     return orders.join(states, "order_id", "left_anti").unionByName(living(states))
 
 
-def newer_states(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The latest states that are newer than the ``applied`` ones."""
-    seen = applied.where(F.isnotnull("change_id")).select(
-        "order_id", F.col("change_id").alias("applied_id")
-    )
-    return (
-        latest_states(changes)
-        .join(seen, "order_id", "left")
-        .where(F.isnull("applied_id") | (F.col("change_id") > F.col("applied_id")))
-        .drop("applied_id")
-    )
+def lines_of(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The lines of a batch of orders, read from the parts of the table that can hold them."""
+    nearby = near_keys(order_items, orders, "order_id")
+    return order_lines(orders.select("order_id"), nearby, "left_semi")
 
 
 def changed_lines(orders: DataFrame, states: DataFrame, order_items: DataFrame) -> DataFrame:
     """The lines of ``orders``, which are all among a batch's ``states``, with their headers."""
-    return order_lines(orders, in_range_of(order_items, states, "order_id"))
+    return order_lines(orders, near_keys(order_items, states, "order_id"))
 
 
 def start_order_copy(store: TableStore, orders: DataFrame) -> None:
@@ -77,7 +71,8 @@ def start_order_copy(store: TableStore, orders: DataFrame) -> None:
 
 def merge_into_order_copy(store: TableStore, changes: DataFrame) -> None:
     """Apply one batch of inserts, updates and deletes to the stored copy, whole or not at all."""
-    states = newer_states(changes, store.read(ORDER_STATES.name))
+    stored = store.read(ORDER_STATES.name)
+    states = newer_than(latest_states(changes), stored, ORDER_STATES.key, ["change_id"])
     store.commit(store.stage_patch(ORDER_STATES, states, ORDER_STATES.key))
 
 
@@ -85,9 +80,9 @@ def read_order_copy(store: TableStore) -> DataFrame:
     return living(store.read(ORDER_STATES.name))
 
 
-def ledger_name(table: str) -> str:
-    """The table that holds the order states applied to ``table`` since its last full load."""
-    return f"{table}_applied_changes"
+def order_ledger(store: TableStore, table: str) -> Ledger:
+    """The order states applied to ``table`` since its last full load."""
+    return Ledger(store, ledger_name(table), ORDER_STATES.key, ["change_id"])
 
 
 def stage_changes(
@@ -98,9 +93,6 @@ def stage_changes(
     ``stage`` gets the order states that the table has not seen yet and stages their effect. Once
     both versions are committed, together, repeating the batch finds nothing new.
     """
-    ledger = ledger_name(table)
-    states = materialize(
-        newer_states(changes, store.read(ledger)) if ledger in store else latest_states(changes)
-    )
-    steps = [partial(stage, states), partial(store.stage_patch, ledger, states, ["order_id"])]
-    return run_together(store.spark, steps)
+    ledger = order_ledger(store, table)
+    states = materialize(ledger.unseen(changes.select(*ORDER_STATES.columns)))
+    return run_together(store.spark, [partial(stage, states), partial(ledger.stage, states)])

@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 
 from starmart.defaults import EXTRACT_DATE, FEED_END_DATE
 from starmart.maintenance import customers, drift, facts, orders, shipment_summary, snapshot, stock
-from starmart.model.star import DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_SNAPSHOT, FACT_STORE_STOCK
-from starmart.operators.frames import count_true
-from starmart.operators.joins import splittable
-from starmart.reports.order_summary import summarize_source
-from starmart.sources.files import read_tables
+from starmart.maintenance.calendar import extend_calendar
+from starmart.maintenance.lake_orders import HELD_LINES, consolidate_lake_orders
+from starmart.model.star import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    FACT_ORDER,
+    FACT_ORDER_SNAPSHOT,
+    FACT_STORE_STOCK,
+    ORDER_FACTS,
+)
+from starmart.operators.frames import count_true, union_all
+from starmart.plans.load import load_tables
+from starmart.reports.order_summary import orders_with_totals
+from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
 from starmart.warehouse.queries import store_with
+from starmart.warehouse.star_view import StarSettings
 
 _ORDER_TABLES = ("store_orders", "order_items", "order_changes")
 
@@ -57,8 +67,7 @@ def fact_order_snapshot_refresh(
     """The open-order snapshot after the orders that have since shipped were marked."""
     store = store_with(spark, data_dir, FACT_ORDER_SNAPSHOT.name)
     (changes,) = read_tables(spark, data_dir, "order_changes")
-    changed_orders = splittable(orders.living(orders.latest_states(changes)))
-    snapshot.refresh_snapshot(store, changed_orders, as_of)
+    snapshot.refresh_snapshot(store, orders.living(orders.latest_states(changes)), as_of)
     return store.read(FACT_ORDER_SNAPSHOT.name)
 
 
@@ -85,15 +94,38 @@ def shipment_summary_incremental(spark: SparkSession, data_dir: str) -> DataFram
 def warehouse_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which facts loaded from the extract differ from the source's later state."""
     loaded, order_items, changes = read_tables(spark, data_dir, *_ORDER_TABLES)
-    current = orders.current_orders(loaded, changes)
-    return drift.order_drift(*[summarize_source(state, order_items) for state in (loaded, current)])
+    warehouse = TableStore.scratch(spark, "warehouse")
+    load_tables(FileSource(spark, data_dir), warehouse, [*ORDER_FACTS], StarSettings(EXTRACT_DATE))
+    return drift.warehouse_drift(warehouse, orders.current_orders(loaded, changes), order_items)
+
+
+def lake_order_consolidation(
+    spark: SparkSession, data_dir: str, cut_offs: Sequence[date] = (date(2021, 7, 12),)
+) -> DataFrame:
+    """The order fact and the lines held back, after till orders came in by day of landing."""
+    store = store_with(spark, data_dir, FACT_ORDER.name)
+    *tables, lines = read_tables(spark, data_dir, "store_orders", "order_items", "lake_lines")
+    batch = count_true(F.col("landed_on") >= day for day in cut_offs)
+    for number in range(len(cut_offs) + 1):
+        consolidate_lake_orders(store, *tables, lines.where(batch == number))
+    return union_all(
+        store.read(name).drop("item_id").withColumn("held", F.lit(name == HELD_LINES))
+        for name in (FACT_ORDER.name, HELD_LINES)
+    )
+
+
+def dim_date_extension(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """The calendar after it was extended to the as-of date and to every date that the facts use."""
+    store = store_with(spark, data_dir, DIM_DATE.name)
+    extend_calendar(store, *read_tables(spark, data_dir, "store_orders", "order_items"), as_of)
+    return store.read(DIM_DATE.name)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension after the corrections in the lake were applied."""
     store = store_with(spark, data_dir, DIM_CUSTOMER.name)
     (lines,) = read_tables(spark, data_dir, "lake_lines")
-    store.commit(customers.stage_customer_corrections(store, lines))
+    store.commit(*customers.stage_customer_corrections(store, lines))
     return store.read(DIM_CUSTOMER.name)
 
 
@@ -102,13 +134,20 @@ def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_history(*read_tables(spark, data_dir, "customers", "lake_lines"))
 
 
+def order_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current order with its customer's address as it was that day, and as it is now."""
+    loaded, order_items, changes = read_tables(spark, data_dir, *_ORDER_TABLES)
+    current = orders_with_totals(orders.current_orders(loaded, changes), order_items)
+    return customers.with_customer_versions(current, dim_customer_history(spark, data_dir))
+
+
 def sink_update_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock list after each quantity was set to its latest shelf count."""
     stocks, counts = read_tables(spark, data_dir, "stocks", "stock_counts")
     store = TableStore.scratch(spark, "stocks")
     store.commit(store.stage(stock.COUNTED_STOCKS, stocks))
     stock.apply_counts(store, counts)
-    return store.read(stock.COUNTED_STOCKS.name)
+    return store.read(stock.COUNTED_STOCKS.name).drop(*stock.COUNT_ORDER)
 
 
 def stock_snapshot_backfill(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.money import TOTAL, line_amount, total
-from starmart.maintenance.orders import changed_lines, ledger_name, living, overlay, stage_changes
+from starmart.maintenance.ledger import ledger_name
+from starmart.maintenance.orders import changed_lines, living, overlay, stage_changes
 from starmart.model.spec import COUNT, DATE, ID, Field, TableSpec
 from starmart.runtime import materialize
 from starmart.storage.statements import stage_increments

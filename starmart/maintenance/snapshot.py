@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_of_date, date_key, days_between, key_to_date
-from starmart.maintenance.orders import changed_lines, living, stage_changes
+from starmart.maintenance.facts import has_unknown_customer
+from starmart.maintenance.orders import ORDER_STATES, changed_lines, living, order_ledger
 from starmart.model.star import FACT_ORDER_SNAPSHOT
+from starmart.runtime import materialize, run_together
 from starmart.storage.statements import update_from
 from starmart.storage.store import TableStore, TableVersion
-from starmart.warehouse.facts import snapshot_rows
+from starmart.warehouse.facts import snapshot_rows, with_unknown_customer
 
 
 def shipment_milestone(as_of: date | None = None) -> dict[str, Column]:
@@ -45,21 +48,33 @@ def stage_snapshot_merge(
     """Add new and reopened orders, drop deleted ones, age open ones and stop the clock of the rest.
 
     ``shipped_before`` are the orders that had already shipped when the snapshot was loaded. One
-    that still has was never open as far as the snapshot knows, and stays out of it. Ageing touches
-    every open row, so the snapshot, a small part of all lines, is written anew.
+    that still has was never open as far as the snapshot knows, and stays out of it. The ledger
+    notes this at an order's first change, so ``shipped_before`` need be right only for unchanged
+    orders. Ageing touches every open row, so the snapshot, a small part of all lines, is written
+    anew.
     """
-
-    def stage(states: DataFrame) -> TableVersion:
-        changed = living(states)
-        tracked = changed.where(F.isnull("shipped_date")).unionByName(
-            changed.where(F.isnotnull("shipped_date")).join(shipped_before, "order_id", "left_anti")
-        )
-        unchanged = store.read(FACT_ORDER_SNAPSHOT.name).join(states, "order_id", "left_anti")
-        pending_until = F.coalesce(key_to_date(F.col("shipment_date_id")), as_of_date(as_of))
-        aged = unchanged.withColumn(
-            "days_pending", days_between(key_to_date(F.col("order_date_id")), pending_until)
+    ledger = order_ledger(store, FACT_ORDER_SNAPSHOT.name)
+    shipped = shipped_before.select("order_id", F.lit(True).alias("shipped_at_load"))
+    states = (
+        ledger.unseen(changes.select(*ORDER_STATES.columns))
+        .join(shipped, "order_id", "left")
+        .fillna(False, ["shipped_at_load"])
+    )
+    if ledger:
+        noted = ledger.read().select("order_id", F.col("shipped_at_load").alias("noted"))
+        states = states.join(noted, "order_id", "left").select(
+            *ORDER_STATES.columns, F.coalesce("noted", "shipped_at_load").alias("shipped_at_load")
         )
-        rows = aged.unionByName(snapshot_rows(changed_lines(tracked, states, order_items), as_of))
-        return store.stage(FACT_ORDER_SNAPSHOT, rows)
+    states = materialize(states)
 
-    return stage_changes(store, FACT_ORDER_SNAPSHOT.name, changes, stage)
+    tracked = living(states.where(F.isnull("shipped_date") | ~F.col("shipped_at_load")))
+    if has_unknown_customer(store, FACT_ORDER_SNAPSHOT):
+        tracked = with_unknown_customer(tracked)
+    unchanged = store.read(FACT_ORDER_SNAPSHOT.name).join(states, "order_id", "left_anti")
+    pending_until = F.coalesce(key_to_date(F.col("shipment_date_id")), as_of_date(as_of))
+    aged = unchanged.withColumn(
+        "days_pending", days_between(key_to_date(F.col("order_date_id")), pending_until)
+    )
+    rows = aged.unionByName(snapshot_rows(changed_lines(tracked, states, order_items), as_of))
+    steps = [partial(store.stage, FACT_ORDER_SNAPSHOT, rows), partial(ledger.stage, states)]
+    return run_together(store.spark, steps)

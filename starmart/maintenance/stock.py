@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, key_of
+from starmart.maintenance.ledger import Ledger, ledger_name
 from starmart.model.operational import STOCKS
-from starmart.model.spec import BOOLEAN, Field, TableSpec
+from starmart.model.spec import BOOLEAN, ID, TIMESTAMP, Field, TableSpec
 from starmart.model.star import FACT_STORE_STOCK
-from starmart.operators.changes import latest
+from starmart.operators.changes import latest, newer_than
 from starmart.operators.frames import union_all
-from starmart.operators.ordering import carry_forward
+from starmart.operators.ordering import holding_until, repeat_daily
 from starmart.storage.statements import update_from
 from starmart.storage.store import TableStore, TableVersion
 
 SHELF = ["store_id", "product_id"]
 COUNT_ORDER = ["counted_at", "count_id"]
 
-# The stock list, with a note of whether a shelf count has ever confirmed or corrected the row.
+# The stock list, with the last shelf count that has confirmed or corrected each row, if any.
 COUNTED_STOCKS = TableSpec(
     "counted_stocks",
-    (*STOCKS.fields, Field("matched", BOOLEAN, required=True, default=False)),
+    (
+        *STOCKS.fields,
+        Field("matched", BOOLEAN, required=True, default=False),
+        Field("counted_at", TIMESTAMP),
+        Field("count_id", ID),
+    ),
     key=STOCKS.key,
 )
 
@@ -34,16 +40,23 @@ def latest_counts(counts: DataFrame) -> DataFrame:
 
 
 def apply_counts(store: TableStore, counts: DataFrame) -> int:
-    """Set stored quantities to their latest count. Counts of unlisted products add no row."""
-    assignments = {"quantity": F.col("quantity"), "matched": F.lit(True)}
-    return update_from(store, COUNTED_STOCKS.name, latest_counts(counts), SHELF, assignments)
+    """Set stored quantities to their latest count, unless a later one has been applied before.
 
+    Counts of unlisted products add no row.
+    """
+    name = COUNTED_STOCKS.name
+    newer = newer_than(latest_counts(counts), store.read(name), SHELF, COUNT_ORDER)
+    assignments = {column: F.col(column) for column in ("quantity", *COUNT_ORDER)}
+    return update_from(store, name, newer, SHELF, assignments | {"matched": F.lit(True)})
 
-def daily_stock(stocks: DataFrame, counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The stock at the end of each day: the latest count so far, or else the opening ``stocks``.
 
-    Readings are reduced to one per shelf and day before they are repeated over the days between,
-    so the work follows the size of the result however often a shelf is counted.
+def stock_levels(
+    stocks: DataFrame, counts: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """Each shelf's ``quantity`` at the end of the days from ``day`` to ``until``.
+
+    It is the latest count so far, or else the opening ``stocks``. Readings are reduced to one per
+    shelf and day first, so the calendar bounds the work however often a shelf is counted.
     """
     readings = (
         union_all([stocks, counts.select(*stocks.columns, *COUNT_ORDER)])
@@ -52,9 +65,13 @@ def daily_stock(stocks: DataFrame, counts: DataFrame, first_day: date, last_day:
     )
     # The opening stock has no counted_at, so it sorts before any count.
     closing = latest(readings, [*SHELF, "day"], COUNT_ORDER).drop(*COUNT_ORDER)
-    return carry_forward(closing, SHELF, "day", F.lit(last_day)).select(
-        date_key(F.col("day")).alias("date_id"), *SHELF, "quantity"
-    )
+    return holding_until(closing, SHELF, "day", F.lit(last_day))
+
+
+def daily_stock(stocks: DataFrame, counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The :func:`stock_levels` with a row for each day."""
+    days = repeat_daily(stock_levels(stocks, counts, first_day, last_day), "day")
+    return days.select(date_key(F.col("day")).alias("date_id"), *SHELF, "quantity")
 
 
 def stage_daily_stock(
@@ -64,3 +81,13 @@ def stage_daily_stock(
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
     rows = daily_stock(stocks, counts, first_day, last_day)
     return store.stage_partitions(FACT_STORE_STOCK, rows, [[key_of(day)] for day in days])
+
+
+def stage_counted_day(
+    store: TableStore, stocks: DataFrame, counts: DataFrame, day: date
+) -> list[TableVersion]:
+    """Stage one day of the stock fact from a batch of counts and those of all earlier batches."""
+    ledger = Ledger(store, ledger_name(FACT_STORE_STOCK.name), [*SHELF, "day"], COUNT_ORDER)
+    dated = counts.select(*SHELF, F.to_date("counted_at").alias("day"), *COUNT_ORDER, "quantity")
+    known = ledger.stage(ledger.unseen(dated))
+    return [known, stage_daily_stock(store, stocks, store.scan(known), day, day)]

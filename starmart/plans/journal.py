@@ -64,6 +64,10 @@ class LoadJournal:
         return {_MARK: {**self._entry, "closed": True}}
 
 
+def has_open_load(store: TableStore) -> bool:
+    return not store.mark(_MARK, {"closed": True})["closed"]
+
+
 def completed_in_run(store: TableStore) -> dict[str, int]:
     """For each table that the latest load has completed, the run that did so, counted from 1."""
     entry = store.mark(_MARK, {"tables": [], "completed": {}})

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import ConstraintError
 from starmart.integrity.audit import audit, findings_table
-from starmart.maintenance.facts import discount_marks
-from starmart.maintenance.orders import ledger_name
+from starmart.maintenance.facts import derivation_marks
+from starmart.maintenance.ledger import ledgers_of
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.model.star import DIMENSIONS, FACTS, ORDER_FACTS, STAR
 from starmart.plans.journal import LoadJournal
@@ -50,6 +50,7 @@ def load_warehouse(
     staged[FINDINGS] = target.stage(FINDINGS, findings_table(target.spark, findings))
     if strict and findings:
         target.commit(staged[FINDINGS], marks=journal.closing_marks())
+        target.free_unused([_STAGED_LINES])
         raise ConstraintError(f"the load breaks declared constraints; see the table {FINDINGS}")
     _publish(target, journal, staged)
     _name(target, namespace, staged)
@@ -103,7 +104,8 @@ def _stage(
 
     Orders and lines are read and joined once, into a staging table that the order facts share. So
     the one large shuffle happens once, and an order that ships during the load, or before its
-    restart, cannot be missed by both the shipment fact and the snapshot.
+    restart, cannot be missed by both the shipment fact and the snapshot. The run that wrote the
+    staging table frees it when the load ends.
     """
     view = StarView(source, journal.settings)
 
@@ -126,8 +128,9 @@ def _stage(
 
 def _publish(target: TableStore, journal: LoadJournal, staged: Mapping[str, TableVersion]) -> None:
     """A reloaded table starts afresh, so its record of applied changes goes in the same commit."""
-    marks = journal.closing_marks() | discount_marks(staged, journal.settings.discount)
-    target.commit(*staged.values(), marks=marks, drop=map(ledger_name, staged))
+    marks = journal.closing_marks() | derivation_marks(staged, journal.settings)
+    target.commit(*staged.values(), marks=marks, drop=ledgers_of(target, list(staged)))
+    target.free_unused([_STAGED_LINES])
 
 
 def _name(target: TableStore, namespace: str | None, tables: Iterable[str]) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starmart.functions.money import TOTAL, line_amount
 from starmart.functions.text import full_name
 from starmart.model.spec import TableSpec
+from starmart.operators.joins import spread_join
 from starmart.storage.store import TableStore
-from starmart.warehouse.facts import order_lines
+from starmart.warehouse.facts import order_lines, with_products
 from starmart.warehouse.star_view import StarView
 
 SALES_MART = "sales_mart"
@@ -31,31 +32,24 @@ def sales_mart(view: StarView) -> DataFrame:
     products = view.read("dim_product").drop("list_price")
 
     # Four of the five lookups belong to the header, so they are made before lines multiply it.
-    orders = (
-        view.source.read("store_orders")
-        .join(days, "order_date", "left")
-        .join(customers, "customer_id", "left")
-        .join(staff, "staff_id", "left")
-        .join(stores, "store_id", "left")
-    )
-    return (
-        order_lines(orders, view.source.read("order_items"))
-        .join(products, "product_id", "left")
-        .select(
-            "order_id",
-            "item_id",
-            "year",
-            "quarter",
-            "is_weekend",
-            "store_name",
-            "staff_name",
-            "customer_state",
-            "product_name",
-            "brand_name",
-            "category_name",
-            "quantity",
-            line_amount().cast(TOTAL).alias("amount"),
-        )
+    headers = view.source.read("store_orders")
+    orders = headers.join(days, "order_date", "left")
+    for key, lookup in {"customer_id": customers, "staff_id": staff, "store_id": stores}.items():
+        orders = spread_join(orders, lookup, [key], "left", by=["order_id"], usage=headers)
+    return order_lines(orders, with_products(view.source.read("order_items"), products)).select(
+        "order_id",
+        "item_id",
+        "year",
+        "quarter",
+        "is_weekend",
+        "store_name",
+        "staff_name",
+        "customer_state",
+        "product_name",
+        "brand_name",
+        "category_name",
+        "quantity",
+        line_amount().cast(TOTAL).alias("amount"),
     )
 
 

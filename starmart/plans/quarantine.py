@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import discounted_amount, line_amount
 from starmart.integrity.audit import reconcile
-from starmart.maintenance.facts import discount_marks
-from starmart.maintenance.orders import ledger_name
+from starmart.maintenance.facts import derivation_marks
+from starmart.maintenance.ledger import ledgers_of
 from starmart.model.operational import ORDER_ITEMS
-from starmart.model.spec import MONEY
 from starmart.model.star import FACT_ORDER
+from starmart.operators.joins import spread_join
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore
+from starmart.warehouse.facts import amounts_fit, order_lines, with_products
 from starmart.warehouse.star_view import StarView
 
 QUARANTINE = "fact_order_quarantine"
@@ -36,27 +36,24 @@ def load_clean_fact_order(view: StarView, target: TableStore) -> DataFrame:
     versions = run_together(target.spark, writes)
 
     reconcile("order lines", view.source.read(ORDER_ITEMS.name), list(map(target.scan, versions)))
-    marks = discount_marks([FACT_ORDER.name], view.settings.discount)
-    target.commit(*versions, marks=marks, drop=[ledger_name(FACT_ORDER.name)])
+    marks = derivation_marks([FACT_ORDER.name], view.settings)
+    target.commit(*versions, marks=marks, drop=ledgers_of(target, [FACT_ORDER.name]))
     return target.read(QUARANTINE)
 
 
 def screen_order_lines(view: StarView) -> DataFrame:
     """Every order line with its header and the first ``reason`` not to publish it, if any."""
     # Header faults are found once per order rather than once per line.
-    orders = view.source.read("store_orders").withColumn("has_order", F.lit(True))
+    orders = headers = view.source.read("store_orders").withColumn("has_order", F.lit(True))
     for party in ("customer", "staff", "store"):
-        orders = _look_up(orders, view, party)
-    lines = view.source.read("order_items").join(orders, "order_id", "left")
+        known = _known(view, party)
+        orders = spread_join(orders, known, [f"{party}_id"], "left", by=["order_id"], usage=headers)
+    items = with_products(view.source.read("order_items"), _known(view, "product"))
 
-    settings = view.settings
-    first_day = F.lit(settings.calendar_start)
-    last_day = F.date_add(first_day, settings.calendar_days - 1)
+    start, days = view.settings.calendar
+    first_day, last_day = F.lit(start), F.date_add(F.lit(start), days - 1)
     dated = F.col("order_date").between(first_day, last_day)
     due = F.col("required_date").between(first_day, last_day)
-    gross, net = (
-        amount.try_cast(MONEY) for amount in (line_amount(), discounted_amount(settings.discount))
-    )
     reason = (
         F.when(F.isnull("has_order"), "no_order")
         .when(F.isnull("customer_id"), "null_customer")
@@ -65,12 +62,11 @@ def screen_order_lines(view: StarView) -> DataFrame:
         .when(F.isnull("has_store"), "unknown_store")
         .when(F.isnull("has_product"), "unknown_product")
         .when(~(dated & due), "date_outside_calendar")
-        .when(gross.isNull() | net.isNull(), "amount_overflow")
+        .when(~amounts_fit(view.settings.discount), "amount_overflow")
     )
-    screened = _look_up(lines, view, "product").withColumn("reason", reason)
+    screened = order_lines(orders, items, "left").withColumn("reason", reason)
     return screened.drop(*[column for column in screened.columns if column.startswith("has_")])
 
 
-def _look_up(rows: DataFrame, view: StarView, party: str) -> DataFrame:
-    known = view.read(f"dim_{party}").select(f"{party}_id", F.lit(True).alias(f"has_{party}"))
-    return rows.join(known, f"{party}_id", "left")
+def _known(view: StarView, party: str) -> DataFrame:
+    return view.read(f"dim_{party}").select(f"{party}_id", F.lit(True).alias(f"has_{party}"))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.defaults import EXTRACT_DATE, FEED_END_DATE
-from starmart.model.star import DIM_CUSTOMER, FACTS, STAR
-from starmart.plans import controls
+from starmart.model.star import DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACTS, STAR
+from starmart.operators.frames import union_all
+from starmart.plans import controls, teardown
 from starmart.plans.load import load_dimensions, load_facts, load_tables, load_warehouse
 from starmart.plans.mart import export_sales_mart
 from starmart.plans.quarantine import load_clean_fact_order
 from starmart.plans.update import update_warehouse
+from starmart.runtime import materialize
 from starmart.sources.files import FileSource
 from starmart.sources.namespace import NamespaceSource
 from starmart.storage.catalog import unused_namespace
@@ -53,6 +56,24 @@ def warehouse_incremental_load(
     return controls.fact_totals(target)
 
 
+def warehouse_teardown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a warehouse, then free old files, drop one table and drop the star, counting rows."""
+    source, target = FileSource(spark, data_dir), TableStore.scratch(spark, "warehouse")
+    for _ in range(2):
+        load_tables(source, target, list(STAR), StarSettings(EXTRACT_DATE))
+    phases = [
+        partial(teardown.free_replaced_versions, target),
+        partial(teardown.drop_tables, target, [DIM_PRODUCT.name]),
+        partial(teardown.drop_tables, target, [*DIMENSIONS, *FACTS]),
+    ]
+    measured = []
+    for number, phase in enumerate(phases, start=1):
+        phase()
+        totals = teardown.storage_totals(target, STAR)
+        measured.append(materialize(totals.select(F.lit(number).alias("phase"), "*")))
+    return union_all(measured)
+
+
 def fact_order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only sound lines into the order fact, and list the others with their reason."""
     view, target = StarView.of_extract(spark, data_dir), TableStore.scratch(spark, "clean_orders")

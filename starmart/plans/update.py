@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from starmart.maintenance.customers import stage_customer_corrections
 from starmart.maintenance.facts import stage_fact_update
-from starmart.maintenance.orders import latest_states
+from starmart.maintenance.orders import latest_states, lines_of, order_ledger
 from starmart.maintenance.snapshot import stage_snapshot_merge
-from starmart.maintenance.stock import stage_daily_stock
-from starmart.model.star import FACT_ORDER, FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
+from starmart.maintenance.stock import stage_counted_day
+from starmart.model.star import FACT_ORDER, FACT_ORDER_SNAPSHOT, FACT_SHIPMENT, ORDER_FACTS
+from starmart.operators.frames import union_all
+from starmart.operators.pruning import near_keys
 from starmart.runtime import materialize, run_together
 from starmart.sources import Source
 from starmart.storage.store import TableStore
@@ -21,28 +23,31 @@ from starmart.storage.store import TableStore
 def update_warehouse(source: Source, target: TableStore, as_of: date | None = None) -> None:
     """Bring the order facts and the customers up to date, and add the stock snapshot of ``as_of``.
 
-    ``source`` serves the order lines, the stocks and the three feeds since the load. Order changes
-    that a table has already seen are skipped, so the job may be repeated. All facts follow one
-    reading of the changes and are published in one commit, so no report finds an order shipped in
-    one of them and open in another.
+    ``source`` serves the order lines, the stocks as loaded and any part of the three feeds. Rows
+    that a table has seen or overtaken are skipped, so it does not matter how the feeds are cut,
+    ordered or repeated. All facts follow one reading of the changes and their lines, and are
+    published in one commit, so no report finds an order shipped in one of them and open in another.
     """
     as_of = as_of or date.today()
-    changes = materialize(latest_states(source.read("order_changes")))
-    items, stocks, counts = map(source.read, ["order_items", "stocks", "stock_counts"])
+    feed = materialize(latest_states(source.read("order_changes")))
+    unseen = union_all(order_ledger(target, fact).unseen(feed) for fact in ORDER_FACTS)
+    changes = materialize(unseen.distinct())
+    items = materialize(lines_of(changes, source.read("order_items")))
+    stocks, counts = map(source.read, ["stocks", "stock_counts"])
     steps = [
         partial(stage_fact_update, target, FACT_ORDER, items, changes),
         partial(stage_fact_update, target, FACT_SHIPMENT, items, changes),
         partial(stage_snapshot_merge, target, _never_open(target, changes), items, changes, as_of),
-        lambda: [stage_daily_stock(target, stocks, counts, as_of, as_of)],
-        lambda: [stage_customer_corrections(target, source.read("lake_lines"))],
+        partial(stage_counted_day, target, stocks, counts, as_of),
+        partial(stage_customer_corrections, target, source.read("lake_lines")),
     ]
     target.commit(*[version for staged in run_together(target.spark, steps) for version in staged])
 
 
 def _never_open(warehouse: TableStore, changes: DataFrame) -> DataFrame:
-    """The changed orders that have shipped without passing through the snapshot."""
+    """The orders near the changed ones that have shipped without passing through the snapshot."""
     shipped, tracked = (
-        warehouse.read(fact.name).select("order_id").distinct().join(changes, "order_id", "semi")
+        near_keys(warehouse.read(fact.name), changes, "order_id").select("order_id").distinct()
         for fact in (FACT_SHIPMENT, FACT_ORDER_SNAPSHOT)
     )
     return shipped.join(tracked, "order_id", "left_anti")

@@ -2,7 +2,7 @@
 
 Deduplicating in the stream would hold state for every change there has ever been, and would send
 all copies of a change to one task. So the counted ids are kept in a table instead, of which a batch
-reads only its own range, and copies are merged within each task before the shuffle.
+reads only its own ranges, and copies are merged within each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import hour_start
 from starmart.model.operational import COMPLETED
 from starmart.model.spec import COUNT, ID, TIMESTAMP, Field, TableSpec
-from starmart.operators.joins import in_range_of
+from starmart.operators.pruning import near_keys
 from starmart.runtime import run_together, temporary_copy
 from starmart.storage.statements import stage_increments
 from starmart.storage.store import TableVersion
@@ -56,7 +56,7 @@ def track_order_activity(
     def stage(batch: DataFrame) -> list[TableVersion]:
         unseen = batch.distinct()
         if COUNTED_CHANGES.name in store:
-            counted = in_range_of(store.read(COUNTED_CHANGES.name), batch, "change_id")
+            counted = near_keys(store.read(COUNTED_CHANGES.name), batch, "change_id")
             unseen = unseen.join(counted, "change_id", "left_anti")
         with temporary_copy(unseen, store.spark) as new:
             counts = new.groupBy(*ORDER_ACTIVITY.key).agg(

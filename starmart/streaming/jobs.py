@@ -20,6 +20,7 @@ STREAMS = (
     "fact_shipment",
     "stock_alerts",
     "lake_intake",
+    "intake_ledger",
 )
 
 
@@ -45,4 +46,6 @@ def start_stream(
             return stock.track_stock_alerts(feed("stock_counts"), lines, sink)
         case "lake_intake":
             return lake.take_in_lines(feed("lake_lines"), sink.store.root / name, sink.interval)
+        case "intake_ledger":
+            return lake.track_intake_ledger(sink.store.root / "lake_intake", sink)
     raise ValueError(f"{name} is not one of {', '.join(STREAMS)}")

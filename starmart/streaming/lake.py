@@ -8,10 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.lake.records import split_fields
 from starmart.model.operational import LAKE_LINES
-from starmart.streaming.sink import trigger
+from starmart.model.spec import COUNT, DATE, TEXT, Field, TableSpec
+from starmart.storage.statements import stage_increments
+from starmart.storage.store import TableVersion
+from starmart.streaming.sink import StoreSink, trigger
 
 QUARANTINE = "quarantine"
 
+INTAKE_LEDGER = TableSpec(
+    "intake_ledger",
+    (
+        Field("file_name", TEXT, required=True),
+        Field("accepted_lines", COUNT, required=True),
+        Field("rejected_lines", COUNT, required=True),
+        Field("last_landed_on", DATE, required=True),
+    ),
+    key=("file_name",),
+)
+
 
 def take_in_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append well-formed lines to a subfolder per table, and the others to a quarantine.
@@ -36,19 +50,24 @@ def routed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LAKE_LINES.schema.add("route", "string")).parquet(f"{folder}/lines")
 
 
-def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file, the lines accepted and rejected so far and the day on which the last one landed.
+def track_intake_ledger(folder: str, sink: StoreSink) -> StreamingQuery:
+    """Keep, per file, the lines accepted and rejected and the day on which the last one landed.
 
-    The ledger is counted from the written rows, without reading their text, so the two cannot
-    disagree.
+    The stream follows the log of :func:`take_in_lines` and counts only newly written rows, without
+    reading their text. So it cannot disagree with them, and never reads a line twice.
     """
     is_rejected = F.col("route") == QUARANTINE
-    return (
-        routed_lines(spark, folder)
-        .groupBy("file_name")
-        .agg(
+
+    def stage(batch: DataFrame) -> list[TableVersion]:
+        counts = batch.groupBy("file_name").agg(
             F.count_if(~is_rejected).alias("accepted_lines"),
             F.count_if(is_rejected).alias("rejected_lines"),
             F.max("landed_on").alias("last_landed_on"),
         )
-    )
+        return [stage_increments(sink.store, INTAKE_LEDGER, counts, maxima=["last_landed_on"])]
+
+    spark = sink.store.spark
+    if INTAKE_LEDGER.name not in sink.store:
+        sink.store.commit(*stage(routed_lines(spark, folder).limit(0)))
+    written = spark.readStream.schema(LAKE_LINES.schema.add("route", "string"))
+    return sink.start(INTAKE_LEDGER.name, written.parquet(f"{folder}/lines"), stage)

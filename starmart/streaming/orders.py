@@ -17,7 +17,7 @@ from starmart.model.operational import PENDING
 from starmart.model.spec import DOUBLE, ID, TIMESTAMP, Field, TableSpec
 from starmart.model.star import FACT_ORDER_SNAPSHOT, FACT_SHIPMENT
 from starmart.operators.changes import updated_rows
-from starmart.operators.joins import in_range_of
+from starmart.operators.pruning import near_keys
 from starmart.storage.store import TableVersion
 from starmart.streaming.sink import StoreSink
 
@@ -47,7 +47,7 @@ def track_snapshot_shipments(
     """
 
     def stage(shipped: DataFrame) -> TableVersion:
-        snapshot = in_range_of(sink.store.read(FACT_ORDER_SNAPSHOT.name), shipped, "order_id")
+        snapshot = near_keys(sink.store.read(FACT_ORDER_SNAPSHOT.name), shipped, "order_id")
         rows = updated_rows(snapshot, shipped, ["order_id"], shipment_milestone(as_of))
         return sink.store.stage_patch(FACT_ORDER_SNAPSHOT, rows, ["order_id"])
 

@@ -7,10 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.defaults import FEED_END_DATE
-from starmart.runtime import scratch_folder
 from starmart.sources.files import FileSource
 from starmart.storage.store import TableStore
-from starmart.streaming import lake
 from starmart.streaming.jobs import start_stream
 from starmart.streaming.sink import StoreSink
 from starmart.warehouse.queries import store_with
@@ -53,12 +51,12 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lake_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of lines accepted and rejected per lake file."""
-    lines, folder = FileSource(spark, data_dir).stream("lake_lines"), scratch_folder(spark, "lake")
-    lake.take_in_lines(lines, folder).awaitTermination()
-    return lake.intake_ledger(spark, folder)
+    return _caught_up(spark, data_dir, "lake_intake", "intake_ledger")
 
 
-def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    store = TableStore.scratch(spark, table)
-    start_stream(table, FileSource(spark, data_dir), StoreSink(store)).awaitTermination()
-    return store.read(table)
+def _caught_up(spark: SparkSession, data_dir: str, *streams: str) -> DataFrame:
+    """Run the streams one after another, and read the table of the last."""
+    store = TableStore.scratch(spark, streams[-1])
+    for name in streams:
+        start_stream(name, FileSource(spark, data_dir), StoreSink(store)).awaitTermination()
+    return store.read(streams[-1])

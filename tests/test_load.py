@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.errors import ConstraintError
+from starmart.errors import ConstraintError, StarmartError
 from starmart.functions.money import Discount
 from starmart.model.operational import OPERATIONAL
 from starmart.model.star import DIMENSIONS, FACTS, ORDER_FACTS, STAR
@@ -19,13 +19,15 @@ from starmart.plans.load import FINDINGS, load_dimensions, load_facts, load_tabl
 from starmart.plans.mart import SALES_MART, export_sales_mart
 from starmart.plans.quarantine import load_clean_fact_order
 from starmart.plans.rebuild import rebuild_operational_schema
+from starmart.plans.teardown import drop_tables, free_replaced_versions
+from starmart.plans.update import update_warehouse
 from starmart.reports.standard import TeamPeriod, team_sales
 from starmart.sources.namespace import NamespaceSource
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
 from starmart.warehouse.star_view import StarSettings, StarView
-from tests.samples import SHOP, SHOP_DATE, with_order
-from tests.support import Outage, failing, physical_plan, rows, settings
+from tests.samples import SHOP, SHOP_DATE, change, with_order
+from tests.support import Outage, executed_plan, failing, physical_plan, rows, settings
 
 SETTINGS = StarSettings(SHOP_DATE)
 
@@ -132,10 +134,10 @@ def test_reloading_a_day_without_stock_empties_that_day(shop_with, warehouse):
 
 
 def test_daily_folders_let_the_calendar_prune_the_fact(shop, warehouse):
-    unpartitioned = rows(warehouse.read("fact_order"))
-    load_tables(shop, warehouse, ["fact_order"], replace(SETTINGS, daily_folders=True))
+    by_default = rows(warehouse.read("fact_order"))
+    load_tables(shop, warehouse, ["fact_order"], replace(SETTINGS, folder_period="day"))
     assert len(warehouse.locations("fact_order")) == 7
-    assert rows(warehouse.read("fact_order")) == unpartitioned
+    assert rows(warehouse.read("fact_order")) == by_default
 
     tables = map(warehouse.read, ["fact_order", "staff_hierarchy", "dim_staff", "dim_date"])
     assert "dynamicpruningexpression(order_date_id" in physical_plan(
@@ -149,8 +151,8 @@ def test_a_source_bucketed_by_order_is_joined_without_a_shuffle(spark, shop):
     for name in ("store_orders", "order_items"):
         shop.read(name).write.bucketBy(4, "order_id").saveAsTable(f"{source.namespace}.{name}")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert physical_plan(StarView(shop).read("fact_order")).count("hashpartitioning") == 2
-        assert "Exchange" not in physical_plan(StarView(source).read("fact_order"))
+        assert executed_plan(StarView(shop).read("fact_order")).count("hashpartitioning") == 2
+        assert "Exchange" not in executed_plan(StarView(source).read("fact_order"))
 
 
 def test_quarantine_sets_overflowing_and_orphaned_lines_aside(shop_with, warehouse, store):
@@ -196,3 +198,40 @@ def test_rebuilding_a_namespace_touches_nothing_outside_it(spark, shop, store):
     assert spark.table(f"{inside}.order_items").schema == OPERATIONAL["order_items"].schema
     assert rows(spark.table(f"{inside}.staffs")) == SHOP["staffs"]
     assert rows(spark.table(f"{outside}.stray")) == SHOP["brands"]
+
+
+def test_a_strict_load_dated_today_publishes_with_an_extended_calendar(shop, store):
+    assert load_warehouse(shop, store, StarSettings(extend_calendar=True), strict=True).isEmpty()
+    assert store.read("dim_date").agg(F.max("date")).first()[0] == date.today()
+    assert store.unused_folders() == []
+
+
+def test_orders_without_a_customer_can_get_a_member_also_in_updates(shop_with, store):
+    feed = [change(1, 104, customer_id=None)]
+    source = shop_with(store_orders=with_order(101, customer_id=None), order_changes=feed)
+    load_warehouse(source, store, replace(SETTINGS, unknown_customer=True), strict=True)
+    update_warehouse(source, store, SHOP_DATE)
+    unknown = store.read("dim_customer").where("last_name = 'Unknown'")
+    joined = [store.read(fact).join(unknown, "customer_id") for fact in ORDER_FACTS]
+    found = [rows(fact.select("order_id")) for fact in joined]
+    assert found == [[(101,), (104,)], [(101,)], [(104,)]]
+
+
+def test_dropping_frees_a_jobs_own_files_and_lists_those_of_others(spark, shop, warehouse):
+    namespace, earlier = catalog.unused_namespace("dwh"), warehouse.locations("dim_store")
+    load_tables(shop, warehouse, ["dim_store"])
+    catalog.publish(warehouse, namespace, ["dim_store", "dim_date", "fact_order"])
+    for _ in range(2):
+        assert drop_tables(warehouse, ["dim_store", "absent"], namespace) == earlier
+    assert "dim_store" not in warehouse
+    assert spark.read.parquet(*earlier).count() == 2
+    drop_tables(warehouse, ["fact_order"], namespace)
+    assert spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").count() == 1
+
+
+def test_the_work_of_a_stopped_load_is_not_freed(shop, store):
+    with failing(store, "stage", after=True), pytest.raises(Outage):
+        load_tables(shop, store, ["dim_store"])
+    with pytest.raises(StarmartError):
+        free_replaced_versions(store)
+    assert store.unused_folders()

@@ -6,11 +6,15 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.defaults import FEED_END_DATE
 from starmart.definitions import definition
 from starmart.functions.money import Discount
 from starmart.maintenance import customers, facts, orders, shipment_summary, snapshot, stock
+from starmart.maintenance.calendar import extend_calendar
+from starmart.maintenance.drift import warehouse_drift
+from starmart.maintenance.lake_orders import HELD_LINES, consolidate_lake_orders
 from starmart.model.operational import LAKE_LINES, ORDER_CHANGES, STOCK_COUNTS
 from starmart.model.star import FACT_ORDER, FACTS, STAR
 from starmart.plans.controls import fact_totals
@@ -45,7 +49,7 @@ def test_the_order_fact_is_updated_in_any_batches(spark, awkward, batches):
         store.commit(*facts.stage_fact_update(store, FACT_ORDER, items, batch))
     expected = definition("fact_order_incremental")
     assert_matches_sql(store.read("fact_order"), expected, awkward.folder)
-    assert store.locations("fact_order")[:1] == loaded
+    assert store.locations("fact_order")[: len(loaded)] == loaded
 
 
 def test_the_snapshot_is_merged_in_any_batches(spark, awkward, batches):
@@ -147,6 +151,98 @@ def test_customer_history_ends_where_the_corrected_dimension_does(spark, shop, w
     ]
 
     for _ in range(2):
-        warehouse.commit(customers.stage_customer_corrections(warehouse, lines))
+        warehouse.commit(*customers.stage_customer_corrections(warehouse, lines))
     dimension = warehouse.read("dim_customer")
     assert rows(history.where("valid_to IS NULL").select(*dimension.columns)) == rows(dimension)
+
+
+def till_line(line_id: int, table: str, text: str) -> tuple:
+    return line_id, table, SHOP_DATE, "till.txt", text
+
+
+# Made-up feeds in two parts. The second restores a deleted order and ships a withdrawn one again.
+EARLIER = {
+    "order_changes": [change(1, 100, is_deleted=True), change(2, 102, shipped_date=None)],
+    "stock_counts": [(n, "2017-04-11 08:00:00", "2017-04-12", 1, 9 + n, 70) for n in (1, 2)],
+    "lake_lines": [till_line(1, "customers", "1|Eve|Ito||e@x.example||||11111")],
+}
+LATER = {
+    "order_changes": [change(3, 100), change(4, 102), change(5, 103, shipped_date="2017-04-11")],
+    "stock_counts": [(3, "2017-04-11 09:00:00", "2017-04-12", 1, 10, 80)],
+    "lake_lines": [till_line(2, "customers", "1|Eve|Ito||e@x.example||||22222")],
+}
+DELIVERIES = {
+    "whole": [{name: EARLIER[name] + LATER[name] for name in LATER}],
+    "split and replayed": [EARLIER, LATER, EARLIER],
+    "reversed": [LATER, EARLIER],
+}
+
+
+@pytest.mark.parametrize("delivery", DELIVERIES)
+def test_the_nightly_update_does_not_depend_on_the_batches(shop_with, warehouse, delivery):
+    for feeds in DELIVERIES[delivery]:
+        update_warehouse(shop_with(**feeds), warehouse, date(2017, 4, 12))
+    tracked = warehouse.read("fact_order_snapshot").select("order_id", "shipment_date_id")
+    assert rows(tracked) == [(103, 20170411), (103, 20170411), (104, None), (105, None)]
+    assert [warehouse.read(fact).count() for fact in ("fact_order", "fact_shipment")] == [10, 8]
+    shelves = warehouse.read("fact_store_stock").where("date_id = 20170412").drop("date_id")
+    assert rows(shelves) == [(1, 10, 80), (1, 11, 70), (2, 10, None)]
+    assert warehouse.read("dim_customer").where("customer_id = 1").first().zip_code == "22222"
+
+
+@pytest.mark.parametrize("delivery", DELIVERIES)
+def test_an_older_count_never_overwrites_a_newer_one(spark, shop, store, delivery):
+    store.save(stock.COUNTED_STOCKS, shop.read("stocks"))
+    for feeds in DELIVERIES[delivery]:
+        stock.apply_counts(store, frame_of(spark, STOCK_COUNTS, feeds["stock_counts"]))
+    counted = store.read(stock.COUNTED_STOCKS.name).drop(*stock.COUNT_ORDER)
+    assert rows(counted) == [(1, 10, 80, True), (1, 11, 70, True), (2, 10, None, False)]
+
+
+def test_an_order_in_two_batches_is_appended_once(spark, shop, store):
+    tables = [shop.read("store_orders").where("order_id > 101"), shop.read("order_items")]
+    feeds = {"one": [change(1, 100)], "two": [change(2, 100), change(3, 101)]}
+    for batch_id, feed in feeds.items():
+        assert facts.append_new_orders(
+            store, *tables, frame_of(spark, ORDER_CHANGES, feed), batch_id
+        )
+    assert rows(store.read("fact_order").groupBy("order_id").count()) == [(100, 2), (101, 1)]
+
+
+def test_drift_notices_a_damaged_fact(shop, warehouse):
+    tables = [shop.read("store_orders"), shop.read("order_items")]
+    assert warehouse_drift(warehouse, *tables).isEmpty()
+    damaged = warehouse.read("fact_order").where("order_id <> 104")
+    warehouse.save(
+        FACT_ORDER, damaged.withColumn("staff_id", F.expr("if(order_id = 101, 9, staff_id)"))
+    )
+    found = rows(warehouse_drift(warehouse, *tables))
+    assert found == [(101, "changed", "staff_id"), (104, "new", None)]
+
+
+def test_a_till_line_is_held_until_its_order_lands(spark, shop, warehouse):
+    # Made-up till lines: one before its order and one too large, then the order and a correction.
+    early = [
+        till_line(1, "order_items", "200|1|10|1|5.00"),
+        till_line(2, "order_items", "101|1|10|2|99999999.99"),
+    ]
+    late = [
+        till_line(3, "store_orders", "200|1|1|2017-04-10|2017-04-12||1|2"),
+        till_line(4, "order_items", "200|1|10|3|5.00"),
+    ]
+    tables, held = [shop.read("store_orders"), shop.read("order_items")], []
+    for batch in (early, late, early):
+        consolidate_lake_orders(warehouse, *tables, frame_of(spark, LAKE_LINES, batch))
+        held.append([order for (order,) in rows(warehouse.read(HELD_LINES).select("order_id"))])
+    assert held == [[101, 200], [101], [101]]
+    fact = warehouse.read("fact_order").where("order_id IN (101, 200)")
+    assert rows(fact.select("order_id", "quantity")) == [(200, 3)]
+
+
+def test_the_calendar_grows_by_the_missing_days_only(shop_with, warehouse):
+    source = shop_with(store_orders=with_order(101, order_date="2015-12-30"))
+    loaded = warehouse.locations("dim_date")
+    tables = [source.read("store_orders"), source.read("order_items")]
+    assert [extend_calendar(warehouse, *tables, date(2024, 3, 21)) for _ in range(2)] == [5, 0]
+    assert warehouse.read("dim_date").select("date_id").distinct().count() == 3005
+    assert warehouse.locations("dim_date")[:1] == loaded

@@ -86,11 +86,12 @@ def test_a_running_stream_compacts_its_table_and_leaves_the_session_alone(awkwar
     assert_matches_sql(store.read("order_states"), expected, awkward.folder)
 
 
-def test_lake_lines_are_routed_once_when_a_batch_is_replayed(awkward, tmp_path):
+def test_lake_lines_are_routed_once_when_a_batch_is_replayed(awkward, store, tmp_path):
     spark, intake = awkward.spark, str(tmp_path / "intake")
     landing = FileSource(spark, str(tmp_path), files_per_batch=1)
     land(tmp_path, "lake_lines", 0)
     lake.take_in_lines(landing.stream("lake_lines"), intake).awaitTermination()
+    lake.track_intake_ledger(intake, StoreSink(store)).awaitTermination()
 
     # Without this note, the batch looks as if the job had died right after writing its files.
     for note in Path(intake, "checkpoint", "commits").iterdir():
@@ -98,10 +99,11 @@ def test_lake_lines_are_routed_once_when_a_batch_is_replayed(awkward, tmp_path):
     land(tmp_path, "lake_lines", 1)
     land(tmp_path, "lake_lines", 2)
     lake.take_in_lines(landing.stream("lake_lines"), intake).awaitTermination()
+    lake.track_intake_ledger(intake, StoreSink(store)).awaitTermination()
 
     assert rows(lake.routed_lines(spark, intake).drop("route")) == rows(awkward.read("lake_lines"))
     assert {folder.name for folder in Path(intake, "lines").glob("route=*")} == {
         f"route={route}" for route in ("customers", "store_orders", "order_items", "quarantine")
     }
-    ledger = lake.intake_ledger(spark, intake)
+    ledger = store.read(lake.INTAKE_LEDGER.name)
     assert_matches_sql(ledger, definition("stream_lake_intake"), awkward.folder)
