@@ -15,6 +15,7 @@ from starmart.functions.dates import days_between
 from starmart.functions.numbers import ratio
 from starmart.operators.frames import union_all
 from starmart.operators.ordering import number_rows
+from starmart.warehouse.facts import with_products
 
 FEATURES = ["days_of_notice", "days_to_ship", "price_to_catalogue", "discount", "quantity"]
 
@@ -82,7 +83,7 @@ def _observations(orders: DataFrame, order_items: DataFrame, products: DataFrame
         ),
     )
     catalogue = products.select("product_id", F.col("list_price").alias("catalogue_price"))
-    of_lines = order_items.join(catalogue, "product_id", "left").select(
+    of_lines = with_products(order_items, catalogue).select(
         "order_id",
         "item_id",
         measured(

@@ -3,13 +3,14 @@
 A category's forecast is next year's volume of the whole business, times the category's recent
 share, times the week's share of a year. Trend and season are learned from all categories together,
 because one category's weeks are too noisy to show either. Years are 52 weeks, counted back from the
-first week to forecast.
+first week to forecast. All history is used, and each year counts less than the one after it.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,37 +19,46 @@ from starmart.functions.numbers import ratio
 from starmart.runtime import materialize
 
 WEEKS_PER_YEAR = 52
-HISTORY_YEARS = 4
-SHARE_YEARS = 2
 
 # A week's seasonal share is averaged with this many weeks on either side.
 SMOOTHING_WEEKS = 2
 
 
 def forecast_demand(
-    lines: DataFrame, products: DataFrame, categories: DataFrame, first_week: date, weeks: int
+    lines: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    first_week: date,
+    weeks: int,
+    yearly_decay: float = 0.6,
 ) -> DataFrame:
     """Forecast each category's units for up to 52 weeks, beside the actual units where known.
 
-    Only order ``lines`` dated before ``first_week`` influence the forecast.
+    Only order ``lines`` dated before ``first_week`` influence the forecast. A year weighs
+    ``yearly_decay`` times as much as the following one.
     """
     if not 0 < weeks <= WEEKS_PER_YEAR:
         raise ValueError(f"can forecast 1 to {WEEKS_PER_YEAR} weeks, not {weeks}")
     week = F.col("week")
     demand = materialize(
         lines.withColumn("week", F.floor(days_between(F.lit(first_week), "order_date") / 7))
-        .where(week.between(-HISTORY_YEARS * WEEKS_PER_YEAR, weeks - 1))
+        .where(week < weeks)
+        .groupBy("product_id", week)
+        .agg(F.sum("quantity").alias("units"))
         .join(products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id", week)
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("units").alias("units"))
+    )
+    year = F.floor(week / WEEKS_PER_YEAR)
+    history = demand.where(week < 0).withColumns(
+        {"year": year, "weight": F.pow(yearly_decay, -1 - year)}
     )
-    history = demand.where(week < 0)
 
     expected = F.col("category_share") * F.col("week_share") * _next_year_units(history)
     return (
         categories.select("category_id", F.explode(F.lit(list(range(weeks)))).alias("week"))
         .join(demand, ["category_id", "week"], "left")
-        .join(_category_shares(history), "category_id", "left")
+        .join(_shares(history, "category_id", "category_share"), "category_id", "left")
         .join(_week_shares(history), "week", "left")
         .select(
             "category_id",
@@ -60,28 +70,36 @@ def forecast_demand(
 
 
 def _next_year_units(history: DataFrame) -> float:
-    """Extend the straight line through the yearly totals; with one year only, repeat it."""
-    yearly = history.groupBy(F.floor(F.col("week") / WEEKS_PER_YEAR).alias("year")).agg(
-        F.sum("units").alias("units")
-    )
-    level = F.coalesce(F.regr_intercept("units", "year"), F.avg("units"), F.lit(0.0))
-    return yearly.agg(level).first()[0]
+    """Extend the weighted line through the yearly totals; with one year only, repeat it.
 
-
-def _category_shares(history: DataFrame) -> DataFrame:
-    recent = history.where(F.col("week") >= -SHARE_YEARS * WEEKS_PER_YEAR)
-    return _shares(recent, "category_id", "category_share")
+    The first year is scaled up to its full length, and counts the less the shorter it was.
+    """
+    weeks_known = (F.col("year") + 1) * WEEKS_PER_YEAR - history.agg(F.min("week")).scalar()
+    known = F.least(weeks_known / WEEKS_PER_YEAR, F.lit(1.0))
+    # This collects one row per year.
+    yearly = (
+        history.groupBy("year", "weight")
+        .agg(F.sum("units").alias("units"))
+        .select("year", F.col("units") / known, F.sqrt("weight") * known)
+        .collect()
+    )
+    if len(yearly) < 2:
+        return float(sum(units for _, units, _ in yearly))
+    years, units, weights = zip(*sorted(yearly))
+    return float(np.polyfit(years, units, 1, w=weights)[-1])
 
 
 def _week_shares(history: DataFrame) -> DataFrame:
     nearby = F.sequence(F.col("week") - SMOOTHING_WEEKS, F.col("week") + SMOOTHING_WEEKS)
-    spread = history.select("units", F.explode(nearby).alias("nearby")).withColumn(
+    spread = history.select("units", "weight", F.explode(nearby).alias("nearby")).withColumn(
         "week", F.pmod("nearby", F.lit(WEEKS_PER_YEAR))
     )
     return _shares(spread, "week", "week_share")
 
 
 def _shares(demand: DataFrame, key: str, name: str) -> DataFrame:
-    all_units = demand.agg(F.sum("units")).scalar()
-    per_key = demand.groupBy(key).agg(F.sum("units").alias("units"))
+    """Decimal sums do not depend on the order in which tasks finish."""
+    weighted = F.sum(F.col("units") * F.col("weight").cast("decimal(16, 15)"))
+    all_units = demand.agg(weighted).scalar()
+    per_key = demand.groupBy(key).agg(weighted.alias("units"))
     return per_key.select(key, ratio(F.col("units"), all_units).alias(name))

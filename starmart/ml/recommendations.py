@@ -1,8 +1,8 @@
 """Recommending what sells among customers of the same taste.
 
-Tastes are found by label propagation between customers and products. Each best seller founds one.
-Then, in turns, a product takes the taste that is most over-represented among its buyers, and a
-customer takes the taste that their products vote for. Every step is a join and a sum over the
+Tastes are found by label propagation between customers and products. The best sellers found one
+each. Then, in turns, a product takes the taste that is most over-represented among its buyers, and
+a customer takes the taste that their products vote for. Every step is a join and a sum over the
 purchases, so neither products nor customers are ever paired with one another.
 
 Weights are integers, so their sums, and with them the offers, do not depend on the order in which
@@ -13,19 +13,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between
 from starmart.functions.numbers import quotient
-from starmart.operators.joins import splittable
-from starmart.operators.ordering import running_totals
+from starmart.operators.frames import union_all
+from starmart.operators.joins import spread_join
+from starmart.operators.ordering import number_rows, running_totals
 from starmart.runtime import materialize
 
-# Tastes that are alike merge as they spread, so this need only exceed the number of real ones.
-FOUNDING_TASTES = 32
-PASSES = 2
-
 # Added to a product's buyers, so that a rare product, whose taste is mostly chance, has little say.
 SHRINKAGE = 10
 
@@ -37,11 +34,16 @@ _ONE = 1_000_000
 _RANKS_PER_PAGE = 8
 
 
-def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> DataFrame:
+def recommend_products(
+    lines: DataFrame, before: date, offers: int = 10, tastes: int = 32, passes: int = 2
+) -> DataFrame:
     """Offer each customer products that others have bought and they have not.
 
     Learns from the order ``lines`` dated ``before`` the given day. Returns customer_id, offer_rank
     and product_id, with fewer than ``offers`` rows only if no more such products exist.
+
+    ``tastes`` is the most there can be. Those that are alike merge as they spread, so it need only
+    exceed the number of real ones. Each of the ``passes`` spreads them one purchase further.
     """
     age = days_between(F.max("order_date"), F.lit(before))
     owned = materialize(
@@ -49,16 +51,18 @@ def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> Data
         .groupBy("customer_id", "product_id")
         .agg(F.ceil(F.pow(0.5, age / HALF_LIFE_DAYS) * _ONE).alias("freshness"))
     )
-    customers = customer_tastes(owned)
+    customers = customer_tastes(owned, tastes, passes)
 
     # Even someone who owns all the leading products finds their offers within this many ranks.
     needed, rank = F.col("owns") + offers, F.col("rank")
     pages = F.sequence(F.lit(0).cast("bigint"), quotient(needed, _RANKS_PER_PAGE))
-    rankings = _rankings(owned, customers).withColumn("page", quotient(rank, _RANKS_PER_PAGE))
+    rankings = _rankings(owned, customers, needed).select(
+        "taste", "product_id", rank, quotient(rank, _RANKS_PER_PAGE).alias("page")
+    )
     best_first = Window.partitionBy("customer_id").orderBy(rank)
+    readers = customers.withColumn("page", F.explode(pages))
     return (
-        customers.withColumn("page", F.explode(pages))
-        .join(rankings, ["taste", "page"])
+        spread_join(readers, rankings, ["taste", "page"], by=["customer_id"])
         .where(rank <= needed)
         .join(owned, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product_id")
@@ -66,16 +70,16 @@ def recommend_products(lines: DataFrame, before: date, offers: int = 10) -> Data
     )
 
 
-def customer_tastes(owned: DataFrame) -> DataFrame:
+def customer_tastes(owned: DataFrame, tastes: int, passes: int) -> DataFrame:
     """Each customer's ``taste`` and the number of products that the customer ``owns``."""
     by_buyers = owned.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    founders = F.lit([row.product_id for row in by_buyers.take(FOUNDING_TASTES)])
+    founders = F.lit([row.product_id for row in by_buyers.take(tastes)])
     # Of several founders, the one with the fewest buyers says most about a customer.
     rarest = F.max(F.array_position(founders.cast("array<bigint>"), F.col("product_id")))
     customers = materialize(
         owned.groupBy("customer_id").agg(rarest.alias("taste"), F.count("*").alias("owns"))
     )
-    for _ in range(PASSES):
+    for _ in range(passes):
         products = _product_tastes(owned, customers.where(F.col("taste") != NO_TASTE))
         customers = materialize(_vote(owned, products))
     return customers
@@ -85,7 +89,8 @@ def _product_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
     """Per product, the taste with the most buyers beyond its due, and how telling that is."""
     purchases = _purchases_per_taste(customers)
     everyone = sum(purchases.values()) or 1
-    shares = F.lit([purchases.get(taste, 0) / everyone for taste in range(FOUNDING_TASTES + 1)])
+    numbers = range(max(purchases, default=NO_TASTE) + 1)
+    shares = F.lit([purchases.get(taste, 0) / everyone for taste in numbers])
     surplus = F.col("count") - F.col("buyers") * shares[F.col("taste")]
     weight = F.floor(surplus / (F.col("buyers") + SHRINKAGE) * _ONE).alias("weight")
     return (
@@ -102,7 +107,7 @@ def _product_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
 def _vote(owned: DataFrame, products: DataFrame) -> DataFrame:
     winner = F.max(F.struct("votes", "taste")).taste
     return (
-        owned.join(splittable(products), "product_id", "left")
+        spread_join(owned, products, ["product_id"], "left", by=["customer_id"])
         .groupBy("customer_id", F.coalesce("taste", F.lit(NO_TASTE)).alias("taste"))
         .agg(F.sum("weight").alias("votes"), F.count("*").alias("owns"))
         .groupBy("customer_id")
@@ -110,19 +115,35 @@ def _vote(owned: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _rankings(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per taste, the ``rank`` of every product: by recent sales within the taste, then overall."""
-    sales = F.sum("freshness")
-    tastes = F.lit(sorted(_purchases_per_taste(customers))).cast("array<bigint>")
-    within = owned.join(customers, "customer_id").groupBy("product_id", "taste")
+def _rankings(owned: DataFrame, customers: DataFrame, needed: Column) -> DataFrame:
+    """Per taste, each product's ``rank`` by recent sales within the taste, then overall.
+
+    A ranking is only as deep as its customers need. A product that has not sold within the taste
+    can be that far up only if it is that far up overall.
+    """
+    sales, depth = F.sum("freshness"), F.col("depth")
+    # There is one row per taste.
+    depths = F.broadcast(customers.groupBy("taste").agg(F.max(needed).alias("depth")))
+    listed = depths.agg(F.collect_list(F.struct("taste", "depth"))).scalar()
+    totals = owned.groupBy("product_id").agg(sales.alias("sales"))
+    overall = number_rows(totals, [F.desc("sales"), "product_id"], "overall")
+    reached = F.filter("tastes", lambda taste: taste["depth"] >= F.col("overall"))["taste"]
+    fallback = overall.withColumn("tastes", listed).select(
+        "product_id", "overall", F.explode(reached).alias("taste")
+    )
+    within = (
+        owned.join(customers, "customer_id")
+        .groupBy("product_id", "taste")
+        .agg(sales.alias("within"))
+        .join(overall, "product_id")
+    )
     scored = (
-        owned.groupBy("product_id")
-        .agg(sales.alias("overall"))
-        .withColumn("taste", F.explode(tastes))
-        .join(within.agg(sales.alias("within")), ["product_id", "taste"], "left")
+        union_all([within, fallback])
+        .groupBy("taste", "product_id", "overall")
+        .agg(F.max("within").alias("within"))
     )
-    best_first = [F.desc("within"), F.desc("overall"), "product_id"]
-    return running_totals(scored, ["taste"], best_first, {"rank": F.lit(1)})
+    ranked = running_totals(scored, ["taste"], [F.desc("within"), "overall"], {"rank": F.lit(1)})
+    return ranked.join(depths, "taste").where(F.col("rank") <= depth)
 
 
 def _purchases_per_taste(customers: DataFrame) -> dict[int, int]:

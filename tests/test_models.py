@@ -102,6 +102,16 @@ def test_forecast_ignores_the_forecast_period(spark, awkward_dir, tmp_path):
     assert all(0 <= units < float("inf") for *_, units in forecast)
 
 
+def test_forecast_learns_from_the_oldest_years_too(spark, tmp_path):
+    whole = extract("sf0.001")
+    statement = "FROM store_orders WHERE year(order_date) <> 2016 OR order_id % 2 = 0"
+    forecast, with_fewer = (
+        sum(row.forecast_units for row in queries.demand_forecast(spark, folder).collect())
+        for folder in (whole, with_orders(whole, tmp_path / "fewer", statement))
+    )
+    assert forecast != pytest.approx(with_fewer, rel=1e-3)
+
+
 def test_forecast_refuses_more_than_a_year(shop):
     with pytest.raises(ValueError, match="1 to 52 weeks"):
         forecast_demand(*map(shop.read, ["order_items", "products", "categories"]), date.min, 53)
