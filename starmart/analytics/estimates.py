@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import TOTAL
 from starmart.functions.numbers import sum_or_zero
-from starmart.runtime import materialize_and_measure
+from starmart.runtime import materialize, materialize_and_measure
+from starmart.warehouse.facts import order_lines
 
 # HyperLogLog with 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -19,7 +18,10 @@ SKETCH_LOG_SIZE = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-KEY_COLUMNS = ["product_id", "customer_id", "store_id", "staff_id"]
+# A sketch of this many products overstates a count by less than 0.03% of all lines.
+TRACKED_PRODUCTS = 10_000
+
+HEADER_KEYS = ["customer_id", "store_id", "staff_id"]
 
 
 def customer_sketches(orders: DataFrame) -> DataFrame:
@@ -54,38 +56,56 @@ def order_value_quantiles(
     """Per year and percentile, the value of an order of very nearly that rank.
 
     ``orders`` carry their line totals. Each task condenses its orders into a summary of bounded
-    size, so a year's orders are never brought together. A value keeps its first 15 digits.
+    size, so a year's orders are never brought together. The summary holds doubles, so each estimate
+    is then replaced by the exact value that it was rounded from.
     """
     fractions = [percentile / 100 for percentile in percentiles]
-    return (
-        orders.groupBy(F.year("order_date").alias("year"))
+    values = materialize(orders.select(F.year("order_date").alias("year"), "amount"))
+    rounded = F.col("amount").cast("double")
+    estimates = (
+        values.groupBy("year")
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("amount", fractions, QUANTILE_ACCURACY).alias("values"),
-        )
-        .select("year", "order_count", F.posexplode("values"))
-        .select(
-            "year",
-            F.lit(list(percentiles))[F.col("pos")].alias("percentile"),
-            "order_count",
-            F.col("col").cast(TOTAL).alias("approx_value"),
+            F.percentile_approx(rounded, fractions, QUANTILE_ACCURACY).alias("estimates"),
         )
+        .select("year", "order_count", F.posexplode("estimates").alias("place", "estimate"))
+        .withColumn("percentile", F.lit(list(percentiles))[F.col("place")])
+    )
+    exact = F.min(F.when(rounded == F.col("estimate"), F.col("amount")))
+    # There are a few estimates per year, however many orders there are.
+    return (
+        values.join(F.broadcast(estimates), "year")
+        .groupBy("year", "percentile", "order_count")
+        .agg(exact.cast(TOTAL).alias("approx_value"))
     )
 
 
-def heavy_keys(lines: DataFrame, percent: int = 1) -> DataFrame:
+def heavy_keys(orders: DataFrame, order_items: DataFrame, percent: int = 1) -> DataFrame:
     """The products, customers, stores and staff on at least ``percent`` of all order lines.
 
-    These are the keys that skew a join. All four kinds are counted in one pass, and counts are
-    combined within each task, which costs so little beside the scan that they come out exact.
+    These are the keys that skew a join. The header's keys are counted exactly, from one row per
+    order. Products go through a sketch of bounded size, which is exact until it is full. Their
+    lines are only checked against the order ids that lack a header, and shuffled only if those are
+    many.
     """
-    counts, all_keys = materialize_and_measure(
-        lines.select(F.posexplode(F.array(*KEY_COLUMNS)).alias("kind", "key_value"))
-        .groupBy("kind", "key_value")
-        .agg(F.count("*").alias("approx_lines")),
-        sum_or_zero("approx_lines"),
+    sizes = order_items.groupBy("order_id").agg(F.count("*").alias("lines"))
+    known = F.isnotnull("order_date")
+    per_order, all_lines = materialize_and_measure(
+        sizes.join(orders.select("order_id", "order_date", *HEADER_KEYS), "order_id", "left"),
+        sum_or_zero(F.when(known, F.col("lines"))),
+    )
+    of_headers = (
+        per_order.where(known)
+        .unpivot("lines", HEADER_KEYS, "key_name", "key_value")
+        .groupBy("key_name", "key_value")
+        .agg(F.sum("lines").alias("approx_lines"))
     )
-    fewest_lines = math.ceil(Fraction(all_keys * percent, len(KEY_COLUMNS) * 100))
-    return counts.where(F.isnotnull("key_value") & (F.col("approx_lines") >= fewest_lines)).select(
-        F.lit(KEY_COLUMNS)[F.col("kind")].alias("key_name"), "key_value", "approx_lines"
+    strays = materialize(per_order.where(~known).select("order_id"))
+    sketch = F.expr(f"approx_top_k(product_id, {TRACKED_PRODUCTS}, {TRACKED_PRODUCTS})")
+    of_lines = (
+        order_lines(strays, order_items, "left_anti")
+        .agg(sketch.alias("products"))
+        .select(F.lit("product_id"), F.inline("products"))
     )
+    is_heavy = F.col("approx_lines") * 100 >= all_lines * percent
+    return of_headers.union(of_lines).where(F.isnotnull("key_value") & is_heavy)

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import as_of_date, key_to_date, month_start
+from starmart.functions.dates import as_of_date, days_between, month_start
 from starmart.functions.money import total
 from starmart.functions.numbers import ratio, sum_or_zero
 from starmart.maintenance.stock import COUNT_ORDER, SHELF
 from starmart.model.operational import PENDING, PROCESSING
+from starmart.operators.changes import latest
 from starmart.operators.frames import union_all
 from starmart.operators.ordering import running_totals, runs
 
@@ -65,37 +66,35 @@ def stock_allocation(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def stock_valuation(fact_store_stock: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Average and closing stock per store, category and month, from the daily snapshots.
+def stock_valuation(levels: DataFrame, dim_product: DataFrame, last_day: date) -> DataFrame:
+    """Average and closing stock per store, category and month, from levels up to ``last_day``.
 
-    Stock does not add up over time. So units are averaged over the month's snapshot days, and are
-    valued at list price on the last of them. ``unknown_shelves`` had no quantity on that day. A
-    product that the dimension lacks has no category and no value.
+    Stock does not add up over time. So each level is weighted by the days of the month on which it
+    holds, and units are valued at list price on the last of them. ``unknown_shelves`` had no
+    quantity on that day. A product that the dimension lacks has no category and no value.
     """
-    day, month = F.col("date_id"), month_start(key_to_date(F.col("date_id")))
-    in_month = Window.partitionBy("month_start")
-    days = (
-        fact_store_stock.select(day)
-        .distinct()
-        .withColumn("month_start", month)
-        .withColumn("days", F.count("*").over(in_month))
-        .withColumn("closes", day == F.max(day).over(in_month))
-    )
-    # There is one row per snapshot day, however many shelves there are.
+    first_month, month = month_start("day"), F.col("month_start")
+    later_months = F.months_between(month_start("until"), first_month).cast("int")
+    month_end = F.least(F.last_day(month), F.lit(last_day))
+    days = days_between(F.greatest("day", month), F.least("until", month_end)).cast("bigint") + 1
+    closes = F.col("until") >= month_end
     per_shelf = (
-        fact_store_stock.join(F.broadcast(days), "date_id")
-        .groupBy(*SHELF, "month_start", "days")
+        levels.withColumn("months", F.explode(F.sequence(F.lit(0), later_months)))
+        .withColumn("month_start", F.add_months(first_month, F.col("months")))
+        .groupBy(*SHELF, month)
         .agg(
-            sum_or_zero("quantity").alias("unit_days"),
-            sum_or_zero(F.when(F.col("closes"), F.col("quantity"))).alias("closing"),
-            F.count_if(F.col("closes") & F.isnull("quantity")).alias("unknown"),
+            F.sum(days).alias("days"),
+            sum_or_zero(F.col("quantity") * days).alias("unit_days"),
+            sum_or_zero(F.when(closes, F.col("quantity"))).alias("closing"),
+            F.count_if(closes & F.isnull("quantity")).alias("unknown"),
         )
     )
+    days_with_stock = F.max(F.max("days")).over(Window.partitionBy(month))
     return (
         per_shelf.join(dim_product, "product_id", "left")
-        .groupBy("store_id", "category_name", "month_start")
+        .groupBy("store_id", "category_name", month)
         .agg(
-            (F.sum("unit_days") / F.max("days")).alias("average_units"),
+            (F.sum("unit_days") / days_with_stock).alias("average_units"),
             F.sum("closing").alias("closing_units"),
             total(F.col("closing") * F.col("list_price")).alias("closing_value"),
             F.sum("unknown").alias("unknown_shelves"),
@@ -103,6 +102,43 @@ def stock_valuation(fact_store_stock: DataFrame, dim_product: DataFrame) -> Data
     )
 
 
+def unexplained_stock(
+    stocks: DataFrame, counts: DataFrame, lines: DataFrame, stock_date: date
+) -> DataFrame:
+    """Between each two readings of a shelf, the change in stock that shipments do not explain.
+
+    The readings are the known ``stocks`` on ``stock_date`` and each later day's last known count.
+    Shipments are summed per shelf and day first, so the calendar bounds the windows.
+    """
+    day = F.col("day")
+    known = counts.dropna(subset="quantity").withColumn("day", F.to_date("counted_at"))
+    shipped = lines.select(*SHELF, "shipped_date", "quantity").toDF(*SHELF, "day", "units")
+    readings = [
+        stocks.withColumn("day", F.lit(stock_date)),
+        latest(known.where(day > stock_date), [*SHELF, "day"], COUNT_ORDER),
+    ]
+    in_time = Window.partitionBy(*SHELF).orderBy(day)
+    opening = F.lag("quantity").over(in_time)
+    units = F.col("units_so_far") - F.lag("units_so_far").over(in_time)
+    return (
+        union_all([*readings, shipped.where(day > stock_date)])
+        .groupBy(*SHELF, day)
+        .agg(F.max("quantity").alias("quantity"), sum_or_zero("units").alias("units"))
+        .withColumn("units_so_far", F.sum("units").over(in_time))
+        .dropna(subset="quantity")
+        .select(
+            *SHELF,
+            F.lag(day).over(in_time).alias("from_date"),
+            day.alias("to_date"),
+            opening.alias("opening_quantity"),
+            F.col("quantity").alias("closing_quantity"),
+            units.alias("shipped_units"),
+            (units + F.col("quantity") - opening).alias("unexplained_units"),
+        )
+        .dropna(subset="from_date")
+    )
+
+
 def stockout_spells(counts: DataFrame) -> DataFrame:
     """The runs of consecutive counts that found a shelf empty, and the count that ended each."""
     known = counts.where(F.isnotnull("quantity")).select(*SHELF, *COUNT_ORDER, "quantity")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, customers, estimates, fulfilment, inventory, sales
 from starmart.defaults import CALENDAR_START, EXTRACT_DATE, FEED_END_DATE
-from starmart.maintenance.stock import daily_stock
+from starmart.maintenance.orders import current_orders
+from starmart.maintenance.stock import stock_levels
 from starmart.reports.order_summary import orders_with_totals
 from starmart.sources.files import read_tables
 from starmart.storage.store import TableStore
@@ -107,7 +108,19 @@ def stock_valuation(
     """Average and closing stock, and its value, per store, category and month."""
     stocks, counts = read_tables(spark, data_dir, "stocks", "stock_counts")
     products = StarView.of_extract(spark, data_dir).read("dim_product")
-    return inventory.stock_valuation(daily_stock(stocks, counts, first_day, last_day), products)
+    levels = stock_levels(stocks, counts, first_day, last_day)
+    return inventory.stock_valuation(levels, products, last_day)
+
+
+def stock_shipment_reconciliation(
+    spark: SparkSession, data_dir: str, stock_date: date = EXTRACT_DATE
+) -> DataFrame:
+    """The units that came in or went missing between two counts of a shelf, after shipments."""
+    stocks, counts, orders, items, changes = read_tables(
+        spark, data_dir, "stocks", "stock_counts", "store_orders", "order_items", "order_changes"
+    )
+    lines = order_lines(current_orders(orders, changes), items)
+    return inventory.unexplained_stock(stocks, counts, lines, stock_date)
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +142,7 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, customers, stores and staff behind at least 1% of all order lines."""
-    return estimates.heavy_keys(_lines(spark, data_dir))
+    return estimates.heavy_keys(*read_tables(spark, data_dir, "store_orders", "order_items"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

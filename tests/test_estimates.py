@@ -45,3 +45,19 @@ def test_quantiles_are_real_orders_within_half_a_percent_of_their_rank(spark, da
         assert below < up_to
         assert below <= orders * (percentile + 0.5) / 100 + 1
         assert up_to >= orders * (percentile - 0.5) / 100 - 1
+
+
+def test_a_quantile_keeps_digits_that_a_double_would_lose(spark, shop_with):
+    source = shop_with(order_items=[(100, 1, 10, 9_999_999, "99999999.99", "0.00")])
+    found = queries.approx_order_value_quantiles(spark, source.folder).collect()
+    assert {str(row.approx_value) for row in found} == {"999999899900000.01"}
+
+
+def test_heavy_products_are_found_among_more_than_the_sketch_holds(spark, shop_with):
+    products = [*range(100, 49_000), *[1] * 500, *[2] * 240, *[3] * 360]
+    lines = [
+        (100 + n % 7, n, product, 1, "1.00", "0.00") for n, product in enumerate(products[::-1])
+    ]
+    heavy = queries.approx_heavy_keys(spark, shop_with(order_items=lines).folder)
+    ((_, product, estimate),) = heavy.where("key_name = 'product_id'").collect()
+    assert product == 1 and 500 <= estimate <= 515
