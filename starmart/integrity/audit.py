@@ -46,29 +46,39 @@ def findings_table(spark: SparkSession, findings: Sequence[Finding]) -> DataFram
     return constant_rows(spark, [finding._asdict() for finding in findings], columns)
 
 
-def key_profile(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
-    """One row that says how far ``key`` is from identifying rows, and how many are incomplete.
+def key_profiles(stacked: DataFrame, specs: Sequence[TableSpec], key: Sequence[str]) -> DataFrame:
+    """Per table, how far ``key`` is from identifying its rows, and how many are incomplete.
 
-    ``surplus_rows`` would have to go for the key to hold; ``identical_rows`` of them repeat
-    another row in every column.
+    ``stacked`` holds the rows of all the tables, each under its ``table_name``. ``surplus_rows``
+    would have to go for the key to hold; ``identical_rows`` of them repeat another in every column.
     """
-    is_incomplete = any_of(F.isnull(field.name) for field in spec.fields if field.required)
+    is_incomplete = any_of(
+        (F.col("table_name") == spec.name) & F.isnull(field.name)
+        for spec in specs
+        for field in spec.fields
+        if field.required
+    )
     per_key = (
-        rows.groupBy(*rows.columns)
+        stacked.groupBy(*stacked.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*key)
+        .groupBy("table_name", *key)
         .agg(
             F.sum("copies").alias("rows"),
             F.sum(F.col("copies") - 1).alias("identical"),
             F.sum(F.when(is_incomplete, F.col("copies"))).alias("incomplete"),
         )
     )
-    return per_key.agg(
-        sum_or_zero("rows").alias("row_count"),
-        F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-        sum_or_zero(F.col("rows") - 1).alias("surplus_rows"),
-        sum_or_zero("identical").alias("identical_rows"),
-        sum_or_zero("incomplete").alias("null_required_rows"),
+    names = [{"table_name": spec.name} for spec in specs]
+    return (
+        union_all([per_key, constant_rows(stacked.sparkSession, names, "table_name string")])
+        .groupBy("table_name")
+        .agg(
+            sum_or_zero("rows").alias("row_count"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+            sum_or_zero(F.col("rows") - 1).alias("surplus_rows"),
+            sum_or_zero("identical").alias("identical_rows"),
+            sum_or_zero("incomplete").alias("null_required_rows"),
+        )
     )
 
 
@@ -85,8 +95,15 @@ def reconcile(what: str, source: DataFrame, parts: Sequence[DataFrame]) -> None:
 
 
 def _check_values(rows: DataFrame, spec: TableSpec) -> list[Finding]:
-    faults = {("required", f.name): F.isnull(f.name) for f in spec.fields if f.required}
+    """Null references are counted with the references, so a fact is scanned only once.
+
+    Its other required columns are filtered for nulls, which Parquet answers from its statistics.
+    """
+    referring = {key.column for key in spec.foreign_keys}
+    required = [f.name for f in spec.fields if f.required and f.name not in referring]
+    faults = {("required", name): F.isnull(name) for name in required}
     faults |= {("width", f.name): F.length(f.name) > f.width for f in spec.fields if f.width}
+    rows = rows.where(any_of(faults.values()))
     counts = rows.agg(*map(F.count_if, faults.values())).first() if faults else []
     return [Finding(spec.name, *fault, count) for fault, count in zip(faults, counts, strict=True)]
 
@@ -97,8 +114,15 @@ def _check_key(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> list[Fin
 
 
 def _check_references(tables: Tables, schema: Schema) -> list[Finding]:
-    summary = references.summarize(references.missing_keys(tables, schema))
-    return [
-        Finding(row.child_table, "reference", row.child_column, row.orphan_rows)
-        for row in summary.collect()
-    ]
+    orphans = sum_or_zero(F.when(F.isnotnull("missing_key"), F.col("row_count")))
+    summary = (
+        references.missing_keys(tables, schema)
+        .groupBy("child_table", "child_column")
+        .agg(orphans, F.sum("null_rows"))
+    )
+    findings = []
+    for table, column, orphan_rows, null_rows in summary.collect():
+        findings.append(Finding(table, "reference", column, orphan_rows))
+        if schema[table].field(column).required:
+            findings.append(Finding(table, "required", column, null_rows))
+    return findings

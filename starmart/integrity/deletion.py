@@ -11,6 +11,7 @@ from starmart.errors import ConstraintError
 from starmart.integrity.references import Tables
 from starmart.model.spec import ForeignKey, Schema, TableSpec
 from starmart.operators.frames import any_of, constant_rows, union_all
+from starmart.operators.joins import spread_join
 from starmart.runtime import materialize
 from starmart.storage.store import TableStore
 
@@ -96,11 +97,11 @@ class Deletion:
 
     def _flagged(self, name: str) -> DataFrame:
         """The table with a ``_removed`` flag, so that a row reached by many paths counts once."""
-        rows = self.tables[name]
+        rows = table = self.tables[name]
         reasons = [F.coalesce(self.request[name], F.lit(False))] if name in self.request else []
         for key in self._cascades_into(name):
-            lost = f"_lost_{key.column}"
-            parents = self._removed_ids(key.parent, lost)
-            rows = rows.join(parents, F.col(key.column) == F.col(lost), "left")
+            lost, on = f"_lost_{key.column}", [key.column]
+            parents = self._removed_ids(key.parent, key.column).withColumn(lost, F.lit(True))
+            rows = spread_join(rows, parents, on, "left", by=self.schema[name].key, usage=table)
             reasons.append(F.isnotnull(lost))
         return rows.select(*self.tables[name].columns, any_of(reasons).alias("_removed"))

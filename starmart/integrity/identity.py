@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import comparable_email, comparable_phone
 from starmart.operators.components import connected_components
 from starmart.operators.frames import count_true
-from starmart.operators.joins import splittable
+from starmart.operators.joins import spread_join
 
 ADDRESS = ["street", "city", "state", "zip_code"]
 
@@ -28,18 +28,18 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = contacts.join(splittable(shared), ["kind", "value"])
+    links = spread_join(contacts, shared, ["kind", "value"], by=["customer_id"])
     followers = connected_components(links, "customer_id", "first_holder").select(
         F.col("node").alias("customer_id"), F.col("component").alias("group_id")
     )
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         customers.select("customer_id")
         .join(followers, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
-        .join(splittable(sizes), "group_id", "left")
-        .select("customer_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+    sized = spread_join(members, sizes, ["group_id"], "left", by=["customer_id"], usage=followers)
+    return sized.fillna(1, ["group_size"]).select("customer_id", "group_id", "group_size")
 
 
 def master_records(customers: DataFrame) -> DataFrame:

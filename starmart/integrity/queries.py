@@ -14,12 +14,13 @@ from starmart.integrity.deletion import Deletion
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.model.operational import OPERATIONAL
 from starmart.model.spec import Schema, part_of
-from starmart.model.star import DIMENSIONS, FACTS
-from starmart.operators.frames import union_all
+from starmart.model.star import DIMENSIONS, FACT_STORE_STOCK, FACTS, ORDER_FACTS
+from starmart.operators.frames import stack_structs
 from starmart.plans.load import load_tables
 from starmart.sources import read_all
 from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
+from starmart.warehouse.facts import facts_side_by_side
 from starmart.warehouse.star_view import StarSettings, StarView
 
 log = logging.getLogger(__name__)
@@ -33,9 +34,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_warehouse_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the references from the facts to the dimensions."""
-    schema = {**DIMENSIONS, **FACTS}
-    tables = read_all(StarView.of_extract(spark, data_dir), schema)
-    return references.summarize(references.missing_keys(tables, schema)).withColumnsRenamed(
+    star = StarView.of_extract(spark, data_dir)
+    tables = read_all(star, [*DIMENSIONS, FACT_STORE_STOCK.name])
+    order_facts = facts_side_by_side(star.order_lines)
+    missing = references.missing_keys(tables, {**DIMENSIONS, **FACTS}, together=order_facts)
+    return references.summarize(missing).withColumnsRenamed(
         {"child_table": "fact_table", "child_column": "fact_column"}
     )
 
@@ -46,11 +49,12 @@ def check_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     Tools often take order_id for the key of the order facts, although they hold a row per line.
     """
     star = StarView.of_extract(spark, data_dir)
-    return union_all(
-        audit.key_profile(star.read(name), spec, spec.key or ["order_id"]).select(
-            F.lit(name).alias("fact_table"), "*"
-        )
-        for name, spec in FACTS.items()
+    order_facts = stack_structs(facts_side_by_side(star.order_lines), "table_name")
+    stock = star.read(FACT_STORE_STOCK.name).withColumn("table_name", F.lit(FACT_STORE_STOCK.name))
+    return (
+        audit.key_profiles(order_facts, list(ORDER_FACTS.values()), ["order_id"])
+        .unionByName(audit.key_profiles(stock, [FACT_STORE_STOCK], FACT_STORE_STOCK.key))
+        .withColumnRenamed("table_name", "fact_table")
     )
 
 

@@ -29,29 +29,41 @@ class Reference(NamedTuple):
     parent_table: str
 
 
-def key_usage(tables: Tables, references: Sequence[Reference]) -> DataFrame:
-    """Per reference, the ``row_count`` of each non-null ``value``, from one scan of each table."""
+def key_usage(
+    tables: Tables, references: Sequence[Reference], together: DataFrame | None = None
+) -> DataFrame:
+    """Per reference, the ``row_count`` of each ``value``, null included, from one scan per table.
 
-    def values(table: str) -> DataFrame:
-        own = {n: column for n, (child, column, _) in enumerate(references) if child == table}
-        stacked = tables[table].select(F.posexplode(F.array(*own.values())).alias("pos", "value"))
+    Tables that stem from the same rows can instead be given ``together``, as one struct column
+    each. They then share one scan. Their nulls include the rows that are absent from them.
+    """
+    shared = [] if together is None else together.columns
+
+    def values(table: str | None) -> DataFrame:
+        own = {
+            n: f"{child}.{column}" if child in shared else column
+            for n, (child, column, _) in enumerate(references)
+            if child == table or (table is None and child in shared)
+        }
+        rows = together if table is None else tables[table]
+        stacked = rows.select(F.posexplode(F.array(*own.values())).alias("pos", "value"))
         return stacked.select(F.lit(list(own))[F.col("pos")].alias("position"), "value")
 
+    scans = dict.fromkeys(None if child in shared else child for child, _, _ in references)
     # Rows are counted under the reference's position, which is cheaper to hash than its name.
     return (
-        union_all(map(values, dict.fromkeys(reference.child_table for reference in references)))
-        .where(F.isnotnull("value"))
+        union_all(map(values, scans))
         .groupBy("position", "value")
         .agg(F.count("*").alias("row_count"))
         .select(*_names(references, F.col("position")), "value", "row_count")
     )
 
 
-def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
+def missing_keys(tables: Tables, schema: Schema, together: DataFrame | None = None) -> DataFrame:
     """Per declared :class:`Reference`, the ``row_count`` of each ``missing_key``.
 
     Every reference also has a row with a null ``missing_key``, which counts the rows that found
-    their parent. Null values are not checked.
+    their parent. Null values are not checked, and are counted there as ``null_rows``.
     """
     references = [
         Reference(name, key.column, key.parent)
@@ -64,7 +76,7 @@ def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
     )
     found = parent_keys.distinct().withColumn("found", F.lit(True))
     counts = (
-        key_usage(tables, references)
+        key_usage(tables, references, together)
         .join(found, ["parent_table", "value"], "left")
         .withColumn("missing_key", F.when(F.isnull("found"), F.col("value")))
     )
@@ -72,7 +84,10 @@ def missing_keys(tables: Tables, schema: Schema) -> DataFrame:
     return (
         union_all([counts, positions.select(*_names(references, F.col("id")))])
         .groupBy(*Reference._fields, "missing_key")
-        .agg(sum_or_zero("row_count").alias("row_count"))
+        .agg(
+            sum_or_zero(F.when(F.isnotnull("value"), F.col("row_count"))).alias("row_count"),
+            sum_or_zero(F.when(F.isnull("value"), F.col("row_count"))).alias("null_rows"),
+        )
     )
 
 

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from starmart.defaults import EXTRACT_DATE
 from starmart.functions import dates, money, numbers, text
 from starmart.model.operational import COMPLETED, PENDING, PROCESSING, REJECTED, STOCKS
-from starmart.model.spec import BOOLEAN, INT, MONEY, TEXT
-from starmart.model.star import ORDER_FACTS
+from starmart.model.spec import BOOLEAN, DATE, INT, MONEY, TEXT
 from starmart.operators.ordering import number_rows
-from starmart.reports.order_summary import summarize_facts
+from starmart.reports.order_summary import summarize_source
 from starmart.reports.standard import calendar_role
 from starmart.sources.files import FileSource, read_tables
 from starmart.sources.namespace import NamespaceSource
 from starmart.storage import catalog
 from starmart.storage.store import TableStore
 from starmart.warehouse.dimensions import dim_date
+from starmart.warehouse.facts import order_lines, with_products
 from starmart.warehouse.queries import store_with
 from starmart.warehouse.star_view import StarView
 
@@ -53,7 +53,10 @@ def _per_line(spark: SparkSession, data_dir: str, **columns: Column) -> DataFram
 def sink_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """DROP, CREATE and INSERT as one step, during which the old table stays readable."""
     stocks = FileSource(spark, data_dir).read(STOCKS.name)
-    return TableStore.scratch(spark, STOCKS.name).save(STOCKS, stocks)
+    store = TableStore.scratch(spark, STOCKS.name)
+    # The old table has another layout, and the new one is derived from it while it is in service.
+    old = store.save(STOCKS.name, stocks.withColumnRenamed("quantity", "units"))
+    return store.save(STOCKS, old.withColumnRenamed("units", "quantity"))
 
 
 def source_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +116,8 @@ def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with their order's date and their product's name, where both exist."""
     (products,) = read_tables(spark, data_dir, "products")
-    lines = _items(spark, data_dir).join(_orders(spark, data_dir), "order_id")
-    return lines.join(products, "product_id").select(
+    items = with_products(_items(spark, data_dir), products.drop("list_price"), "inner")
+    return order_lines(_orders(spark, data_dir), items).select(
         "order_id", "item_id", "order_date", "product_name"
     )
 
@@ -137,8 +140,7 @@ def join_self(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fact_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What joining order lines to shipment lines gives per order, without forming the pairs."""
-    star = StarView.of_extract(spark, data_dir)
-    summary = summarize_facts(*map(star.read, ORDER_FACTS))
+    summary = summarize_source(_orders(spark, data_dir), _items(spark, data_dir))
     partners = F.col("shipment_lines")
     return summary.where(partners.isNotNull()).select(
         "order_id",
@@ -276,16 +278,16 @@ def fn_concat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fn_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casts that fail on a misfit. Outside ANSI mode a plain cast wraps around or gives null."""
+    day_text = F.col("order_date").cast(TEXT)
     casts = {
-        "product_code": ("product_id", TEXT),
-        "has_units": ("quantity", BOOLEAN),
-        "discount": ("discount", MONEY),
+        "product_code": (F.col("product_id"), TEXT),
+        "has_units": (F.col("quantity"), BOOLEAN),
+        "discount": (F.col("discount"), MONEY),
+        "number_from_text": (F.translate(day_text, "-", ""), INT),
+        "date_from_text": (F.concat(F.left(day_text, F.lit(8)), F.lit("01")), DATE),
     }
-    columns = {
-        name: numbers.checked_cast(F.col(source), target, name)
-        for name, (source, target) in casts.items()
-    }
-    return _per_line(spark, data_dir, **columns)
+    columns = [numbers.checked_cast(*cast, name).alias(name) for name, cast in casts.items()]
+    return StarView.of_extract(spark, data_dir).order_lines.select("order_id", "item_id", *columns)
 
 
 def fn_int_arithmetic(spark: SparkSession, data_dir: str, carton: int = 6) -> DataFrame:

@@ -7,27 +7,46 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import key_of
 from starmart.maintenance.orders import changed_lines
 from starmart.model.star import ORDER_FACTS
+from starmart.operators.frames import union_all
+from starmart.operators.pruning import near_keys
 from starmart.runtime import materialize
 from starmart.sources import Source
-from starmart.warehouse.star_view import StarSettings, StarView
+from starmart.warehouse.star_view import FOLDER_DATES, StarSettings, StarView
 
 
 class LiveWarehouse:
-    """The warehouse tables, with the orders placed or shipped ``since`` a day as they are now.
+    """The warehouse tables, with recent and changed orders as the source has them now.
 
-    The source is asked once, and only for those orders and their range of lines. Deletions,
-    corrections to older orders and new dimension rows show only after the next update or load.
+    Recent orders were placed or shipped ``since`` a day, by the source's account or the
+    warehouse's. ``changes`` is the source's change log from the last load or update on. With it,
+    the order facts equal those of a fresh load; without it, changes to older orders show after the
+    next update. The source is asked only for those orders and their lines.
     """
 
     def __init__(
-        self, warehouse: Source, source: Source, since: date, settings: StarSettings | None = None
+        self,
+        warehouse: Source,
+        source: Source,
+        since: date,
+        settings: StarSettings | None = None,
+        changes: DataFrame | None = None,
     ) -> None:
-        is_recent = (F.col("order_date") >= since) | (F.col("shipped_date") >= since)
+        orders = source.read("store_orders")
+        named = [
+            orders.where((F.col("order_date") >= since) | (F.col("shipped_date") >= since)),
+            *[
+                warehouse.read(fact).where(F.col(day) >= key_of(since))
+                for fact, day in FOLDER_DATES.items()
+            ],
+            *([] if changes is None else [changes]),
+        ]
         self._warehouse = warehouse
-        self._orders = materialize(source.read("store_orders").where(is_recent))
-        lines = changed_lines(self._orders, self._orders, source.read("order_items"))
+        self._ids = materialize(union_all(rows.select("order_id") for rows in named).distinct())
+        current = near_keys(orders, self._ids, "order_id").join(self._ids, "order_id", "left_semi")
+        lines = changed_lines(materialize(current), self._ids, source.read("order_items"))
         self._recent = StarView(source, settings or StarSettings(), materialize(lines))
 
     @property
@@ -38,5 +57,5 @@ class LiveWarehouse:
         stored = self._warehouse.read(name)
         if name not in ORDER_FACTS:
             return stored
-        history = stored.join(self._orders, "order_id", "left_anti")
+        history = stored.join(self._ids, "order_id", "left_anti")
         return self._recent.read(name).unionByName(history)

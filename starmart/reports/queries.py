@@ -18,7 +18,7 @@ from starmart.reports.order_summary import summarize_source
 from starmart.sources import FrameSource
 from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
-from starmart.warehouse.dimensions import dim_date
+from starmart.warehouse.dimensions import dim_date, teams_of
 from starmart.warehouse.star_view import StarSettings, StarView
 
 
@@ -80,10 +80,10 @@ def report_team_sales(
 ) -> DataFrame:
     """One quarter's sales of each member of a named manager's team."""
     team, star = team or standard.TeamPeriod(), StarView.of_extract(spark, data_dir)
-    orders, order_items = read_tables(spark, data_dir, "store_orders", "order_items")
-    in_year = F.col("order_date").between(date(team.year, 1, 1), date(team.year, 12, 31))
-    tables = map(star.read, ["staff_hierarchy", "dim_staff", "dim_date"])
-    return standard.team_sales(summarize_source(orders.where(in_year), order_items), *tables, team)
+    orders, items, staffs = read_tables(spark, data_dir, "store_orders", "order_items", "staffs")
+    sales = summarize_source(orders.where(F.col("order_date").between(*team.days)), items)
+    bridge = teams_of(staffs, staffs.where(F.col("first_name") == team.manager))
+    return standard.team_sales(sales, bridge, star.read("dim_staff"), star.read("dim_date"), team)
 
 
 def report_batch(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
@@ -95,14 +95,15 @@ def report_batch(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE)
 
 
 def live_fact_totals(spark: SparkSession, data_dir: str, since: date = EXTRACT_DATE) -> DataFrame:
-    """Control totals of the loaded order facts, overlaid with the recent orders as they are now."""
+    """Control totals of the loaded order facts, with recent and changed orders as they are now."""
     warehouse = TableStore.scratch(spark, "warehouse")
     load_tables(FileSource(spark, data_dir), warehouse, [*ORDER_FACTS], StarSettings(EXTRACT_DATE))
     loaded, items, changes = read_tables(
         spark, data_dir, "store_orders", "order_items", "order_changes"
     )
     now = {"store_orders": current_orders(loaded, changes), "order_items": items}
-    return fact_totals(LiveWarehouse(warehouse, FrameSource(spark, now), since), ORDER_FACTS)
+    live = LiveWarehouse(warehouse, FrameSource(spark, now), since, changes=changes)
+    return fact_totals(live, ORDER_FACTS)
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

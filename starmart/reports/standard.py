@@ -7,12 +7,12 @@ so that figures stay comparable with earlier ones, and each has a ``_corrected``
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import as_of_date, days_between, key_to_date
+from starmart.functions.dates import as_of_date, days_between, key_of, key_to_date
 from starmart.functions.money import TOTAL, total
 from starmart.functions.numbers import ratio
 from starmart.functions.text import full_name
@@ -26,6 +26,12 @@ class TeamPeriod:
     year: int = 2017
     quarter: int = 1
 
+    @property
+    def days(self) -> tuple[date, date]:
+        """The quarter's first and last day."""
+        following = date(self.year + self.quarter // 4, self.quarter % 4 * 3 + 1, 1)
+        return date(self.year, self.quarter * 3 - 2, 1), following - timedelta(days=1)
+
 
 def revenue_totals(summary: DataFrame) -> DataFrame:
     """Revenue over order lines paired with shipment lines.
@@ -119,7 +125,7 @@ def _orders_by(summary: DataFrame, dim_date: DataFrame, period: list[str]) -> Da
 def calendar_role(dim_date: DataFrame, key: str, *attributes: Column | str) -> DataFrame:
     """The calendar, ready to be joined on a fact's ``key`` column.
 
-    Its length is limited when it is built, however large the facts grow, so it is broadcast.
+    It has one row per day, however large the facts grow, so it is broadcast.
     """
     return F.broadcast(dim_date.select(F.col("date_id").alias(key), *attributes))
 
@@ -159,12 +165,13 @@ def team_sales(
 ) -> DataFrame:
     """One quarter's sales of everyone in a manager's team, at any depth.
 
-    ``sales`` is the order summary or the order fact, of whose daily folders only that quarter's are
-    then read. Someone who is under two managers of that name counts twice.
+    ``sales`` is the order summary or the order fact, of whose files only that quarter's are then
+    read. Someone who is under two managers of that name counts twice.
     """
     days = dim_date.where((F.col("year") == team.year) & (F.col("quarter") == team.quarter))
     per_seller = (
-        sales.join(calendar_role(days, "order_date_id"), "order_date_id")
+        sales.where(F.col("order_date_id").between(*map(key_of, team.days)))
+        .join(calendar_role(days, "order_date_id"), "order_date_id")
         .groupBy("staff_id")
         .agg(F.sum("order_amount").alias("amount"))
     )

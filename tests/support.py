@@ -121,6 +121,23 @@ def physical_plan(frame: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def task_inputs(spark: SparkSession, action: Callable[[], object]) -> list[list[tuple[int, int]]]:
+    """Run ``action``. Per stage and task, return the rows read from files and from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, first_job = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    as_list = spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    stages = []
+    for stage in {stage for job in jobs if job for stage in job.stageIds}:
+        tasks = as_list(context.statusStore().taskList(stage, 0, 10_000))
+        measured = [metrics.get() for task in tasks if (metrics := task.taskMetrics()).isDefined()]
+        inputs = [(m.inputMetrics(), m.shuffleReadMetrics()) for m in measured]
+        stages.append([(files.recordsRead(), shuffles.recordsRead()) for files, shuffles in inputs])
+    return stages
+
+
 class Outage(Exception):
     """Stands for whatever kills a job."""
 

@@ -7,16 +7,19 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.analytics.sales import sales_by_category_and_status
 from starmart.definitions import definition
+from starmart.model.star import ORDER_FACTS
 from starmart.plans.load import load_tables
+from starmart.recipes import queries as recipes
 from starmart.reports import standard
 from starmart.reports.batch import REPORTS, TABLES_READ, ReportSettings, run_reports
 from starmart.reports.live import LiveWarehouse
 from starmart.reports.order_summary import summarize_facts, summarize_source
 from starmart.storage.store import TableStore
 from starmart.warehouse.dimensions import staff_hierarchy
-from starmart.warehouse.star_view import StarSettings
-from tests.samples import SHOP, SHOP_DATE, with_order
+from starmart.warehouse.star_view import StarSettings, StarView
+from tests.samples import SHOP, SHOP_DATE, change, with_order
 from tests.support import assert_matches_sql, physical_plan, rows
 
 
@@ -116,3 +119,36 @@ def test_a_report_reads_only_the_facts_and_columns_it_needs(warehouse):
     plan = physical_plan(years)
     assert plan.count("ReadSchema") == 2
     assert "ReadSchema: struct<order_date_id:int,order_id:bigint>" in plan
+
+
+def test_live_facts_equal_a_fresh_load(shop_with, warehouse):
+    orders = [order for order in with_order(100, store_id=2) if order[0] not in (101, 104)]
+    log = [change(1, 100, store_id=2), change(2, 101, is_deleted=True)]
+    source, as_loaded = shop_with(store_orders=orders, order_changes=log), StarSettings(SHOP_DATE)
+    live = LiveWarehouse(
+        warehouse, source, date(2017, 4, 1), as_loaded, source.read("order_changes")
+    )
+    for name in ORDER_FACTS:
+        assert rows(live.read(name)) == rows(StarView(source, as_loaded).read(name))
+
+
+def test_sales_by_category_and_status(shop, warehouse):
+    tables = [shop.read("store_orders"), shop.read("order_items"), warehouse.read("dim_product")]
+    assert rows(sales_by_category_and_status(*tables)) == [
+        ("Kids", 1, 1, 1, *money("99.98")),
+        ("Kids", 2, 1, 1, *money("49.99")),
+        ("Kids", 4, 3, 3, *money("249.95")),
+        ("Road", 1, 1, 1, *money("100.00")),
+        ("Road", 3, 1, 1, *money("100.00")),
+        ("Road", 4, 3, 3, *money("400.00")),
+    ]
+
+
+def test_sorted_orders_come_by_ship_date_with_the_unshipped_last(spark, shop_dir):
+    found = [row.order_id for row in recipes.sort_ascending(spark, shop_dir).collect()]
+    assert found == [100, 101, 102, 106, 103, 104, 105, 107]
+
+
+def test_text_is_cast_to_numbers_and_dates(spark, shop_dir):
+    line = recipes.fn_cast(spark, shop_dir).where("order_id = 101").first()
+    assert (line.number_from_text, line.date_from_text) == (20170110, date(2017, 1, 1))
