@@ -15,6 +15,7 @@ from starmart.reports.batch import REPORTS
 from starmart.reports.standard import TeamPeriod
 from starmart.sources.files import FORMATS
 from starmart.streaming.jobs import STREAMS
+from starmart.warehouse.star_view import FOLDER_PERIODS, StarSettings
 
 Options = Callable[[argparse.ArgumentParser], None]
 
@@ -35,6 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.refresh, _source, _target, _as_of)
     command(commands.backfill, _source, _target, _days)
     command(commands.infer, _target)
+    command(commands.calendar, _source, _target, _as_of)
+    command(commands.consolidate, _source, _target)
     command(commands.report, _warehouse, _target, _as_of, _report, _live)
     command(commands.export, _source, _target, _quarter)
     command(commands.audit, _source)
@@ -47,6 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.offboard, _source, _target)
     command(commands.stream, _source, _target, _stream)
     command(commands.compact, _target, _namespace)
+    command(commands.drop, _target, _namespace, _tables)
     command(commands.sql, _statement, _output)
     command(commands.query, _query, _output)
     return parser
@@ -102,9 +106,16 @@ def _load(parser: argparse.ArgumentParser) -> None:
     _day(parser, "--calendar-start", default=CALENDAR_START)
     parser.add_argument("--calendar-days", type=int, default=CALENDAR_DAYS)
     parser.add_argument(
-        "--daily-folders",
-        action=argparse.BooleanOptionalAction,
-        help="partition the transaction facts by date; by default only when they are large",
+        "--extend-calendar", action="store_true", help="let the calendar cover the load's own dates"
+    )
+    parser.add_argument(
+        "--unknown-customer", action="store_true", help="add a member for orders without a customer"
+    )
+    parser.add_argument(
+        "--folder-period",
+        choices=FOLDER_PERIODS,
+        default=StarSettings.folder_period,
+        help="the span of dates in one folder of the transaction facts",
     )
     parser.add_argument("--afresh", action="store_true", help="give up a load that was stopped")
     scope = parser.add_mutually_exclusive_group()
@@ -127,6 +138,16 @@ def _report(parser: argparse.ArgumentParser) -> None:
 def _live(parser: argparse.ArgumentParser) -> None:
     _source(parser, required=False)
     _day(parser, "--since", help="read orders placed or shipped since this day from the source")
+    parser.add_argument(
+        "--change-log",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="also read the orders that the source's order_changes name since that day",
+    )
+
+
+def _tables(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("tables", nargs="+", metavar="TABLE")
 
 
 def _quarter(parser: argparse.ArgumentParser, default: tuple[int, int] | None = None) -> None:
@@ -156,6 +177,14 @@ def _stream(parser: argparse.ArgumentParser) -> None:
 
 def _statement(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("statement")
+    parser.add_argument(
+        "--database",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "FILE"),
+        help='read NAME.schema.table live; FILE is like --jdbc-config, with a "url"',
+    )
     _warehouse(parser, required=False)
     _source(parser, required=False)
 

@@ -18,23 +18,26 @@ from starmart.integrity.deletion import Deletion
 from starmart.integrity.inferred import add_inferred_members
 from starmart.integrity.renumbering import Renumbering, move_past_highest_id
 from starmart.lake import ingest as lake
-from starmart.maintenance.drift import order_drift
-from starmart.maintenance.facts import loaded_discount
+from starmart.maintenance.calendar import extend_calendar
+from starmart.maintenance.drift import warehouse_drift
+from starmart.maintenance.facts import has_unknown_customer, loaded_discount
+from starmart.maintenance.lake_orders import consolidate_lake_orders
 from starmart.maintenance.snapshot import refresh_snapshot
 from starmart.maintenance.stock import stage_daily_stock
 from starmart.model.operational import OPERATIONAL
-from starmart.model.star import ORDER_FACTS, STAR
+from starmart.model.star import STAR
 from starmart.plans.load import load_dimensions, load_facts, load_warehouse
 from starmart.plans.mart import SALES_MART, export_sales_mart
 from starmart.plans.rebuild import rebuild_operational_schema
 from starmart.plans.staging import stage_live_orders
+from starmart.plans.teardown import drop_tables
 from starmart.plans.update import update_warehouse
 from starmart.registry import named_queries
 from starmart.reports.batch import STANDARD_REPORTS, ReportSettings, run_reports
 from starmart.reports.live import LiveWarehouse
-from starmart.reports.order_summary import summarize_facts, summarize_source
 from starmart.reports.standard import TeamPeriod
-from starmart.sources import Source, read_all
+from starmart.sources import FrameSource, Source, read_all
+from starmart.sources.federation import federated_sql
 from starmart.sources.files import FileSource, write_lake
 from starmart.sources.jdbc import JdbcSource
 from starmart.sources.namespace import NamespaceSource
@@ -85,6 +88,18 @@ def infer(spark: SparkSession, args: Namespace) -> None:
     _show(add_inferred_members(TableStore(spark, args.target)))
 
 
+def calendar(spark: SparkSession, args: Namespace) -> None:
+    """Extend the calendar to the as-of date and to every date that the facts use."""
+    tables = map(_source(spark, args).read, ["store_orders", "order_items"])
+    print(f"{extend_calendar(TableStore(spark, args.target), *tables, args.as_of)} days added")
+
+
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Bring till orders into the order fact, holding back lines that landed before their order."""
+    tables = map(_source(spark, args).read, ["store_orders", "order_items", "lake_lines"])
+    consolidate_lake_orders(TableStore(spark, args.target), *tables)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one, some or all reports on a loaded warehouse and deliver them as files."""
     names, output = args.name or list(STANDARD_REPORTS), TableStore(spark, args.target)
@@ -113,10 +128,8 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def drift(spark: SparkSession, args: Namespace) -> None:
     """List the orders in which a loaded warehouse differs from the source as it is now."""
-    warehouse, source = TableStore(spark, args.warehouse).snapshot(), _source(spark, args)
-    loaded = summarize_facts(*map(warehouse.read, ORDER_FACTS))
-    current = summarize_source(source.read("store_orders"), source.read("order_items"))
-    _deliver(order_drift(loaded, current), args)
+    tables = map(_source(spark, args).read, ["store_orders", "order_items"])
+    _deliver(warehouse_drift(TableStore(spark, args.warehouse).snapshot(), *tables), args)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -179,16 +192,26 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def drop(spark: SparkSession, args: Namespace) -> None:
+    """Drop tables, and list the folders that are no longer in use."""
+    for folder in drop_tables(TableStore(spark, args.target), args.tables, args.namespace):
+        print(folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over the warehouse tables, the live operational tables, or both."""
+    """Run Spark SQL over the warehouse tables, a source's tables and any live databases."""
+    tables = {}
     if args.source:
         source = _source(spark, args)
         names = source.names() if isinstance(source, TableStore) else OPERATIONAL
-        catalog.create_views(source, names)
+        tables |= read_all(source, names)
     if args.warehouse:
-        warehouse = TableStore(spark, args.warehouse).snapshot()
-        catalog.create_views(warehouse, warehouse.tables)
-    _deliver(spark.sql(args.statement), args)
+        tables |= TableStore(spark, args.warehouse).snapshot().tables
+    databases = {
+        name: JdbcSource(spark, **json.loads(Path(config).read_text()))
+        for name, config in args.database
+    }
+    _deliver(federated_sql(args.statement, databases, FrameSource(spark, tables)), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -212,8 +235,14 @@ def _reported_tables(spark: SparkSession, args: Namespace) -> Source:
     store = TableStore(spark, args.warehouse)
     if not args.source:
         return store.snapshot()
-    settings = StarSettings(args.as_of, discount=loaded_discount(store))
-    return LiveWarehouse(store.snapshot(), _source(spark, args), args.since, settings)
+    source = _source(spark, args)
+    settings = StarSettings(
+        args.as_of, discount=loaded_discount(store), unknown_customer=has_unknown_customer(store)
+    )
+    changes = None
+    if args.change_log:
+        changes = source.read("order_changes").where(F.col("changed_at") >= args.since)
+    return LiveWarehouse(store.snapshot(), source, args.since, settings, changes)
 
 
 def _settings(args: Namespace) -> StarSettings:

@@ -120,6 +120,19 @@ def test_one_statement_joins_an_attached_database_with_the_warehouse(spark, shop
     assert "PushedAggregates: [COUNT(*)]" in physical_plan(per_store)
 
 
+def test_the_command_line_joins_several_databases(spark, shop, tmp_path, capsys):
+    options = []
+    for name, table in (("sales", "store_orders"), ("crm", "customers")):
+        (config := tmp_path / name).write_text(f'{{"url": "{Database(shop, table).source.url}"}}')
+        options += ["--database", name, str(config)]
+    statement = """SELECT last_name || count(*) FROM sales.APP.STORE_ORDERS
+                   JOIN crm.APP.CUSTOMERS USING (customer_id) GROUP BY last_name"""
+    assert main(["sql", statement, *options], spark) == 0
+    assert "|Ito4" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="another database"):
+        Database(shop).source.attach("crm")
+
+
 def test_the_command_line_stages_a_whole_database(spark, shop, store, tmp_path):
     database = Database(shop, *OPERATIONAL, "order_changes")
     database.execute("RENAME TABLE store_orders TO orders")
