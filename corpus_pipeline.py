@@ -1,43 +1,64 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py SOURCE OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the ``labels``
-table. All but the last return the columns that they are given. They treat odd rows as their
-operators in ``starmart.llm`` say, and all of them accept an empty table.
+table. Every stage reads texts of any length whole, and turns no rows into no rows. All but the last
+return the columns that they are given, including extra ones of any name.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import mixing, near_dedup, packing, pii, queries, toxicity
-from starmart.runtime import materialize
+from starmart.runtime import build_session, discard_scratch, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that are toxic once their disguises are undone."""
+    """Remove the documents that are toxic once their disguises are undone.
+
+    Only the text decides, so repeated rows share their fate. Null and empty texts stay, and a score
+    equal to the threshold goes.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null ids come last, and of a repeated row one copy stays. Null, empty and blank texts are copies
+    of one another.
+    """
     return near_dedup.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and count the characters anew. A null text keeps its count."""
+    """Mask personal data and count the characters anew.
+
+    Every row stays, repeated ones too. A row with a null text stays as it is.
+    """
     redacted = pii.redact_personal_data(docs, pii.train_pii_tagger(docs))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents so that as many tokens as before meet the domain weights."""
+    """Thin out and repeat documents so that as many tokens as before meet the domain weights.
+
+    The text decides a document's domains, so a null language or source is no obstacle. Null and
+    empty texts are drawn at the rate of an average document, and repeated rows share their draw.
+    """
     plan = mixing.plan_mixture(docs, queries.domain_model(docs, sf_dir), queries.DOMAIN_WEIGHTS)
     return mixing.draw_mixture(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, and of each repeat of it, its place in a sequence."""
+    """Give each piece of each document its place in a sequence.
+
+    Every row is packed, also if it repeats or its id is null. A null or empty text is the end token
+    alone.
+    """
     pieces = queries.training_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces, queries.SEQUENCE_TOKENS)
 
@@ -57,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus for training.")
+    parser.add_argument("source", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.source).write.parquet(arguments.output)
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
