@@ -25,10 +25,6 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def parts_for(total: int | None, size: int) -> int:
     """How many parts of ``size`` it takes to hold ``total``; one at least."""
     return max(1, -(-(total or 0) // size))
@@ -40,7 +36,7 @@ def dealt(parts: Column | int, *columns: Column | str) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by a hash of the id.
+    """``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by hashed id.
 
     Null labels and ids are ignored, and of conflicting labels the greatest counts. The chosen ids
     are broadcast, so no text is shuffled.

@@ -1,8 +1,9 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
 The writer is taken for a noisy channel. Each character of a suspicious word has a few readings:
-itself, a letter that it resembles, or nothing, if it only repeats or separates. They form a lattice,
-and Viterbi's algorithm finds the path that the channel and the language model together like best.
+itself, a letter that it resembles, or nothing, if it only repeats or separates. They form a
+lattice, and Viterbi's algorithm finds the path that the channel and the language model together
+like best.
 """
 
 from __future__ import annotations
@@ -59,7 +60,9 @@ class Restorer:
         parts, done, growth = [], 0, []
         for start, end in zip(starts.tolist(), ends.tolist()):
             cuts = range(start, end, LONGEST_LATTICE)
-            read = "".join(self._decoded(joined[at : min(at + LONGEST_LATTICE, end)]) for at in cuts)
+            read = "".join(
+                self._decoded(joined[at : min(at + LONGEST_LATTICE, end)]) for at in cuts
+            )
             parts += [joined[done:start], read]
             growth.append(len(read) - (end - start))
             done = end
@@ -71,8 +74,9 @@ class Restorer:
     def _suspicious(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches with a sign of disguise. All other text is its own only reading.
 
-        The signs are a look-alike beside a letter, unless it is a closing exclamation mark; a letter
-        three times, or two doubled letters, in a row; and three or more lone characters in a row.
+        The signs are a look-alike beside a letter, unless it is a closing exclamation mark; a
+        letter three times, or two doubled letters, in a row; and three or more lone characters in a
+        row.
         """
 
         def at(flags: np.ndarray, shift: int) -> np.ndarray:
@@ -109,7 +113,8 @@ class Restorer:
                     if state not in extended or cost < extended[state][0]:
                         extended[state] = (cost, text + reading)
             paths = extended
-        return min((cost + self._cost(state + GAP), text) for state, (cost, text) in paths.items())[1]
+        ended = [(cost + self._cost(state + GAP), text) for state, (cost, text) in paths.items()]
+        return min(ended)[1]
 
 
 def lattice(observed: str) -> list[list[tuple[str, float]]]:

@@ -91,7 +91,9 @@ def close_pairs(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 102
     )
 
 
-def count_neighbours(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 1024) -> DataFrame:
+def count_neighbours(
+    fingerprints: DataFrame, radius: int = 3, bucket_size: int = 1024
+) -> DataFrame:
     """Add or replace ``n_neighbours``, the number of other rows within ``radius`` of each row."""
     found = F.aggregate("close.members", F.lit(0).cast("long"), lambda a, b: a + b)
     counts = (

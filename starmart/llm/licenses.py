@@ -64,12 +64,13 @@ def scan_licenses(
     cues: str = CUES,
     max_changed: float = 0.15,
 ) -> DataFrame:
-    """Return ``doc_id``, the confirmed ``licenses`` of each whole text, sorted, and its ``findings``.
+    """Return ``doc_id``, the confirmed ``licenses`` of each whole text, and its ``findings``.
 
     A finding is a passage in which at most the share ``max_changed`` of a template's words differ.
     It has its place in code points, the license and its family, the bytes that the template saved,
-    the ``differences`` (``-missing`` and ``+added`` words) and a ``verdict``: ``exact``, ``variant``,
-    or ``altered`` if a decisive word or version differs. Altered findings confirm nothing.
+    the ``differences`` (``-missing`` and ``+added`` words) and a ``verdict``: ``exact``,
+    ``variant``, or ``altered`` if a decisive word or version differs. Altered findings confirm
+    nothing.
 
     A passage goes to the template with most words in it; of equals, to the one with fewest
     differences, then greatest saving, then to the first. Null and empty texts have no findings.
@@ -150,7 +151,7 @@ class _Scanner:
         return ranges
 
     def _examine(self, block: tuple[str, ...]) -> list[tuple[int, Finding]]:
-        """Every passage of a winning template, placed by words, with its number of agreeing words."""
+        """Each passage of a winning template, placed by words, and how many of them agree."""
         text = f" {' '.join(block)} ".encode()
         unaided, vocabulary = len(self._unaided.compress(text)), set(block)
         savings = [(unaided - len(wording.compress(text)), wording) for wording in self._wordings]

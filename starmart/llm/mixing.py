@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when documents belong to domains only in part.
 
-A naive Bayes classifier gives each document a posterior per domain. A document that is used at
-rate r adds ``r * tokens * posterior`` expected tokens to each domain, and projected gradient descent
+A naive Bayes classifier gives each document a posterior per domain. A document that is used at rate
+r adds ``r * tokens * posterior`` expected tokens to each domain, and projected gradient descent
 fits the rates so that these totals meet the targets. Everything runs in Spark SQL; only a few
 numbers per domain reach the program that submits the jobs. Tokens are words between white space.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import dealt, document_key, keyed_rows, labelled_sample, whole_text
 from starmart.runtime import materialize
 
-MAX_DOMAINS = 64
+MAX_DOMAINS = 256
 WORD_BUCKETS = 1 << 15
 SMOOTHING = 0.5
 UNKNOWN_DOMAIN = "unknown"
@@ -39,7 +39,8 @@ def train_domain_model(
 ) -> DomainModel:
     """Learn from at most ``max_training_rows`` documents that ``labels`` gives a ``domain``.
 
-    Null domains are ignored. Without any label there is one domain, ``unknown``.
+    Null domains are ignored. Without any label there is one domain, ``unknown``. The model has at
+    most ``WORD_BUCKETS`` times ``MAX_DOMAINS`` numbers, so it can be broadcast.
     """
     labels = labels.select("doc_id", F.col("domain").cast("string"))
     sample = labelled_sample(docs, labels, "domain", max_training_rows)
@@ -145,8 +146,9 @@ def plan_mixture(
     """The ``memberships`` with their fitted ``rate`` and ``n_copies``, a draw with that mean.
 
     Domains that ``weights`` does not name have ``other_weight``, and names that the model does not
-    know are ignored. Rows equal in id and text come out once, count ``n_rows`` times and share their
-    draw. A null id is an id like any other. Other columns are ignored, and no rows give no rows.
+    know are ignored. Rows equal in id and text come out once, count ``n_rows`` times and share
+    their draw. A null id is an id like any other. Other columns are ignored, and no rows give no
+    rows.
     """
     by_place = [weights.get(domain, other_weight) for domain in model.domains]
     chance = dealt(1 << 32, "key", F.lit(seed)) / (1 << 32)

@@ -23,7 +23,8 @@ def pack(
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` needs a ``length``; all its columns are kept, except that those two are replaced. A
-    pattern combines at most ``max_depth`` pieces, while left-over pieces fill sequences to any depth.
+    pattern combines at most ``max_depth`` pieces, while left-over pieces fill sequences to any
+    depth.
 
     Pieces of equal length and repeated rows each get a place of their own. A piece whose length is
     null, below 1 or above ``capacity`` fits nowhere and gets nulls. No rows give no rows.

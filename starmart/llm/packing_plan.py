@@ -27,7 +27,7 @@ class Slot(NamedTuple):
 
 
 def plan_slots(histogram: np.ndarray, max_depth: int, patterns_per_length: int) -> list[Slot]:
-    """Slots for exactly the pieces of ``histogram``, which counts each length from 0 to capacity."""
+    """Slots for exactly the pieces of ``histogram``, a count per length from 0 to capacity."""
     patterns = enumerate_patterns(histogram, max_depth, patterns_per_length)
     repeats = fit_repeats(patterns, histogram)
     slots, left, used = _round_repeats(patterns, repeats, histogram)

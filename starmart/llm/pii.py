@@ -37,7 +37,8 @@ def _is_email(value: str) -> bool:
 
 def _is_ip(value: str) -> bool:
     parts = [part.lstrip("0") for part in re.split(r"[(\[]?\.[)\]]?", value) if part]
-    return len(parts) == 4 and all(re.fullmatch("1?[0-9]{0,2}|2[0-4][0-9]|25[0-5]", p) for p in parts)
+    is_byte = re.compile("1?[0-9]{0,2}|2[0-4][0-9]|25[0-5]").fullmatch
+    return len(parts) == 4 and all(map(is_byte, parts))
 
 
 def _is_card(value: str) -> bool:
@@ -90,11 +91,8 @@ def train_pii_tagger(docs: DataFrame, max_training_rows: int = 2000, steps: int
     """
     text = whole_text()
     start = dealt(F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1)), text) + 1
-    sample = (
-        docs.select(F.xxhash64("doc_id", text).alias("draw"), F.substring(text, start, EXCERPT_CHARS))
-        .orderBy("draw")
-        .take(max_training_rows)
-    )
+    drawn = docs.select(F.xxhash64("doc_id", text), F.substring(text, start, EXCERPT_CHARS))
+    sample = drawn.toDF("draw", "excerpt").orderBy("draw").take(max_training_rows)
     excerpts = sorted({excerpt for _, excerpt in sample})
     labelled = [
         Example(excerpt, [span[:3] for span in spans])

@@ -1,4 +1,4 @@
-"""Invented personal data and look-alikes, from which the tagger learns spellings beyond the rules."""
+"""Invented personal data and look-alikes, from which the tagger learns further spellings."""
 
 from __future__ import annotations
 

@@ -51,14 +51,16 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash of three-word shingles, and its group of near copies at three bits."""
+    """Each document's SimHash of three-word shingles, and its group at three bits."""
     groups = near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import run_heads
 from starmart.llm.corpus import dealt, parts_for
+from starmart.runtime import shuffle_partitions
 
 LONG = np.iinfo(np.int64)
+CELL = ("shard", "block")
 SEEDING_TERMS = 8
 SEEDS_PER_RESULT = 8
 
@@ -56,7 +58,7 @@ def top_k(
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1)))
         sent = side.select("*", dealt(parts, "id").alias(own), every.alias(other))
         # A cell is far more work than its bytes suggest, so Spark must not merge partitions.
-        return sent.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
+        return sent.repartition(shuffle_partitions(side), *CELL).groupBy(*CELL)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -65,16 +67,13 @@ def top_k(
             for query in block.to_pylist():
                 ids, scores = index.best(query["id"], query["terms"], query["weights"], k)
                 found.append(np.stack([np.full_like(ids, query["id"]), ids, scores]))
-        return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
+        return _best_per_pair(pa.table(list(np.hstack(found)), names=["query_id", "id", "score"]))
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         cells(rows, "shard", shards, "block", blocks)
         .cogroup(cells(queries, "block", blocks, "shard", shards))
-        .applyInArrow(
-            lambda shard, block: _best_per_pair(search(shard, block)),
-            "query_id long, id long, score long",
-        )
+        .applyInArrow(search, "query_id long, id long, score long")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "id", "score")
         .where(F.col("rank") <= k)
     )

@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm import suffixes
 from starmart.llm.arrays import flat_bytes, run_heads
-from starmart.llm.corpus import dealt, parts_for, shuffle_partitions, whole_text
+from starmart.llm.corpus import dealt, parts_for, whole_text
 from starmart.llm.suffixes import ShardText
+from starmart.runtime import shuffle_partitions
 
 LONGEST_WINDOW = 4096
 SHARDS_PER_BUCKET = 2
@@ -58,7 +59,8 @@ def remove_repeats(
     maximal ``removed`` byte ranges and the ``kept`` bytes, which may cut a character in two.
 
     A seed that occurs over ``hot_seed`` times would crowd its bucket, so each of its windows gets a
-    suffix of its own and a bucket by all its bytes. Neither this nor ``shard_bytes`` changes results.
+    suffix of its own and a bucket by all its bytes. Neither this nor ``shard_bytes`` changes
+    results.
 
     A null text is empty. Every row is a document and is returned. Null ids come last, and rows that
     share an id come in a fixed order, so one copy of a repeated row keeps its bytes. Other columns
@@ -111,7 +113,9 @@ class _Steps:
         total = np.bincount(seed, _unpacked(parcels["counts"]))[seed]
         parcel = parcels["seeds"].combine_chunks().value_parent_indices().to_numpy()
         senders, again = parcels["sender"].to_numpy()[parcel], total > 1
-        return _parcels("shard", senders[again], seeds=seeds[again], hot=total[again] > self.hot_seed)
+        return _parcels(
+            "shard", senders[again], seeds=seeds[again], hot=total[again] > self.hot_seed
+        )
 
     def sort_runs(self, docs: pa.Table, repeated: pa.Table) -> pa.Table:
         tables = [_RUNS.empty_table()]
@@ -120,8 +124,7 @@ class _Steps:
             hot_seeds = seeds[_unpacked(repeated["hot"])]
             anchors = text.anchors()
             anchors = anchors[np.isin(self._seeds(text, anchors), seeds)]
-            blocks = parts_for(len(anchors) * self.window, BYTES_SORTED_AT_ONCE)
-            for block in np.array_split(anchors, blocks):
+            for block in self._blocks(anchors):
                 tables += self._sort_block(text, block, hot_seeds)
         return pa.concat_tables(tables, promote_options="default")
 
@@ -144,9 +147,13 @@ class _Steps:
         row, distance = np.nonzero(unsettled[hot])
         single = local.anchors[hot][row]
         single["position"], single["near"], single["far"] = single["position"] - distance, 0, 0
-        for block in np.array_split(single, parts_for(len(single) * self.window, BYTES_SORTED_AT_ONCE)):
+        for block in self._blocks(single):
             spread = text.sorted_suffixes(block)
-            yield pa.table(spread.coded_runs(text.hashes(spread.anchors, self.window) % self.buckets))
+            buckets = text.hashes(spread.anchors, self.window) % self.buckets
+            yield pa.table(spread.coded_runs(buckets))
+
+    def _blocks(self, anchors: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(anchors, parts_for(len(anchors) * self.window, BYTES_SORTED_AT_ONCE))
 
     def merge(self, received: pa.Table) -> pa.Table:
         runs = received.select(["anchors", "shared", "body"]).drop_null().to_pydict()
@@ -205,7 +212,9 @@ def _parcels(name: str, destinations: np.ndarray, **columns: np.ndarray) -> pa.T
     order = np.argsort(destinations, kind="stable")
     starts = np.flatnonzero(run_heads(destinations[order]))
     bounds = np.append(starts, len(order))
-    lists = {key: pa.ListArray.from_arrays(bounds, values[order]) for key, values in columns.items()}
+    lists = {
+        key: pa.ListArray.from_arrays(bounds, values[order]) for key, values in columns.items()
+    }
     return pa.table({name: destinations[order[starts]].astype(np.int64), **lists})
 
 

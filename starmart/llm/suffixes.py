@@ -44,12 +44,16 @@ class ShardText:
         """The anchors of all windows that lie within a document, in the order of the text."""
         windows = max(0, self.bounds[-1] - self.window + 1)
         step = (1 << PLACE_BITS) - self.window
-        found = [self._minima(start, min(step, windows - start)) for start in range(0, windows, step)]
+        found = [
+            self._minima(start, min(step, windows - start)) for start in range(0, windows, step)
+        ]
         first, position = np.hstack([np.empty((2, 0), np.int64), *found])
         first, position = first[run_heads(position)], position[run_heads(position)]
 
         document = np.searchsorted(self.bounds, position, side="right") - 1
-        last = np.minimum(np.append(first, windows)[1:] - 1, self.bounds[document + 1] - self.window)
+        last = np.minimum(
+            np.append(first, windows)[1:] - 1, self.bounds[document + 1] - self.window
+        )
         first = np.maximum(first, self.bounds[document])
         anchors = np.empty(len(position), ANCHOR)
         anchors["doc"], anchors["shard"] = self.doc_ids[document], self.shard

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from starmart.llm.arrays import code_points, offsets, ranges, true_runs
+from starmart.llm.arrays import code_points, offsets, ranges, run_heads, true_runs
 
 SYMBOLS = 128
 WINDOW_CORE = 384
@@ -28,7 +28,7 @@ def symbols_of(text: str) -> np.ndarray:
 
 
 def lstm_step(weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray, hidden: np.ndarray):
-    """Advance ``cell`` and ``hidden`` in place. Returns the gates: in, forget, out and candidate."""
+    """Advance ``cell`` and ``hidden`` in place. Returns the in, forget, out and new gates."""
     size = cell.shape[1]
     gates = weights @ inputs
     np.tanh(gates, out=gates)
@@ -54,9 +54,9 @@ class Tagger:
     def spans(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
         """The position in ``texts``, start, end and kind of every span.
 
-        The network reads each text in overlapping windows. Every character takes its scores from the
-        window that has context on both its sides, and one best path is then found for the whole text,
-        so spans run on across windows.
+        The network reads each text in overlapping windows. Every character takes its scores from
+        the window that has context on both its sides, and one best path is then found for the whole
+        text, so spans run on across windows.
         """
         lengths = np.array([len(text) for text in texts], np.int64)
         counts = (lengths + WINDOW_MARGIN - 1) // WINDOW_CORE + 1
@@ -73,7 +73,7 @@ class Tagger:
 
         positions, tags = best_path(scores, self.transitions)
         kinds = (tags - 1) // 2
-        opens = (tags % 2 == 1) | (np.diff(positions, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0)
+        opens = (tags % 2 == 1) | (np.diff(positions, prepend=-2) > 1) | run_heads(kinds)
         for start, last, kind in zip(positions[opens], positions[np.roll(opens, -1)], kinds[opens]):
             row = int(np.searchsorted(bounds, start, side="right")) - 1
             start, end = start - bounds[row], min(last + 1 - bounds[row], lengths[row])
@@ -102,8 +102,8 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     """The positions and tags at which the best path through all windows is not outside.
 
     ``scores`` is indexed by place, tag and window, and is 0 for tag 0. The path leaves tag 0 only
-    for a stretch that gains by it. An upper bound on each position's gain rules out nearly all text,
-    and Viterbi's algorithm decodes the remaining stretches side by side, with the same result.
+    for a stretch that gains by it. An upper bound on each position's gain rules out nearly all
+    text, and Viterbi's algorithm decodes the remaining stretches, with the same result.
     """
     moves = transitions - transitions[0, 0]
     allowance = moves.max(axis=0) + np.maximum(moves[:, 0], 0)
@@ -141,7 +141,8 @@ class _Pieces:
         stay = np.where(np.eye(len(self.moves)), 0, -np.inf)
         across = np.tile(stay, (len(self.first), 1, 1))
         for active, emitted in self._steps():
-            across[active] = (across[active, :, :, None] + self.moves).max(axis=2) + emitted[:, None]
+            options = across[active, :, :, None] + self.moves
+            across[active] = options.max(axis=2) + emitted[:, None]
 
         reached = np.zeros(across.shape[:2])
         for piece, opens in enumerate(opens_stretch):

@@ -1,4 +1,4 @@
-"""Training the tagger from labelled spans: CRF likelihood, backpropagation through time and Adam."""
+"""Training the tagger from labelled spans: CRF likelihood, backpropagation and Adam."""
 
 from __future__ import annotations
 
@@ -29,8 +29,8 @@ def train_tagger(
 ) -> Tagger:
     """Fit a tagger to random windows of the examples.
 
-    Spans are rare, so half the windows are laid around one. The others favour digits and rare symbols
-    outside any span, which is where the look-alikes are.
+    Spans are rare, so half the windows are laid around one. The others favour digits and rare
+    symbols outside any span, which is where the look-alikes are.
     """
     random = np.random.default_rng(seed)
     symbols, tags = _tagged_symbols(examples, kinds)

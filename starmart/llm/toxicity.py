@@ -182,7 +182,7 @@ def _telling_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) ->
 
 
 def _feature_matrix(examples: DataFrame, cues: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The labels, and the row, column and value of each entry, in an order that data alone fixes."""
+    """The labels, and the row, column and value of each entry, in an order fixed by the data."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = Alphabet()

@@ -15,14 +15,16 @@ from tests.support import extract, frame_of
 SYLLABLES = "ba ke li mo nu ra se ti vo wa é ü ñ".split()
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """anonymous bucket candidates component_id copy findings fingerprint group id ids key
-    label length n_copies offset owner part place rate row row_id score secrets sequence_id shard
-    spans start term terms text_hash toxic word""".split()
+CLASHING_NAMES = """anonymous bucket candidates component_id copy findings fingerprint group id ids
+    key label length n_copies offset owner part place rate row row_id score secrets sequence_id
+    shard spans start term terms text_hash toxic word""".split()
 
 
 def prose(seed: int, words: int) -> str:
     random = Random(str(seed))
-    return " ".join("".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(words)
+    )
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:

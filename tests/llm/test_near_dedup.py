@@ -67,7 +67,7 @@ def test_groups_equal_those_of_all_pairs(spark, tree_size):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(7, 400)
-    docs = corpus(spark, [(5, text.upper().swapcase() + " x"), (8, text), (None, text), *odd_rows()])
+    docs = corpus(spark, [(5, text + " x"), (8, text), (None, text), *odd_rows()])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [None, -9000, 5, 9000, 9003, 9004, 9005, 9006, 9050, 9051, 9051]

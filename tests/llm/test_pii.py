@@ -32,7 +32,7 @@ PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
     "card": (r"[0-9]([\x20-]?[0-9])+", passes_luhn),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(re.findall(r"\d", value)) <= 15),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 9 <= len(re.findall(r"\d", text)) <= 15),
 }
 
 
@@ -48,7 +48,9 @@ def plain_spans(text: str | None) -> list[tuple[int, int, str]]:
 
 @pytest.fixture(scope="module")
 def tagger(spark) -> Tagger:
-    return pii.train_pii_tagger(corpus(spark, [(n, prose(n, 100)) for n in range(200)] + odd_rows()))
+    return pii.train_pii_tagger(
+        corpus(spark, [(n, prose(n, 100)) for n in range(200)] + odd_rows())
+    )
 
 
 def test_gradients_agree_with_finite_differences():
@@ -76,11 +78,14 @@ def test_skipping_plain_stretches_leaves_the_best_path_as_it_is(level):
     paths = {0: (0.0, [])}
     for place in scores.transpose(2, 0, 1).reshape(-1, 5):
         paths = {
-            tag: max((s + transitions[t, tag] + place[tag], [*p, tag]) for t, (s, p) in paths.items())
+            tag: max(
+                (s + transitions[t, tag] + place[tag], [*p, tag]) for t, (s, p) in paths.items()
+            )
             for tag in range(5)
         }
     _, path = max((score + transitions[tag, 0], path) for tag, (score, path) in paths.items())
-    assert list(zip(*best_path(scores, transitions))) == [step for step in enumerate(path) if step[1]]
+    inside = [(place, tag) for place, tag in enumerate(path) if tag]
+    assert list(zip(*best_path(scores, transitions))) == inside
 
 
 def test_base_spans_are_the_leftmost_matches_of_each_kind(spark, tagger):

@@ -41,8 +41,8 @@ def test_the_best_rows_are_those_of_a_full_scan(spark, terms, weights):
         (number, {term: random.choice(weights) for term in random.sample(range(24), terms)})
         for number in range(-20, 400)
     ]
-    odd = [(None, {1: 9}), (500, None), (501, {}), (502, {1: None, 2: -7}), (3, {5: 99}), vectors[0]]
-    odd += [(503, {1: 1 << 62, 2: -(1 << 62)}), (504, {99: 4})]
+    odd = [(None, {1: 9}), (500, None), (501, {}), (502, {1: None, 2: -7}), (3, {5: 99})]
+    odd += [vectors[0], (503, {1: 1 << 62, 2: -(1 << 62)}), (504, {99: 4})]
     vectors, asked = vectors + odd, vectors[::15] + odd
     frames = [spark.createDataFrame(side, SHAPE) for side in (vectors, asked)]
     frames = [frame.withColumns({"shard": F.lit("extra"), "score": F.lit(0)}) for frame in frames]

@@ -36,7 +36,8 @@ def plain_removal(documents, window: int) -> list[tuple]:
 def overlapping_texts(window: int) -> list[tuple[int, str]]:
     """Cuttings of a few passages, around the window's length, between short fillers."""
     random = Random(window)
-    passages = [prose(number, window + 3) for number in range(3)] + ["\0" * 3 * window, "abc" * window]
+    passages = [prose(number, window + 3) for number in range(3)]
+    passages += ["\0" * 3 * window, "abc" * window]
 
     def cutting() -> str:
         start = random.randrange(window)
