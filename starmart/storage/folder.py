@@ -71,13 +71,10 @@ class OwnFolders:
         self._names.add(name := prefix + uuid4().hex)
         return name
 
-    def names(self) -> set[str]:
-        return self._names.copy()
-
-    def remove(self, name: str) -> None:
-        """Raises KeyError for any name that was not reserved here."""
-        self._names.remove(name)
-        self._parent._fs.delete(self._parent._path(name), True)
+    def remove_if_own(self, name: str) -> None:
+        """Remove a folder that was reserved here, or lies in one. Any other is left alone."""
+        if f"{name}/".startswith(tuple(f"{own}/" for own in self._names.copy())):
+            self._parent._fs.delete(self._parent._path(name), True)
 
 
 class OwnScratch(Folder):

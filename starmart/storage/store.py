@@ -59,11 +59,6 @@ class TableVersion:
     key_folders: list[str] = field(default_factory=list)
     periods: list[list] = field(default_factory=list)
 
-    @property
-    def writes(self) -> set[str]:
-        """The ``table/revision/write_id`` folders that it uses all or a part of."""
-        return {"/".join(folder.split("/")[:3]) for folder in self.row_folders + self.key_folders}
-
     @property
     def is_compact(self) -> bool:
         """Whether the table is plain Parquet, with one folder per partition and no patches."""
@@ -76,6 +71,11 @@ def partition_of(row_folder: str) -> str:
     return "/".join(row_folder.split("/")[3:])
 
 
+def write_of(row_folder: str) -> str:
+    """The ``table/revision/write_id`` part of a row folder."""
+    return "/".join(row_folder.split("/")[:3])
+
+
 class TableStore:
     """Named tables under one root, with *marks*: small JSON values that commit along with them."""
 
@@ -249,20 +249,29 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of uncommitted writes, for a retention job to expire."""
-        in_use, written = self._writes_in_use(), self.root.glob("*/revision=*/write_id=*")
-        return [self.root / folder for folder in written if folder not in in_use]
+        return [self.root / folder for folder in self._unused("*")]
 
     def free_unused(self, names: Collection[str] | None = None) -> None:
         """Remove the unused folders that this store wrote, of all tables or of those named.
 
         Versions that are staged but not committed go too, and readers of replaced ones then fail.
         """
-        for folder in self._own.names() - self._writes_in_use():
-            if names is None or folder.split("/")[0] in names:
-                self._own.remove(folder)
-
-    def _writes_in_use(self) -> set[str]:
-        return {folder for name in self.names() for folder in self.version(name).writes}
+        for name in ["*"] if names is None else names:
+            for folder in self._unused(name):
+                self._own.remove_if_own(folder)
+
+    def _unused(self, name: str) -> list[str]:
+        """Whole writes that no table uses, and the replaced partitions of the others."""
+        versions = {table: self.version(table) for table in self.names()}
+        in_use = {f for v in versions.values() for f in v.row_folders + v.key_folders}
+        partly_used, unused = set(map(write_of, in_use)) - in_use, []
+        for write in self.root.glob(f"{name}/revision=*/write_id=*"):
+            if write in partly_used:
+                levels = len(versions[write.split("/")[0]].partition_by)
+                unused += self.root.glob(write + "/*=*" * levels)
+            else:
+                unused.append(write)
+        return [folder for folder in unused if folder not in in_use]
 
     def _current(self) -> dict[str, Any]:
         with self._lock:

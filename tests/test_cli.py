@@ -69,9 +69,11 @@ def test_upkeep_commands(spark, run, shop_with, warehouse, capsys):
     assert run("backfill --first-day 2017-04-11 --last-day 2017-04-12", warehouse) == 0
     assert run("infer", warehouse, source=None) == 0
 
-    namespace, (loaded,) = catalog.unused_namespace("dwh"), warehouse.locations("fact_order")[:1]
+    namespace = catalog.unused_namespace("dwh")
+    untouched_month, changed_month = warehouse.locations("fact_order")[:2]
     assert run(f"compact --namespace {namespace}", warehouse, source=None) == 0
-    assert loaded in capsys.readouterr().out.splitlines()
+    unused = capsys.readouterr().out.splitlines()
+    assert changed_month in unused and untouched_month not in unused
     assert spark.table(f"{namespace}.fact_store_stock").count() == 4 * 3
     assert spark.table(f"{namespace}.dim_customer").where("customer_id = 77").count() == 1
 
