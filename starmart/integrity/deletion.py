@@ -11,7 +11,7 @@ from starmart.errors import ConstraintError
 from starmart.integrity.references import Tables
 from starmart.model.spec import ForeignKey, Schema, TableSpec
 from starmart.operators.frames import any_of, constant_rows, union_all
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import HotKeys
 from starmart.runtime import materialize
 from starmart.storage.store import TableStore
 
@@ -100,8 +100,8 @@ class Deletion:
         rows = table = self.tables[name]
         reasons = [F.coalesce(self.request[name], F.lit(False))] if name in self.request else []
         for key in self._cascades_into(name):
-            lost, on = f"_lost_{key.column}", [key.column]
+            lost = f"_lost_{key.column}"
             parents = self._removed_ids(key.parent, key.column).withColumn(lost, F.lit(True))
-            rows = spread_join(rows, parents, on, "left", by=self.schema[name].key, usage=table)
+            rows = HotKeys(table, [key.column]).join(rows, parents, "left", self.schema[name].key)
             reasons.append(F.isnotnull(lost))
         return rows.select(*self.tables[name].columns, any_of(reasons).alias("_removed"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import comparable_email, comparable_phone
 from starmart.operators.components import connected_components
 from starmart.operators.frames import count_true
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import HotKeys, spread_join
 
 ADDRESS = ["street", "city", "state", "zip_code"]
 
@@ -38,7 +38,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .join(followers, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
     )
-    sized = spread_join(members, sizes, ["group_id"], "left", by=["customer_id"], usage=followers)
+    sized = HotKeys(followers, ["group_id"]).join(members, sizes, "left", by=["customer_id"])
     return sized.fillna(1, ["group_size"]).select("customer_id", "group_id", "group_size")
 
 

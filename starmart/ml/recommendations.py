@@ -94,7 +94,7 @@ def _product_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
     surplus = F.col("count") - F.col("buyers") * shares[F.col("taste")]
     weight = F.floor(surplus / (F.col("buyers") + SHRINKAGE) * _ONE).alias("weight")
     return (
-        owned.join(customers, "customer_id")
+        _with_tastes(owned, customers)
         .groupBy("product_id", "taste")
         .count()
         .withColumn("buyers", F.sum("count").over(Window.partitionBy("product_id")))
@@ -104,6 +104,10 @@ def _product_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _with_tastes(owned: DataFrame, customers: DataFrame) -> DataFrame:
+    return spread_join(owned, customers, ["customer_id"], by=["product_id"])
+
+
 def _vote(owned: DataFrame, products: DataFrame) -> DataFrame:
     winner = F.max(F.struct("votes", "taste")).taste
     return (
@@ -132,7 +136,7 @@ def _rankings(owned: DataFrame, customers: DataFrame, needed: Column) -> DataFra
         "product_id", "overall", F.explode(reached).alias("taste")
     )
     within = (
-        owned.join(customers, "customer_id")
+        _with_tastes(owned, customers)
         .groupBy("product_id", "taste")
         .agg(sales.alias("within"))
         .join(overall, "product_id")

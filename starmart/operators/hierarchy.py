@@ -2,7 +2,7 @@
 
 The operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of a
 loop. Each pass takes several hops. On the way up, every hop is as long as all earlier passes
-together, so a chain of a thousand links needs four passes. A route that has ended takes no part in
+together, so a chain of a thousand links needs five passes. A route that has ended takes no part in
 later hops, and every pass is written to the shared folder.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import HotKeys
 from starmart.runtime import materialize_and_measure
 
-HOPS_PER_PASS = 5
+HOPS_PER_PASS = 4
 
 # How a chain of parents ends.
 TOP = "top"
@@ -30,24 +30,23 @@ def closure(links: DataFrame) -> DataFrame:
     Unknown parents are left out, and no node is its own ancestor, even in a loop.
     """
     is_other = F.col("node") != F.col("ancestor")
-    paths = (
-        links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-        .where(is_other)
-        .join(links.select(F.col("node").alias("ancestor")), "ancestor", "left_semi")
-    )
+    steps = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    known = links.select(F.col("node").alias("ancestor"))
+    hot = HotKeys(steps, ["ancestor"])
+    paths = hot.join(steps.where(is_other), known, "left_semi", by=["node"])
     reach = deepest = 1
     while deepest == reach:
         farthest = paths.where(F.col("depth") == reach).select("node", "ancestor")
-        # Many nodes share their farthest ancestor, so the way on from it is walked only once.
-        onward = (
-            _waypoints(farthest.select("ancestor").distinct(), farthest, HOPS_PER_PASS - 1)
-            .join(paths.withColumnRenamed("node", "via"), "via")
-            .withColumn("depth", (F.col("hops") + 1) * reach + F.col("depth"))
-            .drop("via", "hops")
-        )
-        longer = spread_join(farthest.toDF("node", "start"), onward, ["start"], by=["node"])
+        hot = hot if reach == 1 else HotKeys(farthest, ["ancestor"])
+        # A hop goes in front of a path, not behind it, so that routes never converge on a top.
+        levels = [paths]
+        for _ in range(HOPS_PER_PASS):
+            onward = levels[-1].select("node", "ancestor", F.col("depth") + reach)
+            longer = hot.join(farthest, onward.toDF("ancestor", "end", "depth"), "inner", ["node"])
+            levels.append(longer.select("node", F.col("end").alias("ancestor"), "depth"))
         shortest = (
-            paths.unionByName(longer.drop("start").where(is_other))
+            union_all(levels)
+            .where(is_other)
             .groupBy("node", "ancestor")
             .agg(F.min("depth").alias("depth"))
         )
@@ -81,15 +80,6 @@ def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def _waypoints(starts: DataFrame, hop: DataFrame, most_hops: int) -> DataFrame:
-    """Where each ``start`` gets ``via`` none or more ``hops``, given where a single hop leads."""
-    legs = [starts.toDF("start").withColumn("via", F.col("start"))]
-    for _ in range(most_hops):
-        onward = legs[-1].join(hop.toDF("via", "next"), "via")
-        legs.append(onward.select("start", F.col("next").alias("via")))
-    return union_all(leg.withColumn("hops", F.lit(hops)) for hops, leg in enumerate(legs))
-
-
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each node's parents as far as they go, keeping one row per node throughout.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from starmart.functions.numbers import quotient
 from starmart.runtime import shuffle_partitions
 
 BLOCK_SIZE = 10_000
-LANES_PER_PARTITION = 4
+LANES_PER_PARTITION = 16
 
 
 def join_headers(
@@ -40,36 +41,36 @@ def join_headers(
     )
 
 
-def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    by: Sequence[str],
-    usage: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` with ``lookup`` so that no key gives a task more than an even share of them.
+class HotKeys:
+    """The values of ``on`` that have more than one shuffle partition's share of some rows.
 
-    A key with more than one partition's share is dealt into lanes, ``by`` columns that tell its
-    rows apart, and its lookup rows are repeated for each lane. The keys are counted in ``rows``, or
-    in ``usage`` if that has much the same keys and is cheaper to read. ``how`` may be any join that
-    adds no lookup rows.
+    There are fewer of them than partitions. In a join, the rows of such a key are dealt into lanes,
+    and the other side's rows for it are repeated in each lane.
     """
-    counts = (rows if usage is None else usage).groupBy(*on).count()
-    shares = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
-    # There are fewer such keys than shuffle partitions. As a struct, a null key matches itself.
-    hot = F.broadcast(
-        counts.where(shares > 1).select(
-            F.struct(*on).alias("_hot"), F.ceil(shares * LANES_PER_PARTITION).alias("_lanes")
-        )
-    )
-    is_hot, lanes = F.struct(*on) == F.col("_hot"), F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(hot, is_hot, "left").withColumn("_lane", F.pmod(F.xxhash64(*by), lanes))
-    repeated = lookup.join(hot, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane")
-    )
-    return dealt.drop("_hot", "_lanes").join(repeated, [*on, "_lane"], how).drop("_lane")
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+        self._on = list(on)
+        key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        counts = rows.groupBy(key.alias("key")).count()
+        shares = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
+        hot = counts.select("key", shares.alias("shares")).where("shares > 1").collect()
+        keys = [row.key for row in hot]
+        lanes = [int(row.shares * LANES_PER_PARTITION) for row in hot]
+        listed = [F.from_json(F.lit(json.dumps(values)), "array<long>") for values in (keys, lanes)]
+        self._lanes = F.when(key.isin(keys), F.map_from_arrays(*listed)[key]).otherwise(1)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str, by: Sequence[str]) -> DataFrame:
+        """``how`` may be any join that adds no lookup rows. ``by`` tells a key's rows apart."""
+        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), self._lanes))
+        repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+        return dealt.join(repeated, [*self._on, "_lane"], how).drop("_lane")
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, by: Sequence[str]
+) -> DataFrame:
+    """Join ``rows`` with ``lookup``, spreading their own :class:`HotKeys` over tasks."""
+    return HotKeys(rows, on).join(rows, lookup, how, by)
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize
+from starmart.runtime import materialize, shuffle_partitions
 
 SortOrder = Sequence[Column | str]
 
@@ -56,9 +56,11 @@ def running_totals(
         (F.sum(value).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
         for name, value in totals.items()
     ]
+    # Hashing would give some tasks several slices and others none.
+    one_each = sliced.repartitionById(shuffle_partitions(rows), "_slice")
     # Each boundary between two slices cuts at most one group, so there are fewer carried rows
     # than shuffle partitions.
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
+    return one_each.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
         *rows.columns, *sums
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import TOTAL, line_amount
 from starmart.functions.text import full_name
 from starmart.model.spec import TableSpec
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import HotKeys
 from starmart.storage.store import TableStore
 from starmart.warehouse.facts import order_lines, with_products
 from starmart.warehouse.star_view import StarView
@@ -35,7 +35,7 @@ def sales_mart(view: StarView) -> DataFrame:
     headers = view.source.read("store_orders")
     orders = headers.join(days, "order_date", "left")
     for key, lookup in {"customer_id": customers, "staff_id": staff, "store_id": stores}.items():
-        orders = spread_join(orders, lookup, [key], "left", by=["order_id"], usage=headers)
+        orders = HotKeys(headers, [key]).join(orders, lookup, "left", by=["order_id"])
     return order_lines(orders, with_products(view.source.read("order_items"), products)).select(
         "order_id",
         "item_id",

@@ -12,7 +12,7 @@ from starmart.maintenance.facts import derivation_marks
 from starmart.maintenance.ledger import ledgers_of
 from starmart.model.operational import ORDER_ITEMS
 from starmart.model.star import FACT_ORDER
-from starmart.operators.joins import spread_join
+from starmart.operators.joins import HotKeys
 from starmart.runtime import materialize, run_together
 from starmart.storage.store import TableStore
 from starmart.warehouse.facts import amounts_fit, order_lines, with_products
@@ -46,8 +46,8 @@ def screen_order_lines(view: StarView) -> DataFrame:
     # Header faults are found once per order rather than once per line.
     orders = headers = view.source.read("store_orders").withColumn("has_order", F.lit(True))
     for party in ("customer", "staff", "store"):
-        known = _known(view, party)
-        orders = spread_join(orders, known, [f"{party}_id"], "left", by=["order_id"], usage=headers)
+        hot = HotKeys(headers, [f"{party}_id"])
+        orders = hot.join(orders, _known(view, party), "left", by=["order_id"])
     items = with_products(view.source.read("order_items"), _known(view, "product"))
 
     start, days = view.settings.calendar

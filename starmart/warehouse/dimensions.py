@@ -11,6 +11,7 @@ from starmart.defaults import CALENDAR_DAYS, CALENDAR_START, UNKNOWN, UNKNOWN_CU
 from starmart.functions import dates
 from starmart.functions.text import or_unknown
 from starmart.operators.hierarchy import closure, descendants
+from starmart.operators.joins import spread_join
 
 # Nearly three centuries. Reports broadcast the calendar, and this keeps it to a few megabytes.
 LONGEST_CALENDAR = 100_000
@@ -63,18 +64,15 @@ def dim_staff(staffs: DataFrame) -> DataFrame:
         F.col("first_name").alias("manager_first_name"),
         F.col("last_name").alias("manager_last_name"),
     )
-    return (
-        staffs.where(F.col("staff_id").isNotNull())
-        .join(managers, "manager_id", "left")
-        .select(
-            "staff_id",
-            "first_name",
-            "last_name",
-            or_unknown("phone"),
-            or_unknown("email"),
-            (F.col("active") != 0).alias("active"),
-            *managers.columns,
-        )
+    people = staffs.where(F.col("staff_id").isNotNull())
+    return spread_join(people, managers, ["manager_id"], "left", by=["staff_id"]).select(
+        "staff_id",
+        "first_name",
+        "last_name",
+        or_unknown("phone"),
+        or_unknown("email"),
+        (F.col("active") != 0).alias("active"),
+        *managers.columns,
     )
 
 

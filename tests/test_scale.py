@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,20 +70,23 @@ def test_a_small_change_reads_only_its_own_files_and_only_once(long_history, war
 @pytest.fixture(scope="module")
 def skewed_dir(tmp_path_factory) -> str:
     """A third of the rows on one product, customer, store, seller, manager and phone number."""
-    size, day = 3000, date(2020, 1, 6)
+    size = 3000
+    days = [[date(2020, 1, 6) - timedelta(days=n)] * 3 for n in range(size)]
 
     def hot(number: int, shift: int = 0) -> int:
         return number % size if (number + shift) % 3 else 0
 
     tables = {
-        "products": [(n, "Bike", 1, 1, 2020, "1.00") for n in range(size)],
+        "brands": [(n, "Brand") for n in range(size)],
+        "categories": [(n, "Category") for n in range(size)],
+        "products": [(n, "Bike", n, n, 2020, "1.00") for n in range(size)],
         "customers": [
             (n, "A", "B", f"555{hot(n):07}", f"{n}@x.example", *[None] * 4) for n in range(size)
         ],
         "staffs": [
             (n, "A", "B", f"{n}@x.example", None, 1, 1, hot(n) // 3 * 3) for n in range(size)
         ],
-        "store_orders": [(n, hot(n), 4, day, day, day, hot(n, 1), hot(n, 2)) for n in range(size)],
+        "store_orders": [(n, hot(n), 4, *days[n], hot(n, 1), hot(n, 2)) for n in range(size)],
         "order_items": [(n // 3, n % 3, hot(n), 1, "1.00", "0.00") for n in range(3 * size)],
     }
     return write_extract(tmp_path_factory.mktemp("skewed"), SHOP | tables)
