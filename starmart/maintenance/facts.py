@@ -61,9 +61,10 @@ def append_new_orders(
     """
     if was_appended(store, FACT_ORDER, batch_id):
         return False
-    placed = materialize(latest_states(changes).join(loaded_orders, "order_id", "left_anti"))
-    held = near_keys(store.read(FACT_ORDER.name), placed, "order_id").select("order_id").distinct()
-    new = materialize(placed.join(held, "order_id", "left_anti"))
+    new = materialize(latest_states(changes).join(loaded_orders, "order_id", "left_anti"))
+    if FACT_ORDER.name in store:
+        held = near_keys(store.read(FACT_ORDER.name), new, "order_id").select("order_id")
+        new = materialize(new.join(held.distinct(), "order_id", "left_anti"))
     return append_once(store, FACT_ORDER, _derive(store, FACT_ORDER, order_items, new), batch_id)
 
 

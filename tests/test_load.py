@@ -87,7 +87,10 @@ def test_a_strict_load_with_findings_publishes_only_those(shop_with, warehouse):
 
 
 def test_a_stopped_load_resumes_with_its_own_date_and_orders(spark, shop, shop_with, store):
-    with failing(store, "stage", lambda table, _: table in ORDER_FACTS.values(), after=True):
+    def is_order_fact(table, _) -> bool:
+        return getattr(table, "name", table) in ORDER_FACTS
+
+    with failing(store, "stage", is_order_fact, after=True):
         with pytest.raises(Outage):
             load_warehouse(shop, store, SETTINGS)
     assert store.names() == []
