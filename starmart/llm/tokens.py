@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,13 @@ from starmart.llm.corpus import whole_text
 
 ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-CHUNK_BYTES = 4 << 20
-REMEMBERED_WORDS = 600_000
-ENCODED_AT_ONCE = 2_000
+CHUNK_BYTES = 2 << 20
+REMEMBERED_WORDS = 300_000
+LONGEST_REMEMBERED = 32
+
+# Unicode's Latin, Greek and Cyrillic letters lie below this. No two of them compose into one.
+ALPHABETS_END = 0x530
+CLOSING_MARKS = ".,;:!?"
 
 
 def token_pieces(
@@ -43,8 +48,10 @@ def token_pieces(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
-        encode = encoder.by_word if by_word else encoder.by_text
+        tokenizer = Tokenizer.from_str(definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = _WordIds(tokenizer).encode if by_word else partial(_encode_texts, tokenizer)
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"], CHUNK_BYTES):
@@ -58,43 +65,64 @@ def token_pieces(
     return texts.mapInArrow(cut, PIECE_COLUMNS)
 
 
-class _Encoder:
-    """Encodes texts to their ids end to end and the offset of each text among them."""
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
 
-    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, bounds = flat_bytes(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
-        return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the texts end to end, and the offset of each text among them."""
+    encoded = [_encode(tokenizer, text) for text in texts.to_pylist()]
+    data, bounds = flat_bytes(pa.array(encoded, pa.large_binary()))
+    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+
+
+class _WordIds(dict):
+    """The packed ids of any word. Frequent words come early, so a full memory is kept as it is.
+
+    Normalising and splitting a word costs several times more than looking up its tokens. So the
+    tokenizer is asked once how it spells each letter within a word, and which marks it cuts off,
+    and words of only those go straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(ALPHABETS_END))):
+            spelled = "".join(self._split(letter))
+            if self._split(f"{letter}a{letter}{letter}") == [f"{spelled}a{spelled}{spelled}"]:
+                self._spelling[ord(letter)] = spelled
+        self._is_plain = frozenset(map(chr, self._spelling)).issuperset
+        self._marks = tuple(m for m in CLOSING_MARKS if self._split(f"a{m}") == ["a", m])
+
+    def _split(self, text: str) -> list[str]:
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def __missing__(self, word: str) -> bytes:
+        if word and self._is_plain(word):
+            ids = _packed([token.id for token in self._tokenize(word.translate(self._spelling))])
+        elif word[1:].endswith(self._marks) and self._is_plain(word[:-1]):
+            return self[word[:-1]] + self[word[-1]]
+        else:
+            ids = _encode(self._tokenizer, word)
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``_encode_texts``."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(self._encode(distinct[new].tolist()), object, len(new))
-        # Frequent words come early, so a full memory is simply kept as it is.
-        room = REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(distinct[new], encoded[new]), room))
-
-        data, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        data, bounds = flat_bytes(encoded.take(coded.indices))
         return data.view(ID_TYPE), bounds[words.offsets.to_numpy()] // ID_TYPE.itemsize
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), ENCODED_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(
-                texts[first : first + ENCODED_AT_ONCE], add_special_tokens=False
-            )
-            ids = [encoding.ids for encoding in encodings]
-            data = np.fromiter(chain.from_iterable(ids), ID_TYPE).tobytes()
-            bounds = (offsets(list(map(len, ids))) * ID_TYPE.itemsize).tolist()
-            yield from (data[start:end] for start, end in zip(bounds, bounds[1:]))
-
 
 def _pieces(
     doc_ids: pa.Array, ids: np.ndarray, doc_lengths: np.ndarray, capacity: int

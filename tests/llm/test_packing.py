@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -45,6 +46,8 @@ def sequence_fills(places) -> list[int]:
 )
 def test_pieces_hold_the_ids_of_whole_texts(spark, file, by_word):
     tricky = ["It's 'S a<|endoftext|>b", "ΟΔΟΣ İ e ́ a b\x1cc d\x85e", "12 3.5!? \r\n"]
+    random, characters = Random(1), [*map(chr, range(0x600)), *"aeIs.,' " * 150]
+    tricky += ["".join(random.choices(characters, k=3000)) for _ in range(20)]
     documents = [*odd_rows(), *enumerate(tricky)]
     file = os.path.join(os.environ["TOKENIZER_DIR"], file)
     pieces = token_pieces(corpus(spark, documents), file, 64, 1, by_word)
