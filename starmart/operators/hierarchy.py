@@ -1,21 +1,21 @@
 """Walking parent links of any depth, loops included.
 
-The operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of a
-loop. Each pass takes several hops. On the way up, every hop is as long as all earlier passes
-together, so a chain of a thousand links needs five passes. A route that has ended takes no part in
-later hops, and every pass is written to the shared folder.
+Both operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of
+a loop. Each pass takes several hops, every one as long as all earlier passes together, so a chain
+of a thousand links needs four passes. A route that has ended takes no part in later hops, and every
+pass is written to the shared folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import union_all
 from starmart.operators.joins import HotKeys
-from starmart.runtime import materialize_and_measure
+from starmart.runtime import materialize, materialize_and_measure
 
-HOPS_PER_PASS = 4
+HOPS_PER_PASS = 5
 
 # How a chain of parents ends.
 TOP = "top"
@@ -24,60 +24,42 @@ IN_LOOP = "in_loop"
 UNDER_LOOP = "under_loop"
 
 
-def closure(links: DataFrame) -> DataFrame:
+def closure(links: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Return every ``ancestor`` of every ``node``, with ``depth`` as the fewest steps, 1 or more.
 
-    Unknown parents are left out, and no node is its own ancestor, even in a loop.
+    Unknown parents are left out, and no node is its own ancestor, even in a loop. If only the links
+    that meet a condition are ``wanted`` as ancestors, the other paths are never built: a pass then
+    carries just one further row per node.
     """
     is_other = F.col("node") != F.col("ancestor")
     steps = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
-    known = links.select(F.col("node").alias("ancestor"))
+    known = links.select("node", F.lit(True) if wanted is None else wanted)
     hot = HotKeys(steps, ["ancestor"])
-    paths = hot.join(steps.where(is_other), known, "left_semi", by=["node"])
+    paths = materialize(
+        hot.join(steps.where(is_other), known.toDF("ancestor", "wanted"), "inner", by=["node"])
+    )
     reach = deepest = 1
     while deepest == reach:
         farthest = paths.where(F.col("depth") == reach).select("node", "ancestor")
         hot = hot if reach == 1 else HotKeys(farthest, ["ancestor"])
-        # A hop goes in front of a path, not behind it, so that routes never converge on a top.
-        levels = [paths]
+        # A hop goes in front of the paths, not behind them, so that they never converge on a top.
+        longer = paths
         for _ in range(HOPS_PER_PASS):
-            onward = levels[-1].select("node", "ancestor", F.col("depth") + reach)
-            longer = hot.join(farthest, onward.toDF("ancestor", "end", "depth"), "inner", ["node"])
-            levels.append(longer.select("node", F.col("end").alias("ancestor"), "depth"))
+            onward = longer.withColumnsRenamed({"ancestor": "end", "node": "ancestor"})
+            longer = (
+                hot.join(farthest, onward, "inner", by=["node"])
+                .selectExpr("node", "`end` AS ancestor", f"depth + {reach} AS depth", "wanted")
+                .unionByName(paths.where("wanted"))
+            )
         shortest = (
-            union_all(levels)
-            .where(is_other)
-            .groupBy("node", "ancestor")
+            longer.where(is_other)
+            .groupBy("node", "ancestor", "wanted")
             .agg(F.min("depth").alias("depth"))
         )
-        paths, deepest = materialize_and_measure(shortest, F.max("depth"))
+        deepest_wanted = F.max(F.when(F.col("wanted"), F.col("depth")))
+        paths, deepest = materialize_and_measure(shortest, deepest_wanted)
         reach *= HOPS_PER_PASS + 1
-    return paths
-
-
-def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Return each ``root`` of a one-column table with every ``node`` under it, itself included.
-
-    Only those subtrees are walked, so for a few roots this is far less work than the closure.
-    """
-    children = links.dropna(subset="parent").select("parent", "node")
-    frontier = roots.toDF("root").withColumn("node", F.col("root"))
-    found, unfinished = [frontier], True
-    while unfinished:
-        levels = []
-        for hops in range(1, HOPS_PER_PASS + 1):
-            # A node has one parent, so the only way round a loop leads back to the root.
-            frontier = (
-                frontier.toDF("root", "parent")
-                .join(children, "parent")
-                .where(F.col("node") != F.col("root"))
-                .select("root", "node")
-            )
-            levels.append(frontier.withColumn("is_last", F.lit(hops == HOPS_PER_PASS)))
-        reached, unfinished = materialize_and_measure(union_all(levels), F.count_if("is_last"))
-        found.append(reached.drop("is_last"))
-        frontier = reached.where("is_last").drop("is_last")
-    return union_all(found)
+    return paths.where("wanted").select("node", "ancestor", "depth")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def report_team_sales(
     team, star = team or standard.TeamPeriod(), StarView.of_extract(spark, data_dir)
     orders, items, staffs = read_tables(spark, data_dir, "store_orders", "order_items", "staffs")
     sales = summarize_source(orders.where(F.col("order_date").between(*team.days)), items)
-    bridge = teams_of(staffs, staffs.where(F.col("first_name") == team.manager))
+    bridge = teams_of(staffs, F.col("first_name") == team.manager)
     return standard.team_sales(sales, bridge, star.read("dim_staff"), star.read("dim_date"), team)
 
 

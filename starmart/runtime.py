@@ -30,6 +30,8 @@ SQL_DEFAULTS = {
     # Join by hashing instead of sorting once every partition of one side has proved this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Listing a few years of monthly folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.defaults import CALENDAR_DAYS, CALENDAR_START, UNKNOWN, UNKNOWN_CUSTOMER_ID
 from starmart.functions import dates
 from starmart.functions.text import or_unknown
-from starmart.operators.hierarchy import closure, descendants
+from starmart.operators.hierarchy import closure
 from starmart.operators.joins import spread_join
 
 # Nearly three centuries. Reports broadcast the calendar, and this keeps it to a few megabytes.
@@ -126,7 +126,8 @@ def staff_hierarchy(staffs: DataFrame, include_self: bool = True) -> DataFrame:
     return bridge.union(staffs.select("staff_id", "staff_id", F.lit(0)))
 
 
-def teams_of(staffs: DataFrame, managers: DataFrame) -> DataFrame:
-    """The ``staff_id`` and ``subordinate_id`` of the bridge's rows for these managers alone."""
-    teams = descendants(reporting_lines(staffs), managers.select("staff_id"))
-    return teams.toDF("staff_id", "subordinate_id")
+def teams_of(staffs: DataFrame, is_manager: Column) -> DataFrame:
+    """The ``staff_id`` and ``subordinate_id`` of the bridge's rows for some managers alone."""
+    links = staffs.withColumns({"node": F.col("staff_id"), "parent": F.col("manager_id")})
+    teams = closure(links, is_manager).select("ancestor", "node").toDF("staff_id", "subordinate_id")
+    return teams.union(staffs.where(is_manager).select("staff_id", "staff_id"))

@@ -218,11 +218,11 @@ def test_a_few_ranges_cover_any_keys(spark):
     assert all(sum(low <= key <= high for low, high in ranges) == 1 for key in keys)
 
 
-def test_descendants_are_the_closure_of_their_roots(spark):
-    links = [(n, n - 1) for n in range(1, 14)] + [(0, 13), (20, 3), (21, 21), (22, None), (23, 22)]
-    frame, roots = frame_of(spark, "node int, parent int", links), [(3,), (21,), (23,)]
-    found = hierarchy.descendants(frame, frame_of(spark, "root int", roots))
-    assert rows(found) == [*[(3, node) for node in (*range(14), 20)], (21, 21), (23, 23)]
+def test_a_closure_can_be_built_for_some_ancestors_only(spark):
+    links = [(n, n - 1) for n in range(1, 40)] + [(0, 11), (50, 3), (51, 51), (52, None), (53, 52)]
+    frame = frame_of(spark, "node int, parent int", links)
+    some = hierarchy.closure(frame, F.col("node").isin(3, 30, 51))
+    assert rows(some) == rows(hierarchy.closure(frame).where("ancestor IN (3, 30, 51)"))
 
 
 def test_a_join_with_an_aggregate_can_be_split(spark):
