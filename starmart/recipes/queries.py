@@ -51,12 +51,15 @@ def _per_line(spark: SparkSession, data_dir: str, **columns: Column) -> DataFram
 
 
 def sink_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DROP, CREATE and INSERT as one step, during which the old table stays readable."""
-    stocks = FileSource(spark, data_dir).read(STOCKS.name)
+    """DROP, CREATE and INSERT as one step: the stored stock list gains each shelf's value.
+
+    The old table stays readable throughout, so the new one can be derived from it.
+    """
+    stocks, products = read_tables(spark, data_dir, STOCKS.name, "products")
     store = TableStore.scratch(spark, STOCKS.name)
-    # The old table has another layout, and the new one is derived from it while it is in service.
-    old = store.save(STOCKS.name, stocks.withColumnRenamed("quantity", "units"))
-    return store.save(STOCKS, old.withColumnRenamed("units", "quantity"))
+    priced = store.save(STOCKS, stocks).join(products, "product_id", "left")
+    value = money.line_amount().cast(money.TOTAL).alias("stock_value")
+    return store.save(STOCKS.name, priced.select(*STOCKS.columns, value))
 
 
 def source_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
