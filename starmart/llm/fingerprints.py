@@ -94,7 +94,11 @@ def close_pairs(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 102
 def count_neighbours(
     fingerprints: DataFrame, radius: int = 3, bucket_size: int = 1024
 ) -> DataFrame:
-    """Add or replace ``n_neighbours``, the number of other rows within ``radius`` of each row."""
+    """Add or replace ``n_neighbours``, the number of other rows within ``radius`` of each row.
+
+    Every row is returned with all its columns. Repeated rows are neighbours, a null fingerprint has
+    none, and no rows give no rows.
+    """
     found = F.aggregate("close.members", F.lit(0).cast("long"), lambda a, b: a + b)
     counts = (
         _matches(_classes(fingerprints), radius, bucket_size)
