@@ -152,7 +152,7 @@ def _base_spans(texts: pa.Array) -> list[list[Span]]:
 
 
 def _all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str, list[Span]]]:
-    for chunk in chunks(texts, 3 * WINDOWS_AT_ONCE * WINDOW_CORE, overhead=WINDOW_CORE):
+    for chunk in chunks(texts, WINDOWS_AT_ONCE * WINDOW_CORE, overhead=WINDOW_CORE):
         strings, found = chunk.to_pylist(), _base_spans(chunk)
         taken = [{at for span in spans for at in range(span.start, span.end)} for spans in found]
         for row, start, end, kind in tagger.spans(strings):

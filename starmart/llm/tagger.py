@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from starmart.llm.arrays import code_points, offsets, ranges, run_heads, true_runs
 
@@ -17,7 +18,8 @@ SYMBOLS = 128
 WINDOW_CORE = 384
 WINDOW_MARGIN = 24
 WINDOWS_AT_ONCE = 512
-PIECE = 32
+PIECE = 128
+OPEN_END = -1
 
 
 def symbols_of(text: str) -> np.ndarray:
@@ -27,19 +29,6 @@ def symbols_of(text: str) -> np.ndarray:
     return table.take(code_points(text), mode="clip")
 
 
-def lstm_step(weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray, hidden: np.ndarray):
-    """Advance ``cell`` and ``hidden`` in place. Returns the in, forget, out and new gates."""
-    size = cell.shape[1]
-    gates = weights @ inputs
-    np.tanh(gates, out=gates)
-    gates[:, : 3 * size] *= 0.5
-    gates[:, : 3 * size] += 0.5
-    cell *= gates[:, size : 2 * size]
-    cell += gates[:, :size] * gates[:, 3 * size :]
-    np.multiply(np.tanh(cell), gates[:, 2 * size : 3 * size], out=hidden)
-    return gates
-
-
 @dataclass
 class Tagger:
     """The weights. An LSTM's inputs are its hidden state, the symbol's embedding and a constant."""
@@ -67,9 +56,11 @@ class Tagger:
             symbols_of("".join([margin, *filled, margin])), WINDOW_CORE + 2 * WINDOW_MARGIN
         )[::WINDOW_CORE]
 
-        scores = np.empty((WINDOW_CORE, len(self.transitions), len(windows)), np.float32)
+        # Arrow's pool keeps this large block for the next call; NumPy would map it anew each time.
+        shape = WINDOW_CORE, len(self.transitions), len(windows)
+        scores = np.ndarray(shape, np.float32, pa.allocate_buffer(4 * np.prod(shape)))
         for batch in np.array_split(np.arange(len(windows)), -(-len(windows) // WINDOWS_AT_ONCE)):
-            self._score_cores(windows[batch].T, scores[:, :, batch[0] : batch[-1] + 1])
+            self.score_cores(windows[batch].T, scores[:, :, batch[0] : batch[-1] + 1])
 
         positions, tags = best_path(scores, self.transitions)
         kinds = (tags - 1) // 2
@@ -80,20 +71,37 @@ class Tagger:
             if start < end:
                 yield row, int(start), int(end), self.kinds[kind]
 
-    def _score_cores(self, symbols: np.ndarray, scores: np.ndarray) -> None:
-        """Fill in each tag's score, less that of tag 0, for the cores of a batch of windows."""
-        steps, batch = symbols.shape
-        size = self.output.shape[2]
-        embedded = self.embedding.take(symbols, axis=1)
-        output = self.output - self.output[:, :1]
-        inputs = np.ones((2, self.lstm.shape[2], batch), np.float32)
-        inputs[:, :size] = cell = np.zeros((2, size, batch), np.float32)
+    def score_cores(self, symbols: np.ndarray, scores: np.ndarray) -> None:
+        """Fill in each tag's score, less that of tag 0, for the cores of a batch of windows.
+
+        This loop sees every character of a corpus, so it works in place on contiguous arrays. A
+        gate is ``(tanh(x) + 1) / 2``; the halves are taken later, the hidden state's by the
+        weights.
+        """
+        size, batch = self.output.shape[2], symbols.shape[1]
+        lstm = self.lstm * np.where(np.arange(self.lstm.shape[2]) < size, np.float32(0.5), 1)
+        output = (self.output - self.output[:, :1]) / 2
+        embedding = np.pad(self.embedding.T, [(0, 0), (0, 1)], constant_values=1).copy()
+
+        inputs = np.zeros((lstm.shape[2], 2, batch), np.float32)
+        gates = np.empty((4 * size, 2, batch), np.float32)
+        hidden, cell = inputs[:size], np.zeros_like(inputs[:size])
+        let_in, forget, let_out, candidate = np.split(gates, 4)
         scores[:] = self.output_bias - self.output_bias[0]
-        for step in range(steps - WINDOW_MARGIN):
-            inputs[0, size:-1], inputs[1, size:-1] = embedded[:, step], embedded[:, ~step]
-            lstm_step(self.lstm, inputs, cell, inputs[:, :size])
-            if (place := step - WINDOW_MARGIN) >= 0:
-                forward, backward = output @ inputs[:, :size]
+        read = np.stack([symbols, symbols[::-1]], axis=1)[:-WINDOW_MARGIN].copy()
+        for place, both in enumerate(read, -WINDOW_MARGIN):
+            inputs[size:] = embedding.take(both, axis=0).transpose(2, 0, 1)
+            np.matmul(lstm, inputs.swapaxes(0, 1), out=gates.swapaxes(0, 1))
+            np.tanh(gates, out=gates)
+            gates[: 3 * size] += 1
+            candidate *= let_in
+            cell *= forget
+            cell += candidate
+            cell *= 0.5
+            np.tanh(cell, out=hidden)
+            hidden *= let_out
+            if place >= 0:
+                forward, backward = output @ hidden.swapaxes(0, 1)
                 scores[place] += forward
                 scores[~place] += backward
 
@@ -102,25 +110,36 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     """The positions and tags at which the best path through all windows is not outside.
 
     ``scores`` is indexed by place, tag and window, and is 0 for tag 0. The path leaves tag 0 only
-    for a stretch that gains by it. An upper bound on each position's gain rules out nearly all
+    for a stretch that gains by it. An upper bound on that gain rules out nearly all
     text, and Viterbi's algorithm decodes the remaining stretches, with the same result.
     """
     moves = transitions - transitions[0, 0]
-    allowance = moves.max(axis=0) + np.maximum(moves[:, 0], 0)
-    gain = np.stack([(place[1:] + allowance[1:, None]).max(axis=0) for place in scores])
-    gained = np.append(0.0, np.cumsum(gain.T, dtype=np.float64))
-    best_end = np.maximum.accumulate(gained[::-1])[::-1]
-    starts, ends = true_runs(best_end[1:] > np.minimum.accumulate(gained)[:-1])
-
+    starts, ends = true_runs(_may_gain(scores, moves))
     counts = -(-(ends - starts) // PIECE)
     piece = ranges(np.zeros_like(counts), counts)
     first = np.repeat(starts, counts) + piece * PIECE
-    pieces = _Pieces(scores, moves, first, np.minimum(PIECE, np.repeat(ends, counts) - first))
-    last_tags = pieces.last_tags(opens_stretch=piece == 0)
-    tags = pieces.decode(np.where(piece == 0, 0, np.roll(last_tags, 1)), last_tags)
+    lengths = np.minimum(PIECE, np.repeat(ends, counts) - first)
+
+    last_tags, cut = np.full(len(first), OPEN_END), np.repeat(counts > 1, counts)
+    last_tags[cut] = _Pieces(scores, moves, first[cut], lengths[cut]).last_tags(piece[cut] == 0)
+    tags_before = np.where(piece == 0, 0, np.roll(last_tags, 1))
+    tags = _Pieces(scores, moves, first, lengths).decode(tags_before, last_tags)
     return ranges(starts, ends - starts)[tags > 0], tags[tags > 0]
 
 
+def _may_gain(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Whether a stretch through each position could gain, if every tag in it were the best one."""
+    ways_in = np.stack([moves[0, 1:], moves[1:, 1:].max(axis=0)])[:, :, None]
+    best = np.empty((2, len(scores), scores.shape[2]), scores.dtype)
+    for place, tags in enumerate(scores):
+        np.maximum.reduce(tags[1:] + ways_in, axis=1, out=best[:, place])
+    entering, staying = best.transpose(0, 2, 1).reshape(2, -1)
+    stayed = np.cumsum(staying, dtype=np.float64)
+    best_start = np.maximum.accumulate(entering - stayed)
+    best_end = np.maximum.accumulate(stayed[::-1])[::-1]
+    return best_start + best_end > -moves[1:, 0].max()
+
+
 @dataclass(frozen=True)
 class _Pieces:
     """Stretches cut into pieces of bounded length, which all take their steps side by side."""
@@ -162,7 +181,8 @@ class _Pieces:
             choices.append((active, options.argmax(axis=1).astype(np.int8)))
             best[active] = options.max(axis=1) + emitted
 
-        places, tag = offsets(self.lengths), last.copy()
+        tag = np.where(last == OPEN_END, (best + self.moves[:, 0]).argmax(axis=1), last)
+        places = offsets(self.lengths)
         tags = np.zeros(places[-1], np.int8)
         for step, (active, came_from) in reversed(list(enumerate(choices))):
             tags[places[active] + step] = tag[active]

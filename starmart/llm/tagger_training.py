@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starmart.llm.tagger import SYMBOLS, Tagger, lstm_step, symbols_of
+from starmart.llm.tagger import SYMBOLS, Tagger, symbols_of
 
 EMBEDDING_SIZE = 7
 HIDDEN_SIZE = 12
@@ -97,7 +97,7 @@ def loss_and_gradients(
     inputs[0, :, :size] = hidden
     gates, cells = [], [cell.copy()]
     for step in range(steps):
-        gates.append(lstm_step(tagger.lstm, inputs[step], cell, inputs[step + 1, :, :size]))
+        gates.append(_lstm_step(tagger.lstm, inputs[step], cell, inputs[step + 1, :, :size]))
         cells.append(cell.copy())
     hiddens = inputs[1:, :, :size]
     hidden[:] = hiddens[-1]
@@ -118,6 +118,19 @@ def loss_and_gradients(
     }
 
 
+def _lstm_step(weights: np.ndarray, inputs: np.ndarray, cell: np.ndarray, hidden: np.ndarray):
+    """Advance ``cell`` and ``hidden`` in place. Returns the in, forget, out and new gates."""
+    size = cell.shape[1]
+    gates = weights @ inputs
+    np.tanh(gates, out=gates)
+    gates[:, : 3 * size] *= 0.5
+    gates[:, : 3 * size] += 0.5
+    cell *= gates[:, size : 2 * size]
+    cell += gates[:, :size] * gates[:, 3 * size :]
+    np.multiply(np.tanh(cell), gates[:, 2 * size : 3 * size], out=hidden)
+    return gates
+
+
 def _crf(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

@@ -10,13 +10,14 @@ from collections import defaultdict
 from dataclasses import replace
 from hashlib import sha256
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from starmart.llm import pii, queries
+from starmart.llm import pii, queries, tagger_training
 from starmart.llm.pii_examples import invented_examples
-from starmart.llm.tagger import WINDOW_CORE, Tagger, best_path
+from starmart.llm.tagger import WINDOW_CORE, WINDOW_MARGIN, Tagger, best_path
 from starmart.llm.tagger_training import HIDDEN_SIZE, loss_and_gradients, untrained_tagger
 from tests.llm.support import corpus, odd_rows, prose, sample_rows
 from tests.support import extract, ordered, rows
@@ -70,6 +71,17 @@ def test_gradients_agree_with_finite_differences():
         assert (up - down) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-4)
 
 
+def test_tagging_computes_the_scores_that_training_does():
+    random = np.random.default_rng(1)
+    model = untrained_tagger(["a", "b"], random)
+    symbols = random.integers(128, size=(WINDOW_CORE + 2 * WINDOW_MARGIN, 3))
+    with patch.object(tagger_training, "_crf", wraps=tagger_training._crf) as crf:
+        loss_and_gradients(model, symbols, symbols % 5, np.zeros((2, 2, HIDDEN_SIZE, 3)))
+    trained = crf.call_args.args[0][WINDOW_MARGIN:-WINDOW_MARGIN]
+    model.score_cores(symbols, tagged := np.empty(trained.shape, np.float32))
+    assert tagged == pytest.approx(trained - trained[:, :1], abs=1e-5)
+
+
 @pytest.mark.parametrize("level", [-1, -5, -8, -30])
 def test_skipping_plain_stretches_leaves_the_best_path_as_it_is(level):
     random = np.random.default_rng(-level)
