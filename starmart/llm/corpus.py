@@ -35,20 +35,28 @@ def dealt(parts: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(parts))
 
 
+def sampled_ids(ids: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows with distinct ``doc_id``, chosen by its hash, to be broadcast.
+
+    The rows are first thinned to a few times as many, so that not every task sends a full sample.
+    """
+    draw = dealt(1 << 62, "doc_id")
+    likely = ids.where(draw / (1 << 62) * ids.count() < 2 * max_rows + 100)
+    return F.broadcast(likely.orderBy(draw, "doc_id").limit(max_rows))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by hashed id.
 
     Null labels and ids are ignored, and of conflicting labels the greatest counts. The chosen ids
     are broadcast, so no text is shuffled.
     """
-    chosen = (
+    labelled = (
         labels.select("doc_id", F.col(label).alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return texts.join(sampled_ids(labelled, max_rows), "doc_id").select("text", "label")

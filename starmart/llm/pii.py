@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starmart.llm.arrays import chunks
-from starmart.llm.corpus import dealt, whole_text
+from starmart.llm.corpus import dealt, sampled_ids, whole_text
 from starmart.llm.pii_examples import invented_examples
 from starmart.llm.spans import Rule, find_matches
 from starmart.llm.tagger import WINDOW_CORE, WINDOWS_AT_ONCE, Tagger
@@ -91,9 +91,14 @@ def train_pii_tagger(docs: DataFrame, max_training_rows: int = 2000, steps: int
     """
     text = whole_text()
     start = dealt(F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1)), text) + 1
-    drawn = docs.select(F.xxhash64("doc_id", text), F.substring(text, start, EXCERPT_CHARS))
-    sample = drawn.toDF("draw", "excerpt").orderBy("draw").take(max_training_rows)
-    excerpts = sorted({excerpt for _, excerpt in sample})
+    chosen = sampled_ids(docs.select("doc_id").distinct(), max_training_rows)
+    sample = (
+        docs.select("doc_id", "text")
+        .join(chosen, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.max(F.substring(text, start, EXCERPT_CHARS)))
+    )
+    excerpts = sorted({excerpt for _, excerpt in sample.collect()})
     labelled = [
         Example(excerpt, [span[:3] for span in spans])
         for excerpt, spans in zip(excerpts, _base_spans(pa.array(excerpts, pa.string())))
