@@ -121,12 +121,17 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.select("doc_id", found.alias("spans"))
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, tagger: Tagger, length_column: str | None = None
+) -> DataFrame:
     """Replace each span of ``text`` by its kind, as in ``[EMAIL]``, and keep all other columns.
 
-    Overlapping spans become one mark, named after the first. A null text stays null.
+    Overlapping spans become one mark, named after the first. A null text stays null. Where a text
+    changes, ``length_column`` gets its new number of code points.
     """
-    return docs.withColumn("text", F.coalesce(_per_text(tagger, _masked, pa.string()), "text"))
+    masked = _per_text(tagger, _masked, pa.string())
+    changed = {"text": masked} | ({length_column: F.length(masked)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in changed.items()})
 
 
 def _masked(text: str, spans: list[Span]) -> str | None:
