@@ -35,12 +35,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count the characters anew.
+    """Mask personal data, and count the characters of the changed texts anew.
 
-    Every row stays, repeated ones too. A row with a null text stays as it is.
+    Every row stays, repeated ones too. Rows without personal data, or without a text, are
+    unchanged.
     """
-    redacted = pii.redact_personal_data(docs, pii.train_pii_tagger(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return pii.redact_personal_data(docs, pii.train_pii_tagger(docs), length_column="n_chars")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
