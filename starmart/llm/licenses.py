@@ -43,7 +43,7 @@ class Finding(NamedTuple):
     end: int
     license: str
     family: str
-    verdict: str
+    status: str
     saved_bytes: int
     differences: list[str]
 
@@ -68,7 +68,7 @@ def scan_licenses(
 
     A finding is a passage in which at most the share ``max_changed`` of a template's words differ.
     It has its place in code points, the license and its family, the bytes that the template saved,
-    the ``differences`` (``-missing`` and ``+added`` words) and a ``verdict``: ``exact``,
+    the ``differences`` (``-missing`` and ``+added`` words) and a ``status``: ``exact``,
     ``variant``, or ``altered`` if a decisive word or version differs. Altered findings confirm
     nothing.
 
@@ -86,7 +86,7 @@ def scan_licenses(
                 found[row] = scanner.scan(texts[row].as_py())
             yield pa.array(found, _FINDINGS)
 
-    confirmed = F.filter("findings", lambda finding: finding["verdict"] != "altered")
+    confirmed = F.filter("findings", lambda finding: finding["status"] != "altered")
     return docs.select("doc_id", license_findings(whole_text()).alias("findings")).select(
         "doc_id", F.array_sort(F.array_distinct(confirmed["license"])).alias("licenses"), "findings"
     )
@@ -163,8 +163,8 @@ class _Scanner:
             words = list(block)
             while passage := _compare(wording.words, words, allowed):
                 start, end, agreeing, differences = passage
-                verdict = _verdict(differences, block[max(0, start - 4) : start])
-                finding = Finding(start, end, *wording.template[:2], verdict, saved, differences)
+                status = _status(differences, block[max(0, start - 4) : start])
+                finding = Finding(start, end, *wording.template[:2], status, saved, differences)
                 found.append((agreeing, finding))
                 words[start:end] = [""] * (end - start)
         return found
@@ -192,7 +192,7 @@ def _compare(
     return (first + start, first + end, agreeing, differences) if changed <= allowed else None
 
 
-def _verdict(differences: list[str], preceding: Sequence[str]) -> str:
+def _status(differences: list[str], preceding: Sequence[str]) -> str:
     # A number that is added counts a clause, while one that is missing was a version.
     decisive = any(word[1:] in DECISIVE_WORDS or re.match(r"-\d", word) for word in differences)
     if decisive or NEGATIONS.intersection(preceding) - {"no", "non"}:

@@ -69,8 +69,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document, which counts as a repository that its source owns."""
     docs = read_table(spark, data_dir, "documents")
 
-    def counted(verdict: str) -> Column:
-        return F.size(F.filter("secrets", lambda secret: secret["verdict"] == verdict)).cast("long")
+    def counted(status: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["status"] == status)).cast("long")
 
     return secrets.scan_secrets(docs, repository="doc_id", owner="source").select(
         "doc_id",

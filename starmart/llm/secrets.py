@@ -80,7 +80,7 @@ def scan_secrets(
     """Return ``doc_id`` and the ``secrets`` of each whole text, by start and then by rule.
 
     A secret has ``kind``, ``start``, ``end``, ``is_base``, the ``digest`` of its value, the numbers
-    of distinct ``repositories`` and ``owners`` that hold the value, and a ``verdict``:
+    of distinct ``repositories`` and ``owners`` that hold the value, and a ``status``:
 
     * ``example`` if it has ``example_owners`` owners, or several and ``example_repositories``;
     * otherwise ``live`` if its characters carry ``min_entropy`` bits and it names no stand-in;
@@ -104,17 +104,17 @@ def scan_secrets(
 
     owners, repositories = F.col("owners"), F.col("repositories")
     copied = (owners >= example_owners) | ((owners > 1) & (repositories >= example_repositories))
-    verdict = (
+    status = (
         F.when(copied, "example").when(F.col("entropy") >= min_entropy, "live").otherwise("weak")
     )
     secret = F.struct(
-        "kind", "start", "end", "is_base", "digest", "repositories", "owners", "verdict"
+        "kind", "start", "end", "is_base", "digest", "repositories", "owners", "status"
     )
     in_order = F.array_sort(F.collect_list(F.struct("place", secret.alias("secret"))))
     secrets = (
         found.join(splittable(_ownership(found)), "digest")
-        .withColumns({"verdict": verdict, "is_base": F.col("kind").isin(*BASE_KINDS)})
-        .where(F.col("is_base") | (F.col("verdict") == "live"))
+        .withColumns({"status": status, "is_base": F.col("kind").isin(*BASE_KINDS)})
+        .where(F.col("is_base") | (F.col("status") == "live"))
         .groupBy("row_id")
         .agg(in_order["secret"].alias("secrets"))
     )

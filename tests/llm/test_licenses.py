@@ -26,7 +26,7 @@ def test_every_template_is_found_in_a_rewrapped_comment(spark):
         return f"{prose(number, 200)}\n{comment}\n{prose(-number, 200)}"
 
     texts = [in_comment(number, template.wording) for number, template in enumerate(TEMPLATES)]
-    found = [[(f.license, f.verdict) for f in row] for row in findings(spark, *texts)]
+    found = [[(f.license, f.status) for f in row] for row in findings(spark, *texts)]
     assert found == [[(template.license, "exact")] for template in TEMPLATES]
 
 
@@ -40,11 +40,11 @@ def test_wording_differences_confirm_or_reject_the_winner(spark):
         "This is not released under the MIT License.",
         "Apache License, Version 1.1, and a driving license",
     )
-    assert (variant.license, variant.verdict) == ("BSD-3-Clause", "variant")
+    assert (variant.license, variant.status) == ("BSD-3-Clause", "variant")
     assert variant.differences == ["-the", "-copyright", "-holder", "+acme"]
-    assert (altered.license, altered.verdict) == ("MIT", "altered")
+    assert (altered.license, altered.status) == ("MIT", "altered")
     assert altered.saved_bytes > 100
-    assert negated.verdict == "altered"
+    assert negated.status == "altered"
     assert unknown == []
 
 

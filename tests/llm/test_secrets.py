@@ -1,4 +1,4 @@
-"""Secret spans against plain regular expressions, and verdicts by ownership.
+"""Secret spans against plain regular expressions, and statuses by ownership.
 
 Every credential in this file is made up for the tests.
 """
@@ -58,7 +58,7 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     ]
     docs = frame_of(spark, "doc_id long, text string, repo string, team string", files)
     scanned = scan_secrets(docs, "repo", "team").collect()
-    found = {n: [(s.kind, s.verdict, s.repositories, s.owners) for s in ss] for n, ss in scanned}
+    found = {n: [(s.kind, s.status, s.repositories, s.owners) for s in ss] for n, ss in scanned}
     assert len(scanned) == len(files)
     assert found[0] == found[2] == [("assign", "example", 3, 3)]
     assert found[10] == [("vendor", "live", 12, 1)]
