@@ -35,7 +35,8 @@ DECISIVE_WORDS = NEGATIONS | {"affero", "commercial", "except", "lesser", "nonco
 CONTEXT_CHARS = 300
 WORD = r"\d+(?:\.\d+)*|[^\W\d_]+"
 LEAST_SAVING = 0.25
-NOISE_BYTES = 4
+# Coding tables vary by this much, so a template of two words cannot be ruled out by its saving.
+NOISE_BYTES = 12
 
 
 class Finding(NamedTuple):
