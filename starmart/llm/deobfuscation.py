@@ -39,6 +39,8 @@ LOOK_ALIKE_COST = 2.0
 DOUBLING_COST = 2.5
 STRETCHING_COST = 0.1
 SPACING_COST = 0.3
+# For leaving a disguise as it is. The language model has seen the common ones, and would keep them.
+DISGUISE_COST = 3.0
 
 LONGEST_LATTICE = 64
 
@@ -122,10 +124,12 @@ def lattice(observed: str) -> list[list[tuple[str, float]]]:
     lowered = [character.lower() for character in observed]
     columns = []
     for place, character in enumerate(observed):
-        readings = [(character, 0.0)]
+        stretched = place > 1 and lowered[place] == lowered[place - 1] == lowered[place - 2]
+        within_word = character in LOOK_ALIKES and observed[place + 1 : place + 2].isalpha()
+        disguising = within_word or (stretched and character.isalpha())
+        readings = [(character, DISGUISE_COST if disguising else 0.0)]
         readings += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
         if place and character.isalnum() and lowered[place] == lowered[place - 1]:
-            stretched = place > 1 and lowered[place] == lowered[place - 2]
             readings.append(("", STRETCHING_COST if stretched else DOUBLING_COST))
         elif Alphabet.symbol(character) == GAP and character not in LOOK_ALIKES:
             readings.append(("", SPACING_COST))
