@@ -14,7 +14,6 @@ HIDDEN_SIZE = 12
 BATCH_WINDOWS = 48
 WINDOW_CHARS = 64
 LEARNING_RATE = 0.03
-DIGIT_EMPHASIS = 30
 
 
 class Example(NamedTuple):
@@ -29,15 +28,13 @@ def train_tagger(
 ) -> Tagger:
     """Fit a tagger to random windows of the examples.
 
-    Spans are rare, so half the windows are laid around one. The others favour digits and rare
-    symbols outside any span, which is where the look-alikes are.
+    Spans are rare, so half the windows are laid around one. The others favour rare shapes outside
+    any span, which is where the look-alikes are.
     """
     random = np.random.default_rng(seed)
     symbols, tags = _tagged_symbols(examples, kinds)
     tagger = untrained_tagger(kinds, random)
-    rarity = 1 / np.maximum(np.bincount(symbols[tags == 0], minlength=SYMBOLS), 1) ** 0.5
-    rarity[ord("0")] *= DIGIT_EMPHASIS
-    chances = np.where(tags == 0, rarity[symbols], 0)
+    chances = np.where(tags == 0, _rarity(symbols), 0)
     chances[tags > 0] = chances.sum() / max(1, np.count_nonzero(tags))
     batches = random.choice(len(tags), (steps, BATCH_WINDOWS), p=chances / chances.sum())
     # A batch starts in the state in which the last one ended, as if deep inside a long text.
@@ -55,6 +52,14 @@ def train_tagger(
     return tagger
 
 
+def _rarity(symbols: np.ndarray) -> np.ndarray:
+    """How unusual each symbol is between its two neighbours, with all letters counted as one."""
+    is_letter = (symbols >= ord("a")) & (symbols <= ord("z"))
+    shapes = np.where(is_letter, SYMBOLS - 1, symbols.astype(int))
+    shapes = (np.roll(shapes, 1) * SYMBOLS + shapes) * SYMBOLS + np.roll(shapes, -1)
+    return np.bincount(shapes)[shapes] ** -0.7
+
+
 def untrained_tagger(kinds: Sequence[str], random: np.random.Generator) -> Tagger:
     def weights(scale: float, *shape: int) -> np.ndarray:
         return random.normal(0, scale, shape).astype(np.float32)
