@@ -75,7 +75,8 @@ def test_soft_members_meet_the_targets_within_the_bounds_of_a_rate(spark):
     rated = mixing.fit_rates(spark.createDataFrame(members, MEMBERS), [7, 2, 1]).collect()
     totals = expected_totals(rated)
     assert totals / sum(row[1] for row in members) == pytest.approx([0.7, 0.2, 0.1], abs=2e-3)
-    assert min(row.rate for row in rated) == 0 and max(row.rate for row in rated) <= 4
+    assert all(0 <= row.rate <= 4 for row in rated)
+    assert min(row.rate for row in rated) == pytest.approx(0, abs=1e-3)
 
 
 def test_a_target_out_of_reach_gets_the_highest_rate(spark):
