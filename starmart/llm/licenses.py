@@ -35,8 +35,9 @@ DECISIVE_WORDS = NEGATIONS | {"affero", "commercial", "except", "lesser", "nonco
 CONTEXT_CHARS = 300
 WORD = r"\d+(?:\.\d+)*|[^\W\d_]+"
 LEAST_SAVING = 0.25
-# Coding tables vary by this much, so a template of two words cannot be ruled out by its saving.
-NOISE_BYTES = 12
+# Zstandard leaves fewer than 64 literals uncoded, so a match can make a block this much larger. A
+# template of a few words therefore cannot be ruled out by its saving.
+NOISE_BYTES = 32
 
 
 class Finding(NamedTuple):
