@@ -58,11 +58,14 @@ def drop_near_duplicates(
     It is the row with the lowest id; null ids come last. Of a repeated row, one copy stays.
     """
     members = _members(_fingerprints(docs, shingle_words), radius, tree_size)
-    kept = _first_of_groups(members).select(F.col("first").alias("key"))
+    kept = _first_of_groups(members).select("first.*")
+    # On the key's fields, unlike on the whole struct, the window can reuse the join's shuffle.
+    copies = Window.partitionBy(kept.columns).orderBy(kept.columns)
     return (
         keyed_rows(docs)
-        .join(kept, "key", "left_semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+        .select("key.*", "row")
+        .join(kept, kept.columns, "left_semi")
+        .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") == 1)
         .select("row.*")
     )

@@ -13,7 +13,7 @@ from starmart.llm import queries
 from starmart.llm.bk_tree import BKTree
 from starmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import corpus, odd_rows, prose, sample_rows
-from tests.support import extract, ordered, rows
+from tests.support import extract, ordered, physical_plan, rows, settings
 
 
 def plain_simhash(text: str | None) -> int:
@@ -74,6 +74,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert [doc_id for (doc_id,) in rows(kept.select("doc_id"))] == ids
 
 
+def test_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(corpus(spark, [(1, "a")])))
+    assert len(re.findall(r"Exchange\nInput .* row#", plan)) == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).isEmpty()
 
