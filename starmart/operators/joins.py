@@ -50,19 +50,21 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         self._on = list(on)
-        key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-        counts = rows.groupBy(key.alias("key")).count()
+        self._key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+        counts = rows.groupBy(self._key.alias("key")).count()
         shares = F.col("count") * shuffle_partitions(rows) / counts.agg(F.sum("count")).scalar()
         hot = counts.select("key", shares.alias("shares")).where("shares > 1").collect()
-        keys = [row.key for row in hot]
-        lanes = [int(row.shares * LANES_PER_PARTITION) for row in hot]
-        listed = [F.from_json(F.lit(json.dumps(values)), "array<long>") for values in (keys, lanes)]
-        self._lanes = F.when(key.isin(keys), F.map_from_arrays(*listed)[key]).otherwise(1)
+        self._lanes = {row.key: int(row.shares * LANES_PER_PARTITION) for row in hot}
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, by: Sequence[str]) -> DataFrame:
         """``how`` may be any join that adds no lookup rows. ``by`` tells a key's rows apart."""
-        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), self._lanes))
-        repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))
+        if not self._lanes:
+            return rows.join(lookup, self._on, how)
+        keys, counts = list(self._lanes), list(self._lanes.values())
+        listed = [F.from_json(F.lit(json.dumps(each)), "array<long>") for each in (keys, counts)]
+        lanes = F.when(self._key.isin(keys), F.map_from_arrays(*listed)[self._key]).otherwise(1)
+        dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*by), lanes))
+        repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         return dealt.join(repeated, [*self._on, "_lane"], how).drop("_lane")
 
 
