@@ -2,7 +2,7 @@
 
 Both operators take one row per ``node`` with its ``parent``, which may be null, unknown or part of
 a loop. Each pass takes several hops, every one as long as all earlier passes together, so a chain
-of a thousand links needs four passes. A route that has ended takes no part in later hops, and every
+of a thousand links needs four passes. A route that has ended is not moved by later passes, and every
 pass is written to the shared folder.
 """
 
@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
-from starmart.operators.joins import HotKeys
+from starmart.operators.joins import HotKeys, spread_join
 from starmart.runtime import materialize, materialize_and_measure
 
 HOPS_PER_PASS = 5
@@ -70,46 +69,46 @@ def chain_ends(links: DataFrame) -> DataFrame:
     or runs into (``IN_LOOP``, ``UNDER_LOOP``). ``steps`` is the distance to it, null for loops.
     """
     is_top, is_climbing = F.isnull("parent"), F.isnull("ending")
-    climbers = links.select(
+    steps = links.select("node", "parent", F.coalesce("parent", "node").alias("end"))
+    known = links.select(F.col("node").alias("end"), F.lit(True).alias("known"))
+    first_steps = spread_join(steps, known, ["end"], "left", by=["node"]).select(
         "node",
-        F.coalesce("parent", "node").alias("end"),
+        "end",
         F.when(is_top, 0).otherwise(1).cast("bigint").alias("steps"),
         F.col("node").alias("lowest"),
-        F.when(is_top, TOP).alias("ending"),
+        F.when(is_top, TOP).when(F.isnull("known"), MISSING).alias("ending"),
     )
+    climbers, climbing = materialize_and_measure(first_steps, F.count_if(is_climbing))
     # A pass in which nobody arrives leaves only loops, and whoever has then taken more steps than
     # there are climbers has been all the way around.
     reach, climbing_before = 1, None
-    while True:
-        moved = _climb(climbers.where(is_climbing), climbers)
-        climbers, climbing = materialize_and_measure(
-            climbers.where(~is_climbing).unionByName(moved), F.count_if(is_climbing)
-        )
-        reach *= HOPS_PER_PASS + 1
-        if climbing == 0 or (climbing == climbing_before and reach >= climbing):
-            break
+    while climbing and (climbing != climbing_before or reach < climbing):
         climbing_before = climbing
+        climbers, climbing = materialize_and_measure(_climb(climbers), F.count_if(is_climbing))
+        reach *= HOPS_PER_PASS + 1
 
     arrived = climbers.where(~is_climbing).drop("lowest")
     return arrived.unionByName(_name_loops(climbers.where(is_climbing)), allowMissingColumns=True)
 
 
-def _climb(climbing: DataFrame, everyone: DataFrame) -> DataFrame:
-    """In each hop, go on as far as the node underfoot has come, unless already at the end."""
-    ahead = everyone.select(F.col("node").alias("underfoot"), F.struct("*").alias("ahead"))
-    stands_on = F.col("end") == F.col("underfoot")
-    after_hop = {
-        "end": F.coalesce("ahead.end", "end"),
-        "steps": F.col("steps") + F.coalesce("ahead.steps", F.lit(0)),
-        "lowest": F.least("lowest", "ahead.lowest"),
-        "ending": F.coalesce("ahead.ending", F.when(F.isnull("underfoot"), MISSING)),
-    }
-    arrived = []
+def _climb(climbers: DataFrame) -> DataFrame:
+    """Lengthen the open routes. Each hop puts a route in front of the one from its end.
+
+    All hops therefore join on the same ends, and one count finds those on which routes converge.
+    """
+    climbing, arrived = climbers.where(F.isnull("ending")), climbers.where(F.isnotnull("ending"))
+    hot = HotKeys(climbing, ["end"])
+    after_hop = [
+        "ahead.end",
+        (F.col("steps") + F.col("ahead.steps")).alias("steps"),
+        F.least("lowest", "ahead.lowest").alias("lowest"),
+        "ahead.ending",
+    ]
     for _ in range(HOPS_PER_PASS):
-        moved = climbing.join(ahead, stands_on, "left").withColumns(after_hop).drop(*ahead.columns)
-        arrived.append(moved.where(F.isnotnull("ending")))
-        climbing = moved.where(F.isnull("ending"))
-    return union_all([*arrived, climbing])
+        onward = climbers.select(F.col("node").alias("end"), F.struct("*").alias("ahead"))
+        moved = hot.join(climbing, onward, "inner", by=["node"]).select("node", *after_hop)
+        climbers = arrived.unionByName(moved)
+    return climbers
 
 
 def _name_loops(looping: DataFrame) -> DataFrame:
@@ -117,8 +116,7 @@ def _name_loops(looping: DataFrame) -> DataFrame:
     stood_on = looping.select(F.col("end").alias("node"), F.lit(IN_LOOP).alias("ending")).distinct()
     loop_of = looping.select(F.col("node").alias("end"), "lowest")
     return (
-        looping.select("node", "end")
-        .join(loop_of, "end")
+        spread_join(looping.select("node", "end"), loop_of, ["end"], by=["node"])
         .join(stood_on, "node", "left")
         .select(
             "node",

@@ -99,6 +99,7 @@ def skewed_dir(tmp_path_factory) -> str:
         "product_recommendations",
         "sales_rollup",
         "staff_hierarchy",
+        "check_staff_chains",
         "demand_forecast",
         "join_inner",
     ],
