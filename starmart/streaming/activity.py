@@ -1,8 +1,8 @@
 """Counting order changes per store and hour, each once however often or late it is delivered.
 
 Deduplicating in the stream would hold state for every change there has ever been, and would send
-all copies of a change to one task. So the counted ids are kept in a table instead, of which a batch
-reads only its own ranges, and copies are merged within each task before the shuffle.
+all copies of a change to one task. So a table keeps one bit for each counted id instead. A batch
+reads only its own ranges of it, and copies are merged within each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +36,10 @@ ORDER_ACTIVITY = TableSpec(
     key=("store_id", "hour_start"),
 )
 
-COUNTED_CHANGES = TableSpec("counted_changes", (Field("change_id", ID, required=True),))
+# A word stands for 64 consecutive ids. Each batch appends the bits that it has set.
+COUNTED_CHANGES = TableSpec(
+    "counted_changes", (Field("word", ID, required=True), Field("bits", ID, required=True))
+)
 
 
 def track_order_activity(
@@ -50,23 +53,34 @@ def track_order_activity(
         "late": F.col("received_at") - F.col("changed_at") > late_after,
     }
     events = changes.withColumns({**kinds, "hour_start": hour_start(F.col("changed_at"))}).select(
-        "change_id", *ORDER_ACTIVITY.key, *kinds
+        *_word_and_bit(F.col("change_id")), *ORDER_ACTIVITY.key, *kinds
     )
 
     def stage(batch: DataFrame) -> list[TableVersion]:
         unseen = batch.distinct()
         if COUNTED_CHANGES.name in store:
-            counted = near_keys(store.read(COUNTED_CHANGES.name), batch, "change_id")
-            unseen = unseen.join(counted, "change_id", "left_anti")
+            counted = near_keys(store.read(COUNTED_CHANGES.name), batch, "word")
+            unseen = _not_among(unseen, counted)
         with temporary_copy(unseen, store.spark) as new:
             counts = new.groupBy(*ORDER_ACTIVITY.key).agg(
                 F.count("*").alias("change_count"),
                 *[F.count_if(kind).alias(f"{kind}_count") for kind in kinds],
             )
+            words = new.groupBy("word").agg(F.bit_or("bit").alias("bits"))
             writes = [
                 partial(stage_increments, store, ORDER_ACTIVITY, counts),
-                partial(store.stage_append, COUNTED_CHANGES, new),
+                partial(store.stage_append, COUNTED_CHANGES, words),
             ]
             return run_together(store.spark, writes)
 
     return sink.start(ORDER_ACTIVITY.name, events, stage)
+
+
+def _word_and_bit(number: Column) -> list[Column]:
+    bit = F.call_function("shiftleft", F.lit(1).cast(ID), F.pmod(number, F.lit(64)).cast("int"))
+    return [F.shiftright(number, 6).alias("word"), bit.alias("bit")]
+
+
+def _not_among(events: DataFrame, counted: DataFrame) -> DataFrame:
+    is_set = (events["word"] == counted["word"]) & (F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return events.join(counted, is_set, "left_anti")

@@ -86,6 +86,20 @@ def test_a_running_stream_compacts_its_table_and_leaves_the_session_alone(awkwar
     assert_matches_sql(store.read("order_states"), expected, awkward.folder)
 
 
+def test_counted_changes_take_a_bit_each_and_are_never_counted_again(spark, store, tmp_path):
+    ids = [*range(-128, 128), -(2**63), 2**63 - 1]
+    (feed := tmp_path / "order_changes.parquet").mkdir()
+    for part, delivered in enumerate([ids[::3], ids]):
+        changes = [samples.change(number, 100) for number in delivered]
+        table = arrow_table(SOURCE_TABLES["order_changes"].schema, changes)
+        pq.write_table(table, feed / f"{part}.parquet")
+        landing = FileSource(spark, str(tmp_path))
+        start_stream("order_activity", landing, StoreSink(store)).awaitTermination()
+
+    assert store.read("order_activity").first().change_count == len(ids)
+    assert store.read("counted_changes").count() == 4 + 6
+
+
 def test_lake_lines_are_routed_once_when_a_batch_is_replayed(awkward, store, tmp_path):
     spark, intake = awkward.spark, str(tmp_path / "intake")
     landing = FileSource(spark, str(tmp_path), files_per_batch=1)
