@@ -8,7 +8,7 @@ like best.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -42,7 +42,7 @@ SPACING_COST = 0.3
 # For leaving a disguise as it is. The language model has seen the common ones, and would keep them.
 DISGUISE_COST = 3.0
 
-LONGEST_LATTICE = 64
+LONGEST_REMEMBERED = 64
 
 
 class Restorer:
@@ -61,10 +61,8 @@ class Restorer:
         starts, ends = self._suspicious(code_points(joined))
         parts, done, growth = [], 0, []
         for start, end in zip(starts.tolist(), ends.tolist()):
-            cuts = range(start, end, LONGEST_LATTICE)
-            read = "".join(
-                self._decoded(joined[at : min(at + LONGEST_LATTICE, end)]) for at in cuts
-            )
+            decode = self._decoded if end - start <= LONGEST_REMEMBERED else self.decode
+            read = decode(joined[start:end])
             parts += [joined[done:start], read]
             growth.append(len(read) - (end - start))
             done = end
@@ -102,27 +100,34 @@ class Restorer:
         return starts[chosen], ends[chosen]
 
     def decode(self, observed: str) -> str:
-        """The cheapest path through the lattice. A state is the context that the model sees."""
-        paths = {GAP: (0.0, "")}
+        """The cheapest path through the whole lattice, in time that is linear in its length.
+
+        A state is the context that the model sees. Its trail is its last reading and the trail
+        before that, so paths share their common past.
+        """
+        paths = {GAP: (0.0, ())}
         for readings in lattice(observed):
-            extended: dict[str, tuple[float, str]] = {}
+            extended: dict[str, tuple[float, tuple]] = {}
             for reading, channel_cost in readings:
                 symbol = reading and Alphabet.symbol(reading)
-                for context, (cost, text) in paths.items():
+                for context, (cost, trail) in paths.items():
                     gram = context + symbol
                     cost += channel_cost + (self._cost(gram) if symbol else 0.0)
                     state = gram[1 - ORDER :]
                     if state not in extended or cost < extended[state][0]:
-                        extended[state] = (cost, text + reading)
+                        extended[state] = (cost, (reading, trail) if reading else trail)
             paths = extended
-        ended = [(cost + self._cost(state + GAP), text) for state, (cost, text) in paths.items()]
-        return min(ended)[1]
+        best = min(paths, key=lambda state: paths[state][0] + self._cost(state + GAP))
+        backwards, trail = [], paths[best][1]
+        while trail:
+            reading, trail = trail
+            backwards.append(reading)
+        return "".join(reversed(backwards))
 
 
-def lattice(observed: str) -> list[list[tuple[str, float]]]:
+def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and what the channel charges for that."""
     lowered = [character.lower() for character in observed]
-    columns = []
     for place, character in enumerate(observed):
         stretched = place > 1 and lowered[place] == lowered[place - 1] == lowered[place - 2]
         within_word = character in LOOK_ALIKES and observed[place + 1 : place + 2].isalpha()
@@ -133,5 +138,4 @@ def lattice(observed: str) -> list[list[tuple[str, float]]]:
             readings.append(("", STRETCHING_COST if stretched else DOUBLING_COST))
         elif Alphabet.symbol(character) == GAP and character not in LOOK_ALIKES:
             readings.append(("", SPACING_COST))
-        columns.append(readings)
-    return columns
+        yield readings

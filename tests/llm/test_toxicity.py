@@ -69,6 +69,11 @@ def test_disguises_are_undone_and_plain_text_is_left(language):
     assert Restorer(language).restore(list(restored)) == list(restored.values())
 
 
+def test_a_stretch_of_any_length_is_decoded_as_one(language):
+    stretched = [f"d{'i' * repeats}mw1t" for repeats in (61, 64, 200, 50_000)]
+    assert Restorer(language).restore(stretched) == ["dimwit"] * 4
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     spellings = ["dimwit", "d1mw1t", "d i m w i t", "DIIIMWIT", "d-1-m-w-1-7"]
     docs = corpus(spark, [(n, abusive(1000, word)) for n, word in enumerate(spellings)])
