@@ -12,8 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import StarmartError
 from starmart.llm import mixing, near_dedup, packing, pii, queries, toxicity
 from starmart.runtime import build_session, discard_scratch, materialize
+from starmart.storage.store import TableStore
+
+SEQUENCES = "sequences"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,14 +84,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export_sequences(source: str, target: TableStore) -> DataFrame:
+    """Store the documents after each stage under its name, and their token ids as ``sequences``.
+
+    Each table is committed when it is complete, and a stopped export carries on after the last of
+    them. A target that was begun from another ``source`` is refused.
+    """
+    if (begun_from := target.mark("source", source)) != source:
+        raise StarmartError(f"{target.root.location} holds an export of {begun_from}")
+    docs = queries.read_table(target.spark, source, "documents")
+    for name, stage in [*STAGES[:-1], (SEQUENCES, _token_sequences)]:
+        if name not in target:
+            staged = target.stage(name, stage(target.spark, docs, source))
+            target.commit(staged, marks={"source": source})
+        docs = target.read(name)
+    return docs
+
+
+def _token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    packed = packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packing.assemble_sequences(packed)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean, mix and pack a corpus for training.")
     parser.add_argument("source", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder, or that of a stopped run to resume")
     arguments = parser.parse_args()
     with build_session() as spark:
-        run(spark, arguments.source).write.parquet(arguments.output)
-        discard_scratch(spark)
+        target = TableStore(spark, arguments.output)
+        try:
+            export_sequences(arguments.source.rstrip("/"), target)
+        finally:
+            discard_scratch(spark)
+        print(*target.locations(SEQUENCES))
 
 
 if __name__ == "__main__":

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starmart.errors import StarmartError
+from starmart.llm import mixing, toxicity
 from starmart.runtime import materialize
 from tests.llm.support import corpus, odd_rows, prose
-from tests.support import frame_of
+from tests.support import Outage, failing, frame_of, rows
 
 TOXIC = range(0, 200, 10)
 
@@ -29,15 +33,18 @@ def write_tables(spark, folder, documents, labels) -> str:
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, tmp_path_factory) -> dict[str, list]:
+def folder(spark, tmp_path_factory) -> str:
     # The insult and the address are made up for the test.
     texts = [prose(n, 600) + " dimwit" * 12 * (n in TOXIC) for n in range(200)]
     texts[150:] = [text.translate(str.maketrans("aeiou", "gjpqx")) for text in texts[150:]]
     texts += [texts[1], texts[2] + " ba", f"{prose(202, 99)} ada@post.example", "d1mw1t " * 9]
     labels = [(n, 1, int(n in TOXIC)) for n in range(200)] + [(9000, None, None), (None, 0, 1)]
     documents = [*enumerate(texts), *odd_rows()]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), documents, labels)
+    return write_tables(spark, tmp_path_factory.mktemp("corpus"), documents, labels)
 
+
+@pytest.fixture(scope="module")
+def outputs(spark, folder) -> dict[str, list]:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     schema, outputs = docs.dtypes, {"input": docs.collect()}
     for name, stage in corpus_pipeline.STAGES:
@@ -82,5 +89,22 @@ def test_every_drawn_row_is_packed(outputs):
     assert max(row.offset + row.length for row in pieces) <= 4096
 
 
+def test_a_stopped_export_resumes_and_stores_the_ids_of_every_piece(folder, outputs, store):
+    with failing(mixing, "train_domain_model"), pytest.raises(Outage):
+        corpus_pipeline.export_sequences(folder, store)
+    with failing(toxicity, "train_toxicity_model"):
+        sequences = corpus_pipeline.export_sequences(folder, store).collect()
+
+    assert Counter(rows(store.read("mixing"))) == Counter(map(tuple, outputs["mixing"]))
+    checksums = Counter(
+        zlib.crc32(row.ids[4 * (end - length) : 4 * end])
+        for row in sequences
+        for length, end in zip(row.lengths, accumulate(row.lengths))
+    )
+    assert checksums == Counter(piece.ids_crc32 for piece in outputs["packing"])
+    with pytest.raises(StarmartError):
+        corpus_pipeline.export_sequences(f"{folder}/other", store)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
