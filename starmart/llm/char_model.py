@@ -1,25 +1,27 @@
-"""A character n-gram language model, counted over a whole corpus into a table of fixed size."""
+"""A character n-gram language model, with a count of its own for each packed gram of a corpus."""
 
 from __future__ import annotations
 
-import math
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import MIXER, chunks, code_points, run_heads
+from starmart.llm.arrays import chunks, code_points, run_heads
 from starmart.llm.corpus import whole_text
 
 ORDER = 5
 SYMBOL_BITS = 12
-SLOT_BITS = 22
 BACKOFF_WEIGHT = 10.0
 ALPHABET_SIZE = 64
 CHUNK_BYTES = 2 << 20
+# A task hands on its counts when it holds this many.
+HELD_GRAMS = 1 << 20
 
 GAP, DIGIT = " ", "0"
 
@@ -41,11 +43,29 @@ class Alphabet:
         return self._table.take(codes, mode="clip")
 
 
+def packable(symbols):
+    """Symbols as ``SYMBOL_BITS`` bits. None becomes 0, so a packed gram shows its length."""
+    return symbols % ((1 << SYMBOL_BITS) - 1) + 1
+
+
 class CharModel:
-    """The counts of all n-grams up to ``ORDER`` symbols, hashed into one table."""
+    """``counts`` has two rows: all packed grams of 0 to ``ORDER`` symbols, ascending, and how often
+    each occurs.
+    """
 
     def __init__(self, counts: np.ndarray) -> None:
         self.counts = counts
+        grams, seen = counts
+        self._index, self._grams = pd.Index(grams), memoryview(grams)
+        # What a context charges for a symbol that never followed it. An unseen one, at -1, is free.
+        self._backoffs = np.append(np.log1p(seen / BACKOFF_WEIGHT), 0.0)
+        probability = np.full(len(grams), 1 / ALPHABET_SIZE)
+        for known in range(ORDER):
+            part = slice(*np.searchsorted(grams, [_mask(known), _mask(known + 1)], side="right"))
+            context = seen[np.searchsorted(grams, grams[part] >> SYMBOL_BITS)]
+            shorter = probability[self._index.get_indexer(grams[part] & _mask(known))]
+            probability[part] = (seen[part] + BACKOFF_WEIGHT * shorter) / (context + BACKOFF_WEIGHT)
+        self._costs = -np.log(probability)
 
     def cost(self, gram: str) -> float:
         """Minus the log probability of the last symbol after the others.
@@ -54,52 +74,78 @@ class CharModel:
         """
         packed = 0
         for symbol in gram:
-            packed = packed << SYMBOL_BITS | ord(symbol) % (1 << SYMBOL_BITS)
-        probability = 1 / ALPHABET_SIZE
-        for known in range(len(gram)):
-            context = self._count(packed >> SYMBOL_BITS, known)
-            seen = min(self._count(packed, known + 1), context)
-            probability = (seen + BACKOFF_WEIGHT * probability) / (context + BACKOFF_WEIGHT)
-        return -math.log(probability)
+            packed = packed << SYMBOL_BITS | packable(ord(symbol))
+        return self.packed_cost(packed)
+
+    def packed_cost(self, gram: int) -> float:
+        """The ``cost`` of one packed gram."""
+        if (place := self._place(gram)) >= 0:
+            return self._costs.item(place)
+        shorter = gram & _mask((gram.bit_length() - 1) // SYMBOL_BITS)
+        return self._backoffs.item(self._place(gram >> SYMBOL_BITS)) + self.packed_cost(shorter)
+
+    def costs(self, grams: np.ndarray, longest: int = ORDER) -> np.ndarray:
+        """The ``cost`` of each packed gram, given that none has more than ``longest`` symbols."""
+        places = self._index.get_indexer(grams)
+        costs, unseen = self._costs[places], np.flatnonzero(places < 0)
+        if len(unseen):
+            grams = grams[unseen]
+            shorter = grams & _mask(longest - 1)
+            backoffs = self._backoffs[self._index.get_indexer(grams >> SYMBOL_BITS)]
+            costs[unseen] = backoffs * (shorter < grams) + self.costs(shorter, longest - 1)
+        return costs
 
-    def _count(self, packed: int, length: int) -> float:
-        return self.counts.item(_slots(packed, length, int(MIXER)))
+    def _place(self, gram: int) -> int:
+        place = bisect_right(self._grams, gram) - 1
+        return place if self._grams[place] == gram else -1
 
 
-def _slots(packed, length: int, mixer):
-    """Where the last ``length`` symbols are counted; for one gram, or for an array of them."""
-    return ((packed & (1 << SYMBOL_BITS * length) - 1) * mixer >> 64 - SLOT_BITS) % (1 << SLOT_BITS)
+def _mask(length: int) -> int:
+    """The bits of a packed gram's last ``length`` symbols."""
+    return (1 << SYMBOL_BITS * length) - 1
 
 
 def train_char_model(docs: DataFrame) -> CharModel:
-    """Count every n-gram of every text. Tasks add up their own, and Spark adds up the tasks."""
+    """Count every n-gram of every text. Tasks add up their own, and Spark adds up the tasks.
+
+    The model grows with the number of distinct grams, and its counts take 16 bytes for each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, counts = Alphabet(), np.zeros(1 << SLOT_BITS, np.int64)
+        alphabet, held = Alphabet(), np.empty((2, 0), np.int64)
         for batch in batches:
             for texts in chunks(batch["text"], CHUNK_BYTES, overhead=ORDER):
-                grams, repeats = _distinct_grams(alphabet, texts.to_pylist())
-                for length in range(ORDER + 1):
-                    np.add.at(counts, _slots(grams, length, MIXER).view(np.int64), repeats)
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots.astype(np.int32), "count": counts[slots]})
+                held = _added_up(*np.hstack([held, _distinct_grams(alphabet, texts.to_pylist())]))
+                if held.shape[1] >= HELD_GRAMS:
+                    yield pa.record_batch(list(held), ["gram", "count"])
+                    held = held[:, :0]
+        yield pa.record_batch(list(held), ["gram", "count"])
 
     totals = (
         docs.select(whole_text().alias("text"))
-        .mapInArrow(count, "slot int, count long")
-        .groupBy("slot")
-        .agg(F.sum("count").cast("float").alias("count"))
+        .mapInArrow(count, "gram long, count long")
+        .groupBy("gram")
+        .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    counts = np.zeros(1 << SLOT_BITS, np.float32)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return CharModel(counts)
+    # Every shorter gram is the end of a longer one.
+    levels = [_added_up(totals["gram"].to_numpy(), totals["count"].to_numpy())]
+    for length in range(ORDER - 1, 0, -1):
+        levels.append(_added_up(levels[-1][0] & _mask(length), levels[-1][1]))
+    return CharModel(np.hstack([[[0], [levels[-1][1].sum()]], *reversed(levels)]))
+
+
+def _added_up(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct grams, ascending, above the sums of their counts."""
+    order = np.argsort(grams, kind="stable")
+    starts = np.flatnonzero(run_heads(grams[order]))
+    return np.array([grams[order[starts]], np.add.reduceat(counts[order], starts)])
 
 
 def _distinct_grams(alphabet: Alphabet, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = (GAP * (ORDER - 1)).join(["", *texts, ""])
-    symbols = alphabet.symbols(code_points(padded)) & (1 << SYMBOL_BITS) - 1
-    grams = np.zeros(len(symbols) - ORDER + 1, np.uint64)
+    symbols = packable(alphabet.symbols(code_points(padded)))
+    grams = np.zeros(len(symbols) - ORDER + 1, np.int64)
     for place in range(ORDER):
         grams <<= SYMBOL_BITS
         grams |= symbols[place : place + len(grams)]

@@ -6,6 +6,7 @@ The insults and their disguises are made up for the tests.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from itertools import product
 
@@ -46,6 +47,21 @@ def test_the_language_model_counts_every_text_to_its_end(spark):
     assert math.exp(-counted.cost(" quie")) == pytest.approx(0.25, abs=0.01)
 
 
+def test_grams_keep_their_own_counts_among_millions(spark):
+    # Made-up text of random Latin, Greek and Cyrillic letters.
+    letters = [chr(first + n) for first in (0x61, 0x3B1, 0x430) for n in range(24)]
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice(letters, 100_000)) for _ in range(16)]
+    counted = train_char_model(corpus(spark, list(enumerate(texts))).coalesce(1))
+    padded = "".join(text + GAP * (ORDER - 1) for text in texts)
+    for gram in [read[:ORDER] for text in texts for read in (text, text[::-1])]:
+        probability = (padded.count(gram[-1]) + 10 / 64) / (len(padded) + 10)
+        for end in (gram[-length:] for length in range(2, ORDER + 1)):
+            seen, context = (len(re.findall(f"{g[0]}(?={g[1:]})", padded)) for g in (end, end[:-1]))
+            probability = (seen + 10 * probability) / (context + 10)
+        assert counted.cost(gram) == pytest.approx(-math.log(probability))
+
+
 @pytest.mark.parametrize("observed", ["d1mw17", "g.0.0.5.e", "b111aaa", "$$$e", "k e 1 1 x"])
 def test_the_decoder_takes_the_cheapest_of_all_paths(language, observed):
     def cost(path) -> float:
