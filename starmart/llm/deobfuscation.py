@@ -1,9 +1,11 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
-The writer is taken for a noisy channel. Each character of a suspicious word has a few readings:
-itself, a letter that it resembles, or nothing, if it only repeats or separates. They form a
-lattice, and Viterbi's algorithm finds the path that the channel and the language model together
-like best.
+The writer is taken for a noisy channel. Each character of a text has a few readings: itself, a
+letter that it resembles, or nothing, if it only repeats or separates. They form a lattice, and
+Viterbi's algorithm finds the path that the channel and the language model together like best.
+
+Every text is decoded whole. All paths meet wherever the model's context has only one reading, so
+the stretches between such places are independent, and are decoded side by side.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-from starmart.llm.arrays import code_points, offsets, true_runs
-from starmart.llm.char_model import DIGIT, GAP, ORDER, Alphabet, CharModel
+from starmart.llm.arrays import code_points, offsets, ranges, run_heads, true_runs
+from starmart.llm.char_model import DIGIT, GAP, ORDER, SYMBOL_BITS, Alphabet, CharModel, packable
 
 # The letters that a digit or sign can stand for.
 LOOK_ALIKES = {
@@ -39,103 +41,213 @@ LOOK_ALIKE_COST = 2.0
 DOUBLING_COST = 2.5
 STRETCHING_COST = 0.1
 SPACING_COST = 0.3
+# For separators within a word that is not spelled out. Nearly all of them do part two words.
+SPLITTING_COST = 4.0
 # For leaving a disguise as it is. The language model has seen the common ones, and would keep them.
 DISGUISE_COST = 3.0
 
-LONGEST_REMEMBERED = 64
+CONTEXT_BITS = SYMBOL_BITS * (ORDER - 1)
+CONTEXT_MASK = (1 << CONTEXT_BITS) - 1
+# A stretch's number and a context share one long.
+SIDE_BY_SIDE = 1 << 63 - CONTEXT_BITS
+# Longer stretches are too few to fill arrays, and are decoded faster one at a time.
+LONGEST_SIDE_BY_SIDE = 96
+
+# By code point, the first and the second letter that a character resembles, or 0.
+_RESEMBLED = np.array(
+    [code_points(LOOK_ALIKES.get(chr(code), "").ljust(2, "\0")) for code in range(128)], np.uint8
+).T.copy()
+
+
+class Lattice:
+    """The readings of some texts, each followed by a line break that has no other reading.
+
+    A *place* is a character, or a run of separators, which is kept or dropped as one. Its readings
+    are numbered from ``first[place]``, and the first leaves it as it is. A reading has a cost, a
+    symbol that is 0 if it drops the place, and a letter that is 0 unless it replaces the place.
+    """
+
+    def __init__(self, alphabet: Alphabet, texts: Sequence[str]) -> None:
+        self.codes = code_points("\n".join([*texts, ""]))
+        self.text_bounds = offsets([len(text) + 1 for text in texts])
+        symbols = alphabet.symbols(self.codes)
+        in_word = (symbols != ord(GAP)) | (_RESEMBLED[0].take(self.codes, mode="clip") > 0)
+        opens_place = in_word | np.roll(in_word, 1)
+        opens_place[self.text_bounds[:-1]] = True
+        self.place_bounds = np.flatnonzero(np.append(opens_place, True))
+        self.text_starts = np.searchsorted(self.place_bounds, self.text_bounds[:-1])
+        self._list_readings(self.codes[opens_place], symbols[opens_place], in_word[opens_place])
+
+    def _list_readings(self, codes: np.ndarray, symbols: np.ndarray, in_word: np.ndarray) -> None:
+        letter, digit = symbols > ord(DIGIT), symbols == ord(DIGIT)
+        look_alike = _RESEMBLED[0].take(codes, mode="clip") > 0
+        starts, ends = true_runs(in_word)
+        # Without a letter, and with a digit that resembles none, a word can only be a number.
+        number = np.logical_or.reduceat(digit & ~look_alike, starts)
+        number &= ~np.logical_or.reduceat(letter, starts)
+        readable = in_word.copy()
+        readable[ranges(starts[number], (ends - starts)[number])] = False
+
+        lowered = np.where(letter, symbols, codes)
+        doubled = readable & (letter | digit) & (lowered == np.roll(lowered, 1))
+        stretched = doubled & np.roll(doubled, 1)
+        repeats = np.flatnonzero(doubled)
+
+        joinable = np.append(~number & ~np.roll(number, 1), False)
+        joinable[np.searchsorted(starts, self.text_starts)] = False
+        lone = ends - starts == 1
+        spaced = joinable & np.append(lone & np.roll(lone, 1), False)
+        spaced &= np.roll(spaced, 1) | np.roll(spaced, -1)
+        separators = starts[joinable[:-1]] - 1
+
+        resembling = np.flatnonzero(look_alike & readable)
+        resembled = _RESEMBLED[:, codes[resembling]]
+        self.sizes = np.ones(len(codes), np.int8)
+        self.sizes[resembling] += np.count_nonzero(resembled, axis=0)
+        self.sizes[repeats] += 1
+        self.sizes[separators] += 1
+        self.first = first = offsets(self.sizes)
+
+        self.symbols, self.letters = np.zeros(first[-1], np.uint16), np.zeros(first[-1], np.uint8)
+        self.symbols[first[:-1]] = packable(symbols)
+        self.costs = costs = np.zeros(first[-1])
+        costs[first[:-1][look_alike & np.roll(letter, -1) | stretched & letter]] = DISGUISE_COST
+        costs[first[repeats + 1] - 1] = np.where(stretched[repeats], STRETCHING_COST, DOUBLING_COST)
+        costs[first[separators] + 1] = np.where(spaced[joinable], SPACING_COST, SPLITTING_COST)
+        for rank, letters in enumerate(resembled.astype(np.uint16), 1):
+            readings, letters = first[resembling[letters > 0]] + rank, letters[letters > 0]
+            self.letters[readings], self.symbols[readings] = letters, packable(letters)
+            costs[readings] = LOOK_ALIKE_COST
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places at which paths part and have met again, and the context before they part."""
+        opens_text = np.zeros(len(self.sizes), bool)
+        opens_text[self.text_starts] = True
+        forks = np.flatnonzero((self.sizes > 1) | opens_text)
+        opening = opens_text[forks] | (np.diff(forks, prepend=0) >= ORDER)
+        starts = forks[opening]
+        following = np.append(starts[1:], len(self.sizes))
+        ends = np.minimum(forks[np.roll(opening, -1)] + ORDER, following)
+        contexts = np.zeros(len(starts), np.int64)
+        for back in range(ORDER - 1, 0, -1):
+            contexts <<= SYMBOL_BITS
+            contexts |= self.symbols[self.first.take(starts - back, mode="clip")]
+        return starts, ends, np.where(opens_text[starts], packable(ord(GAP)), contexts)
+
+    def read(self, readings: np.ndarray) -> list[str]:
+        """The texts under these readings, with all other places left as they are."""
+        codes, bounds = self.codes.copy(), self.place_bounds
+        replacing = readings[self.letters[readings] > 0]
+        codes[bounds[np.searchsorted(self.first, replacing) - 1]] = self.letters[replacing]
+        places = np.searchsorted(self.first, np.sort(readings[self.symbols[readings] == 0])) - 1
+        dropped = ranges(bounds[places], bounds[places + 1] - bounds[places])
+        joined = np.delete(codes, dropped).tobytes().decode("utf-32-le")
+        cuts = (self.text_bounds - np.searchsorted(dropped, self.text_bounds)).tolist()
+        return [joined[start : end - 1] for start, end in zip(cuts, cuts[1:])]
 
 
 class Restorer:
-    """Decodes texts under one language model, remembering recent words."""
+    """Decodes texts under one language model."""
 
     def __init__(self, model: CharModel) -> None:
         self.alphabet = Alphabet()
-        self._cost = lru_cache(maxsize=1 << 18)(model.cost)
-        self._decoded = lru_cache(maxsize=1 << 16)(self.decode)
-        self._look_alike = np.isin(np.arange(128), code_points("".join(LOOK_ALIKES)))
+        self._costs = model.costs
+        self._cost = lru_cache(maxsize=1 << 18)(model.packed_cost)
 
     def restore(self, texts: Sequence[str]) -> list[str]:
-        """The texts with every suspicious stretch replaced by its best reading."""
-        between = "\n\n\n"
-        joined = between.join(["", *texts, ""])
-        starts, ends = self._suspicious(code_points(joined))
-        parts, done, growth = [], 0, []
-        for start, end in zip(starts.tolist(), ends.tolist()):
-            decode = self._decoded if end - start <= LONGEST_REMEMBERED else self.decode
-            read = decode(joined[start:end])
-            parts += [joined[done:start], read]
-            growth.append(len(read) - (end - start))
-            done = end
-        restored = "".join([*parts, joined[done:]])
-        bounds = offsets([len(between) + len(text) for text in texts])
-        bounds = (bounds + offsets(growth)[np.searchsorted(starts, bounds)]).tolist()
-        return [restored[start + len(between) : end] for start, end in zip(bounds, bounds[1:])]
-
-    def _suspicious(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches with a sign of disguise. All other text is its own only reading.
-
-        The signs are a look-alike beside a letter, unless it is a closing exclamation mark; a
-        letter three times, or two doubled letters, in a row; and three or more lone characters in a
-        row.
-        """
-
-        def at(flags: np.ndarray, shift: int) -> np.ndarray:
-            return np.roll(flags, -shift)
-
-        symbols = self.alphabet.symbols(codes)
-        letter = symbols > ord(DIGIT)
-        look_alike = self._look_alike.take(codes, mode="clip")
-        in_word = (symbols != ord(GAP)) | look_alike
-        doubled = letter & (symbols == at(symbols, -1))
-        signs = doubled & (at(doubled, 1) | at(doubled, 2))
-        signs |= look_alike & (at(letter, 1) | at(letter, -1) & (codes != ord("!")))
-
-        lone = in_word & ~at(in_word, -1) & ~at(in_word, 1) & (codes != ord("|"))
-        spacer = at(lone, -1) & at(lone, 1) & (codes != ord("\n"))
-        spacer &= at(spacer, -2) | at(spacer, 2)
-        signs |= spacer & (at(letter, -1) | at(letter, 1))
-
-        starts, ends = true_runs(in_word | spacer)
-        chosen = np.unique(np.searchsorted(starts, np.flatnonzero(signs), side="right") - 1)
-        return starts[chosen], ends[chosen]
+        """The best reading of each whole text."""
+        if not texts:
+            return []
+        graph = Lattice(self.alphabet, texts)
+        stretches = np.array(graph.stretches())
+        lengths = stretches[1] - stretches[0]
+        long = lengths > LONGEST_SIDE_BY_SIDE
+        chosen = [self._best_path(graph, *stretch) for stretch in stretches[:, long].T.tolist()]
+        short = np.flatnonzero(~long)[np.argsort(lengths[~long].astype(np.int16), kind="stable")]
+        for done in range(0, len(short), SIDE_BY_SIDE):
+            chosen += self._best_paths(graph, *stretches.take(short[done : done + SIDE_BY_SIDE], 1))
+        return graph.read(np.concatenate(chosen))
 
     def decode(self, observed: str) -> str:
-        """The cheapest path through the whole lattice, in time that is linear in its length.
+        """The cheapest path through the whole lattice, in time that is linear in its length."""
+        return self.restore([observed])[0]
+
+    def _best_path(self, graph: Lattice, start: int, end: int, context: int) -> np.ndarray:
+        """The readings on the cheapest path through one stretch.
 
         A state is the context that the model sees. Its trail is its last reading and the trail
-        before that, so paths share their common past.
+        before that, so paths share their common past. Of equally cheap paths into a state, the one
+        from the lowest state wins, and then the one with the first reading.
         """
-        paths = {GAP: (0.0, ())}
-        for readings in lattice(observed):
-            extended: dict[str, tuple[float, tuple]] = {}
-            for reading, channel_cost in readings:
-                symbol = reading and Alphabet.symbol(reading)
-                for context, (cost, trail) in paths.items():
-                    gram = context + symbol
-                    cost += channel_cost + (self._cost(gram) if symbol else 0.0)
-                    state = gram[1 - ORDER :]
+        paths, first = {context: (0.0, ())}, graph.first[start : end + 1].tolist()
+        for low, high in zip(first, first[1:]):
+            readings = [(n, graph.symbols.item(n), graph.costs.item(n)) for n in range(low, high)]
+            extended: dict[int, tuple[float, tuple]] = {}
+            for context, (before, trail) in sorted(paths.items()):
+                for reading, symbol, channel_cost in readings:
+                    gram = context << SYMBOL_BITS | symbol if symbol else context
+                    cost = before + channel_cost + (self._cost(gram) if symbol else 0.0)
+                    state = gram & CONTEXT_MASK
                     if state not in extended or cost < extended[state][0]:
-                        extended[state] = (cost, (reading, trail) if reading else trail)
+                        extended[state] = (cost, (reading, trail))
             paths = extended
-        best = min(paths, key=lambda state: paths[state][0] + self._cost(state + GAP))
-        backwards, trail = [], paths[best][1]
+        backwards, trail = [], paths[min(sorted(paths), key=lambda state: paths[state][0])][1]
         while trail:
             reading, trail = trail
             backwards.append(reading)
-        return "".join(reversed(backwards))
+        return np.array(backwards)
+
+    def _best_paths(
+        self, graph: Lattice, starts: np.ndarray, ends: np.ndarray, states: np.ndarray
+    ) -> list[np.ndarray]:
+        """What ``_best_path`` finds, for many stretches at once; the shortest come first."""
+        stretch, cost, lengths = np.arange(len(starts)), np.zeros(len(starts)), ends - starts
+        trails, ended = [], 0
+        while len(stretch):
+            place = starts[stretch] + len(trails)
+            parent, reading = np.arange(len(place)), graph.first[place]
+            if (sizes := graph.sizes[place]).max() > 1:
+                parent, reading = np.repeat(parent, sizes), ranges(reading, sizes)
+                stretch, states, cost = stretch[parent], states[parent], cost[parent]
+            symbol = graph.symbols[reading]
+            spoken = np.flatnonzero(symbol)
+            grams = states[spoken] << SYMBOL_BITS | symbol[spoken]
+            states[spoken] = grams & CONTEXT_MASK
+            cost += graph.costs[reading]
+            cost[spoken] += self._costs(grams)
+
+            keys = stretch << CONTEXT_BITS | states
+            order = np.argsort(keys, kind="stable")
+            kept = order[_cheapest_of_runs(keys[order], cost[order])]
+            parent, reading, stretch = parent[kept] + ended, reading[kept], stretch[kept]
+            ended = np.searchsorted(stretch, np.searchsorted(lengths, len(trails) + 2))
+            trails.append((parent, reading, _cheapest_of_runs(stretch[:ended], cost[kept[:ended]])))
+            stretch, states, cost = stretch[ended:], states[kept[ended:]], cost[kept[ended:]]
+
+        chosen, paths = [], np.empty(0, np.int64)
+        for parent, reading, winners in reversed(trails):
+            paths = np.concatenate([winners, paths])
+            chosen.append(reading[paths])
+            paths = parent[paths]
+        return chosen
+
+
+def _cheapest_of_runs(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each run of equal keys, the first position with its lowest cost."""
+    heads = run_heads(keys)
+    if heads.all():
+        return np.arange(len(keys))
+    run, lowest = np.cumsum(heads) - 1, costs[heads]
+    np.minimum.at(lowest, run, costs)
+    cheapest = np.flatnonzero(costs == lowest[run])
+    return cheapest[run_heads(run[cheapest])]
 
 
 def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and what the channel charges for that."""
-    lowered = [character.lower() for character in observed]
-    for place, character in enumerate(observed):
-        stretched = place > 1 and lowered[place] == lowered[place - 1] == lowered[place - 2]
-        within_word = character in LOOK_ALIKES and observed[place + 1 : place + 2].isalpha()
-        disguising = within_word or (stretched and character.isalpha())
-        readings = [(character, DISGUISE_COST if disguising else 0.0)]
-        readings += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(character, "")]
-        if place and character.isalnum() and lowered[place] == lowered[place - 1]:
-            readings.append(("", STRETCHING_COST if stretched else DOUBLING_COST))
-        elif Alphabet.symbol(character) == GAP and character not in LOOK_ALIKES:
-            readings.append(("", SPACING_COST))
-        yield readings
+    """For each place of a text, what it may stand for and what the channel charges for that."""
+    graph = Lattice(Alphabet(), [observed])
+    for place, (start, end) in enumerate(zip(graph.place_bounds, graph.place_bounds[1:])):
+        low, high = graph.first[place : place + 2]
+        others = [chr(letter) if letter else "" for letter in graph.letters[low + 1 : high]]
+        if start < len(observed):
+            yield list(zip([observed[start:end], *others], graph.costs[low:high].tolist()))

@@ -13,7 +13,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from starmart.llm import queries, toxicity
+from starmart.llm import deobfuscation, queries, toxicity
 from starmart.llm.char_model import GAP, ORDER, Alphabet, CharModel, train_char_model
 from starmart.llm.deobfuscation import Restorer, lattice
 from tests.llm.support import corpus, odd_rows, prose, sample_table
@@ -97,6 +97,31 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert score > 0.9
 
 
+def test_one_doubled_letter_and_any_separators_are_undone(spark, model, language):
+    # Made-up disguises of a made-up insult.
+    spellings = ["dimwit", "diimwit", "dimmwit", "d  i  m  w  i  t", "d. i. m. w. i. t", "dim wit"]
+    spellings += ["di.mwit", "dimwi t", "di - mw - it", f"dim{'.' * 500}wit", "\n".join("dimwit")]
+    assert Restorer(language).restore(spellings) == ["dimwit"] * len(spellings)
+    docs = corpus(spark, [(n, abusive(1000, word)) for n, word in enumerate(spellings)])
+    assert toxicity.drop_toxic(docs, model).isEmpty()
+
+
+def test_stretches_side_by_side_read_like_one_lattice_per_text(language, monkeypatch):
+    # Made-up prose, corrupted at random.
+    random = np.random.default_rng(0)
+    noise = [""] * 40 + [*" .\n1!0o2", ", "]
+    texts = ["".join(c + random.choice(noise) for c in abusive(n, "goose")[:n]) for n in range(200)]
+    restorer = Restorer(language)
+    together = restorer.restore(texts)
+
+    def one_stretch(graph):
+        return [0], [len(graph.sizes)], [deobfuscation.packable(ord(GAP))]
+
+    monkeypatch.setattr(deobfuscation.Lattice, "stretches", one_stretch)
+    monkeypatch.setattr(deobfuscation, "LONGEST_SIDE_BY_SIDE", 0)
+    assert together == [restorer.decode(text) for text in texts] != texts
+
+
 def test_insults_at_the_end_of_a_long_text_count(spark, model):
     docs = corpus(spark, [(1, prose(1, 20_000) + " g00se" * 200)])
     assert toxicity.drop_toxic(docs, model).isEmpty()
