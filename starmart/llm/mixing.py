@@ -9,6 +9,8 @@ numbers per domain reach the program that submits the jobs. Tokens are words bet
 from __future__ import annotations
 
 import json
+import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +27,10 @@ SMOOTHING = 0.5
 UNKNOWN_DOMAIN = "unknown"
 
 
+class MissedTargets(UserWarning):
+    """The fitted rates leave some domains away from their targets."""
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """``likelihoods`` has a row per word ``bucket``, with a log probability for each domain."""
@@ -96,14 +102,17 @@ def fit_rates(
     members: DataFrame,
     weights: Sequence[float],
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
     max_steps: int = 40,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add a ``rate`` from 0 to ``max_rate`` to the ``memberships``, given a weight per domain.
+    """Add a ``rate`` of at least 0 to the ``memberships``, given a weight per domain.
 
-    The targets share ``epochs`` times the corpus's tokens by weight. Where the bounds put them out
-    of reach, the rates come as close as they can in least squares.
+    The targets share ``epochs`` times the corpus's tokens by weight, which bounds the mixture's
+    size. Where the posteriors or a given ``max_rate`` put them out of reach, the rates come as
+    close as they can in least squares. Whenever the fit ends more than ``tolerance`` of the corpus
+    from a target, a ``MissedTargets`` warning lists those ``domains``, or their places if unnamed.
 
     The errors are weighted by the inverse Gram matrix of the posteriors. That makes 1 a safe step
     length, and one step suffices unless rates hit a bound; then momentum speeds up the rest. A step
@@ -126,11 +135,19 @@ def fit_rates(
     targets = epochs * natural.sum() * np.divide(weights, sum(weights) or 1)
     close_enough = tolerance * natural.sum()
     totals = totals_ahead = start * natural
-    moved = np.inf
-    while len(steps) < max_steps and min(moved, np.abs(targets - totals).max()) > close_enough:
+    while len(steps) < max_steps and np.abs(targets - totals).max() > close_enough:
         steps.append((np.linalg.pinv(gram, 1e-9) @ (targets - totals_ahead)).tolist())
         reached, totals_ahead = expected_tokens(_rates(start, steps, max_rate))
         totals, moved = reached, np.abs(reached - totals).max()
+        if moved * max_steps <= close_enough:
+            break
+    missed = [
+        f"domain {name} gets {total:.1f} of {target:.1f} tokens ({total - target:+.1f})"
+        for name, total, target in zip(domains or range(len(weights)), totals, targets)
+        if abs(total - target) > close_enough
+    ]
+    if missed:
+        warnings.warn(f"The mixture misses its targets: {'; '.join(missed)}.", MissedTargets, 2)
     return members.withColumn("rate", _rates(start, steps, max_rate)[0])
 
 
@@ -140,7 +157,7 @@ def plan_mixture(
     weights: Mapping[str, float],
     other_weight: float = 1.0,
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> DataFrame:
     """The ``memberships`` with their fitted ``rate`` and ``n_copies``, a draw with that mean.
@@ -148,11 +165,12 @@ def plan_mixture(
     Domains that ``weights`` does not name have ``other_weight``, and names that the model does not
     know are ignored. Rows equal in id and text come out once, count ``n_rows`` times and share
     their draw. A null id is an id like any other. Other columns are ignored, and no rows give no
-    rows.
+    rows. Rates have no upper bound unless ``max_rate`` sets one. Targets that are not met are
+    reported in a ``MissedTargets`` warning.
     """
     by_place = [weights.get(domain, other_weight) for domain in model.domains]
     chance = dealt(1 << 32, "key", F.lit(seed)) / (1 << 32)
-    rated = fit_rates(memberships(docs, model), by_place, epochs, max_rate)
+    rated = fit_rates(memberships(docs, model), by_place, epochs, max_rate, domains=model.domains)
     return rated.withColumn("n_copies", F.floor(F.col("rate") + chance).cast("int"))
 
 

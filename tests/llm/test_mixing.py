@@ -69,22 +69,38 @@ def test_the_drawn_mixture_meets_the_weights(docs, model):
         assert not re.search("Python|Pandas|InArrow", physical_plan(step))
 
 
-def test_soft_members_meet_the_targets_within_the_bounds_of_a_rate(spark):
+@pytest.mark.parametrize(("options", "highest"), [({"max_rate": 4}, 4), ({}, np.inf)])
+def test_soft_members_meet_the_targets_within_the_bounds_of_a_rate(spark, options, highest):
     random = np.random.default_rng(0)
     members = [(1, int(random.integers(50)), p.tolist()) for p in random.dirichlet([0.5] * 3, 300)]
-    rated = mixing.fit_rates(spark.createDataFrame(members, MEMBERS), [7, 2, 1]).collect()
+    frame = spark.createDataFrame(members, MEMBERS)
+    rated = mixing.fit_rates(frame, [7, 2, 1], **options).collect()
     totals = expected_totals(rated)
     assert totals / sum(row[1] for row in members) == pytest.approx([0.7, 0.2, 0.1], abs=2e-3)
-    assert all(0 <= row.rate <= 4 for row in rated)
+    assert all(0 <= row.rate <= highest for row in rated)
     assert min(row.rate for row in rated) == pytest.approx(0, abs=1e-3)
 
 
 def test_a_target_out_of_reach_gets_the_highest_rate(spark):
     members = spark.createDataFrame([(1, 10, [1.0, 0.0]), (1, 990, [0.0, 1.0])], MEMBERS)
-    rated = rows(mixing.fit_rates(members, [1, 1]).select("n_tokens", "rate"))
+    with pytest.warns(mixing.MissedTargets, match="domain 0 gets 40.0 of 500.0 tokens"):
+        rated = rows(mixing.fit_rates(members, [1, 1], max_rate=4).select("n_tokens", "rate"))
     assert rated == [(10, 4.0), (990, pytest.approx(500 / 990))]
 
 
+@pytest.mark.filterwarnings("error::starmart.llm.mixing.MissedTargets")
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark, model):
+    docs = corpus(spark, [(n, (prose if n else code)(n, 150)) for n in range(100)])
+    plan = mixing.plan_mixture(docs, model, {})
+    assert expected_totals(plan.collect()) == pytest.approx([7500, 7500], rel=1e-3)
+    assert mixing.draw_mixture(docs, plan).where("doc_id = 0").count() == 50
+
+
+def test_a_domain_without_documents_is_reported_by_name(spark, model):
+    with pytest.warns(mixing.MissedTargets, match="domain code gets 0.0 of 75.0 tokens"):
+        mixing.plan_mixture(corpus(spark, [(1, prose(1, 150))]), model, {})
+
+
 @pytest.mark.parametrize("documents", [[], [(1, None)], [(1, "a b"), (2, "c")]])
 def test_without_labels_every_document_stays_once(spark, documents):
     docs = corpus(spark, documents)
