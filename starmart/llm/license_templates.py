@@ -9,9 +9,12 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """An ``opening`` is a start of the wording that is worth reporting even without the rest."""
+
     license: str
     family: str
     wording: str
+    opening: str = ""
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -30,10 +33,16 @@ the above copyright notice, this list of conditions and the following disclaimer
 binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution."""
 
-_BSD_3 = f"""{_BSD_2} Neither the name of the copyright holder nor the names of its contributors may
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+_BSD_3 = f"{_BSD_2} {_NO_ENDORSEMENT}"
+
+_BSD_4 = f"""{_BSD_2} All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by the organization.
+{_NO_ENDORSEMENT}"""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
@@ -43,6 +52,38 @@ copy of the MPL was not distributed with this file, You can obtain one at"""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+# The terms that only open a license, and the text that completes it.
+_ENDINGS = {
+    _MIT: _MIT_DISCLAIMER,
+    _BSD_2: _BSD_DISCLAIMER,
+    _BSD_3: _BSD_DISCLAIMER,
+    _BSD_4: _BSD_DISCLAIMER,
+    _ISC: _ISC_DISCLAIMER,
+}
+
 
 def _gnu(name: str, version: str) -> list[str]:
     notice = (
@@ -66,6 +107,7 @@ _WORDINGS = {
         "Apache-2.0": ["Apache License, Version 2.0", _APACHE],
         "BSD-2-Clause": ["BSD 2-Clause License", _BSD_2],
         "BSD-3-Clause": ["BSD 3-Clause License", _BSD_3],
+        "BSD-4-Clause": ["BSD 4-Clause License", _BSD_4],
         "CC-BY-4.0": _commons("BY", "Attribution"),
         "ISC": ["ISC License", _ISC],
         "MIT": ["MIT License", _MIT],
@@ -89,7 +131,9 @@ _WORDINGS = {
 }
 
 TEMPLATES = tuple(
-    Template(name, family, wording)
+    Template(name, family, f"{wording} {_ENDINGS[wording]}", opening=wording)
+    if wording in _ENDINGS
+    else Template(name, family, wording)
     for family, licenses in _WORDINGS.items()
     for name, wordings in licenses.items()
     for wording in (*wordings, f"SPDX-License-Identifier: {name}")

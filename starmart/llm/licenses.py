@@ -31,6 +31,8 @@ CUES = (
 # Words whose presence or absence changes what a license allows, or which license is meant.
 NEGATIONS = frozenset({"never", "no", "non", "not"})
 DECISIVE_WORDS = NEGATIONS | {"affero", "commercial", "except", "lesser", "noncommercial", "only"}
+# So many words more or fewer in one place are a clause rather than a name.
+CLAUSE_WORDS = 8
 
 CONTEXT_CHARS = 300
 WORD = r"\d+(?:\.\d+)*|[^\W\d_]+"
@@ -71,8 +73,8 @@ def scan_licenses(
     A finding is a passage in which at most the share ``max_changed`` of a template's words differ.
     It has its place in code points, the license and its family, the bytes that the template saved,
     the ``differences`` (``-missing`` and ``+added`` words) and a ``status``: ``exact``,
-    ``variant``, or ``altered`` if a decisive word or version differs. Altered findings confirm
-    nothing.
+    ``variant``, ``altered`` if a decisive word, a version or a whole clause differs, or ``partial``
+    if only the template's opening is there. Altered and partial findings confirm nothing.
 
     A passage goes to the template with most words in it; of equals, to the one with fewest
     differences, then greatest saving, then to the first. Null and empty texts have no findings.
@@ -88,7 +90,7 @@ def scan_licenses(
                 found[row] = scanner.scan(texts[row].as_py())
             yield pa.array(found, _FINDINGS)
 
-    confirmed = F.filter("findings", lambda finding: finding["status"] != "altered")
+    confirmed = F.filter("findings", lambda finding: finding["status"].isin("exact", "variant"))
     return docs.select("doc_id", license_findings(whole_text()).alias("findings")).select(
         "doc_id", F.array_sort(F.array_distinct(confirmed["license"])).alias("licenses"), "findings"
     )
@@ -105,11 +107,11 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 class _Wording:
-    """A template's words, and a compressor that has them as its raw dictionary."""
+    """The words of a template or its opening, and a compressor with them as raw dictionary."""
 
-    def __init__(self, template: Template, unaided: zstandard.ZstdCompressor) -> None:
-        self.template = template
-        self.words = [_plain(word) for word in re.findall(WORD, template.wording)]
+    def __init__(self, template: Template, wording: str, unaided: zstandard.ZstdCompressor) -> None:
+        self.template, self.partial = template, wording != template.wording
+        self.words = [_plain(word) for word in re.findall(WORD, wording)]
         text = f" {' '.join(self.words)} ".encode()
         self.compress = _compressor(text).compress
         own_saving = len(unaided.compress(text)) - len(self.compress(text))
@@ -120,8 +122,15 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: str, max_changed: float) -> None:
         self._cues, self._max_changed = re.compile(cues), max_changed
         self._unaided = _compressor(b"")
-        self._wordings = [_Wording(template, self._unaided) for template in templates]
+        self._wordings = [
+            _Wording(template, wording, self._unaided)
+            for template in templates
+            for wording in filter(None, (template.wording, template.opening))
+        ]
         self._step = 2 * max((len(wording.words) for wording in self._wordings), default=1)
+        # A wording may have its only cue at the start, so a range goes on for the longest passage.
+        longest = int((1 + max_changed) * self._step / 2)
+        self._reach = re.compile(rf"(?:[\W_]*(?:{WORD})){{0,{longest}}}")
         self._findings = lru_cache(maxsize=4096)(self._examine)
 
     def scan(self, text: str) -> list[Finding]:
@@ -149,7 +158,7 @@ class _Scanner:
         for cue in self._cues.finditer(text):
             if not ranges or cue.start() - CONTEXT_CHARS > ranges[-1][1]:
                 ranges.append([max(0, cue.start() - CONTEXT_CHARS), 0])
-            ranges[-1][1] = cue.end() + CONTEXT_CHARS
+            ranges[-1][1] = max(cue.end() + CONTEXT_CHARS, self._reach.match(text, cue.end()).end())
         return ranges
 
     def _examine(self, block: tuple[str, ...]) -> list[tuple[int, Finding]]:
@@ -164,8 +173,9 @@ class _Scanner:
                 continue
             words = list(block)
             while passage := _compare(wording.words, words, allowed):
-                start, end, agreeing, differences = passage
-                status = _status(differences, block[max(0, start - 4) : start])
+                start, end, agreeing, differences, clause_differs = passage
+                preceding = block[max(0, start - 4) : start]
+                status = _status(differences, preceding, clause_differs, wording.partial)
                 finding = Finding(start, end, *wording.template[:2], status, saved, differences)
                 found.append((agreeing, finding))
                 words[start:end] = [""] * (end - start)
@@ -174,8 +184,10 @@ class _Scanner:
 
 def _compare(
     template: list[str], block: list[str], allowed: int
-) -> tuple[int, int, int, list[str]] | None:
-    """The start, end, agreeing words and differences of the passage most like the template."""
+) -> tuple[int, int, int, list[str], bool] | None:
+    """The start, end, agreeing words and differences of the passage most like the template, and
+    whether it adds or lacks a clause.
+    """
     there, here, _ = SequenceMatcher(None, template, block, autojunk=False).find_longest_match()
     first = max(0, here - there - allowed)
     passage = block[first : max(0, here - there + len(template) + allowed)]
@@ -184,19 +196,26 @@ def _compare(
     if not equal:
         return None
     start, end = equal[0][3], equal[-1][4]
-    differences, changed = [], 0
+    differences, changed, clause_differs = [], 0, False
     for kind, low, high, left, right in edits:
         if kind != "equal":
             missing, added = template[low:high], passage[max(left, start) : min(right, end)]
             differences += [f"-{word}" for word in missing] + [f"+{word}" for word in added]
             changed += max(len(missing), len(added))
+            clause_differs |= abs(len(added) - len(missing)) >= CLAUSE_WORDS
+    if changed > allowed:
+        return None
     agreeing = sum(high - low for _, low, high, _, _ in equal)
-    return (first + start, first + end, agreeing, differences) if changed <= allowed else None
+    return first + start, first + end, agreeing, differences, clause_differs
 
 
-def _status(differences: list[str], preceding: Sequence[str]) -> str:
+def _status(
+    differences: list[str], preceding: Sequence[str], clause_differs: bool, partial: bool
+) -> str:
     # A number that is added counts a clause, while one that is missing was a version.
     decisive = any(word[1:] in DECISIVE_WORDS or re.match(r"-\d", word) for word in differences)
-    if decisive or NEGATIONS.intersection(preceding) - {"no", "non"}:
+    if decisive or clause_differs or NEGATIONS.intersection(preceding) - {"no", "non"}:
         return "altered"
+    if partial:
+        return "partial"
     return "variant" if differences else "exact"

@@ -48,6 +48,38 @@ def test_wording_differences_confirm_or_reject_the_winner(spark):
     assert unknown == []
 
 
+def test_a_license_is_compared_to_its_end_and_an_opening_confirms_nothing(spark):
+    mit, bsd = longest_wording("MIT"), longest_wording("BSD-3-Clause")
+    end = "portions of the Software."
+    # The company, the fee and the changed disclaimer are made up for the test.
+    advertising = (
+        "3. All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement: This product includes software developed by Acme. 4. Neither"
+    )
+    texts = [
+        mit.replace(end, f"{end} The Software shall be used for Good, not Evil."),
+        mit.replace(end, f"{end} Every user must pay Acme ten coins each year."),
+        mit[: mit.index(end)] + end,
+        bsd.replace("Neither", advertising),
+        bsd.replace("EVEN IF ADVISED", "EXCEPT IF ADVISED"),
+    ]
+    scanned = sorted(scan_licenses(corpus(spark, list(enumerate(texts)))).collect())
+    assert [(row.licenses, [(f.license, f.status) for f in row.findings]) for row in scanned] == [
+        ([], [("MIT", "altered")]),
+        ([], [("MIT", "altered")]),
+        ([], [("MIT", "partial")]),
+        (["BSD-4-Clause"], [("BSD-4-Clause", "variant")]),
+        ([], [("BSD-3-Clause", "altered")]),
+    ]
+    assert {"+good", "+not", "+evil"} <= set(scanned[0].findings[0].differences)
+
+
+def test_licenses_that_share_a_disclaimer_are_told_apart_in_one_text(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MIT", "BSD-4-Clause", "ISC", "BSD-2-Clause"]
+    (found,) = findings(spark, "\n\n".join(map(longest_wording, names)))
+    assert [(f.license, f.status) for f in found] == [(name, "exact") for name in names]
+
+
 def test_all_notices_of_a_long_text_are_placed(spark):
     notices = "𝒲 MIT License or CC BY-NC-SA 4.0. " * 150
     text = f"{prose(1, 40_000)} {notices} {longest_wording('ISC')}"
