@@ -16,11 +16,12 @@ from starmart.model.operational import OPERATIONAL
 from starmart.model.spec import Schema, part_of
 from starmart.model.star import DIMENSIONS, FACT_STORE_STOCK, FACTS, ORDER_FACTS
 from starmart.operators.frames import stack_structs
+from starmart.operators.grouping import parts_by_key
 from starmart.plans.load import load_tables
 from starmart.sources import read_all
 from starmart.sources.files import FileSource, read_tables
 from starmart.storage.store import TableStore
-from starmart.warehouse.facts import facts_side_by_side
+from starmart.warehouse.facts import facts_side_by_side, lines_by_order
 from starmart.warehouse.star_view import StarSettings, StarView
 
 log = logging.getLogger(__name__)
@@ -49,11 +50,15 @@ def check_fact_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     Tools often take order_id for the key of the order facts, although they hold a row per line.
     """
     star = StarView.of_extract(spark, data_dir)
-    order_facts = stack_structs(facts_side_by_side(star.order_lines), "table_name")
+    order_facts = [
+        stack_structs(facts_side_by_side(lines, "order_id"), "table_name", "order_id")
+        for lines in lines_by_order(*read_tables(spark, data_dir, "store_orders", "order_items"))
+    ]
     stock = star.read(FACT_STORE_STOCK.name).withColumn("table_name", F.lit(FACT_STORE_STOCK.name))
+    shelves = parts_by_key(stock, ["store_id", "product_id"])
     return (
         audit.key_profiles(order_facts, list(ORDER_FACTS.values()), ["order_id"])
-        .unionByName(audit.key_profiles(stock, [FACT_STORE_STOCK], FACT_STORE_STOCK.key))
+        .unionByName(audit.key_profiles(shelves, [FACT_STORE_STOCK], FACT_STORE_STOCK.key))
         .withColumnRenamed("table_name", "fact_table")
     )
 

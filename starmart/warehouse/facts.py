@@ -75,10 +75,14 @@ def snapshot_rows(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     return lines.select(_snapshot_columns(as_of))
 
 
-def facts_side_by_side(lines: DataFrame) -> DataFrame:
-    """Each line's row in each of the three order facts, as a struct; null where it has none."""
+def facts_side_by_side(lines: DataFrame, *carried: str) -> DataFrame:
+    """Each line's row in each of the three order facts, as a struct; null where it has none.
+
+    ``carried`` names columns of the lines to keep beside them.
+    """
     is_shipped, discount = F.isnotnull("shipped_date"), Discount.PER_UNIT
     return lines.select(
+        *carried,
         F.struct(_order_columns(discount)).alias("fact_order"),
         F.when(is_shipped, F.struct(_shipment_columns(discount))).alias("fact_shipment"),
         F.when(~is_shipped, F.struct(_snapshot_columns(None))).alias("fact_order_snapshot"),

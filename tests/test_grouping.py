@@ -71,3 +71,13 @@ def test_sales_are_rolled_up_in_tasks_of_a_fixed_size(spark, large_dir):
 
 def test_a_long_order_counts_once_in_the_rollup(check_with_a_long_order):
     check_with_a_long_order("sales_rollup")
+
+
+def test_facts_are_profiled_where_their_lines_were_joined(spark, large_dir):
+    counts = shuffled(spark, lambda: QUERIES["check_fact_constraints"](spark, large_dir).collect())
+    assert max(counts) < LINES / 2
+    assert sum(counts) < 1.05 * (LINES + ORDERS)
+
+
+def test_identical_lines_are_found_throughout_a_long_order(check_with_a_long_order):
+    check_with_a_long_order("check_fact_constraints")
