@@ -128,7 +128,8 @@ class TableStore:
         """Stage ``rows`` in place of whatever the table holds."""
         spec = _declared(table, rows)
         version = self._blank(spec)
-        return replace(version, row_folders=self._write(version, conform(rows, spec)))
+        written = self._write(version, conform(rows, spec), gather=not spec.arrives_gathered)
+        return replace(version, row_folders=written)
 
     def stage_all(self, tables: Mapping[TableSpec | str, DataFrame]) -> list[TableVersion]:
         """Stage several whole tables side by side."""
@@ -334,7 +335,9 @@ class TableStore:
         if gather:
             # This gives each partition few files, while a large one is still split over tasks.
             rows = rows.hint("rebalance", *version.partition_by)
-        writer(rows).partitionBy(*version.partition_by).parquet(self.root / folder)
+        # The tables in folders are the large and lasting ones, so they repay a stronger codec.
+        in_folders = writer(rows).partitionBy(*version.partition_by)
+        in_folders.parquet(self.root / folder, compression="zstd")
         return self.root.glob("/".join([folder, *[f"{name}=*" for name in version.partition_by]]))
 
     def _read_folders(

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.defaults import CALENDAR_DAYS, CALENDAR_START, EXTRACT_DATE
 from starmart.functions.dates import key_of
@@ -60,12 +61,14 @@ class StarSettings:
 class StarView:
     """Serves the ten warehouse tables by name, straight from the operational tables.
 
-    ``lines`` may hold orders already joined to their lines, for the order facts to share.
+    ``lines`` may hold orders already joined to their lines, for the order facts to share. They are
+    ``gathered`` if they are a stored copy of :meth:`gathered_lines`.
     """
 
     source: Source
     settings: StarSettings = field(default_factory=StarSettings)
     lines: DataFrame | None = None
+    gathered: bool = False
 
     @classmethod
     def of_extract(cls, spark: SparkSession, folder: str, as_of: date = EXTRACT_DATE) -> StarView:
@@ -83,6 +86,16 @@ class StarView:
             lines = facts.order_lines(*map(self.source.read, ["store_orders", "order_items"]))
         return facts.with_unknown_customer(lines) if self.settings.unknown_customer else lines
 
+    def gathered_lines(self) -> DataFrame:
+        """The lines as the facts need them, with each month's, or year's, in few tasks.
+
+        Most orders ship in the period in which they are placed or the next, so this one shuffle
+        gives few files per folder to both transaction facts. A large period is split over tasks.
+        """
+        unit = "year" if self.settings.folder_period == "year" else "month"
+        dated = self.order_lines.drop("item_id").withColumn("_period", F.trunc("order_date", unit))
+        return dated.hint("rebalance", "_period").drop("_period")
+
     def read(self, name: str) -> DataFrame:
         read, settings = self.source.read, self.settings
         builders: dict[str, Callable[[], DataFrame]] = {
@@ -121,6 +134,7 @@ class StarView:
     def _in_folders(self, fact: TableSpec) -> TableSpec:
         """Daily folders are named by the date key, so a join with the calendar prunes them."""
         key, period = FOLDER_DATES[fact.name], self.settings.folder_period
+        fact = replace(fact, arrives_gathered=self.gathered)
         if period == "day":
             return fact.partitioned_by(key)
         return replace(fact, periods=(Period(period, key, FOLDER_PERIODS[period]),))

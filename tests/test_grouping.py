@@ -12,8 +12,9 @@ from starmart.definitions import definition
 from starmart.model.operational import ORDER_ITEMS, STORE_ORDERS
 from starmart.model.spec import conform
 from starmart.operators import grouping
+from starmart.plans.load import load_tables
 from starmart.registry import named_queries
-from starmart.sources.files import read_tables
+from starmart.sources.files import FileSource, read_tables
 from starmart.warehouse.star_view import StarView
 from tests.samples import SHOP
 from tests.support import assert_matches_sql, rows, settings, task_inputs, write_extract
@@ -81,3 +82,17 @@ def test_facts_are_profiled_where_their_lines_were_joined(spark, large_dir):
 
 def test_identical_lines_are_found_throughout_a_long_order(check_with_a_long_order):
     check_with_a_long_order("check_fact_constraints")
+
+
+def test_one_shuffle_gives_both_transaction_facts_few_files(spark, large_dir, store):
+    source, facts = FileSource(spark, large_dir), {"fact_order": 1, "fact_shipment": 2}
+
+    def load() -> None:
+        with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+            load_tables(source, store, list(facts))
+
+    assert sum(shuffled(spark, load)) == ORDERS + 2 * LINES
+    for name, files_per_month in facts.items():
+        assert store.read(name).count() == LINES
+        assert len(store.locations(name)) == 12
+        assert len(store.read(name).inputFiles()) <= 12 * files_per_month
