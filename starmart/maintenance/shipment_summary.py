@@ -10,10 +10,11 @@ from starmart.functions.money import TOTAL, line_amount, total
 from starmart.maintenance.ledger import ledger_name
 from starmart.maintenance.orders import changed_lines, living, overlay, stage_changes
 from starmart.model.spec import COUNT, DATE, ID, Field, TableSpec
+from starmart.operators.frames import union_all
 from starmart.runtime import materialize
 from starmart.storage.statements import stage_increments
 from starmart.storage.store import TableStore, TableVersion
-from starmart.warehouse.facts import order_lines
+from starmart.warehouse.facts import lines_by_order
 
 SHIPMENT_SUMMARY = TableSpec(
     "shipment_summary",
@@ -30,7 +31,8 @@ SHIPMENT_SUMMARY = TableSpec(
 
 def load_shipment_summary(store: TableStore, orders: DataFrame, order_items: DataFrame) -> None:
     """Build the summary from all orders, in place of any earlier one."""
-    rows = _contributions(order_lines(orders, order_items).withColumn("sign", F.lit(1)))
+    parts = lines_by_order(orders, order_items)
+    rows = _contributions(*[lines.withColumn("sign", F.lit(1)) for lines in parts])
     store.commit(store.stage(SHIPMENT_SUMMARY, rows), drop=[ledger_name(SHIPMENT_SUMMARY.name)])
 
 
@@ -62,16 +64,17 @@ def adjust_shipment_summary(
     store.commit(*stage_changes(store, name, changes, stage))
 
 
-def _contributions(signed_lines: DataFrame) -> DataFrame:
+def _contributions(*signed_lines: DataFrame) -> DataFrame:
+    """What lines add to each store and month. They may come in parts that share no order."""
     sign = F.col("sign")
-    return (
-        signed_lines.where(F.isnotnull("shipped_date"))
+    per_order = union_all(
+        part.where(F.isnotnull("shipped_date"))
         .groupBy("order_id", "sign", "store_id", "shipped_date")
         .agg(F.sum("quantity").alias("units"), F.sum(line_amount()).alias("amount"))
-        .groupBy("store_id", month_start("shipped_date").alias("ship_month"))
-        .agg(
-            F.sum(sign).alias("order_count"),
-            F.sum(sign * F.col("units")).alias("units"),
-            total(sign * F.col("amount")).alias("amount"),
-        )
+        for part in signed_lines
+    )
+    return per_order.groupBy("store_id", month_start("shipped_date").alias("ship_month")).agg(
+        F.sum(sign).alias("order_count"),
+        F.sum(sign * F.col("units")).alias("units"),
+        total(sign * F.col("amount")).alias("amount"),
     )

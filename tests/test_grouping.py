@@ -96,3 +96,12 @@ def test_one_shuffle_gives_both_transaction_facts_few_files(spark, large_dir, st
         assert store.read(name).count() == LINES
         assert len(store.locations(name)) == 12
         assert len(store.read(name).inputFiles()) <= 12 * files_per_month
+
+
+def test_shipments_are_summed_in_tasks_of_a_fixed_size(spark, large_dir):
+    summarize = QUERIES["shipment_summary_incremental"]
+    assert max(shuffled(spark, lambda: summarize(spark, large_dir))) < LINES / 2
+
+
+def test_a_long_order_is_one_shipment(check_with_a_long_order):
+    check_with_a_long_order("shipment_summary_incremental")
