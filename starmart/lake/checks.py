@@ -12,6 +12,8 @@ from starmart.functions.parsing import has_form, parse
 from starmart.lake import records
 from starmart.lake.records import LAKE_TABLES
 from starmart.operators.frames import constant_rows, union_all
+from starmart.operators.grouping import parts_by_key
+from starmart.runtime import materialize
 
 
 def missing_values(lines: DataFrame) -> DataFrame:
@@ -37,28 +39,31 @@ def value_bounds(lines: DataFrame) -> DataFrame:
 
 def key_collisions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that would repeat if the lines were added to ``tables``, counted on each side."""
-    incoming = records.parse_lines(lines).select(
-        "table_name", "key", F.lit(True).alias("from_lake")
-    )
-    present = [
-        tables[name].select(
-            F.lit(name).alias("table_name"),
-            F.array(*spec.key).alias("key"),
-            F.lit(False).alias("from_lake"),
+
+    def keys(rows: DataFrame, table_name: Column, key: Column, from_lake: bool) -> DataFrame:
+        return rows.select(
+            table_name.alias("table_name"),
+            F.get(key, 0).alias("key_id"),
+            F.get(key, 1).alias("item_id"),
+            F.lit(from_lake).alias("from_lake"),
         )
+
+    # Stored, the keys can be filtered and counted without parsing any line again.
+    parsed = materialize(records.parse_lines(lines).select("table_name", "key"))
+    incoming = keys(parsed, F.col("table_name"), F.col("key"), from_lake=True)
+    present = [
+        keys(tables[name], F.lit(name), F.array(*spec.key), from_lake=False)
         for name, spec in LAKE_TABLES.items()
     ]
-    # As one condition, the test for a key stays behind the aggregate and parses nothing again.
-    collides = F.when(F.col("source_rows") + F.col("lake_rows") > 1, F.isnotnull("key_id"))
-    return (
-        union_all([incoming, *present])
-        .groupBy("table_name", F.get("key", 0).alias("key_id"), F.get("key", 1).alias("item_id"))
-        .agg(
+    key = ["table_name", "key_id", "item_id"]
+    counts = union_all(
+        part.groupBy(*key).agg(
             F.count_if(~F.col("from_lake")).alias("source_rows"),
             F.count_if("from_lake").alias("lake_rows"),
         )
-        .where(collides)
+        for part in parts_by_key(union_all([incoming, *present]).dropna(subset="key_id"), key)
     )
+    return counts.where(F.col("source_rows") + F.col("lake_rows") > 1)
 
 
 def _declared_columns(spark: SparkSession) -> DataFrame:

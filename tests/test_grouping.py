@@ -105,3 +105,12 @@ def test_shipments_are_summed_in_tasks_of_a_fixed_size(spark, large_dir):
 
 def test_a_long_order_is_one_shipment(check_with_a_long_order):
     check_with_a_long_order("shipment_summary_incremental")
+
+
+def test_keys_are_counted_in_tasks_of_a_fixed_size(spark, large_dir):
+    counts = shuffled(spark, lambda: QUERIES["check_unique"](spark, large_dir).collect())
+    assert max(counts) < LINES / 2
+
+
+def test_all_copies_of_a_hot_key_are_counted(check_with_a_long_order):
+    check_with_a_long_order("check_unique")
