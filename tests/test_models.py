@@ -29,6 +29,8 @@ def table(data_dir: str, statement: str, **frames: pd.DataFrame) -> pd.DataFrame
 def with_orders(data_dir: str, folder: Path, statement: str) -> str:
     """A copy of the extract whose orders are the result of ``statement``."""
     shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns("store_orders.parquet"))
+    # The copy has the mode of the extract, which may be read-only.
+    folder.chmod(0o755)
     database(data_dir).sql(statement).write_parquet(str(folder / "store_orders.parquet"))
     return str(folder)
 
