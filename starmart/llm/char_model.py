@@ -7,12 +7,11 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import chunks, code_points, run_heads
+from starmart.llm.arrays import MIXER, chunks, code_points, run_heads
 from starmart.llm.corpus import whole_text
 
 ORDER = 5
@@ -22,6 +21,7 @@ ALPHABET_SIZE = 64
 CHUNK_BYTES = 2 << 20
 # A task hands on its counts when it holds this many.
 HELD_GRAMS = 1 << 20
+CACHE_BITS = 20
 
 GAP, DIGIT = " ", "0"
 
@@ -56,14 +56,14 @@ class CharModel:
     def __init__(self, counts: np.ndarray) -> None:
         self.counts = counts
         grams, seen = counts
-        self._index, self._grams = pd.Index(grams), memoryview(grams)
+        self._grams = memoryview(grams)
         # What a context charges for a symbol that never followed it. An unseen one, at -1, is free.
         self._backoffs = np.append(np.log1p(seen / BACKOFF_WEIGHT), 0.0)
         probability = np.full(len(grams), 1 / ALPHABET_SIZE)
         for known in range(ORDER):
             part = slice(*np.searchsorted(grams, [_mask(known), _mask(known + 1)], side="right"))
             context = seen[np.searchsorted(grams, grams[part] >> SYMBOL_BITS)]
-            shorter = probability[self._index.get_indexer(grams[part] & _mask(known))]
+            shorter = probability[self._places(grams[part] & _mask(known))]
             probability[part] = (seen[part] + BACKOFF_WEIGHT * shorter) / (context + BACKOFF_WEIGHT)
         self._costs = -np.log(probability)
 
@@ -86,20 +86,51 @@ class CharModel:
 
     def costs(self, grams: np.ndarray, longest: int = ORDER) -> np.ndarray:
         """The ``cost`` of each packed gram, given that none has more than ``longest`` symbols."""
-        places = self._index.get_indexer(grams)
+        places = self._places(grams)
         costs, unseen = self._costs[places], np.flatnonzero(places < 0)
         if len(unseen):
             grams = grams[unseen]
             shorter = grams & _mask(longest - 1)
-            backoffs = self._backoffs[self._index.get_indexer(grams >> SYMBOL_BITS)]
+            backoffs = self._backoffs[self._places(grams >> SYMBOL_BITS)]
             costs[unseen] = backoffs * (shorter < grams) + self.costs(shorter, longest - 1)
         return costs
 
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        places = self.counts[0].searchsorted(grams, side="right") - 1
+        return np.where(self.counts[0][places] == grams, places, -1)
+
     def _place(self, gram: int) -> int:
         place = bisect_right(self._grams, gram) - 1
         return place if self._grams[place] == gram else -1
 
 
+class CostCache:
+    """A model's ``costs``, remembered for recent grams in a table of fixed size.
+
+    Most readings that a decoder tries are wrong, so their grams are unseen and take two searches
+    for each step back. A slot keeps its gram beside the cost, so a collision only takes time.
+    """
+
+    def __init__(self, model: CharModel, bits: int = CACHE_BITS) -> None:
+        self._model, self._shift = model, np.uint64(64 - bits)
+        self._slots = np.full((1 << bits, 2), -1, np.int64)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        held = self._slots.take(self._places(grams), axis=0)
+        costs, missed = held[:, 1].view(np.float64), np.flatnonzero(held[:, 0] != grams)
+        if len(missed):
+            grams, which = np.unique(grams[missed], return_inverse=True)
+            places, fresh = self._places(grams), self._model.costs(grams)
+            costs[missed] = fresh[which]
+            self._slots[places, 0] = grams
+            stored = self._slots[places, 0] == grams
+            self._slots[places[stored], 1] = fresh[stored].view(np.int64)
+        return costs
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.view(np.uint64) * MIXER >> self._shift).view(np.int64)
+
+
 def _mask(length: int) -> int:
     """The bits of a packed gram's last ``length`` symbols."""
     return (1 << SYMBOL_BITS * length) - 1

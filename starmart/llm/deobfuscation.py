@@ -16,7 +16,16 @@ from functools import lru_cache
 import numpy as np
 
 from starmart.llm.arrays import code_points, offsets, ranges, run_heads, true_runs
-from starmart.llm.char_model import DIGIT, GAP, ORDER, SYMBOL_BITS, Alphabet, CharModel, packable
+from starmart.llm.char_model import (
+    DIGIT,
+    GAP,
+    ORDER,
+    SYMBOL_BITS,
+    Alphabet,
+    CharModel,
+    CostCache,
+    packable,
+)
 
 # The letters that a digit or sign can stand for.
 LOOK_ALIKES = {
@@ -48,8 +57,8 @@ DISGUISE_COST = 3.0
 
 CONTEXT_BITS = SYMBOL_BITS * (ORDER - 1)
 CONTEXT_MASK = (1 << CONTEXT_BITS) - 1
-# A stretch's number and a context share one long.
-SIDE_BY_SIDE = 1 << 63 - CONTEXT_BITS
+# Few enough for the processor's cache, and for a stretch's number to share a long with a context.
+SIDE_BY_SIDE = min(1 << 13, 1 << 63 - CONTEXT_BITS)
 # Longer stretches are too few to fill arrays, and are decoded faster one at a time.
 LONGEST_SIDE_BY_SIDE = 96
 
@@ -151,7 +160,7 @@ class Restorer:
 
     def __init__(self, model: CharModel) -> None:
         self.alphabet = Alphabet()
-        self._costs = model.costs
+        self._costs = CostCache(model)
         self._cost = lru_cache(maxsize=1 << 18)(model.packed_cost)
 
     def restore(self, texts: Sequence[str]) -> list[str]:
@@ -207,10 +216,11 @@ class Restorer:
             place = starts[stretch] + len(trails)
             parent, reading = np.arange(len(place)), graph.first[place]
             if (sizes := graph.sizes[place]).max() > 1:
-                parent, reading = np.repeat(parent, sizes), ranges(reading, sizes)
+                parent = np.repeat(parent, sizes)
+                reading = (reading - offsets(sizes)[:-1])[parent] + np.arange(len(parent))
                 stretch, states, cost = stretch[parent], states[parent], cost[parent]
             symbol = graph.symbols[reading]
-            spoken = np.flatnonzero(symbol)
+            spoken = slice(None) if symbol.all() else np.flatnonzero(symbol > 0)
             grams = states[spoken] << SYMBOL_BITS | symbol[spoken]
             states[spoken] = grams & CONTEXT_MASK
             cost += graph.costs[reading]
@@ -237,10 +247,14 @@ def _cheapest_of_runs(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
     heads = run_heads(keys)
     if heads.all():
         return np.arange(len(keys))
-    run, lowest = np.cumsum(heads) - 1, costs[heads]
-    np.minimum.at(lowest, run, costs)
-    cheapest = np.flatnonzero(costs == lowest[run])
-    return cheapest[run_heads(run[cheapest])]
+    best, rivals = np.flatnonzero(heads), np.flatnonzero(~heads)
+    run = rivals - np.arange(1, len(rivals) + 1)
+    # In each pass, the first rival that is cheaper than the best of its run takes that place.
+    while len(cheaper := np.flatnonzero(costs[rivals] < costs[best[run]])):
+        rivals, run = rivals[cheaper], run[cheaper]
+        first = run_heads(run)
+        best[run[first]] = rivals[first]
+    return best
 
 
 def lattice(observed: str) -> Iterator[list[tuple[str, float]]]:

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import deobfuscation, queries, toxicity
-from starmart.llm.char_model import GAP, ORDER, Alphabet, CharModel, train_char_model
+from starmart.llm.char_model import GAP, ORDER, Alphabet, CharModel, CostCache, train_char_model
 from starmart.llm.deobfuscation import Restorer, lattice
 from tests.llm.support import corpus, odd_rows, prose, sample_table
 from tests.support import extract, frame_of, ordered, rows
@@ -122,6 +122,29 @@ def test_stretches_side_by_side_read_like_one_lattice_per_text(language, monkeyp
     assert together == [restorer.decode(text) for text in texts] != texts
 
 
+def test_the_model_is_not_searched_again_for_the_grams_of_earlier_texts(language, monkeypatch):
+    searched, search = [], language.costs
+
+    def counted(grams, *longest):
+        searched.append(len(grams))
+        return search(grams, *longest)
+
+    monkeypatch.setattr(language, "costs", counted)
+    restorer, texts = Restorer(language), [prose(n, 8) for n in range(200)]
+    first = restorer.restore(texts)
+    at_first = sum(searched)
+    assert restorer.restore(texts) == first
+    assert sum(searched) - at_first < at_first / 4
+
+
+def test_grams_that_share_a_slot_of_the_cache_keep_their_own_costs(language):
+    seen, random = language.counts[0][1:], np.random.default_rng(0)
+    pool = np.concatenate([random.choice(seen, 20), random.choice(seen, 20) + 200])
+    cached = CostCache(language, bits=3)
+    for grams in random.choice(pool, (50, 30)):
+        assert cached(grams).tolist() == [language.packed_cost(gram) for gram in grams.tolist()]
+
+
 def test_insults_at_the_end_of_a_long_text_count(spark, model):
     docs = corpus(spark, [(1, prose(1, 20_000) + " g00se" * 200)])
     assert toxicity.drop_toxic(docs, model).isEmpty()
