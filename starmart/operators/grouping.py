@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime import shuffle_partitions
@@ -21,16 +21,19 @@ BUCKETS = 4096
 class KeyLoad:
     """How many tasks some rows need, and which values of ``on`` would overfill one.
 
-    Rows are counted in a fixed number of hash buckets, and only those counts are collected.
+    Rows are counted in a fixed number of hash buckets, and only those counts are collected. A key
+    with a row that meets ``spread`` counts as overfull, whatever its size.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, on: Sequence[str], spread: Column | None = None) -> None:
         self._on = list(on)
         self._bucket = F.pmod(F.xxhash64(*on), F.lit(BUCKETS))
-        sizes = dict(rows.groupBy(self._bucket).count().collect())
-        total = sum(sizes.values())
+        marked = F.count_if(F.lit(False) if spread is None else spread)
+        buckets = rows.groupBy(self._bucket).agg(F.count("*"), marked).collect()
+        total = sum(size for _, size, _ in buckets)
+        fullest = total / BUCKETS + ROWS_PER_TASK
         self._tasks = max(shuffle_partitions(rows), ceil(total / ROWS_PER_TASK))
-        self._crowded = [n for n, size in sizes.items() if size > total / BUCKETS + ROWS_PER_TASK]
+        self._crowded = [n for n, size, marks in buckets if marks or size > fullest]
 
     def parts(self, rows: DataFrame) -> list[DataFrame]:
         """All of ``rows``, in one or two parts that share no key.

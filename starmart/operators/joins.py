@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import quotient
@@ -15,6 +15,11 @@ BLOCK_SIZE = 10_000
 LANES_PER_PARTITION = 16
 
 
+def is_in_blocks(line_number: str, block_size: int = BLOCK_SIZE) -> Column:
+    """Whether :func:`join_headers` joins a line apart from the first ones of its header."""
+    return ~F.col(line_number).between(1 - block_size, block_size - 1)
+
+
 def join_headers(
     lines: DataFrame,
     headers: DataFrame,
@@ -31,7 +36,7 @@ def join_headers(
     without a scan, and Spark drops that branch. ``how`` may be any join that adds no headers.
     """
     number = F.col(line_number)
-    is_beyond = ~number.between(1 - block_size, block_size - 1)
+    is_beyond = is_in_blocks(line_number, block_size)
     beyond = lines.where(is_beyond).withColumn("_block", quotient(number, block_size))
     repeated = beyond.select(key, "_block").distinct().join(headers, key)
     return (

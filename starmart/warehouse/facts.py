@@ -17,7 +17,7 @@ from starmart.functions.money import Discount, discounted_amount, line_amount
 from starmart.functions.numbers import checked_cast
 from starmart.model.spec import MONEY
 from starmart.operators.grouping import KeyLoad
-from starmart.operators.joins import join_headers, spread_join
+from starmart.operators.joins import is_in_blocks, join_headers, spread_join
 
 PARTIES = ["customer_id", "staff_id", "store_id", "product_id"]
 
@@ -35,12 +35,12 @@ def lines_by_order(
 ) -> list[DataFrame]:
     """The :func:`order_lines` in parts that share no order, for work that is done order by order.
 
-    Ordinary orders lie whole in tasks of a fixed size, and those too long for one stay spread.
+    Ordinary orders lie whole in tasks of a fixed size, and those joined in blocks stay spread.
     With ``products``, each line also has the columns of its product.
     """
     lines = order_items if products is None else with_products(order_items, products)
-    whole, *spread = KeyLoad(order_items, ["order_id"]).parts(lines)
-    return [whole.join(orders, "order_id"), *[order_lines(orders, part) for part in spread]]
+    load = KeyLoad(order_items, ["order_id"], spread=is_in_blocks("item_id"))
+    return [order_lines(orders, part) for part in load.parts(lines)]
 
 
 def with_products(order_items: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
